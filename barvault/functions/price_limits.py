@@ -6,6 +6,7 @@ Relisting days and the delisting period have no rule here. Their moves show up a
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,6 +79,7 @@ RULES = (
 )
 
 
+@cache
 def rule_number() -> Column:
     """The position in `RULES` of the rule in force; null for an unknown board.
 

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from barvault.ingest import ledger
 from barvault.ingest.delivery import Source
 from barvault.ingest.loader import Load, Loader, Symbols
@@ -101,7 +99,7 @@ def _attempt(job: str, load: Callable[[], Load]) -> JobResult:
 
 
 def _result_of(load: Load) -> JobResult:
-    fetched, inserted = load.counts.agg(F.sum("rows_fetched"), F.sum("rows_inserted")).first()
+    fetched, inserted = load.counts.agg(*ledger.count_totals()).first()
     failed_keys = load.failures.count()
     status = "partial" if failed_keys else "ok"
-    return JobResult(load.dataset, status, fetched or 0, inserted or 0, failed_keys)
+    return JobResult(load.dataset, status, fetched, inserted, failed_keys)

@@ -34,12 +34,15 @@ def failed() -> Column:
 
 def counts_by_range(work: DataFrame, counts: DataFrame) -> DataFrame:
     """Add up `rows_fetched` and `rows_inserted`, given by `log_key` and `day`, for each range."""
-    counted = counts.withColumnRenamed("log_key", "_key")
-    inside = (F.col("_key") == F.col("log_key")) & F.col("day").between(
-        F.col("start_date"), F.col("end_date")
-    )
-    totals = [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("rows_fetched", "rows_inserted")]
-    return work.join(counted, inside, "left").groupBy(*_RANGE).agg(*totals)
+    inside = F.col("day").between(F.col("start_date"), F.col("end_date"))
+    placed = splittable_join(counts, work, ["log_key"], where=inside)
+    with_empty_ranges = placed.unionByName(work, allowMissingColumns=True)
+    return with_empty_ranges.groupBy(*_RANGE).agg(*count_totals())
+
+
+def count_totals() -> list[Column]:
+    """Aggregates that add up `rows_fetched` and `rows_inserted`, to 0 if there are none."""
+    return [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("rows_fetched", "rows_inserted")]
 
 
 def entries(run: Run, dataset: str, attempts: DataFrame) -> DataFrame:

@@ -260,8 +260,11 @@ def _sample_days(work: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _counts(staged: DataFrame, log_key: Column, day: str) -> DataFrame:
-    return staged.groupBy(log_key.alias("log_key"), F.col(day).alias("day")).agg(
-        F.sum("n_rows").alias("rows_fetched"), F.count("change_kind").alias("rows_inserted")
+    return staged.select(
+        log_key.alias("log_key"),
+        F.col(day).alias("day"),
+        F.col("n_rows").alias("rows_fetched"),
+        F.col("change_kind").isNotNull().cast("int").alias("rows_inserted"),
     )
 
 

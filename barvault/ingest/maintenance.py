@@ -5,7 +5,7 @@ from barvault.session import side_by_side
 from barvault.sources.feeds import RAW_LISTINGS, Feed, is_stock
 from barvault.sources.landing import LandingZone
 from barvault.sources.store import Store
-from barvault.tables import VersionedTable
+from barvault.tables import LEDGER, VERSIONED_TABLES, Table, VersionedTable
 
 
 def rebuild(landing: LandingZone, feed: Feed, target: Store) -> None:
@@ -30,6 +30,16 @@ def compact(store: Store, table: VersionedTable, target: Store) -> None:
     target.append(table, store.read(table).dropDuplicates([*table.key, "ingested_at"]))
 
 
-def _require_absent(target: Store, table: VersionedTable) -> None:
+def compact_store(store: Store, target: Store) -> None:
+    """`compact` every table of a store. The ledger goes last, after the data that it vouches for."""
+    _require_absent(target, LEDGER)
+    for table in VERSIONED_TABLES:
+        if store.has(table):
+            compact(store, table, target)
+    if store.has(LEDGER):
+        target.append(LEDGER, store.read(LEDGER).distinct())
+
+
+def _require_absent(target: Store, table: Table) -> None:
     if target.has(table):
         raise FileExistsError(f"the store at {target.root} already has {table.name}")

@@ -6,6 +6,15 @@ from barvault.market import indexes, prices, status
 from barvault.sources.store import Store
 from barvault.tables import BARS, CONSTITUENTS, FACTORS, VERSIONED_TABLES
 
+# Each view's function, and the tables whose latest rows it takes.
+VIEWS = {
+    **{f"{table.name}_latest": (lambda rows: rows, table) for table in VERSIONED_TABLES},
+    "daily_bars_adj": (prices.adjusted_bars, BARS, FACTORS),
+    "st_periods": (status.st_periods, BARS),
+    "suspensions": (status.suspensions, BARS),
+    "index_membership": (indexes.membership, CONSTITUENTS),
+}
+
 
 def register_views(store: Store, known_at: datetime | None = None) -> list[str]:
     """Offer the store's latest and derived views to `spark.sql`, and return their names.
@@ -19,13 +28,12 @@ def register_views(store: Store, known_at: datetime | None = None) -> list[str]:
         for table in VERSIONED_TABLES
         if table is FACTORS or store.has(table)
     }
-    views = {f"{table.name}_latest": rows for table, rows in current.items()}
-    if BARS in current:
-        views["daily_bars_adj"] = prices.adjusted_bars(current[BARS], current[FACTORS])
-        views["st_periods"] = status.st_periods(current[BARS])
-        views["suspensions"] = status.suspensions(current[BARS])
-    if CONSTITUENTS in current:
-        views["index_membership"] = indexes.membership(current[CONSTITUENTS])
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    registered = []
+    for name, (derive, *tables) in VIEWS.items():
+        if all(table in current for table in tables):
+            derive(*[current[table] for table in tables]).createOrReplaceTempView(name)
+            registered.append(name)
+        else:
+            # The name may still stand for a view of another store.
+            store.spark.catalog.dropTempView(name)
+    return registered

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.operators.joins import splittable_join
+from barvault.scratch import materialize
 
 # Tasks get this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,9 +35,11 @@ def correlation_links(
     points = F.collect_list(F.struct(F.unix_date("day").alias("day"), "value")).alias("points")
     can_link = ((F.count("*") >= min_days) & (F.min("value") < F.max("value"))).alias("can_link")
     vectors = wanted.groupBy("node").agg(points, can_link).where("can_link").drop("can_link")
+    vectors = materialize(vectors)
 
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    blocked = splittable_join(members, sizes, ["group"]).withColumn(
+    linkable = splittable_join(members, vectors, ["node"], "semi")
+    sizes = linkable.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    blocked = splittable_join(linkable, sizes, ["group"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))
     )
     partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))

@@ -21,7 +21,9 @@ def splittable_join(
     no result, and gives the join shuffles of its own. `where` is a further join condition.
     """
     renamed = {name: f"_right_{name}" for name in key}
-    conditions = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values())]
+    # Equal values hash alike only if they have the same type.
+    retyped = [F.col(renamed[name]).try_cast(left.schema[name].dataType) for name in key]
+    conditions = [F.xxhash64(*key) == F.xxhash64(*retyped)]
     conditions += [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
     if where is not None:
         conditions.append(where)

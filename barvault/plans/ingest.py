@@ -193,8 +193,6 @@ def _loader(spark: SparkSession, data_dir: str, run: Run | None) -> Loader:
 
 def _by_symbol(load: Load) -> DataFrame:
     ranges = load.work.groupBy("log_key").agg(F.count("*").alias("n_ranges"))
-    rows = load.counts.groupBy("log_key").agg(
-        F.sum("rows_fetched").alias("rows_fetched"), F.sum("rows_inserted").alias("rows_inserted")
-    )
+    rows = load.counts.groupBy("log_key").agg(*ledger.count_totals())
     totals = ranges.join(rows, "log_key", "left").fillna(0).withColumnRenamed("log_key", "symbol")
     return totals.select(F.lit(load.dataset).alias("dataset"), "*")

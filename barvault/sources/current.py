@@ -7,6 +7,7 @@ from barvault.sources import files
 from barvault.tables import BARS
 
 _SCHEMA = f"{BARS.schema}, first_ingested_at timestamp_ntz"
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class CurrentBars:
@@ -41,7 +42,8 @@ class CurrentBars:
             F.min("first_ingested_at").alias("first_ingested_at"),
         )
         rows = merged.select(*BARS.key, "newest.*", "first_ingested_at")
-        files.yearly_writer(rows, BARS.key).parquet(self._next_folder())
+        writer = files.yearly_writer(rows, BARS.key).option(_WRITE_SUCCESS_MARKER, True)
+        writer.parquet(self._next_folder())
 
     def _live_years(self) -> dict[int, str]:
         """The folder that holds each year's rows."""

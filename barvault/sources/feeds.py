@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,33 +45,39 @@ class Feed(tables.Table):
     def keyed(self, raw: DataFrame) -> DataFrame:
         """Add the target's key and a `reject_reason`, which is null if the key is whole."""
         self.require_columns(raw)
-        reasons = [
-            F.when(F.col(name).isNull(), reason)
-            for name, reason in REJECT_REASONS.items()
-            if name in self.target.key
-        ]
-        return raw.withColumns(self.parse_key()).withColumn("reject_reason", F.coalesce(*reasons))
+        return raw.withColumns(self._key).withColumn("reject_reason", self._reject_reason)
 
     def typed(self, raw: DataFrame, *keep: str) -> DataFrame:
         """Every row as the target's content, with its identity, `reject_reason` and `keep`."""
-        values = self.parse_values()
-        content = [
-            name
-            if name in self.target.key
-            else values.get(name, F.lit(None)).cast(self.target.columns[name]).alias(name)
-            for name in self.target.content
-        ]
-        return self.keyed(raw).select(*ROW_IDENTITY, *content, *keep, "reject_reason")
+        return self.keyed(raw).select(*ROW_IDENTITY, *self._content, *keep, "reject_reason")
 
     def accepted(self, raw: DataFrame, *keep: str) -> DataFrame:
         """The typed rows that have a whole key."""
-        typed = self.typed(raw, *keep).drop("reject_reason")
-        return typed.where(" AND ".join(f"{name} IS NOT NULL" for name in self.target.key))
+        has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.target.key)
+        return self.typed(raw, *keep).where(has_key).drop("reject_reason")
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The rows without a whole key, as they were sent, with their `reject_reason`."""
-        keyed = self.keyed(raw)
-        return keyed.where(F.col("reject_reason").isNotNull()).select(*self.columns, "reject_reason")
+        return self.keyed(raw).dropna(subset="reject_reason").select(*self.columns, "reject_reason")
+
+    # The expressions are large and a stream needs them for every batch, so they are built once.
+
+    @cached_property
+    def _key(self) -> dict[str, Column]:
+        return self.parse_key()
+
+    @cached_property
+    def _reject_reason(self) -> Column:
+        needed = [name for name in REJECT_REASONS if name in self.target.key]
+        return F.coalesce(*[F.when(F.col(name).isNull(), REJECT_REASONS[name]) for name in needed])
+
+    @cached_property
+    def _content(self) -> list[Column]:
+        parsed = {name: F.col(name) for name in self.target.key} | self.parse_values()
+        return [
+            parsed.get(name, F.lit(None)).cast(self.target.columns[name]).alias(name)
+            for name in self.target.content
+        ]
 
 
 def _landed(*vendor_fields: str, **asked_for: str) -> dict[str, str]:

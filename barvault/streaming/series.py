@@ -58,7 +58,7 @@ class StPeriods(StreamJob):
     """Risk-warning periods, from a stream of bar versions.
 
     A correction can extend, split, merge or remove periods. So a stock's periods are kept in one
-    row, which a batch replaces if it has a bar of the stock and the stock ever had a warning.
+    row, which a batch replaces if it brings a warned bar or one that lies among those periods.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,13 +77,17 @@ class StPeriods(StreamJob):
     def restate(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch."""
         self.flags.update(latest(batch, BARS.key), batch_id)
-        flags = self.flags.updates()
-        is_stale = F.bool_or("is_st") & F.bool_or(F.col("batch_id") == batch_id)
-        stale = flags.groupBy("symbol").agg(is_stale.alias("is_stale")).where("is_stale")
-        stale = stale.select("symbol")
-        periods = st_periods(self.flags.current(splittable_join(flags, stale, ["symbol"], "semi")))
+        affected = self._affected(batch)
+        flags = splittable_join(self.flags.updates(), affected, ["symbol"], "semi")
         # A stock has fewer periods than the calendar has days.
-        lists = periods.groupBy("symbol").agg(
-            F.collect_list(F.struct("start_date", "end_date", "n_days")).alias("periods")
+        as_list = F.collect_list(F.struct("start_date", "end_date", "n_days")).alias("periods")
+        lists = st_periods(self.flags.current(flags)).groupBy("symbol").agg(as_list)
+        self.stocks.update(affected.join(lists, "symbol", "left"), batch_id)
+
+    def _affected(self, batch: DataFrame) -> DataFrame:
+        news = batch.groupBy("symbol").agg(
+            F.bool_or("is_st").alias("has_warning"), F.min("event_date").alias("first_day")
         )
-        self.stocks.update(stale.join(lists, "symbol", "left"), batch_id)
+        reaches_back = F.col("first_day") <= F.array_max("periods.end_date")
+        compared = news.join(self.stocks.current(), "symbol", "left")
+        return compared.where(F.col("has_warning") | reaches_back).select("symbol")
