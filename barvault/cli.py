@@ -45,6 +45,7 @@ def _ingest(store: Store, args: argparse.Namespace) -> int:
         end=args.end,
         symbols=args.symbols,
         refetch=args.refetch,
+        landed_since=args.landed_since,
         report=args.report,
     )
     print(f"run {result.run.run_id}")
@@ -98,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         "-s", "--symbol", dest="symbols", action="append", help="in any spelling; repeatable"
     )
     ingest.add_argument("--refetch", action="store_true", help="load covered prices again")
+    ingest.add_argument("--landed-since", type=date.fromisoformat, help="skip older pulls")
     ingest.add_argument("--no-report", dest="report", action="store_false")
 
     add_command("report", _report, "audit the store and save the report")

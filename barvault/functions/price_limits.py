@@ -79,6 +79,11 @@ RULES = (
 )
 
 
+def has_rules() -> Column:
+    """Whether the rules cover the row's `board`."""
+    return F.col("board").isin(sorted({board for rule in RULES for board in rule.boards}))
+
+
 @cache
 def rule_number() -> Column:
     """The position in `RULES` of the rule in force; null for an unknown board.

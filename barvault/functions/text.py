@@ -1,9 +1,11 @@
 """Strict typing of vendor text. A value that does not parse is null and never fails the job.
 
 Spark's casts accept too much for this (`7d`, `NaN`, `2024-1-2T`), so the shape is matched first.
+Nearly all numbers are written plainly; those take one cheap match, and the rest a general path.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 _SPACE = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SHORT_INTEGER = r"\A[0-9]{1,18}+\z"
+_PLAIN_DECIMAL = r"\A-?+[0-9]{1,30}+\.[0-9]++\z"
+_PLAIN_INTEGER = r"\A[0-9]{1,18}+\z"
 
 
 def padded(pattern: str) -> str:
@@ -27,24 +30,31 @@ def to_date(text: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """A finite decimal with optional sign, fraction and exponent, as a double."""
-    value = _stripped_match(text, _DECIMAL).cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+
+    def if_finite(decimal: Column) -> Column:
+        value = decimal.cast("double")
+        return F.when(F.abs(value) < math.inf, value)
+
+    plain = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return plain.otherwise(_from_decimal(text, if_finite))
 
 
 def to_whole_number(text: Column) -> Column:
     """A decimal that is exactly whole and fits 64 bits, such as `100`, `100.0` or `1e2`."""
-    decimal = F.regexp_extract(text, padded(_DECIMAL), 1)
-    digits = _significant_digits(decimal)
-    rounded = decimal.try_cast("decimal(19, 0)")
-    return (
-        F.when(text.rlike(_SHORT_INTEGER), text.cast("bigint"))
-        .when(decimal == "", None)
-        .when(digits == "", 0)
-        # Checking the size first keeps absurd exponents out of decimal arithmetic.
-        .when(F.abs(decimal.cast("double")) < 1, None)
-        # Rounding alters the significant digits of every number that is not whole.
-        .when(_significant_digits(rounded.cast("string")) == digits, rounded.try_cast("bigint"))
-    )
+
+    def if_whole(decimal: Column) -> Column:
+        digits = _significant_digits(decimal)
+        rounded = decimal.try_cast("decimal(19, 0)")
+        return (
+            F.when(digits == "", 0)
+            # Checking the size first keeps absurd exponents out of decimal arithmetic.
+            .when(F.abs(decimal.cast("double")) < 1, None)
+            # Rounding alters the significant digits of every number that is not whole.
+            .when(_significant_digits(rounded.cast("string")) == digits, rounded.try_cast("bigint"))
+        )
+
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+    return plain.otherwise(_from_decimal(text, if_whole))
 
 
 def to_flag(text: Column) -> Column:
@@ -56,5 +66,14 @@ def _stripped_match(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, padded(pattern), 1), F.lit(""))
 
 
+def _from_decimal(text: Column, convert: Callable[[Column], Column]) -> Column:
+    """Apply `convert` to the decimal in `text`, or to null if there is none.
+
+    As a lambda it matches the text once, and it stays out of generated code. With a feed's nine
+    numbers that code would outgrow what the JVM compiles, and run three times slower.
+    """
+    return F.transform(F.array(_stripped_match(text, _DECIMAL)), convert)[0]
+
+
 def _significant_digits(decimal: Column) -> Column:
     return F.btrim(F.regexp_replace(decimal, r"[eE].*|[^0-9]", ""), F.lit("0"))

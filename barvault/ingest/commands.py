@@ -29,7 +29,7 @@ PRICE_JOBS = (ledger.DAILY_BARS, ledger.ADJUST_FACTORS)
 
 @dataclass(frozen=True)
 class JobResult:
-    """`status` is 'ok', 'partial' if some keys could not be fetched, or 'failed' with an `error`."""
+    """`status` is 'ok', 'partial' if some keys were not fetched, or 'failed' with an `error`."""
 
     job: str
     status: str
@@ -62,6 +62,7 @@ def run_ingest(
     end: date | None = None,
     symbols: Symbols = None,
     refetch: bool = False,
+    landed_since: date | None = None,
     run: Run | None = None,
     report: bool = True,
 ) -> RunResult:
@@ -72,7 +73,7 @@ def run_ingest(
     """
     if unknown := set(jobs) - set(ALL_JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {ALL_JOBS}")
-    loader = Loader(store, source, run)
+    loader = Loader(store, source, run, landed_since)
     loads = {
         ledger.CALENDAR: partial(loader.calendar, MARKET_OPENED, end),
         ledger.UNIVERSE: loader.securities,

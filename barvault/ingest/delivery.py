@@ -89,7 +89,8 @@ class VendorApi(Source):
             "run_id": F.lit(run.run_id),
         }
         fields = [name for name in feed.columns if name not in stamps]
-        schema = ", ".join([FAILURES_SCHEMA, "end_date date", *[f"{name} string" for name in fields]])
+        texts = ", ".join(f"{name} string" for name in fields)
+        schema = f"{FAILURES_SCHEMA}, end_date date, {texts}"
         requests = wanted.withColumn("feed", F.lit(feed.name)).repartition(self.sessions)
         replies = requests.mapInArrow(_caller(self.connect, fields), schema)
         # Written down first, so that the vendor is not asked again for each use of the replies.

@@ -53,7 +53,8 @@ class Load:
 class Loader:
     """Runs loads against one store, all under one `Run`.
 
-    `landed_by` hides pulls fetched after that time, for making up a scheduled run that was missed.
+    By default a load looks through every landed pull. `landed_since` spares a daily run the pulls
+    of earlier days, and `landed_by` hides later ones from a run that is being made up.
     """
 
     def __init__(
@@ -61,12 +62,14 @@ class Loader:
         store: Store,
         source: Source | None = None,
         run: Run | None = None,
+        landed_since: date | None = None,
         landed_by: datetime | None = None,
     ):
         self.store = store
         self.spark = store.spark
         self.source = source or Source()
         self.run = run or Run()
+        self.landed_since = landed_since
         self.landed_by = landed_by
 
     def calendar(
@@ -80,7 +83,7 @@ class Loader:
         days = work.join(failures, "log_key", "anti").select(every_day)
         taken = feed.accepted(raw).join(F.broadcast(days), "event_date", "semi")
         staged = self._stage(feed, raw, taken, self.store.read(CALENDAR, missing_ok=True))
-        counts = _counts(staged, F.lit(ledger.ALL), "event_date")
+        counts = _daily_counts(staged, F.lit(ledger.ALL))
         return self.log(self._store(ledger.CALENDAR, CALENDAR, work, failures, staged, counts))
 
     def securities(self) -> Load:
@@ -147,11 +150,10 @@ class Loader:
         staged = self._stage(feed, raw, taken, history)
 
         # A snapshot can answer samples in two ranges, so fetched rows count for their own sample.
-        index = F.col("index_code")
-        each_row = taken.withColumns({"n_rows": F.lit(1), "change_kind": F.lit(None)})
-        counts = _counts(each_row, index, "query_date").union(
-            _counts(staged.withColumn("n_rows", F.lit(0)), index, "query_date")
-        )
+        sample = [F.col("index_code").alias("log_key"), F.col("query_date").alias("day")]
+        fetched = taken.groupBy(*sample).agg(F.count("*").alias("rows_fetched"))
+        inserted = staged.groupBy(*sample).agg(F.count("change_kind").alias("rows_inserted"))
+        counts = fetched.unionByName(inserted, allowMissingColumns=True)
         return self.log(self._store(dataset, CONSTITUENTS, work, failures, staged, counts))
 
     def store_by_symbol(
@@ -176,7 +178,7 @@ class Loader:
             taken=splittable_join(feed.accepted(raw), ranges, ["symbol"], "semi", inside),
             history=splittable_join(stored, ranges, ["symbol"], "semi", inside),
         )
-        counts = _counts(staged, F.col("symbol"), "event_date")
+        counts = _daily_counts(staged, F.col("symbol"))
         return self._store(dataset, feed.target, work, failures, staged, counts)
 
     def log(self, load: Load) -> Load:
@@ -214,7 +216,7 @@ class Loader:
     def _receive(self, feed: Feed, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The feed's landed rows once the source has delivered, and the keys that it failed on."""
         failures = self.source.deliver(feed, wanted, self.store.landing, self.run)
-        return self.store.landing.read(feed, self.landed_by), failures
+        return self.store.landing.read(feed, self.landed_since, self.landed_by), failures
 
     def _fetch(
         self, feed: Feed, plan: DataFrame, wanted: DataFrame
@@ -249,7 +251,8 @@ class Loader:
         appended = changes.append_staged(self.store, table, staged)
         attempts = ledger.counts_by_range(work, counts).join(failures, "log_key", "left")
         timed = attempts.withColumn("ingested_at", instant(self.run.time))
-        return Load(dataset, work, failures, appended, counts, ledger.entries(self.run, dataset, timed))
+        entries = ledger.entries(self.run, dataset, timed)
+        return Load(dataset, work, failures, appended, counts, entries)
 
 
 def _sample_days(work: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -259,10 +262,10 @@ def _sample_days(work: DataFrame, calendar: DataFrame) -> DataFrame:
     return samples.select("log_key", day.alias("start_date"), day.alias("end_date"))
 
 
-def _counts(staged: DataFrame, log_key: Column, day: str) -> DataFrame:
+def _daily_counts(staged: DataFrame, log_key: Column) -> DataFrame:
     return staged.select(
         log_key.alias("log_key"),
-        F.col(day).alias("day"),
+        F.col("event_date").alias("day"),
         F.col("n_rows").alias("rows_fetched"),
         F.col("change_kind").isNotNull().cast("int").alias("rows_inserted"),
     )

@@ -31,7 +31,7 @@ def compact(store: Store, table: VersionedTable, target: Store) -> None:
 
 
 def compact_store(store: Store, target: Store) -> None:
-    """`compact` every table of a store. The ledger goes last, after the data that it vouches for."""
+    """`compact` every table of a store. The ledger goes last, after the data it vouches for."""
     _require_absent(target, LEDGER)
     for table in VERSIONED_TABLES:
         if store.has(table):

@@ -15,7 +15,7 @@ DEFAULT_START = date(2015, 1, 1)
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of one or more loads. Its `time` becomes the `ingested_at` of what it stores."""
+    """One execution of one or more loads. Its `time` is the `ingested_at` of what it stores."""
 
     time: datetime = field(default_factory=lambda: datetime.now(UTC))
     run_id: str = field(default_factory=lambda: secrets.token_hex(6))

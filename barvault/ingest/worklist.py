@@ -10,6 +10,7 @@ from barvault.functions import symbols
 from barvault.functions.times import day_before
 from barvault.ingest.run import DEFAULT_START
 from barvault.operators import ranges
+from barvault.operators.columns import with_columns_once
 from barvault.operators.joins import splittable_join
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ _WARNING_TEXT_LENGTH = 40
 def normalized(requests: DataFrame) -> DataFrame:
     """Add `symbol` to rows that have a `symbol_text`, or the `reject_reason` why there is none."""
     text = F.col("symbol_text")
-    resolved = requests.withColumn("symbol", symbols.normalize(text))
+    resolved = with_columns_once(requests, {"symbol": symbols.normalize(text)})
     return resolved.withColumn("reject_reason", symbols.reject_reason(text, F.col("symbol")))
 
 

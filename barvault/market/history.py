@@ -9,6 +9,7 @@ from barvault.functions import symbols
 from barvault.functions.content import changed_fields, row_hash
 from barvault.functions.times import day_before, instant
 from barvault.operators.asof import asof_time
+from barvault.operators.columns import with_columns_once
 from barvault.operators.joins import splittable_join
 from barvault.operators.timeline import with_previous
 from barvault.tables import BARS, VersionedTable
@@ -82,7 +83,7 @@ def name_periods(history: DataFrame) -> DataFrame:
         ~F.col("name").eqNullSafe(F.col("previous"))
     )
 
-    # Each change of name closes the period before it; one more, at the end of time, closes the last.
+    # Each new name closes the period before it, and a mark at the end of time closes the last.
     end_of_time = instant(datetime.max)
     closers = versions.groupBy("symbol").agg((F.count("*") + 1).alias("position"))
     boundaries = renamed.select("symbol", "ingested_at", "name.sec_name", "position").unionByName(
@@ -172,9 +173,10 @@ def look_up(requests: DataFrame, history: DataFrame) -> DataFrame:
     answer is null; an earlier day does not stand in.
     """
     asked_day = F.coalesce("end_date", day_before(F.col("requested_at")))
-    lookups = requests.select(
+    resolved = with_columns_once(requests, {"symbol": symbols.normalize(F.col("symbol_text"))})
+    lookups = resolved.select(
         "request_id",
-        symbols.normalize(F.col("symbol_text")).alias("symbol"),
+        "symbol",
         asked_day.alias("event_date"),
         F.col("requested_at").alias("ingested_at"),
     )

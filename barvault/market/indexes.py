@@ -24,8 +24,8 @@ def changes(constituents: DataFrame) -> DataFrame:
     added = F.struct("first_seen", F.lit("added"), "last_absent").cast(fields)
     removed = F.struct("first_absent", F.lit("removed"), "last_seen").cast(fields)
     ends = _spells(constituents).select("index_code", "symbol", F.inline(F.array(added, removed)))
-    between_snapshots = ends.dropna(subset=["event_date", "prev_date"])
-    return between_snapshots.select("index_code", "event_date", "symbol", "change_kind", "prev_date")
+    observed = ends.dropna(subset=["event_date", "prev_date"])
+    return observed.select("index_code", "event_date", "symbol", "change_kind", "prev_date")
 
 
 def current_members(constituents: DataFrame) -> DataFrame:

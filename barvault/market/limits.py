@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barvault.functions import price_limits as rules
 from barvault.functions.bars import daily_return
-from barvault.functions.symbols import BOARDS
 from barvault.market.calendar import numbered_days, with_day_no, with_next_day_no
+from barvault.operators.columns import with_columns_once
 from barvault.operators.runs import runs_by_label
 
 # What someone needs to see in order to judge a breach.
@@ -56,28 +56,19 @@ def listed_bars(bars: DataFrame, securities: DataFrame, calendar: DataFrame) ->
     return with_listing_day(with_prev_trading(bars), listings(securities, days), days)
 
 
-def on_unknown_board(rows: DataFrame) -> DataFrame:
-    """The rows that `with_limits` leaves out because no rule covers their board."""
-    return rows.where(~F.col("board").isin(*BOARDS))
-
-
 def with_limits(listed: DataFrame) -> DataFrame:
     """Add the limits in force, as fractions and as the prices `limit_up` and `limit_down`.
 
-    All are null on unlimited days; the prices are also null without a positive `preclose`.
+    All are null on unlimited days and on an unknown board. The prices are also null without a
+    positive `preclose`.
     """
     base = F.when(F.col("preclose") > 0, F.col("preclose"))
     prices = {
         "limit_up": rules.to_tick(base * (1 + F.col("limit_up_pct"))),
         "limit_down": rules.to_tick(base * (1 - F.col("limit_down_pct"))),
     }
-    return (
-        listed.where(F.col("board").isin(*BOARDS))
-        .withColumn("_rule", rules.rule_number())
-        .withColumns(rules.rule_limits(F.col("_rule")))
-        .withColumns(prices)
-        .drop("_rule")
-    )
+    ruled = with_columns_once(listed, {"_rule": rules.rule_number()})
+    return ruled.withColumns(rules.rule_limits(F.col("_rule"))).withColumns(prices).drop("_rule")
 
 
 def breaches(limited: DataFrame) -> DataFrame:
@@ -132,9 +123,9 @@ def unexplained_examples(breached: DataFrame, count: int = 15) -> DataFrame:
 
 def streaks(limited: DataFrame, min_days: int = 2) -> DataFrame:
     """Runs of traded days that all closed on the same limit, when one side could hardly trade."""
-    direction = F.when(rules.closes_at("limit_up"), "up").when(rules.closes_at("limit_down"), "down")
+    side = F.when(rules.closes_at("limit_up"), "up").when(rules.closes_at("limit_down"), "down")
     first_listing_day = F.min("listing_day").alias("start_listing_day")
-    runs = runs_by_label(limited, ["symbol"], direction, "event_date", first_listing_day)
+    runs = runs_by_label(limited, ["symbol"], side, "event_date", first_listing_day)
     return runs.where(F.col("n_days") >= min_days).select(
         "symbol",
         "start_date",

@@ -63,8 +63,9 @@ def _forest(tile: pa.Table, min_days: int, min_correlation: float) -> pa.Table:
     block = tile["block"].to_numpy()
     rows = np.flatnonzero(block == tile["row_block"][0].as_py())
     columns = np.flatnonzero(block == tile["column_block"][0].as_py())
+    found = _correlated(values[rows], values[columns], min_days, min_correlation)
     linked = np.zeros((len(block), len(block)), dtype=bool)
-    linked[np.ix_(rows, columns)] = _correlated(values[rows], values[columns], min_days, min_correlation)
+    linked[np.ix_(rows, columns)] = found
     representative = tile["node"].take(_representatives(linked | linked.T))
     return pa.table({"group": tile["group"], "node": tile["node"], "other": representative})
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barvault.functions.times import hour_start
@@ -46,6 +46,6 @@ def with_previous(
     return scanned.where(F.col(time).isNotNull())
 
 
-def _preceding(partition: Sequence[str], order: Sequence[str]):
+def _preceding(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)

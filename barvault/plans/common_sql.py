@@ -57,8 +57,8 @@ def _shaped(text: str, pattern: str) -> str:
 
 
 def day(text: str) -> str:
-    shape = _shaped(text, r"\d{4}-\d\d-\d\d")
-    return f"CASE WHEN {shape} AND {stripped(text)} > '0001' THEN try_cast({stripped(text)} AS DATE) END"
+    shape, iso = _shaped(text, r"\d{4}-\d\d-\d\d"), stripped(text)
+    return f"CASE WHEN {shape} AND {iso} > '0001' THEN try_cast({iso} AS DATE) END"
 
 
 def number(text: str) -> str:
@@ -69,7 +69,8 @@ def number(text: str) -> str:
 
 def whole_number(text: str) -> str:
     exact = f"try_cast({stripped(text)} AS DECIMAL(38, 18))"
-    return f"CASE WHEN {number(text)} IS NOT NULL AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END"
+    is_whole = f"{number(text)} IS NOT NULL AND {exact} % 1 = 0"
+    return f"CASE WHEN {is_whole} THEN try_cast({exact} AS BIGINT) END"
 
 
 def flag(text: str) -> str:
@@ -107,7 +108,8 @@ BOARD = """CASE
     WHEN symbol IS NOT NULL THEN 'main' END"""
 
 TYPED_BARS = f"""(
-    SELECT row_id, fetched_at, run_id, {symbol("code")} AS symbol, {day("trade_date")} AS event_date,
+    SELECT row_id, fetched_at, run_id,
+        {symbol("code")} AS symbol, {day("trade_date")} AS event_date,
         {number("open_price")} AS open_price, {number("high_price")} AS high_price,
         {number("low_price")} AS low_price, {number("close_price")} AS close_price,
         {number("preclose")} AS preclose, {whole_number("volume")} AS volume,

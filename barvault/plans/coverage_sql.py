@@ -49,7 +49,8 @@ UNRESOLVED_FAILURES = """
     GROUP BY 1, 2"""
 
 SELECT_UNIVERSE = f"""
-    SELECT r.symbol, s.symbol IS NOT NULL AS is_known, count(*) AS n_requests, list_date, delist_date
+    SELECT r.symbol, s.symbol IS NOT NULL AS is_known, count(*) AS n_requests,
+        list_date, delist_date
     FROM {REQUESTS} AS r LEFT JOIN {SECURITIES} AS s ON s.symbol = r.symbol
     WHERE r.symbol IS NOT NULL GROUP BY ALL
     UNION ALL

@@ -17,7 +17,7 @@ from barvault.plans.coverage import backfill_worklist
 from barvault.plans.defaults import REQUEST_END
 from barvault.quality import master_data, profile
 from barvault.session import side_by_side
-from barvault.sources.feeds import ARRIVAL_ORDER, FEEDS, RAW_BARS, RAW_LISTINGS
+from barvault.sources.feeds import ARRIVAL_ORDER, FEEDS, RAW_BARS, RAW_LISTINGS, Feed
 from barvault.sources.landing import LandingZone
 from barvault.sources.store import Store
 from barvault.tables import BARS, REQUESTS, SECURITIES
@@ -33,7 +33,7 @@ def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     landing = LandingZone(spark, scratch.new_folder(spark, "landing"))
 
-    def land(feed) -> DataFrame:
+    def land(feed: Feed) -> DataFrame:
         extracts.land(feed, landing)
         return landing.inventory(feed)
 
@@ -86,7 +86,8 @@ def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol, code, exchange, board and vendor spelling of every row of the bar feed."""
     symbol = F.col("symbol")
-    return RAW_BARS.keyed(Extracts(spark, data_dir).read(RAW_BARS)).select(
+    raw = Extracts(spark, data_dir).read(RAW_BARS)
+    return raw.withColumn("symbol", symbols.normalize(F.col("code"))).select(
         "row_id",
         symbol,
         symbols.bare_code(symbol).alias("bare_code"),

@@ -25,7 +25,8 @@ def _pulls(feed: str) -> str:
             sum(len(cells) - list_count(cells))::BIGINT AS null_values
         FROM (
             SELECT row_id, fetched_at, run_id,
-                list_value(*COLUMNS(lambda c: c NOT IN ('row_id', 'fetched_at', 'query_date'))) AS cells
+                list_value(*COLUMNS(lambda c: c NOT IN ('row_id', 'fetched_at', 'query_date')))
+                    AS cells
             FROM {feed})
         GROUP BY 2, 3"""
 
@@ -84,7 +85,8 @@ DUPLICATE_KEYS = f"""
     UNION ALL {_repeated_keys("raw_factors", FEED_FACTORS, "adjust_factors")}"""
 
 DROPPED_LISTINGS = f"""
-    WITH seen AS (SELECT {symbol("code")} AS symbol, fetched_at FROM raw_listings WHERE sec_type = '1')
+    WITH seen AS (
+        SELECT {symbol("code")} AS symbol, fetched_at FROM raw_listings WHERE sec_type = '1')
     SELECT symbol, sec_name, is_listed, delist_date,
         (SELECT max(fetched_at) FROM seen WHERE seen.symbol = s.symbol) AS last_pulled_at
     FROM {SECURITIES} AS s

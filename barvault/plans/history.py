@@ -112,7 +112,8 @@ def compact_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     year = F.year("event_date").alias("event_year")
     before = store.read(BARS).groupBy(year).agg(F.count("*").alias("rows_before"))
-    after = compacted.read(BARS).groupBy(year).agg(
+    years = compacted.read(BARS).groupBy(year)
+    after = years.agg(
         F.count("*").alias("rows_after"),
         F.count_distinct(*BARS.key).alias("n_keys"),
         F.max("ingested_at").alias("last_ingested_at"),

@@ -23,7 +23,8 @@ POINT_IN_TIME_LOOKUP = f"""
     WITH asked AS (
         SELECT *, coalesce(end_date, requested_at::DATE - 1) AS event_date FROM {REQUESTS}),
     versions AS (
-        SELECT *, ingested_at < max(ingested_at) OVER (PARTITION BY symbol, event_date) AS revised_later
+        SELECT *, ingested_at < max(ingested_at) OVER (PARTITION BY symbol, event_date)
+            AS revised_later
         FROM daily_bars)
     SELECT DISTINCT ON (request_id)
         request_id, a.symbol, a.event_date, close_price, turnover_pct, ingested_at, revised_later
@@ -54,16 +55,19 @@ BAR_REVISION_LOG = f"""
     SELECT n.symbol, n.event_date, n.ingested_at, n.version_no, o.ingested_at AS prev_ingested_at,
         {_CHANGED_COLUMNS} AS changed_columns, changed_columns <> '' AND n.seen_before AS is_revert
     FROM versions AS n JOIN versions AS o
-        ON o.symbol = n.symbol AND o.event_date = n.event_date AND o.version_no = n.version_no - 1"""
+        ON o.symbol = n.symbol AND o.event_date = n.event_date
+            AND o.version_no = n.version_no - 1"""
 
 SECURITY_NAME_HISTORY = """
     WITH marked AS (
-        SELECT *, sec_name IS DISTINCT FROM lag(sec_name) OVER (PARTITION BY symbol ORDER BY ingested_at)
-            AS renamed
+        SELECT *, sec_name IS DISTINCT FROM
+            lag(sec_name) OVER (PARTITION BY symbol ORDER BY ingested_at) AS renamed
         FROM (SELECT DISTINCT symbol, ingested_at, sec_name FROM securities)),
     periods AS (
         SELECT symbol, sec_name, min(ingested_at) AS valid_from, count(*) AS n_versions
-        FROM (SELECT *, count_if(renamed) OVER (PARTITION BY symbol ORDER BY ingested_at) AS n FROM marked)
+        FROM (
+            SELECT *, count_if(renamed) OVER (PARTITION BY symbol ORDER BY ingested_at) AS n
+            FROM marked)
         GROUP BY symbol, sec_name, n)
     SELECT symbol, sec_name, valid_from,
         lead(valid_from) OVER (PARTITION BY symbol ORDER BY valid_from) AS valid_to, n_versions

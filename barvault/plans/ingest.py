@@ -1,9 +1,10 @@
-"""Trial loads: each loads the folder's extracts into a branch of its store and shows the outcome."""
+"""Trial loads. Each loads the folder's extracts into a branch of its store."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,10 +104,14 @@ def ingest_all(
     symbols: Symbols = None,
     refetch: bool = False,
     run: Run | None = None,
+    branch_dir: str | None = None,
 ) -> DataFrame:
-    """Run all five loads, renew the views and save the quality report. Returns one row per job."""
+    """Run all five loads, renew the views and save the quality report. Returns one row per job.
+
+    Give a `branch_dir` to keep what the run wrote beyond the session.
+    """
     result = run_ingest(
-        Store(spark, data_dir).branch(),
+        Store(spark, data_dir).branch(branch_dir),
         Extracts(spark, data_dir),
         start=start,
         end=end,
@@ -114,9 +119,8 @@ def ingest_all(
         refetch=refetch,
         run=run or Run(RUN_TIME),
     )
-    rows = [(job.job, job.status, job.rows_fetched, job.rows_inserted) for job in result.jobs]
-    schema = "job string, status string, rows_fetched bigint, rows_inserted bigint"
-    return spark.createDataFrame(rows, schema)
+    jobs = pa.Table.from_pylist([asdict(job) for job in result.jobs])
+    return spark.createDataFrame(jobs.select(["job", "status", "rows_fetched", "rows_inserted"]))
 
 
 def append_factor_changes(
@@ -147,9 +151,8 @@ def resume_interrupted_ingest(
     Loader(reopened, run=Run(restart_time)).daily_bars(DEFAULT_START, end)
 
     had = given.read(BARS, missing_ok=True).groupBy("symbol").agg(F.count("*").alias("rows_before"))
-    has = reopened.read(BARS, missing_ok=True).groupBy("symbol").agg(
-        F.count_distinct("event_date").alias("n_bars"), F.count("*").alias("rows_now")
-    )
+    stocks = reopened.read(BARS, missing_ok=True).groupBy("symbol")
+    has = stocks.agg(F.count_distinct("event_date").alias("n_bars"), F.count("*").alias("rows_now"))
     covered = ledger.coverage_of(reopened.read(LEDGER), ledger.DAILY_BARS, "symbol")
     state = has.join(had, "symbol", "left").join(covered, "symbol", "full").fillna(0)
     rows_added = (F.col("rows_now") - F.col("rows_before")).alias("rows_added")

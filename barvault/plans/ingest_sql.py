@@ -1,6 +1,7 @@
 """DuckDB statements of what each load appends and logs."""
 
 from barvault.plans.common_sql import (
+    BAR_CONTENT,
     BOARD,
     CALENDAR,
     CONTENT,
@@ -57,11 +58,13 @@ _LISTINGS_TAKEN = f"""(
         fetched_at AS ingested_at
     FROM raw_listings
     WHERE sec_type = '1' AND symbol IS NOT NULL AND fetched_at > ALL (
-        SELECT l.ingested_at FROM ingest_log AS l WHERE l.dataset = 'universe' AND l.status = 'ok'))"""
+        SELECT l.ingested_at FROM ingest_log AS l
+        WHERE l.dataset = 'universe' AND l.status = 'ok'))"""
 
 INGEST_SECURITIES = f"""
     WITH states AS (
-        (SELECT DISTINCT ON (symbol, ingested_at) {CONTENT["securities"]}, ingested_at, true AS pulled
+        (SELECT DISTINCT ON (symbol, ingested_at)
+            {CONTENT["securities"]}, ingested_at, true AS pulled
          FROM {_LISTINGS_TAKEN} ORDER BY row_id DESC)
         UNION ALL SELECT *, false FROM {SECURITIES})
     SELECT * EXCLUDE (pulled) FROM states
@@ -108,8 +111,9 @@ INGEST_INDEX_CONSTITUENTS = f"""
 
 
 def _requested(dataset: str) -> str:
+    universe = f"(FROM ({SELECT_UNIVERSE}) WHERE is_known)"
     return f"""(
-        WITH work AS {symbol_work(dataset, securities=f"(FROM ({SELECT_UNIVERSE}) WHERE is_known)")},
+        WITH work AS {symbol_work(dataset, securities=universe)},
         taken AS {within(_FEEDS[dataset], "work")},
         added AS {appended(dataset, "taken")}
         SELECT '{dataset}' AS dataset, symbol, count(*) AS n_ranges,
@@ -144,7 +148,9 @@ INGEST_ALL = f"""
 RESUME_INTERRUPTED_INGEST = f"""
     WITH stored AS (
         SELECT symbol, count(DISTINCT event_date) AS n_bars, count(is_added) AS rows_added
-        FROM (FROM daily_bars UNION ALL BY NAME SELECT *, true AS is_added FROM ({INGEST_DAILY_BARS}))
+        FROM (
+            FROM daily_bars UNION ALL BY NAME
+            SELECT *, true AS is_added FROM ({INGEST_DAILY_BARS}))
         GROUP BY symbol),
     logged AS (
         SELECT symbol, min(start_date) AS covered_start, max(end_date) AS covered_end
@@ -165,7 +171,8 @@ def _scheduled_run(n: int, time: str) -> str:
         work_{n} AS {symbol_work("daily_bars", end=f"{at}::DATE - 1", ledger=f"ledger_{n}")},
         taken_{n} AS {within(f"(FROM feed WHERE fetched_at <= {at})", f"work_{n}")},
         added_{n} AS {appended("daily_bars", f"taken_{n}", at, stored=f"bars_{n}")},
-        run_{n} AS (SELECT {at} AS run_at, * FROM {counted(f"work_{n}", f"taken_{n}", f"added_{n}")}),
+        run_{n} AS (
+            SELECT {at} AS run_at, * FROM {counted(f"work_{n}", f"taken_{n}", f"added_{n}")}),
         bars_{n + 1} AS (FROM bars_{n} UNION ALL FROM added_{n}),
         ledger_{n + 1} AS (
             FROM ledger_{n} UNION ALL BY NAME
@@ -181,7 +188,9 @@ SCHEDULED_CATCH_UP = f"""
     FROM run_1 UNION ALL FROM run_2 UNION ALL FROM run_3"""
 
 REBUILD_FROM_LANDING = f"""
-    SELECT {CONTENT["daily_bars"]}, fetched_at AS ingested_at
-    FROM (SELECT DISTINCT ON (symbol, event_date, fetched_at) * FROM {FEED_BARS} ORDER BY row_id DESC)
-    QUALIFY row({CONTENT["daily_bars"]}) IS DISTINCT FROM
-        lag(row({CONTENT["daily_bars"]})) OVER (PARTITION BY symbol, event_date ORDER BY fetched_at)"""
+    SELECT {BAR_CONTENT}, fetched_at AS ingested_at
+    FROM (
+        SELECT DISTINCT ON (symbol, event_date, fetched_at) * FROM {FEED_BARS}
+        ORDER BY row_id DESC)
+    QUALIFY row({BAR_CONTENT}) IS DISTINCT FROM
+        lag(row({BAR_CONTENT})) OVER (PARTITION BY symbol, event_date ORDER BY fetched_at)"""

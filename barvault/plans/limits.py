@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barvault.functions.price_limits import has_rules
 from barvault.market import limits
 from barvault.sources.store import Store
 from barvault.tables import BARS, CALENDAR, SECURITIES
@@ -31,9 +32,9 @@ def limit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limit in force for every traded bar. Bars of an unknown board are logged as errors."""
     listed = _listed_bars(spark, data_dir)
     # The securities are far fewer than the bars, and nearly always settle the question.
-    if not limits.on_unknown_board(Store(spark, data_dir).read(SECURITIES)).isEmpty():
-        _log_unjudged(limits.on_unknown_board(listed))
-    limited = limits.with_limits(listed)
+    if not Store(spark, data_dir).read(SECURITIES).where(~has_rules()).isEmpty():
+        _log_unjudged(listed.where(~has_rules()))
+    limited = limits.with_limits(listed.where(has_rules()))
     return limited.select(*BARS.key, "board", "is_st", "listing_day", *_FRACTIONS, "is_band")
 
 
@@ -88,4 +89,4 @@ def _limited_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def _log_unjudged(bars: DataFrame) -> None:
     count, example = bars.agg(F.count("*"), F.min(F.struct("symbol", "board"))).first()
     if count:
-        log.error("%d bars have no limit rule, such as those of %s on the board %r", count, *example)
+        log.error("%d bars have no limit rule, such as those of %s on board %r", count, *example)

@@ -72,7 +72,8 @@ LIMIT_BREACHES = f"""
 
 LIMIT_HITS = f"""
     SELECT event_date, board, count(*) AS limited_bars,
-        count(*) FILTER (at_top) AS limit_up_closes, count(*) FILTER (at_bottom) AS limit_down_closes
+        count(*) FILTER (at_top) AS limit_up_closes,
+        count(*) FILTER (at_bottom) AS limit_down_closes
     FROM {AUDITED_BARS} WHERE limit_up IS NOT NULL AND close_price IS NOT NULL GROUP BY 1, 2"""
 
 CLASSIFY_BREACHES = f"""
@@ -104,5 +105,7 @@ LIMIT_STREAKS = f"""
         FROM sided)
     SELECT symbol, min(event_date) AS start_date, max(event_date) AS end_date, direction,
         count(*) AS n_days, arg_min(listing_day, event_date) AS start_listing_day
-    FROM (SELECT *, count_if(is_turn) OVER (PARTITION BY symbol ORDER BY event_date) AS n FROM turned)
+    FROM (
+        SELECT *, count_if(is_turn) OVER (PARTITION BY symbol ORDER BY event_date) AS n
+        FROM turned)
     WHERE direction IS NOT NULL GROUP BY symbol, direction, n HAVING n_days >= 2"""

@@ -1,6 +1,7 @@
 """The data-quality checks, one by one and as a report."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,17 @@ from barvault.tables import (
     LEDGER,
     SECURITIES,
     VERSIONED_TABLES,
+    VersionedTable,
 )
 
 log = logging.getLogger(__name__)
 
 
-def quality_report(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Audit the whole store, save the report, and return its metrics."""
-    return save_report(Store(spark, data_dir).branch(), run or Run()).metrics()
+def quality_report(
+    spark: SparkSession, data_dir: str, run: Run | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Audit the store, save the report in `reports_dir` or scratch space, and give its metrics."""
+    return save_report(Store(spark, data_dir).branch(), run or Run(), reports_dir).metrics()
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,9 @@ def bars_outside_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.outside_listing(keys, store.latest(SECURITIES))
 
 
-def _on_every_table(spark: SparkSession, data_dir: str, check) -> DataFrame:
+def _on_every_table(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, VersionedTable], DataFrame]
+) -> DataFrame:
     """The rows of `check(history, table)` for all tables. An absent one is reported and empty."""
     store = Store(spark, data_dir)
     results = []

@@ -84,7 +84,8 @@ GAP_SUMMARY = f"""
     FROM ({CALENDAR_GAPS}) QUALIFY gap_rank <= 15"""
 
 GAP_REFETCH_RANGES = f"""
-    SELECT symbol, min(event_date) AS start_date, max(event_date) AS end_date, count(*) AS missing_days
+    SELECT symbol, min(event_date) AS start_date, max(event_date) AS end_date,
+        count(*) AS missing_days
     FROM (
         SELECT *, count_if(has_bar) OVER (PARTITION BY symbol ORDER BY event_date) AS bars_so_far
         FROM {_EXPECTED_DAYS})
@@ -92,7 +93,8 @@ GAP_REFETCH_RANGES = f"""
 
 LEDGER_RECONCILIATION = """
     SELECT * FROM (
-        SELECT DISTINCT run_id, log_key AS symbol, start_date, end_date, rows_fetched, ingested_at, (
+        SELECT DISTINCT
+            run_id, log_key AS symbol, start_date, end_date, rows_fetched, ingested_at, (
             SELECT count(DISTINCT event_date) FROM daily_bars AS b
             WHERE b.symbol = l.log_key AND b.ingested_at <= l.ingested_at
                 AND event_date BETWEEN start_date AND end_date) AS bars_stored
@@ -184,7 +186,11 @@ _TABLE_METRICS = [
     _metric("securities", "by_board", "n_securities", SECURITIES_BY_BOARD, "board"),
     _metric("securities", "delisted", "sum(delisted)", SECURITIES_BY_BOARD),
     _metric(
-        "trading_calendar", "trading_days_by_year", "trading_days", TRADING_DAYS_BY_YEAR, "event_year"
+        "trading_calendar",
+        "trading_days_by_year",
+        "trading_days",
+        TRADING_DAYS_BY_YEAR,
+        "event_year",
     ),
     _metric(
         "index_constituents",
@@ -194,7 +200,10 @@ _TABLE_METRICS = [
         "index_code",
     ),
     _metric(
-        "index_constituents", "snapshots_with_wrong_size", "count_if(wrong_size)", INDEX_SNAPSHOT_CHECKS
+        "index_constituents",
+        "snapshots_with_wrong_size",
+        "count_if(wrong_size)",
+        INDEX_SNAPSHOT_CHECKS,
     ),
     _metric("adjust_factors", "symbols", "count(*)", FACTOR_CHECKS),
     _metric("adjust_factors", "non_positive_factors", "sum(non_positive_factors)", FACTOR_CHECKS),
@@ -209,7 +218,8 @@ QUALITY_REPORT = f"""
     UNION ALL SELECT table_name, 'duplicate_keys', '', duplicate_keys, NULL FROM profile
     UNION ALL SELECT table_name, 'min_event_date', '', NULL, min_event_date::VARCHAR FROM profile
     UNION ALL SELECT table_name, 'max_event_date', '', NULL, max_event_date::VARCHAR FROM profile
-    UNION ALL SELECT table_name, 'exact_duplicate_rows', '', coalesce(sum(surplus_rows), 0)::BIGINT, NULL
+    UNION ALL SELECT table_name, 'exact_duplicate_rows', '',
+            coalesce(sum(surplus_rows), 0)::BIGINT, NULL
         FROM profile LEFT JOIN ({EXACT_DUPLICATES}) USING (table_name) GROUP BY table_name
     UNION ALL SELECT table_name, 'nulls', column_name, n_nulls, NULL FROM ({NULL_COUNTS})
     UNION ALL {" UNION ALL ".join(_TABLE_METRICS)}"""

@@ -13,7 +13,8 @@ TRAILING_RETURN_STATS = f"""
 
 MARKET_BETA = f"""
     SELECT symbol, count(*) AS n_days,
-        CASE WHEN count(DISTINCT market) > 1 THEN covar_pop(ret, market) / var_pop(market) END AS beta,
+        CASE WHEN count(DISTINCT market) > 1 THEN covar_pop(ret, market) / var_pop(market) END
+            AS beta,
         avg(ret) - beta * avg(market) AS intercept,
         CASE WHEN beta IS NOT NULL AND count(DISTINCT ret) > 1 THEN corr(ret, market) ^ 2 END
             AS r_squared
@@ -22,7 +23,8 @@ MARKET_BETA = f"""
 
 CLIPPED_RETURN_OUTLIERS = f"""
     WITH RECURSIVE passes AS (
-        SELECT symbol, event_date, ret, 0 AS round_no, false AS is_out, true AS goes_on FROM {RETURNS}
+        SELECT symbol, event_date, ret, 0 AS round_no, false AS is_out, true AS goes_on
+        FROM {RETURNS}
         UNION ALL
         SELECT *, bool_or(is_out) OVER (PARTITION BY symbol) FROM (
             SELECT symbol, event_date, ret, round_no + 1,
@@ -34,7 +36,8 @@ COMOVEMENT_GROUPS = f"""
     WITH RECURSIVE members AS (
         SELECT DISTINCT index_code, symbol FROM index_constituents
         QUALIFY event_date = max(event_date) OVER (PARTITION BY index_code)),
-    series AS (SELECT index_code, symbol, event_date, ret FROM members JOIN {RETURNS} USING (symbol)),
+    series AS (
+        SELECT index_code, symbol, event_date, ret FROM members JOIN {RETURNS} USING (symbol)),
     links AS (
         SELECT index_code, a.symbol, b.symbol AS other
         FROM series AS a JOIN series AS b USING (index_code, event_date)

@@ -12,6 +12,9 @@ from barvault.plans.defaults import KNOWN_AT
 from barvault.sources.store import Store
 from barvault.tables import BARS, FACTORS
 
+# The views of periods are dated by their starts.
+_VIEW_DATES = {"st_periods": "start_date", "index_membership": "first_seen"}
+
 
 def daily_bars_adj(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its factor, back- and forward-adjusted prices and daily return."""
@@ -70,7 +73,7 @@ def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _describe_view(spark: SparkSession, name: str) -> DataFrame:
     view = spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})
-    day = next(found for found in ("event_date", "start_date", "first_seen") if found in view.columns)
+    day = _VIEW_DATES.get(name, "event_date")
     symbol = F.col("symbol") if "symbol" in view.columns else F.lit(None)
     stocks = view.groupBy(symbol.alias("symbol")).agg(
         F.count("*").alias("n_rows"), F.min(day).alias("min_date"), F.max(day).alias("max_date")

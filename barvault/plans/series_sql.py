@@ -61,13 +61,15 @@ SUSPENSIONS = f"""
 
 SUSPENSION_PERIODS = f"""
     WITH halts AS (
-        SELECT symbol, min(event_date) AS start_date, max(event_date) AS end_date, count(*) AS n_days
+        SELECT symbol, min(event_date) AS start_date, max(event_date) AS end_date,
+            count(*) AS n_days
         FROM (
             SELECT *, count_if(is_trading) OVER (PARTITION BY symbol ORDER BY event_date) AS traded
             FROM {BARS})
         WHERE NOT is_trading GROUP BY symbol, traded)
     SELECT h.*, b.event_date AS resume_date, close_price / nullif(preclose, 0) - 1 AS resume_ret
-    FROM halts AS h ASOF LEFT JOIN {BARS} AS b ON h.symbol = b.symbol AND h.end_date < b.event_date"""
+    FROM halts AS h ASOF LEFT JOIN {BARS} AS b
+        ON h.symbol = b.symbol AND h.end_date < b.event_date"""
 
 INDEX_SPELLS = """
     WITH members AS (SELECT DISTINCT index_code, event_date, symbol FROM index_constituents),

@@ -34,7 +34,8 @@ def on_closed_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def ohlc_inconsistent(bars: DataFrame) -> DataFrame:
     """The traded bars whose four prices contradict each other, with a flag for each fault."""
     faults = [fault.alias(name) for name, fault in bar.ohlc_faults().items()]
-    return bars.where(bar.is_ohlc_inconsistent()).select("symbol", "event_date", *bar.PRICES, *faults)
+    inconsistent = bars.where(bar.is_ohlc_inconsistent())
+    return inconsistent.select("symbol", "event_date", *bar.PRICES, *faults)
 
 
 def pct_chg_mismatch(bars: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks that apply to any versioned table or feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.operators.versions import latest
@@ -8,21 +8,22 @@ from barvault.sources.feeds import Feed
 from barvault.tables import VersionedTable
 
 
-def statistics(history: DataFrame, table: VersionedTable, **conditions) -> DataFrame:
+def statistics(history: DataFrame, table: VersionedTable, **conditions: Column) -> DataFrame:
     """One row about a table, from a single pass over its latest view.
 
     It has `n_rows`, the range of event dates, `duplicate_keys` (which must be 0), a map of `nulls`
     by column, the number of stored `versions`, and a count for each of the named `conditions`.
     """
     counted = {f"null_{name}": F.col(name).isNull() for name in table.content} | conditions
-    per_key = latest(history, table.key).groupBy(*table.key).agg(
+    keys = latest(history, table.key).groupBy(*table.key)
+    per_key = keys.agg(
         F.count("*").alias("n_rows"),
         F.min("event_date").alias("min_event_date"),
         F.max("event_date").alias("max_event_date"),
         *[F.count_if(condition).alias(name) for name, condition in counted.items()],
     )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
 
     nulls = [part for name in table.content for part in (F.lit(name), total(f"null_{name}"))]
@@ -55,7 +56,7 @@ def exact_duplicates(history: DataFrame, table: VersionedTable) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The keys that one pull delivered more than once. Above 1, `n_contents` means they disagree."""
+    """The keys that one pull delivered more than once, and how many contents they came with."""
     table = feed.target
     contents = feed.accepted(raw).groupBy("run_id", *table.content).count()
     keys = contents.groupBy(F.lit(feed.name).alias("feed"), "run_id", *table.key)
@@ -70,7 +71,8 @@ def feed_cardinality(raw: DataFrame, feed: Feed, precision: int = 15) -> DataFra
     daily ones are merged for the overall figure, so the feed is read once.
     """
     fetch_day = F.col("fetched_at").cast("date").cast("string").alias("fetch_day")
-    days = feed.accepted(raw).groupBy(fetch_day).agg(
+    accepted = feed.accepted(raw)
+    days = accepted.groupBy(fetch_day).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("symbol", precision).alias("symbols"),
         F.hll_sketch_agg(F.xxhash64(*feed.target.key), precision).alias("keys"),

@@ -12,6 +12,7 @@ from barvault.functions import price_limits
 from barvault.functions.times import as_utc
 from barvault.ingest.run import Run
 from barvault.market import limits
+from barvault.operators.versions import latest
 from barvault.quality import bars, completeness, master_data, profile
 from barvault.scratch import materialize
 from barvault.session import side_by_side
@@ -66,6 +67,9 @@ class _Audit:
         self.store = store
         self.path = path
         self.max_examples = max_examples
+        # Files are listed once, so that all sections see the same state of the store.
+        self.rows = {t: store.read(t, missing_ok=True) for t in (*VERSIONED_TABLES, LEDGER)}
+        self.latest = {table: latest(self.rows[table], table.key) for table in VERSIONED_TABLES}
 
     def save(self, table: VersionedTable) -> None:
         def write(name: str, section: Callable[[], DataFrame]) -> None:
@@ -79,7 +83,7 @@ class _Audit:
         if not self.store.has(table):
             return {"status": self._missing}
         general = {"duplicates": partial(self._duplicates, table)}
-        if self.store.read(table).isEmpty():
+        if self.rows[table].isEmpty():
             return general | {"profile": partial(self._profile, table, {})}
         own_checks = {
             CALENDAR: {"years": self._calendar},
@@ -91,67 +95,62 @@ class _Audit:
         conditions = _bar_conditions() if table is BARS else {}
         return own_checks[table] | general | {"profile": partial(self._profile, table, conditions)}
 
-    def _latest(self, table: VersionedTable) -> DataFrame:
-        return self.store.latest(table, missing_ok=True)
-
     def _missing(self) -> DataFrame:
         return _metrics(files.text_rows(self.store.spark, "status", [TABLE_MISSING]))
 
     def _profile(self, table: VersionedTable, conditions: dict[str, Column]) -> DataFrame:
-        figures = profile.statistics(self.store.read(table), table, **conditions)
+        figures = profile.statistics(self.rows[table], table, **conditions)
         return _metrics(figures.drop("table_name").withColumnRenamed("n_rows", "rows"))
 
     def _duplicates(self, table: VersionedTable) -> DataFrame:
-        surplus = profile.exact_duplicates(self.store.read(table), table)
+        surplus = profile.exact_duplicates(self.rows[table], table)
         return _metrics(surplus.agg(F.sum("surplus_rows").alias("exact_duplicate_rows")))
 
     def _calendar(self) -> DataFrame:
-        years = master_data.trading_days_by_year(self._latest(CALENDAR))
+        years = master_data.trading_days_by_year(self.latest[CALENDAR])
         return _by_dimension(years, "trading_days_by_year", "event_year", "trading_days")
 
     def _securities(self) -> DataFrame:
-        boards = master_data.securities_by_board(self._latest(SECURITIES))
+        boards = master_data.securities_by_board(self.latest[SECURITIES])
         delisted = _metrics(boards.agg(F.sum("delisted").alias("delisted")))
         return _by_dimension(boards, "by_board", "board", "n_securities").union(delisted)
 
     def _factors(self) -> DataFrame:
-        stocks = master_data.factor_counts(self._latest(FACTORS))
+        stocks = master_data.factor_counts(self.latest[FACTORS])
         non_positive = F.sum("non_positive_factors").alias("non_positive_factors")
         return _metrics(stocks.agg(F.count("*").alias("symbols"), non_positive))
 
     def _snapshots(self) -> DataFrame:
-        snapshots = master_data.index_snapshots(self.store.read(CONSTITUENTS))
+        snapshots = master_data.index_snapshots(self.rows[CONSTITUENTS])
         wrong = snapshots.agg(F.count_if("wrong_size").alias("snapshots_with_wrong_size"))
         indexes = snapshots.groupBy("index_code").count()
         return _by_dimension(indexes, "snapshots", "index_code", "count").union(_metrics(wrong))
 
     def _bar_keys(self) -> DataFrame:
-        keys = self.store.read(BARS).select(*BARS.key)
-        strays = bars.on_closed_days(keys, self._latest(CALENDAR)).distinct()
+        keys = self.rows[BARS].select(*BARS.key)
+        strays = bars.on_closed_days(keys, self.latest[CALENDAR]).distinct()
         symbols = _metrics(keys.agg(F.count_distinct("symbol").alias("symbols")))
         return symbols.union(_metrics(strays.agg(F.count("*").alias("bars_on_non_trading_days"))))
 
     def _gaps(self) -> DataFrame:
         missing = completeness.missing_days(
-            self.store.read(BARS),
-            self.store.read(LEDGER, missing_ok=True),
-            self._latest(SECURITIES),
-            self._latest(CALENDAR),
+            self.rows[BARS], self.rows[LEDGER], self.latest[SECURITIES], self.latest[CALENDAR]
         )
         gaps = materialize(completeness.gaps(missing))
         self._save_examples("gap_examples", completeness.worst_gaps(gaps, self.max_examples))
         return _metrics(completeness.gap_totals(gaps))
 
     def _limits(self) -> DataFrame:
-        listed = limits.listed_bars(*map(self._latest, (BARS, SECURITIES, CALENDAR)))
+        listed = limits.listed_bars(self.latest[BARS], self.latest[SECURITIES], self.latest[CALENDAR])
         tally = materialize(_limit_tally(limits.with_limits(listed)))
         unexplained = tally.select("unexplained.*", "reason")
         examples = limits.unexplained_examples(unexplained, self.max_examples)
         self._save_examples("breach_examples", examples)
 
+        breaches = F.when(F.col("reason").isNotNull(), F.col("n_bars"))
         totals = tally.agg(
             F.sum("n_bars").alias("price_limit_checked_rows"),
-            F.sum(F.when(F.col("reason").isNotNull(), F.col("n_bars"))).alias("price_limit_breaches"),
+            F.sum(breaches).alias("price_limit_breaches"),
             F.count("unexplained").alias("price_limit_unexplained"),
             F.sum("limit_up_closes").alias("limit_up_closes"),
             F.sum("limit_down_closes").alias("limit_down_closes"),

@@ -5,6 +5,7 @@ measures vary together is then learned per board: a big move on heavy volume is
 move on none is not. A bar's score is its Mahalanobis distance from the ordinary.
 """
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,6 +16,7 @@ from barvault.functions import bars as bar
 from barvault.functions.symbols import BOARDS
 from barvault.market import limits
 from barvault.quality import bars as checks
+from barvault.research.statistics import clamp
 from barvault.scratch import materialize
 
 MEASURES = ("move", "opening_gap", "price_range", "activity", "average_price", "float_shares")
@@ -59,7 +61,7 @@ def scaled_measures(passing: DataFrame) -> DataFrame:
 
     def scaled(name: str) -> Column:
         # For normal data this is the standard deviation, but outliers sway it far less.
-        deviation = F.avg(F.abs(name)).over(stock) * np.sqrt(np.pi / 2).item()
+        deviation = F.avg(F.abs(name)).over(stock) * math.sqrt(math.pi / 2)
         return F.coalesce(F.col(name) / F.greatest(deviation, F.lit(MIN_SCALE)), F.lit(0.0))
 
     return centred.withColumns({name: scaled(name) for name in MEASURES})
@@ -69,14 +71,15 @@ def with_scores(scaled: DataFrame) -> DataFrame:
     """Learn each board's ordinary bar, and add the `score` and the most unusual `measure`."""
     values = [F.col(name) for name in MEASURES]
     pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
-    clamped = [F.greatest(F.lit(-LEARNING_CLAMP), F.least(F.lit(LEARNING_CLAMP), x)) for x in values]
+    clamped = [clamp(value, LEARNING_CLAMP) for value in values]
     moments = F.array(*[F.avg(clamped[i] * clamped[j]) for i, j in pairs])
     learned = scaled.groupBy("board").agg(moments).take(len(BOARDS))
 
     by_board = [F.when(F.col("board") == board, F.lit(_weights(found))) for board, found in learned]
+    weights = F.coalesce(*by_board, F.lit(None).cast("array<double>"))
     terms = [F.col("_weights")[n] * values[i] * values[j] for n, (i, j) in enumerate(pairs)]
     largest = F.greatest(*[F.abs(name) for name in MEASURES])
-    return scaled.withColumn("_weights", F.coalesce(*by_board, F.lit(None).cast("array<double>"))).select(
+    return scaled.withColumn("_weights", weights).select(
         "symbol",
         "event_date",
         "board",

@@ -33,7 +33,8 @@ def comovement_groups(
     members = materialize(current_members(constituents).toDF("group", "node"))
     series = returns(bars).select("symbol", "event_date", "ret").toDF("node", "day", "value")
     links = correlation_links(members, series, min_days, min_correlation, block_size)
-    grouped = members.join(connected_components(links, ["group"]), ["group", "node"], "left").select(
+    components = connected_components(links, ["group"])
+    grouped = members.join(components, ["group", "node"], "left").select(
         F.col("group").alias("index_code"),
         F.col("node").alias("symbol"),
         F.coalesce("component", "node").alias("group_id"),
@@ -49,7 +50,8 @@ def style_clusters(
 
     K-means can settle on a poor split, so it is run from several `starts` and the tightest wins.
     """
-    measured = returns(bars).dropna(subset="turnover_pct").groupBy("symbol").agg(
+    stocks = returns(bars).dropna(subset="turnover_pct").groupBy("symbol")
+    measured = stocks.agg(
         F.stddev_samp("ret").alias("volatility"),
         F.avg("turnover_pct").alias("mean_turnover"),
         F.count("*").alias("n_days"),

@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import daily_return, has_return
+from barvault.research.statistics import clamp
 from barvault.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,9 @@ HORIZON = 20
 # The numbers of bars over which drift is measured.
 DRIFT_LENGTHS = (10, 20, 40, 60)
 
-# Returns and features are clamped to these sizes, so that a junk price cannot steer the fit.
+# Inputs and features are clamped to these sizes, so that a junk value cannot steer the fit.
 MAX_RETURN = 0.3
+MAX_TURNOVER = 100.0
 MAX_FEATURE = 5.0
 
 
@@ -40,15 +42,14 @@ class Backtest:
 
 def with_features(bars: DataFrame) -> DataFrame:
     """Add `features`, an array of numbers that is never null, to every bar."""
-    ret = F.when(has_return(), _clamp(daily_return(), MAX_RETURN)).otherwise(0.0)
+    ret = F.when(has_return(), clamp(daily_return(), MAX_RETURN)).otherwise(0.0)
     daily = {
         "ret": ret,
         "square": ret * ret,
-        "turnover": _clamp(F.coalesce("turnover_pct", F.lit(0.0)), 100.0),
+        "turnover": clamp(F.coalesce("turnover_pct", F.lit(0.0)), MAX_TURNOVER),
         "warned": F.col("is_st").cast("double"),
     }
-    to_date = _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {f"_{name}": F.sum(value).over(to_date) for name, value in daily.items()}
+    totals = {f"_{name}": _running_total(value) for name, value in daily.items()}
 
     def overall(name: str) -> Column:
         return F.col(f"_{name}") / F.col("bar_no")
@@ -64,7 +65,7 @@ def with_features(bars: DataFrame) -> DataFrame:
         F.log(F.try_divide(recent("turnover", HORIZON), overall("turnover"))),
         overall("warned"),
     ]
-    cleaned = F.array(*[_clamp(F.coalesce(value, F.lit(0.0)), MAX_FEATURE) for value in features])
+    cleaned = F.array(*[clamp(F.coalesce(value, F.lit(0.0)), MAX_FEATURE) for value in features])
     counted = bars.withColumns({**totals, "bar_no": F.row_number().over(_in_order())})
     return counted.withColumn("features", cleaned).drop(*totals)
 
@@ -74,9 +75,10 @@ def examples(bars: DataFrame) -> DataFrame:
 
     `label` says whether a warning follows within the horizon, and is settled on `label_date`.
     """
-    labelled = with_features(bars).withColumns(
+    counted = bars.withColumn("warned_bars", _running_total(F.col("is_st").cast("int")))
+    labelled = with_features(counted).withColumns(
         {
-            "label": F.bool_or("is_st").over(_in_order().rowsBetween(1, HORIZON)),
+            "label": F.lead("warned_bars", HORIZON).over(_in_order()) > F.col("warned_bars"),
             "label_date": F.lead("event_date", HORIZON).over(_in_order()),
         }
     )
@@ -92,7 +94,8 @@ def fit(training: DataFrame) -> Column:
     share = _share_true(training)
     if share in (None, 0, 1):
         return F.lit(float(share or 0))
-    rows = training.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+    vector = array_to_vector("features").alias("features")
+    rows = training.select(vector, F.col("label").cast("double"))
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(rows)
     terms = [float(weight) * F.col("features")[n] for n, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -112,12 +115,12 @@ def backtest(bars: DataFrame, split: date) -> Backtest:
     return Backtest(scores, auc)
 
 
-def _in_order():
+def _in_order() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("event_date")
 
 
-def _clamp(value: Column, size: float) -> Column:
-    return F.greatest(F.lit(-size), F.least(F.lit(size), value))
+def _running_total(value: Column) -> Column:
+    return F.sum(value).over(_in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _share_true(rows: DataFrame) -> float | None:

@@ -9,6 +9,11 @@ from barvault.market.prices import returns
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
+def clamp(value: Column, size: float) -> Column:
+    """Limit a value, which must not be null, to the range from `-size` to `size`."""
+    return F.greatest(F.lit(-size), F.least(F.lit(size), value))
+
+
 def return_quantiles(bars: DataFrame, securities: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Tails and median of returns per board and year, each within `1 / accuracy` in rank."""
     sketch = F.percentile_approx("ret", list(QUANTILES.values()), accuracy)
@@ -41,7 +46,8 @@ def market_betas(bars: DataFrame, min_days: int = 60) -> DataFrame:
     stock_returns = returns(bars).select("symbol", "event_date", "ret")
     # One row per day, whatever the number of stocks.
     market = F.broadcast(stock_returns.groupBy("event_date").agg(F.avg("ret").alias("market")))
-    fits = stock_returns.join(market, "event_date").groupBy("symbol").agg(
+    stocks = stock_returns.join(market, "event_date").groupBy("symbol")
+    fits = stocks.agg(
         F.count("*").alias("n_days"),
         F.when(varies("market"), F.regr_slope("ret", "market")).alias("beta"),
         F.when(varies("market"), F.regr_intercept("ret", "market")).alias("intercept"),

@@ -12,9 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder of our own in the shared checkpoint folder. It goes when the session ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/barvault-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.make_temporary_folder(spark, _shared_folder(spark), f"barvault-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from barvault.sources import files
 from barvault.tables import BARS
 
 _SCHEMA = f"{BARS.schema}, first_ingested_at timestamp_ntz"
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class CurrentBars:
@@ -36,22 +35,20 @@ class CurrentBars:
         if not years:
             return
         stored = self._scan([path for year, path in self._live_years().items() if year in years])
-        candidates = stored.union(batch.withColumn("first_ingested_at", F.col("ingested_at")))
-        merged = candidates.groupBy(*BARS.key).agg(
-            F.max_by(F.struct(*BARS.values, "ingested_at"), "ingested_at").alias("newest"),
-            F.min("first_ingested_at").alias("first_ingested_at"),
-        )
-        rows = merged.select(*BARS.key, "newest.*", "first_ingested_at")
-        writer = files.yearly_writer(rows, BARS.key).option(_WRITE_SUCCESS_MARKER, True)
+        incoming = _newest(batch.withColumn("first_ingested_at", F.col("ingested_at")), BARS.key)
+        # A key now has two rows at most, so one shuffle serves both the merge and the file layout.
+        both = stored.union(incoming).withColumn("event_year", F.year("event_date"))
+        merged = _newest(both.repartitionByRange("event_year", "symbol"), ("event_year", *BARS.key))
+        writer = merged.write.partitionBy("event_year").options(**files.MARK_SUCCESS)
         writer.parquet(self._next_folder())
 
     def _live_years(self) -> dict[int, str]:
         """The folder that holds each year's rows."""
-        markers = set(files.matching(self.spark, f"{self.root}/merge-*/_SUCCESS"))
+        finished = set(files.finished(self.spark, f"{self.root}/merge-*"))
         live = {}
         for path in files.matching(self.spark, f"{self.root}/merge-*/event_year=*"):
             merge, year = path.rsplit("/event_year=", 1)
-            if f"{merge}/_SUCCESS" in markers:
+            if merge in finished:
                 live[int(year)] = path
         return live
 
@@ -64,3 +61,11 @@ class CurrentBars:
         if not paths:
             return files.no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(*paths)
+
+
+def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    collapsed = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*BARS.values, "ingested_at"), "ingested_at").alias("newest"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+    )
+    return collapsed.select(*key, "newest.*", "first_ingested_at")

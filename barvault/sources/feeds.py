@@ -11,6 +11,7 @@ from barvault import tables
 from barvault.functions import symbols
 from barvault.functions.bars import PRICES
 from barvault.functions.text import to_date, to_flag, to_number, to_whole_number
+from barvault.operators.columns import with_columns_once
 
 # Among a feed's rows for one key, the one that is greatest in these columns came last.
 ARRIVAL_ORDER = ("fetched_at", "row_id")
@@ -45,7 +46,7 @@ class Feed(tables.Table):
     def keyed(self, raw: DataFrame) -> DataFrame:
         """Add the target's key and a `reject_reason`, which is null if the key is whole."""
         self.require_columns(raw)
-        return raw.withColumns(self._key).withColumn("reject_reason", self._reject_reason)
+        return with_columns_once(raw, self._key).withColumn("reject_reason", self._reject_reason)
 
     def typed(self, raw: DataFrame, *keep: str) -> DataFrame:
         """Every row as the target's content, with its identity, `reject_reason` and `keep`."""
@@ -53,8 +54,7 @@ class Feed(tables.Table):
 
     def accepted(self, raw: DataFrame, *keep: str) -> DataFrame:
         """The typed rows that have a whole key."""
-        has_key = " AND ".join(f"{name} IS NOT NULL" for name in self.target.key)
-        return self.typed(raw, *keep).where(has_key).drop("reject_reason")
+        return self.typed(raw, *keep).where("reject_reason IS NULL").drop("reject_reason")
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The rows without a whole key, as they were sent, with their `reject_reason`."""
@@ -73,11 +73,12 @@ class Feed(tables.Table):
 
     @cached_property
     def _content(self) -> list[Column]:
-        parsed = {name: F.col(name) for name in self.target.key} | self.parse_values()
-        return [
-            parsed.get(name, F.lit(None)).cast(self.target.columns[name]).alias(name)
-            for name in self.target.content
-        ]
+        parsed = self.parse_values()
+        values = {
+            name: parsed.get(name, F.lit(None)).cast(self.target.columns[name]).alias(name)
+            for name in self.target.values
+        }
+        return [values.get(name, F.col(name)) for name in self.target.content]
 
 
 def _landed(*vendor_fields: str, **asked_for: str) -> dict[str, str]:

@@ -1,10 +1,14 @@
 """File operations on any file system that Spark can reach, through its Hadoop client."""
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The write option that makes a job leave `_SUCCESS` behind, whatever the cluster's default is.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -18,22 +22,32 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and in which a write has succeeded, sorted."""
+    return [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{pattern}/_SUCCESS")]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder, making the target's parent if needed."""
+    """Rename a file or folder."""
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
-    system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application exits."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and any of its parents that are missing."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new name inside `parent`. It is removed when the application exits."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -49,16 +63,9 @@ def text_rows(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFra
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at `path`, or no rows if it has not been written yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
-
-
-def yearly_writer(rows: DataFrame, sort_by: tuple[str, ...]) -> DataFrameWriter:
-    """A writer of sorted, evenly sized files in one folder per year of `event_date`.
-
-    Rebalancing, unlike repartitioning, splits a large year across tasks.
-    """
-    by_year = rows.withColumn("event_year", F.year("event_date")).hint("rebalance", "event_year")
-    return by_year.sortWithinPartitions("event_year", *sort_by).write.partitionBy("event_year")
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -1,6 +1,6 @@
 """The landing zone: every vendor pull, kept exactly as it came."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,18 +49,21 @@ class LandingZone:
             return
         dated.write.mode("append").partitionBy("fetch_date").parquet(self.path(feed))
 
-    def read(self, feed: Feed, landed_by: datetime | None = None) -> DataFrame:
-        """A feed's rows and their `fetch_date`; only those fetched by `landed_by`, if given."""
+    def read(
+        self, feed: Feed, since: date | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """A feed's rows and their `fetch_date`. Days outside `since` and `until` are not read."""
         days = files.matching(self.spark, f"{self.path(feed)}/fetch_date=*")
         if days:
             # Other tools may land files too, and a change of format shows in the newest first.
             feed.require_layout(self.spark.read.parquet(days[-1]))
         rows = self._scan(feed)
-        if landed_by is None:
-            return rows
-        cut_off = instant(landed_by)
-        on_earlier_days = rows.where(F.col("fetch_date") <= cut_off.cast("date"))
-        return on_earlier_days.where(F.col("fetched_at") <= cut_off)
+        if since is not None:
+            rows = rows.where(F.col("fetch_date") >= since)
+        if until is not None:
+            rows = rows.where(F.col("fetch_date") <= instant(until).cast("date"))
+            rows = rows.where(F.col("fetched_at") <= instant(until))
+        return rows
 
     def set_aside(self, feed: Feed, raw: DataFrame) -> None:
         """File the rows of `raw` that have no valid key, each once, with the reason."""

@@ -7,7 +7,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barvault import scratch
@@ -76,19 +76,18 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` as they are, creating the table if it is absent."""
-        rows = table.conform(rows)
         # Two jobs committing into one folder would share, and clear, its temporary files.
         with self._append_locks[table.name]:
-            if self._takes_year_folders(table):
-                writer = files.yearly_writer(rows, table.key)
-            else:
-                writer = rows.hint("rebalance").write
-            writer.mode("append").parquet(self.path(table))
+            self._writer(table, table.conform(rows)).mode("append").parquet(self.path(table))
 
-    def _takes_year_folders(self, table: Table) -> bool:
-        # Spark cannot read year folders beside loose files, so a flat table stays flat.
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        """A writer of evenly sized files. Rebalancing splits a large year across tasks."""
         is_yearly = isinstance(table, VersionedTable) and table.yearly
-        return is_yearly and not files.matching(self.spark, f"{self.path(table)}/*.parquet")
+        # Spark cannot read year folders beside loose files, so a flat table stays flat.
+        if not is_yearly or files.matching(self.spark, f"{self.path(table)}/*.parquet"):
+            return rows.hint("rebalance").write
+        years = rows.withColumn("event_year", F.year("event_date")).hint("rebalance", "event_year")
+        return years.sortWithinPartitions("event_year", *table.key).write.partitionBy("event_year")
 
     def _existing_paths(self, table: Table) -> list[str]:
         inherited = self.base._existing_paths(table) if self.base else []

@@ -58,7 +58,8 @@ class BarIngest(StreamJob):
     def _changed(self, batch: DataFrame, keys: DataFrame, first_day: date) -> DataFrame:
         stored = self.store.read(BARS, missing_ok=True, since=first_day)
         history = splittable_join(stored, keys.select(*BARS.key), BARS.key, "semi")
-        compared = versions.compare(batch, versions.latest(history, BARS.key), BARS.key, BARS.values)
+        current = versions.latest(history, BARS.key)
+        compared = versions.compare(batch, current, BARS.key, BARS.values)
         # A version has its pull's time, or follows the one before if that is no earlier.
         next_free = F.col("stored_at") + F.expr("INTERVAL 1 MICROSECOND")
         changed = compared.dropna(subset="change_kind")

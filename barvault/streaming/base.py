@@ -57,9 +57,12 @@ class KeyedTable:
     """A table that batches update by key. Updates are appended, and a reader takes the newest.
 
     A batch thus writes only what it changes. One that is run again after a failure appends the
-    same rows, which a reader sees once.
+    same rows, which a reader sees once. So that reads do not slow down with age, the table moves
+    to a fresh folder, without its superseded rows, once in `BATCHES_PER_FOLDER` batches.
     """
 
+    BATCHES_PER_FOLDER = 100
+
     def __init__(
         self, job: StreamJob, name: str, schema: str, key: Sequence[str], order: Sequence[str] = ()
     ):
@@ -72,13 +75,20 @@ class KeyedTable:
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key. It wins unless an earlier one is greater in `order`."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        stamped.write.mode("append").parquet(self.path)
+        name = f"generation-{batch_id // self.BATCHES_PER_FOLDER:08d}"
+        if not self._live_folder().endswith(name):
+            stamped = latest(self.updates().unionByName(stamped), self.key, self.order)
+        stamped.write.options(**files.MARK_SUCCESS).mode("append").parquet(f"{self.path}/{name}")
 
     def updates(self) -> DataFrame:
-        """All rows ever stored, superseded ones too."""
-        return files.read_or_empty(self.spark, self.path, self.schema)
+        """The stored rows, among them superseded ones."""
+        return files.read_or_empty(self.spark, self._live_folder(), self.schema)
 
     def current(self, updates: DataFrame | None = None) -> DataFrame:
         """One row per key, from all `updates` or from those of some keys."""
         rows = self.updates() if updates is None else updates
         return latest(rows, self.key, self.order).drop("batch_id")
+
+    def _live_folder(self) -> str:
+        finished = files.finished(self.spark, f"{self.path}/generation-*")
+        return finished[-1] if finished else f"{self.path}/generation-{0:08d}"

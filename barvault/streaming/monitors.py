@@ -35,7 +35,8 @@ class CoverageMonitor(StreamJob):
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         ok, failed = ledger.succeeded(), ledger.failed()
         last_failure = F.max(F.when(failed, F.col("ingested_at")))
-        states = entries.dropDuplicates().groupBy(*ledger.KEY).agg(
+        keys = entries.dropDuplicates().groupBy(*ledger.KEY)
+        states = keys.agg(
             F.min(F.when(ok, F.col("start_date"))).alias("covered_start"),
             F.max(F.when(ok, F.col("end_date"))).alias("covered_end"),
             F.count_if(ok).alias("ok_ranges"),
@@ -65,7 +66,8 @@ class FeedHealthMonitor(StreamJob):
         accepted = reason.isNull()
         age = F.datediff(F.col("fetched_at").cast("date"), "event_date")
         hour = hour_start(F.col("fetched_at")).alias("hour_start")
-        hours = RAW_BARS.typed(raw).groupBy(hour).agg(
+        typed = RAW_BARS.typed(raw)
+        hours = typed.groupBy(hour).agg(
             F.count("*").alias("n_rows"),
             F.count_if(reason == "bad_symbol").alias("bad_symbols"),
             F.count_if(reason == "bad_date").alias("bad_dates"),
@@ -91,7 +93,9 @@ class LimitAlerts(StreamJob):
         "close_price double, limit_up double, limit_down double, direction string"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, securities: DataFrame, calendar: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, securities: DataFrame, calendar: DataFrame
+    ):
         super().__init__(spark, folder)
         self.path = f"{self.folder}/alerts"
         self.days = materialize(numbered_days(calendar))
@@ -100,7 +104,8 @@ class LimitAlerts(StreamJob):
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         listed = limits.with_listing_day(RAW_BARS.accepted(raw), self.listings, self.days)
         direction = F.when(F.col("close_price") > F.col("limit_up"), "up").otherwise("down")
-        alerts = limits.with_limits(listed).where(is_breach()).select(
+        breached = limits.with_limits(listed).where(is_breach())
+        alerts = breached.select(
             "row_id",
             "symbol",
             "event_date",

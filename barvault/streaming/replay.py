@@ -26,7 +26,7 @@ def replay(job: StreamJob, inputs: Mapping[Table, DataFrame], deliveries: int =
         delivery = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
         rows = table.conform(inputs[table]).withColumn("delivery", delivery)
         rows.write.partitionBy("delivery").parquet(f"{folder}/packed/{table.name}")
-        files.make_temporary_folder(spark, f"{folder}/inbox/{table.name}")
+        files.make_folder(spark, f"{folder}/inbox/{table.name}")
 
     side_by_side(spark, *[partial(pack, table) for table in inputs])
     streams = [arriving(spark, table, f"{folder}/inbox/{table.name}") for table in inputs]

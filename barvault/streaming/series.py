@@ -64,7 +64,8 @@ class StPeriods(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         flag = f"{_VERSION_SCHEMA}, is_st boolean"
-        periods = "symbol string, periods array<struct<start_date date, end_date date, n_days bigint>>"
+        period = "struct<start_date date, end_date date, n_days bigint>"
+        periods = f"symbol string, periods array<{period}>"
         self.flags = KeyedTable(self, "flags", flag, BARS.key, ["ingested_at"])
         self.stocks = KeyedTable(self, "periods", periods, ["symbol"])
 

@@ -30,7 +30,7 @@ FETCHED = "2025-01-01 00:00"
 
 def to_arrow(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> pa.Table:
     parsers = {"date": day, "timestamp_ntz": at}
-    rows = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
+    rows = [r if isinstance(r, Mapping) else dict(zip(columns, r, strict=True)) for r in rows]
 
     def cell(value, kind: str):
         return parsers[kind](value) if kind in parsers and isinstance(value, str) else value

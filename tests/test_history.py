@@ -30,7 +30,8 @@ def test_revision_log(versions):
 
 def test_a_change_that_was_undone_is_no_difference(versions):
     def changes(old, new):
-        return listed(history.changed_between(versions, at(old), at(new)), "event_date", "change_kind")
+        changed = history.changed_between(versions, at(old), at(new))
+        return listed(changed, "event_date", "change_kind")
 
     assert changes("2024-01-31", "2024-02-01") == [("2024-01-02", "revised")]
     assert changes("2024-01-31", "2024-12-31") == [("2024-01-01", "added")]

@@ -25,7 +25,8 @@ def test_coverage_spans_the_successes_and_holes_show_inside_it(spark):
 
 def test_run_summary_counts_repeats_once_and_keeps_unknown_totals_unknown(spark):
     known = attempt(None, None, run_id="known", rows_fetched=5, rows_inserted=2)
-    rows = [known, known, known | {"run_id": "mixed"}, failure(None, None, "x") | {"run_id": "mixed"}]
+    mixed = {"run_id": "mixed"}
+    rows = [known, known, known | mixed, failure(None, None, "x") | mixed]
     assert listed(ledger.run_summary(frame(spark, LEDGER, rows)).drop("dataset", "run_at")) == [
         ("known", 1, 5, 2, 0, "ok"),
         ("mixed", 2, 5, None, 1, "partial"),

@@ -8,6 +8,7 @@ import pytest
 
 from barvault import Extracts, Loader, Run, VendorApi, cli, run_ingest
 from barvault.ingest import ledger
+from barvault.ingest.commands import JobResult
 from barvault.sources import feeds
 from barvault.sources.store import MissingTable
 from barvault.tables import BARS, CALENDAR, CONSTITUENTS, LEDGER, SECURITIES
@@ -39,7 +40,8 @@ def run_on(day_of_month: int) -> Run:
 
 
 def sample(query_date: str, update_date: str, code: str = "sh.600001") -> dict:
-    return {"index_code": "000300.SH", "query_date": query_date, "update_date": update_date, "code": code}
+    asked = {"index_code": "000300.SH", "query_date": query_date}
+    return asked | {"update_date": update_date, "code": code}
 
 
 def test_bars_load_once_and_a_refetch_adds_only_revisions(store, extracts):
@@ -181,7 +183,7 @@ def test_a_failing_key_is_logged_and_tried_again_while_the_others_load(store):
     request = {"jobs": ["daily_bars"], "start": START, "end": END, "report": False}
     first = run_ingest(store, vendor_failing_on("600002.SH"), run=run_on(1), **request)
     assert not first.failed
-    assert [(job.status, job.rows_inserted, job.failed_keys) for job in first.jobs] == [("partial", 1, 1)]
+    assert first.jobs == [JobResult("daily_bars", "partial", 1, 1, failed_keys=1)]
     assert listed(store.read(LEDGER), "log_key", "status", "rows_fetched", "error_text") == [
         ("600001.SH", "ok", 1, None),
         ("600002.SH", "error", 0, "busy " * 100),
@@ -195,7 +197,8 @@ def test_a_failing_key_is_logged_and_tried_again_while_the_others_load(store):
 def test_a_whole_run_builds_a_new_store_and_outlives_a_failed_job(spark, store, extracts, capsys):
     write(extracts.folder, feeds.RAW_CALENDAR, pulled(raw_days("2024-01-01", 7)))
     write(extracts.folder, feeds.RAW_LISTINGS, pulled([raw_listing()]))
-    write(extracts.folder, feeds.RAW_BARS, pulled([raw_bar("2024-01-02"), raw_bar("2024-01-03", "15")]))
+    bars = [raw_bar("2024-01-02"), raw_bar("2024-01-03", "15")]
+    write(extracts.folder, feeds.RAW_BARS, pulled(bars))
     write(extracts.folder, feeds.RAW_INDEX_MEMBERS, pulled([sample("2024-01-05", "2024-01-01")]))
     dates = ["--start", "2024-01-01", "--end", "2024-01-07"]
     command = ["--store", store.root, "ingest", "all", "--extracts", extracts.folder, *dates]
@@ -215,7 +218,8 @@ def test_a_whole_run_builds_a_new_store_and_outlives_a_failed_job(spark, store,
         return [json.loads(line) for line in "".join(texts).splitlines()]
 
     assert [row["missing"] for row in saved("gap_examples")] == [3]
-    assert [(row["event_date"], row["ret"]) for row in saved("breach_examples")] == [("2024-01-03", 0.5)]
+    (breach,) = saved("breach_examples")
+    assert (breach["event_date"], breach["ret"]) == ("2024-01-03", 0.5)
 
     query = "SELECT max(close_hfq) AS top FROM daily_bars_adj"
     assert cli.main(["--store", store.root, "sql", query], spark) == 0

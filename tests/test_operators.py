@@ -51,7 +51,8 @@ def test_keep_last_goes_by_the_order_columns(spark):
 
 
 def test_with_previous_equals_one_scan_per_key(spark, draw):
-    rows = [(draw.choice([1, 1, 2, None]), t, draw.choice([None, 1, 2])) for t in some_times(draw, 90)]
+    times = some_times(draw, 90)
+    rows = [(draw.choice([1, 1, 2, None]), time, draw.choice([None, 1, 2])) for time in times]
     expected, last, count = [], {}, {}
     for key, time, value in sorted(rows, key=lambda row: row[1]):
         count[key] = count.get(key, 0) + 1
@@ -98,7 +99,9 @@ def test_as_of_joins_take_the_last_row_even_if_it_holds_null(spark, draw, join,
 
 
 def test_runs_by_label_equal_grouping_neighbours(spark, draw):
-    labels = {(draw.randrange(2), some_day(draw, 50)): draw.choice(["a", "b", None]) for _ in range(90)}
+    labels = {
+        (draw.randrange(2), some_day(draw, 50)): draw.choice(["a", "b", None]) for _ in range(90)
+    }
     expected = []
     for (key, label), run in groupby(sorted(labels), key=lambda row: (row[0], labels[row])):
         days = [row[1] for row in run]
@@ -134,8 +137,8 @@ def some_ranges(draw, count, span, longest):
     """Ranges of a few keys, some of them reversed, unbounded or repeated."""
     starts = [some_day(draw, span) for _ in range(count)]
     rows = [
-        (draw.randrange(3), start, start + timedelta(draw.randint(-3, longest)), draw.randrange(999))
-        for start in starts
+        (draw.randrange(3), s, s + timedelta(draw.randint(-3, longest)), draw.randrange(999))
+        for s in starts
     ]
     return [*rows, *rows[:5], (0, None, starts[0], 1000), (0, starts[0], None, 1000)]
 
@@ -157,15 +160,16 @@ def test_holes_are_the_days_that_no_range_holds(spark, draw):
 
 def test_greatest_enclosing_equals_comparing_all_pairs(spark, draw):
     extremes = [(2, day("0001-01-01"), day("9999-12-31"), 1), (2, *[day("9999-12-31")] * 2, 2)]
-    inner, outer = some_ranges(draw, 120, 40, 8) + extremes, some_ranges(draw, 80, 40, 12) + extremes
-    bounded = [row for row in outer if None not in row]
-    expected = {
-        (key, s, e, max((v for k, a, b, v in bounded if k == key and a <= s and b >= e), default=None))
-        for key, s, e, _ in inner
-        if s and e
-    }
-    found = ranges.greatest_enclosing(frame(spark, RANGES, inner), frame(spark, RANGES, outer), ["k"], "v")
-    assert_same_rows(found.collect(), expected)
+    inner = some_ranges(draw, 120, span=40, longest=8) + extremes
+    outer = some_ranges(draw, 80, span=40, longest=12) + extremes
+
+    def answer(key, start, end):
+        around = [v for k, s, e, v in outer if s and e and k == key and s <= start and e >= end]
+        return key, start, end, max(around, default=None)
+
+    tables = [frame(spark, RANGES, rows) for rows in (inner, outer)]
+    found = ranges.greatest_enclosing(*tables, ["k"], "v")
+    assert_same_rows(found.collect(), {answer(*row[:3]) for row in inner if None not in row})
 
 
 def test_day_masks_round_trip(spark, draw):

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ ESTIMATED = {
     "trading_style_clusters",
 }
 
+# Joins that compare all pairs of rows, and Python that is called row by row.
+SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 # The columns, besides a versioned table's key and time, that are never null.
 ALWAYS_FILLED = {
     tables.BARS: {"is_trading", "is_st", "publish_date"},
@@ -89,7 +93,9 @@ def comparisons(request, spark, rough_dir):
 
     def compare(name: str) -> None:
         plan, statement = PLANS[name]
-        assert_matches_sql(plan(spark.newSession(), rough_dir), statement, rough_dir)
+        result = plan(spark.newSession(), rough_dir)
+        assert not SLOW_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+        assert_matches_sql(result, statement, rough_dir)
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = [item.callspec.params["name"] for item in selected]

@@ -73,10 +73,11 @@ def test_limits_on_both_sides_of_every_rule_change(spark):
     assert reached == len(price_limits.RULES)
 
 
-def test_an_unknown_board_gets_no_limit_and_can_be_listed(spark):
-    rows = frame(spark, SCHEMA, [ORDINARY_DAY, ORDINARY_DAY | {"board": "otc"}])
-    assert listed(limits.with_limits(rows), "board") == ["main"]
-    assert listed(limits.on_unknown_board(rows), "board") == ["otc"]
+def test_an_unknown_board_gets_no_limit_but_counts_as_checked(spark):
+    rows = limited(spark, [{}, {"board": "otc"}])
+    assert listed(rows, "board", "limit_up") == [("main", 11.0), ("otc", None)]
+    assert listed(rows.where(~price_limits.has_rules()), "board") == ["otc"]
+    assert listed(limits.breach_summary(rows), "checked_rows") == [1, 1]
 
 
 def test_tick_rounding_equals_integer_arithmetic_for_every_price(spark):

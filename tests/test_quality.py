@@ -64,7 +64,10 @@ def test_a_split_without_its_factor_shows_in_preclose(spark):
 
 
 def test_bars_on_the_listing_and_delisting_day_are_accounted_for(spark):
-    stocks = [security(list_date="2024-01-02", delist_date="2024-01-03"), security("b", list_date=None)]
+    stocks = [
+        security(list_date="2024-01-02", delist_date="2024-01-03"),
+        security("b", list_date=None),
+    ]
     rows = [bar(f"2024-01-0{n}") for n in range(1, 6)] + [bar("2024-01-01", symbol=s) for s in "bc"]
     found = checks.outside_listing(frame(spark, BARS, rows), frame(spark, SECURITIES, stocks))
     assert listed(found, "symbol", "problem", "n_bars") == [
@@ -143,7 +146,8 @@ def test_repeats_in_a_pull_are_compared_by_value(spark):
 
 
 def test_a_restored_value_counts_as_an_exact_duplicate(spark):
-    rows = [factor("2024-01-02", v, ingested_at=f"2025-01-0{n}") for n, v in enumerate([1, 2, 1], 1)]
+    versions = {"2025-01-01": 1.0, "2025-01-02": 2.0, "2025-01-03": 1.0}
+    rows = [factor("2024-01-02", value, ingested_at=time) for time, value in versions.items()]
     surplus = profile.exact_duplicates(frame(spark, FACTORS, rows), FACTORS)
     assert listed(surplus) == [("adjust_factors", "600001.SH", 1)]
 

@@ -24,8 +24,8 @@ def sample_dir(data_root) -> str:
 
 
 def with_returns(symbol: str, returns, **cells) -> list[dict]:
-    days = days_from("2024-01-01", len(returns))
-    return [bar(d, 10 * (1 + float(r)), symbol, **cells) for d, r in zip(days, returns, strict=True)]
+    dated = zip(days_from("2024-01-01", len(returns)), returns, strict=True)
+    return [bar(text, 10 * (1 + float(ret)), symbol, **cells) for text, ret in dated]
 
 
 def test_clipping_goes_on_until_nothing_is_extreme(spark):
@@ -46,8 +46,8 @@ def test_betas_are_null_where_they_are_undefined(spark):
         ("flat", 3, 0.0, 0.0, None),
         ("moving", 3, pytest.approx(2), pytest.approx(0), pytest.approx(1)),
     ]
-    alone = statistics.market_betas(frame(spark, BARS, with_returns("flat", [0.01] * 3)), min_days=3)
-    assert listed(alone) == [("flat", 3, None, None, None)]
+    alone = frame(spark, BARS, with_returns("flat", [0.01] * 3))
+    assert listed(statistics.market_betas(alone, min_days=3)) == [("flat", 3, None, None, None)]
 
 
 def test_a_chain_of_links_makes_one_group_within_its_index(spark):
@@ -73,7 +73,7 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, sample_dir):
     exact = f"""
         SELECT board, year(r.event_date), list(ret ORDER BY ret)
         FROM {common_sql.RETURNS} AS r JOIN {common_sql.SECURITIES} USING (symbol) GROUP BY 1, 2"""
-    groups = {(board, year): rets for board, year, rets in connect(sample_dir).sql(exact).fetchall()}
+    groups = {row[:2]: row[2] for row in connect(sample_dir).sql(exact).fetchall()}
     found = plans.approx_return_quantiles(spark, sample_dir).collect()
     assert len(found) == len(groups)
     for row in found:
@@ -81,7 +81,8 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, sample_dir):
         assert row.n_returns == len(returns)
         for name, share in statistics.QUANTILES.items():
             ranks = range(bisect_left(returns, row[name]) + 1, bisect_right(returns, row[name]) + 1)
-            assert min(abs(rank - share * len(returns)) for rank in ranks) <= 0.002 * len(returns) + 1
+            error = min(abs(rank - share * len(returns)) for rank in ranks)
+            assert error <= 0.002 * len(returns) + 1
 
 
 def test_cardinality_estimates_are_close(spark, data_root):
@@ -96,7 +97,8 @@ def test_cardinality_estimates_are_close(spark, data_root):
         for fetch_day, n_rows, *distinct in connect(data_dir).sql(exact).fetchall()
     ]
     assert listed(feed_plans.approx_feed_cardinality(spark, data_dir)) == expected
-    assert listed(profile.feed_cardinality(frame(spark, RAW_BARS, []), RAW_BARS)) == [("ALL", 0, 0, 0)]
+    nothing = frame(spark, RAW_BARS, [])
+    assert listed(profile.feed_cardinality(nothing, RAW_BARS)) == [("ALL", 0, 0, 0)]
 
 
 def test_style_clusters_are_tight_and_settled(spark, sample_dir):

@@ -100,7 +100,8 @@ def test_landing_keeps_values_and_earlier_pulls_and_never_repeats_a_row(spark, s
     assert listed(landed) == listed(frame(spark, RAW_BARS, first + second))
     days = ["fetch_date=2025-01-01", "fetch_date=2025-01-02"]
     assert folders(f"{store.root}/landing/source=vendor/feed=raw_bars") == days
-    assert store.landing.read(RAW_BARS, landed_by=at("2025-01-01 23:59")).count() == 2
+    assert store.landing.read(RAW_BARS, until=at("2025-01-01 23:59")).count() == 2
+    assert store.landing.read(RAW_BARS, since=day("2025-01-02")).count() == 1
 
 
 def test_an_empty_or_malformed_pull_writes_nothing(spark, store):
@@ -122,11 +123,10 @@ def test_landed_files_that_lack_a_column_are_refused(spark, store):
 
 def test_a_rebuild_replays_pulls_in_fetch_order(spark, store):
     closes = {"2025-01-04": "1.0", "2025-01-03": "2", "2025-01-02": "1.00", "2025-01-01": "1"}
-    pulls = [
-        row
-        for time, close in closes.items()
-        for row in pulled([raw_bar("2024-01-02", "9"), raw_bar("2024-01-02", close), raw_bar("")], time)
-    ]
+    pulls = []
+    for time, close in closes.items():
+        rows = [raw_bar("2024-01-02", "9"), raw_bar("2024-01-02", close), raw_bar("")]
+        pulls += pulled(rows, time)
     store.landing.land(RAW_BARS, frame(spark, RAW_BARS, pulls))
     maintenance.rebuild(store.landing, RAW_BARS, store)
     assert listed(store.read(BARS), "ingested_at", "close_price") == [
@@ -154,7 +154,10 @@ def test_compaction_drops_copies_keeps_versions_and_leaves_the_old_files(spark,
 
 def test_merging_rewrites_only_touched_years_in_any_order(spark, tmp_path):
     old = frame(spark, BARS, [bar("2023-06-01"), bar("2024-06-03")])
-    revisions = [bar("2024-06-03", close, ingested_at=f"2025-01-0{n}") for n, close in [(2, None), (1, 5)]]
+    revisions = [
+        bar("2024-06-03", None, ingested_at="2025-01-02"),
+        bar("2024-06-03", 5.0, ingested_at="2025-01-01"),
+    ]
     new = frame(spark, BARS, revisions)
     forward, backward = CurrentBars(spark, tmp_path / "a"), CurrentBars(spark, tmp_path / "b")
     for current, batches in ((forward, [old, new, new]), (backward, [new, old])):

@@ -6,7 +6,7 @@ import pytest
 
 from barvault.sources.feeds import RAW_BARS
 from barvault.streaming.bars import BarIngest
-from barvault.streaming.base import arriving
+from barvault.streaming.base import KeyedTable, arriving
 from barvault.streaming.monitors import CoverageMonitor, FeedHealthMonitor, LimitAlerts
 from barvault.streaming.series import AdjustedCloses, StPeriods
 from barvault.tables import BARS, CALENDAR, FACTORS, LEDGER, SECURITIES
@@ -51,7 +51,16 @@ def forget_last_commit(folder: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def test_an_older_pull_never_replaces_a_newer_one_even_if_that_changed_nothing(store, folder, deliver):
+def test_a_keyed_table_sheds_superseded_rows_as_it_ages(spark, folder):
+    table = KeyedTable(StPeriods(spark, folder), "table", "k int, v int", ["k"])
+    updates = [(0, [(1, 1), (2, 1)]), (99, [(1, 2)]), (100, [(3, 1)]), (100, [(3, 1)])]
+    for batch_id, rows in updates:
+        table.update(frame(spark, "k int, v int", rows), batch_id)
+    assert listed(table.current()) == [(1, 2), (2, 1), (3, 1)]
+    assert (1, 1) not in listed(table.updates(), "k", "v")
+
+
+def test_an_older_pull_never_replaces_a_newer_one_that_changed_nothing(store, folder, deliver):
     def load(time, close, *others):
         rows = pulled([raw_bar("2024-01-02", close), *others], time)
         return listed(deliver(BarIngest(store, folder), {RAW_BARS: rows}), "close_price")
@@ -79,8 +88,8 @@ def test_a_late_or_revised_factor_restates_earlier_closes(spark, folder, deliver
     assert closes(bars=[bar("2024-01-02"), bar("2024-01-04")]) == [10.0, 10.0]
     assert closes(factors=[factor("2024-01-03", 2.0)]) == [10.0, 20.0]
     forget_last_commit(folder)
-    stale = {"bars": [bar("2024-01-02", 7.0, **older)], "factors": [factor("2024-01-03", 9.0, **older)]}
-    assert closes(**stale) == [10.0, 20.0]
+    stale = [bar("2024-01-02", 7.0, **older)], [factor("2024-01-03", 9.0, **older)]
+    assert closes(*stale) == [10.0, 20.0]
     revised = factor("2024-01-03", 3.0, ingested_at="2025-01-01")
     assert closes([bar("2024-01-05", 11.0)], [revised]) == [10.0, 30.0, 33.0]
 
@@ -114,7 +123,8 @@ def test_a_ledger_row_counts_once_however_often_it_arrives(spark, folder, delive
 
 def test_feed_health_updates_an_hour_long_past(spark, folder, deliver):
     first = pulled([raw_bar("2025-03-02", ""), raw_bar("x", code="x")], "2025-03-09 02:59:59")
-    deliver(FeedHealthMonitor(spark, folder), {RAW_BARS: first + pulled([raw_bar("x")], "2026-01-01")})
+    first += pulled([raw_bar("x")], "2026-01-01")
+    deliver(FeedHealthMonitor(spark, folder), {RAW_BARS: first})
     late = pulled([raw_bar("2025-03-01")], "2025-03-09 02:00")
     assert listed(deliver(FeedHealthMonitor(spark, folder), {RAW_BARS: late})) == [
         ("2025-03-09 02:00", 3, 1, 0, 1, 1, "2025-03-02"),
@@ -123,7 +133,8 @@ def test_feed_health_updates_an_hour_long_past(spark, folder, deliver):
 
 
 def test_alerts_are_appended_once_and_never_withdrawn(spark, folder, deliver):
-    stocks, days = frame(spark, SECURITIES, [security()]), frame(spark, CALENDAR, calendar("2024-01-01", 7))
+    stocks = frame(spark, SECURITIES, [security()])
+    days = frame(spark, CALENDAR, calendar("2024-01-01", 7))
 
     def alerts(rows):
         result = deliver(LimitAlerts(spark, folder, stocks, days), {RAW_BARS: rows})

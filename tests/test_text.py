@@ -18,9 +18,9 @@ def parsed(spark, function, texts) -> dict:
 
 def test_numbers(spark):
     # The junk here and below is made up for the test.
-    junk = ["", None, "NaN", "inf", "Infinity", "7d", "1f", "1,204.50", "0x1p3", "1e999", "１２", "."]
-    expected = {"12.30": 12.3, "　-1.5e2\t": -150.0, "+.5": 0.5, "5.": 5.0, "1 ": 1.0}
-    expected |= dict.fromkeys([*junk, "-1e999", "1 2", "\x001", "1e", "1\n2"])
+    junk = ["", None, "NaN", "inf", "Infinity", "7d", "1f", "1,204.50", "0x1p3", "１２", "."]
+    expected = {"12.30": 12.3, "\u3000-1.5e2\t": -150.0, "+.5": 0.5, "5.": 5.0, "1\u00a0": 1.0}
+    expected |= dict.fromkeys([*junk, "1e999", "-1e999", "1 2", "\x001", "1e", "1\n2"])
     assert parsed(spark, text.to_number, expected) == expected
 
 
@@ -47,7 +47,8 @@ def test_whole_numbers_are_exact(spark):
 def test_random_texts_agree_with_exact_arithmetic(spark):
     draw = random.Random(1)
     texts = {"".join(draw.choices("0001259..e-+ ", k=draw.randint(1, 6))) for _ in range(4000)}
-    numbers, wholes = parsed(spark, text.to_number, texts), parsed(spark, text.to_whole_number, texts)
+    numbers = parsed(spark, text.to_number, texts)
+    wholes = parsed(spark, text.to_whole_number, texts)
     for raw in texts:
         valid = DECIMAL.fullmatch(raw.strip()) and math.isfinite(float(raw))
         exact = Fraction(raw.strip()) if valid else None
@@ -57,9 +58,9 @@ def test_random_texts_agree_with_exact_arithmetic(spark):
 
 
 def test_dates(spark):
-    expected = {"2024-02-29": day("2024-02-29"), " 2024-01-02\r\n": day("2024-01-02")}
-    bad = ["2023-02-29", "2024-1-2", "20240102", "2024-01-02T", "2024-13-01", "0000-01-01", "", None]
-    expected |= dict.fromkeys(bad)
+    expected = {"2024-02-29": day("2024-02-29"), "\u20032024-01-02\r\n": day("2024-01-02")}
+    bad = ["2023-02-29", "2024-1-2", "20240102", "2024-01-02T", "2024-13-01", "0000-01-01"]
+    expected |= dict.fromkeys([*bad, "", None])
     assert parsed(spark, text.to_date, expected) == expected
 
 
