@@ -6,11 +6,12 @@ Relisting days and the delisting period have no rule here. Their moves show up a
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barvault.session import built_once
+
 # A close this near a limit price is on it.
 PRICE_TOLERANCE = 1e-6
 
@@ -84,7 +85,7 @@ def has_rules() -> Column:
     return F.col("board").isin(sorted({board for rule in RULES for board in rule.boards}))
 
 
-@cache
+@built_once
 def rule_number() -> Column:
     """The position in `RULES` of the rule in force; null for an unknown board.
 

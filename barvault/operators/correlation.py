@@ -37,7 +37,7 @@ def correlation_links(
     vectors = wanted.groupBy("node").agg(points, can_link).where("can_link").drop("can_link")
     vectors = materialize(vectors)
 
-    linkable = splittable_join(members, vectors, ["node"], "semi")
+    linkable = splittable_join(members, vectors, ["node"])
     sizes = linkable.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     blocked = splittable_join(linkable, sizes, ["group"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))
@@ -46,12 +46,12 @@ def correlation_links(
     placed = blocked.withColumn("partner", partner).select(
         "group",
         "node",
+        "points",
         "block",
         F.least("block", "partner").alias("row_block"),
         F.greatest("block", "partner").alias("column_block"),
     )
-    tiles = splittable_join(placed, vectors, ["node"]).groupBy("group", "row_block", "column_block")
-    return tiles.applyInArrow(
+    return placed.groupBy("group", "row_block", "column_block").applyInArrow(
         lambda tile: _forest(tile, min_days, min_correlation),
         members.select("group", "node", F.col("node").alias("other")).schema.toNullable(),
     )

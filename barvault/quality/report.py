@@ -141,7 +141,7 @@ class _Audit:
         return _metrics(completeness.gap_totals(gaps))
 
     def _limits(self) -> DataFrame:
-        listed = limits.listed_bars(self.latest[BARS], self.latest[SECURITIES], self.latest[CALENDAR])
+        listed = limits.listed_bars(*[self.latest[t] for t in (BARS, SECURITIES, CALENDAR)])
         tally = materialize(_limit_tally(limits.with_limits(listed)))
         unexplained = tally.select("unexplained.*", "reason")
         examples = limits.unexplained_examples(unexplained, self.max_examples)

@@ -1,7 +1,6 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,14 +1,12 @@
-"""Starting a Spark session, and keeping it busy with several jobs at once."""
+"""Starting a Spark session and making good use of it."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import lru_cache, wraps
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 
 def build_session(app_name: str = "barvault") -> SparkSession:
     """A session for the command line. Master, memory and folders come from `spark-submit`."""
@@ -21,7 +19,7 @@ def build_session(app_name: str = "barvault") -> SparkSession:
     )
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 
     All of them run to their end; the first failure is raised afterwards.
@@ -29,3 +27,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Remember a large expression, which takes many calls to the JVM, for as long as Spark runs."""
+    remembered = lru_cache(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))

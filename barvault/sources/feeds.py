@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from barvault.functions import symbols
 from barvault.functions.bars import PRICES
 from barvault.functions.text import to_date, to_flag, to_number, to_whole_number
 from barvault.operators.columns import with_columns_once
+from barvault.session import built_once
 
 # Among a feed's rows for one key, the one that is greatest in these columns came last.
 ARRIVAL_ORDER = ("fetched_at", "row_id")
@@ -46,11 +46,12 @@ class Feed(tables.Table):
     def keyed(self, raw: DataFrame) -> DataFrame:
         """Add the target's key and a `reject_reason`, which is null if the key is whole."""
         self.require_columns(raw)
-        return with_columns_once(raw, self._key).withColumn("reject_reason", self._reject_reason)
+        keyed = with_columns_once(raw, self._key())
+        return keyed.withColumn("reject_reason", self._reject_reason())
 
     def typed(self, raw: DataFrame, *keep: str) -> DataFrame:
         """Every row as the target's content, with its identity, `reject_reason` and `keep`."""
-        return self.keyed(raw).select(*ROW_IDENTITY, *self._content, *keep, "reject_reason")
+        return self.keyed(raw).select(*ROW_IDENTITY, *self._content(), *keep, "reject_reason")
 
     def accepted(self, raw: DataFrame, *keep: str) -> DataFrame:
         """The typed rows that have a whole key."""
@@ -60,18 +61,16 @@ class Feed(tables.Table):
         """The rows without a whole key, as they were sent, with their `reject_reason`."""
         return self.keyed(raw).dropna(subset="reject_reason").select(*self.columns, "reject_reason")
 
-    # The expressions are large and a stream needs them for every batch, so they are built once.
-
-    @cached_property
+    @built_once
     def _key(self) -> dict[str, Column]:
         return self.parse_key()
 
-    @cached_property
+    @built_once
     def _reject_reason(self) -> Column:
         needed = [name for name in REJECT_REASONS if name in self.target.key]
         return F.coalesce(*[F.when(F.col(name).isNull(), REJECT_REASONS[name]) for name in needed])
 
-    @cached_property
+    @built_once
     def _content(self) -> list[Column]:
         parsed = self.parse_values()
         values = {
