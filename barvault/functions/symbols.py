@@ -28,7 +28,6 @@ BOARD_PATTERNS = {
     "chinext": r"^(300|301|302)...\.SZ$",
     "b_share": r"^(900...\.SH|200...\.SZ)$",
 }
-BOARDS = ("main", *BOARD_PATTERNS)
 
 # Accepted spellings: `1`, `600519.XSHG`, and `sh.600519` or `SH600519`.
 _BARE = r"[0-9]{1,6}"

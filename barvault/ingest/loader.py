@@ -200,9 +200,9 @@ class Loader:
         return versions.latest(history, table.key)
 
     def _universe(self, symbols: Symbols, dataset: str) -> DataFrame:
+        if symbols is None and self.store.has(SECURITIES):
+            return self.store.latest(SECURITIES)
         securities = self._required(SECURITIES, dataset)
-        if symbols is None:
-            return securities
         if not isinstance(symbols, DataFrame):
             symbols = files.text_rows(self.spark, "symbol_text", symbols)
         return worklist.select_universe(symbols, securities).where("is_known")

@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 from barvault.functions.times import week_start
 
 
+def closed_days(calendar: DataFrame) -> DataFrame:
+    """The days that are marked closed. A day that the calendar lacks is neither open nor closed."""
+    return calendar.where(~F.col("is_trading_day")).select("event_date")
+
+
 def numbered_days(calendar: DataFrame) -> DataFrame:
-    """The trading days, with `day_no` counting them from 1."""
-    day_no = F.row_number().over(Window.orderBy("event_date"))
-    return calendar.where("is_trading_day").select("event_date", day_no.alias("day_no"))
+    """The trading days, each with its `day_no` from 1 and `prev_day`, the one before it."""
+    in_order = Window.partitionBy("is_trading_day").orderBy("event_date")
+    return calendar.where("is_trading_day").select(
+        "event_date",
+        F.row_number().over(in_order).alias("day_no"),
+        F.lag("event_date").over(in_order).alias("prev_day"),
+    )
 
 
-def with_day_no(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Keep the rows dated on one of the `numbered_days`, and add its `day_no`."""
-    return rows.join(F.broadcast(days), "event_date")
+def with_day_no(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to the `numbered_days` on which they are dated, adding `day_no`."""
+    return rows.join(F.broadcast(days.drop("prev_day")), "event_date", how)
 
 
 def with_next_day_no(rows: DataFrame, days: DataFrame, on: str, into: str) -> DataFrame:
@@ -28,11 +37,8 @@ def with_next_day_no(rows: DataFrame, days: DataFrame, on: str, into: str) -> Da
 
     Rows without a date, or dated after the last trading day, are left out.
     """
-    after_previous = F.date_add(F.lag("event_date").over(Window.orderBy("event_date")), 1)
-    leading_up = F.sequence(F.coalesce(after_previous, "event_date"), "event_date")
-    every_date = days.withColumn("_dates", leading_up).select(
-        F.explode("_dates").alias("_date"), F.col("day_no").alias(into)
-    )
+    leading_up = F.sequence(F.coalesce(F.date_add("prev_day", 1), "event_date"), "event_date")
+    every_date = days.select(F.explode(leading_up).alias("_date"), F.col("day_no").alias(into))
     opening_day = days.agg(F.min("event_date")).scalar()
     dated = rows.dropna(subset=on).withColumn("_date", F.greatest(F.col(on), opening_day))
     return dated.join(F.broadcast(every_date), "_date").drop("_date")

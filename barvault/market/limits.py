@@ -44,9 +44,11 @@ def listings(securities: DataFrame, days: DataFrame) -> DataFrame:
     return with_next_day_no(facts, days, on="list_date", into="first_day_no")
 
 
-def with_listing_day(bars: DataFrame, listed: DataFrame, days: DataFrame) -> DataFrame:
-    """Keep traded bars of `listings` on trading days, and add `listing_day`, counted from 1."""
-    traded = with_day_no(bars.where("is_trading"), days).join(listed, "symbol")
+def with_listing_day(
+    bars: DataFrame, listed: DataFrame, days: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join traded bars to their trading day and `listings`, adding `listing_day` from 1."""
+    traded = with_day_no(bars.where("is_trading"), days, how).join(listed, "symbol", how)
     return traded.withColumn("listing_day", F.col("day_no") - F.col("first_day_no") + 1)
 
 

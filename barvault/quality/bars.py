@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.functions import bars as bar
+from barvault.market.calendar import closed_days
 from barvault.market.prices import with_factor
 
 # A tick and a half: what rounding of the close and of the factors can account for.
@@ -26,9 +27,8 @@ def status_counts(bars: DataFrame) -> DataFrame:
 
 
 def on_closed_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The bars dated on a day that the calendar marks closed. A day it lacks is not judged."""
-    closed = calendar.where(~F.col("is_trading_day")).select("event_date")
-    return bars.join(F.broadcast(closed), "event_date", "semi")
+    """The bars dated on a day that the calendar marks closed."""
+    return bars.join(F.broadcast(closed_days(calendar)), "event_date", "semi")
 
 
 def ohlc_inconsistent(bars: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ Only the presence of a bar matters here, so these checks read the history as it
 one bit per day before any shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.ingest.ledger import DAILY_BARS, coverage_of, succeeded
 from barvault.market.calendar import numbered_days, with_day_no
 from barvault.operators.daysets import days_in_range, days_present, explode_days
 from barvault.operators.joins import splittable_join
+from barvault.operators.ranking import top_ranked
 from barvault.operators.runs import runs_by_number
 
 
@@ -55,10 +56,8 @@ def gap_totals(per_stock: DataFrame) -> DataFrame:
 
 def worst_gaps(per_stock: DataFrame, count: int = 15) -> DataFrame:
     """The `count` stocks with the largest `gaps`, ranked, each with the totals for all stocks."""
-    worst_first = [F.desc("missing"), F.col("symbol")]
     totals = gap_totals(per_stock).select(F.struct("*")).scalar()
-    rank = F.row_number().over(Window.orderBy(*worst_first)).alias("gap_rank")
-    ranked = per_stock.orderBy(*worst_first).limit(count).select(rank, "*")
+    ranked = top_ranked(per_stock, [-F.col("missing"), F.col("symbol")], count, "gap_rank")
     return ranked.withColumn("totals", totals).select(*ranked.columns, "totals.*")
 
 

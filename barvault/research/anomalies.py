@@ -1,8 +1,9 @@
 """Ranking bars that break no rule but look unlike their stock's other bars.
 
 Each bar is described by a few measures, scaled by what is usual for its own stock. How those
-measures vary together is then learned per board: a big move on heavy volume is ordinary, the same
-move on none is not. A bar's score is its Mahalanobis distance from the ordinary.
+measures vary together is then learned per board, and a bar's score is its Mahalanobis distance
+from the ordinary. The aim is to find bad data, so moves that the market's rules explain are not
+held against a bar.
 """
 
 import math
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.functions import bars as bar
-from barvault.functions.symbols import BOARDS
+from barvault.functions.price_limits import closes_at, has_rules, is_breach
 from barvault.market import limits
+from barvault.market.calendar import closed_days, numbered_days
+from barvault.operators.ranking import top_ranked
 from barvault.quality import bars as checks
 from barvault.research.statistics import clamp
 from barvault.scratch import materialize
 
-MEASURES = ("move", "opening_gap", "price_range", "activity", "average_price", "float_shares")
+MEASURES = ("move", "opening_gap", "wicks", "activity", "average_price", "float_shares")
 
 # Measures are logarithms. Variation below half a percent is rounding, however steady a stock is.
 MIN_SCALE = 0.005
@@ -30,11 +33,13 @@ LEARNING_CLAMP = 4.0
 # Added to each learned variance, which keeps the matrix invertible when a measure never varies.
 RIDGE = 0.1
 
+_PAIRS = list(combinations_with_replacement(MEASURES, 2))
+
 
 def passing_bars(
     bars: DataFrame, factors: DataFrame, securities: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """The traded bars with usable prices in which no rule-based check finds a fault."""
+    """The traded bars with usable prices that no rule-based check faults, with their limits."""
     judged = checks.with_listing_problem(checks.with_expected_preclose(bars, factors), securities)
     faults = [
         bar.is_ohlc_inconsistent(),
@@ -42,13 +47,14 @@ def passing_bars(
         bar.traded_without_volume(),
         checks.is_preclose_mismatch(),
         F.col("problem").isNotNull(),
-        ~F.col("board").isin(*BOARDS),
     ]
-    sound = judged.where(bar.has_return() & ~F.greatest(*faults)).select(*bars.columns, "board")
-    closed = calendar.where(~F.col("is_trading_day")).select("event_date")
-    breaches = limits.breaches(limits.with_limits(limits.listed_bars(bars, securities, calendar)))
-    on_open_days = sound.join(F.broadcast(closed), "event_date", "anti")
-    return on_open_days.join(breaches, ["symbol", "event_date"], "anti")
+    sound = judged.where(bar.has_return() & has_rules() & ~F.greatest(*faults))
+    on_open_days = sound.join(F.broadcast(closed_days(calendar)), "event_date", "anti")
+
+    days = numbered_days(calendar)
+    listed = limits.listings(securities, days).drop("board")
+    limited = limits.with_limits(limits.with_listing_day(on_open_days, listed, days, how="left"))
+    return limited.where(~is_breach().eqNullSafe(True))
 
 
 def scaled_measures(passing: DataFrame) -> DataFrame:
@@ -67,49 +73,59 @@ def scaled_measures(passing: DataFrame) -> DataFrame:
     return centred.withColumns({name: scaled(name) for name in MEASURES})
 
 
-def with_scores(scaled: DataFrame) -> DataFrame:
-    """Learn each board's ordinary bar, and add the `score` and the most unusual `measure`."""
-    values = [F.col(name) for name in MEASURES]
-    pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
-    clamped = [clamp(value, LEARNING_CLAMP) for value in values]
-    moments = F.array(*[F.avg(clamped[i] * clamped[j]) for i, j in pairs])
-    learned = scaled.groupBy("board").agg(moments).take(len(BOARDS))
+def fit(scaled: DataFrame) -> Column:
+    """Learn each board's ordinary bar, and return the distance from it as an expression."""
+    clamped = {name: clamp(F.col(name), LEARNING_CLAMP) for name in MEASURES}
+    moments = F.array(*[F.avg(clamped[a] * clamped[b]) for a, b in _PAIRS])
+    # One row for each of the five boards that have rules.
+    learned = scaled.where(has_rules()).groupBy("board").agg(moments).collect()
+
+    weights = F.lit(None).cast("array<double>")
+    for board, found in learned:
+        weights = F.when(F.col("board") == board, F.lit(_weights(found))).otherwise(weights)
+    products = F.array(*[F.col(a) * F.col(b) for a, b in _PAIRS])
+    terms = F.zip_with(weights, products, lambda weight, product: weight * product)
+    return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+
+
+def anomaly_scores(passing: DataFrame, queue_length: int = 1000) -> DataFrame:
+    """Give all `passing_bars` a `score` and their most unusual `measure`.
 
-    by_board = [F.when(F.col("board") == board, F.lit(_weights(found))) for board, found in learned]
-    weights = F.coalesce(*by_board, F.lit(None).cast("array<double>"))
-    terms = [F.col("_weights")[n] * values[i] * values[j] for n, (i, j) in enumerate(pairs)]
-    largest = F.greatest(*[F.abs(name) for name in MEASURES])
-    return scaled.withColumn("_weights", weights).select(
+    The `queue_length` most suspect also get a `review_rank`, from 1.
+    """
+    scaled = materialize(scaled_measures(passing))
+    sizes = [F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in MEASURES]
+    scored = scaled.select(
         "symbol",
         "event_date",
         "board",
-        F.sqrt(F.greatest(sum(terms), F.lit(0.0))).alias("score"),
-        F.coalesce(*[F.when(F.abs(name) == largest, name) for name in MEASURES]).alias("measure"),
+        fit(scaled).alias("score"),
+        F.greatest(*sizes)["name"].alias("measure"),
     )
-
-
-def anomaly_scores(passing: DataFrame, queue_length: int = 1000) -> DataFrame:
-    """Score all `passing_bars`, and give the `queue_length` highest a `review_rank` from 1."""
-    scored = with_scores(materialize(scaled_measures(passing)))
-    worst_first = [F.desc("score"), F.col("symbol"), F.col("event_date")]
-    rank = F.row_number().over(Window.orderBy(*worst_first)).alias("review_rank")
-    queue = scored.orderBy(*worst_first).limit(queue_length).select("symbol", "event_date", rank)
-    return scored.join(queue, ["symbol", "event_date"], "left")
+    key = ["symbol", "event_date"]
+    worst_first = [-F.col("score"), *map(F.col, key)]
+    queue = top_ranked(scored.select(*key, "score"), worst_first, queue_length, "review_rank")
+    return scored.join(queue.drop("score"), key, "left")
 
 
 def _measures() -> dict[str, Column]:
     def log_ratio(top: Column | str, bottom: Column | str) -> Column:
         return F.log(F.try_divide(top, bottom))
 
-    measures = (
-        log_ratio("close_price", "preclose"),
-        log_ratio("open_price", "preclose"),
-        log_ratio("high_price", "low_price"),
-        F.log("volume"),
-        log_ratio("amount", F.col("volume") * F.col("close_price")),
-        log_ratio("volume", "turnover_pct"),
-    )
-    return dict(zip(MEASURES, measures, strict=True))
+    # A new listing may move any distance, and a close exactly on its limit vouches for itself.
+    is_free_move = ~F.col("is_band") & ~closes_at("limit_up") & ~closes_at("limit_down")
+    body = ("open_price", "close_price")
+    above = log_ratio("high_price", F.greatest(*body))
+    below = log_ratio(F.least(*body), "low_price")
+    midpoint = (F.col("open_price") + F.col("close_price")) / 2
+    return {
+        "move": F.when(is_free_move, log_ratio("close_price", "preclose")),
+        "opening_gap": F.when(is_free_move, log_ratio("open_price", "preclose")),
+        "wicks": F.when(midpoint.isNotNull(), above + below),
+        "activity": F.log("volume"),
+        "average_price": log_ratio("amount", F.col("volume") * midpoint),
+        "float_shares": log_ratio("volume", "turnover_pct"),
+    }
 
 
 def _weights(moments: list[float]) -> list[float]:

@@ -166,30 +166,33 @@ def test_without_warnings_or_prices_every_example_still_gets_a_score(spark):
 def test_planted_oddities_head_the_review_queue_and_rule_breakers_are_left_out(spark):
     noise = np.random.default_rng(11)
     days = calendar("2024-01-01", 200)
+    # A first day of listing and a limit-up day are striking, but not suspect.
+    lawful_jumps = {"2024-01-01": 1.5, "2024-02-06": 0.1}
     rows, close = {}, 20.0
     for text in [row["event_date"] for row in days if row["is_trading_day"]]:
-        preclose, close = close, round(close * (1 + noise.normal(scale=0.01)), 2)
+        move = lawful_jumps.get(text, noise.normal(scale=0.01))
+        preclose, close = close, round(close * (1 + move) + 1e-9, 2)
         volume = int(1e6 * noise.lognormal(sigma=0.3))
         rows[text] = bar(text, close, preclose=preclose, open_price=preclose) | {
             "high_price": max(preclose, close) + 0.05,
             "low_price": min(preclose, close) - 0.05,
             "volume": volume,
-            "amount": volume * close,
+            "amount": volume * (preclose + close) / 2,
             "turnover_pct": volume / 1e6,
         }
-    # These faults are made up for the test: a unit slip, a stray high, and a broken low.
-    rows["2024-03-05"]["amount"] *= 100
-    rows["2024-04-09"]["high_price"] *= 1.5
+    # These faults are made up for the test: a wrong amount, a stray high, and a broken low.
+    rows["2024-03-05"]["amount"] *= 1.05
+    rows["2024-04-09"]["high_price"] *= 1.05
     rows["2024-05-14"]["low_price"] *= 2
     passing = anomalies.passing_bars(
         frame(spark, BARS, rows.values()),
         frame(spark, FACTORS, []),
-        frame(spark, SECURITIES, [security()]),
+        frame(spark, SECURITIES, [security(list_date="2024-01-01")]),
         frame(spark, CALENDAR, days),
     )
     scored = anomalies.anomaly_scores(passing, queue_length=2)
     assert set(rows) - set(listed(scored, "event_date")) == {"2024-05-14"}
     assert listed(scored.dropna(), "event_date", "measure") == [
         ("2024-03-05", "average_price"),
-        ("2024-04-09", "price_range"),
+        ("2024-04-09", "wicks"),
     ]
