@@ -2,7 +2,7 @@
 
 from barvault.ingest.changes import append_changes
 from barvault.ingest.commands import run_ingest
-from barvault.ingest.delivery import Extracts, Source, VendorApi
+from barvault.ingest.delivery import AlreadyLanded, Extracts, Source, VendorApi
 from barvault.ingest.loader import Loader
 from barvault.ingest.run import Run
 from barvault.market.views import register_views
@@ -10,6 +10,7 @@ from barvault.quality.report import save_report
 from barvault.sources.store import Store
 
 __all__ = [
+    "AlreadyLanded",
     "Extracts",
     "Loader",
     "Run",

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from barvault.ingest import ledger, maintenance
 from barvault.ingest.commands import ALL_JOBS, PRICE_JOBS, run_ingest
-from barvault.ingest.delivery import Extracts
+from barvault.ingest.delivery import AlreadyLanded, Extracts, Source
+from barvault.ingest.loader import Loader
 from barvault.ingest.run import DEFAULT_START, Run
 from barvault.market.views import register_views
 from barvault.quality.report import SavedReport, save_report
@@ -33,13 +34,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barvault").setLevel(logging.INFO if args.verbose else logging.WARNING)
-    return args.command(Store(spark or build_session(), args.store), args) or 0
+    store = Store(spark or build_session(), args.store)
+    return args.command(store.branch(args.branch) if args.branch else store, args) or 0
 
 
 def _ingest(store: Store, args: argparse.Namespace) -> int:
     result = run_ingest(
         store,
-        Extracts(store.spark, args.extracts) if args.extracts else None,
+        _source(store, args),
         jobs=JOB_GROUPS[args.jobs],
         start=args.start,
         end=args.end,
@@ -57,6 +59,11 @@ def _ingest(store: Store, args: argparse.Namespace) -> int:
     return int(result.failed)
 
 
+def _repair(store: Store, args: argparse.Namespace) -> None:
+    load = Loader(store, _source(store, args)).repair_gaps()
+    print(f"{load.appended.count():,} bars found for {load.work.count():,} gaps")
+
+
 def _report(store: Store, args: argparse.Namespace) -> None:
     _print_report(save_report(store, Run()))
 
@@ -74,6 +81,10 @@ def _compact(store: Store, args: argparse.Namespace) -> None:
     maintenance.compact_store(store, Store(store.spark, args.target))
 
 
+def _source(store: Store, args: argparse.Namespace) -> Source:
+    return Extracts(store.spark, args.extracts) if args.extracts else AlreadyLanded()
+
+
 def _print_report(report: SavedReport) -> None:
     report.metrics().orderBy("table_name", "metric", "dimension").show(PRINTED_ROWS, truncate=False)
     print(f"report saved in {report.path}")
@@ -82,6 +93,7 @@ def _print_report(report: SavedReport) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barvault", description=__doc__)
     parser.add_argument("--store", required=True, help="the store's folder")
+    parser.add_argument("--branch", help="write to this folder and leave the store as it is")
     parser.add_argument("-v", "--verbose", action="store_true")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -102,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--landed-since", type=date.fromisoformat, help="skip older pulls")
     ingest.add_argument("--no-report", dest="report", action="store_false")
 
+    repair = add_command("repair", _repair, "load again the trading days that lack a bar")
+    repair.add_argument("--extracts", help="a folder of vendor extracts to land first")
+
     add_command("report", _report, "audit the store and save the report")
 
     sql = add_command("sql", _sql, "run Spark SQL on the store's views")

@@ -1,5 +1,6 @@
 """How vendor data reaches the landing zone. A load asks its source to deliver, then reads it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
@@ -21,18 +22,31 @@ FAILURES_SCHEMA = "log_key string, error_text string"
 Fetch = Callable[[str, str, date | None, date | None], Iterable[Mapping[str, str | None]]]
 
 
-class Source:
-    """The plainest source: some other process has put the pulls in the landing zone already."""
+class Source(ABC):
+    """Where a load gets its pulls."""
 
+    @abstractmethod
     def deliver(self, feed: Feed, wanted: DataFrame, landing: LandingZone, run: Run) -> DataFrame:
         """Land at least the `wanted` ranges `(log_key, start_date, end_date)` of a feed.
 
         Returns the keys that could not be fetched, once each, with an `error_text`.
         """
-        return files.no_rows(landing.spark, FAILURES_SCHEMA)
 
+    @abstractmethod
     def index_codes(self, landing: LandingZone) -> DataFrame:
         """Rows whose `index_code` names an index that this source offers."""
+
+
+class AlreadyLanded(Source):
+    """Some other process puts the pulls in the landing zone."""
+
+    def deliver(self, feed: Feed, wanted: DataFrame, landing: LandingZone, run: Run) -> DataFrame:
+        # Otherwise every range would be logged as loaded, and empty, for good.
+        if not files.exists(landing.spark, landing.path(feed)):
+            raise FileNotFoundError(f"nothing has landed in {landing.path(feed)}")
+        return files.no_rows(landing.spark, FAILURES_SCHEMA)
+
+    def index_codes(self, landing: LandingZone) -> DataFrame:
         return landing.read(RAW_INDEX_MEMBERS)
 
 
@@ -56,7 +70,7 @@ class Extracts(Source):
 
     def deliver(self, feed: Feed, wanted: DataFrame, landing: LandingZone, run: Run) -> DataFrame:
         self.land(feed, landing)
-        return super().deliver(feed, wanted, landing, run)
+        return files.no_rows(self.spark, FAILURES_SCHEMA)
 
     def index_codes(self, landing: LandingZone) -> DataFrame:
         return self.read(RAW_INDEX_MEMBERS)

@@ -1,4 +1,4 @@
-"""The five loads.
+"""The loads.
 
 Each plans what is missing, has its source deliver, reads the landing zone, sets aside rows without
 a key, appends what changed, and only then writes the ledger. A load that stops at any point can
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import instant
 from barvault.ingest import changes, ledger, worklist
-from barvault.ingest.delivery import Source
+from barvault.ingest.delivery import AlreadyLanded, Source
 from barvault.ingest.run import DEFAULT_START, MARKET_OPENED, Run
 from barvault.market.calendar import weekly_samples_of
 from barvault.operators import versions
 from barvault.operators.joins import splittable_join
+from barvault.quality import completeness
 from barvault.scratch import materialize
 from barvault.session import side_by_side
 from barvault.sources import feeds, files
@@ -67,7 +68,7 @@ class Loader:
     ):
         self.store = store
         self.spark = store.spark
-        self.source = source or Source()
+        self.source = source or AlreadyLanded()
         self.run = run or Run()
         self.landed_since = landed_since
         self.landed_by = landed_by
@@ -81,6 +82,7 @@ class Loader:
         work, raw, failures = self._fetch(feed, plan, plan)
         every_day = F.explode(F.sequence("start_date", "end_date")).alias("event_date")
         days = work.join(failures, "log_key", "anti").select(every_day)
+        # At most two rows for each day of the request.
         taken = feed.accepted(raw).join(F.broadcast(days), "event_date", "semi")
         staged = self._stage(feed, raw, taken, self.store.read(CALENDAR, missing_ok=True))
         counts = _daily_counts(staged, F.lit(ledger.ALL))
@@ -115,14 +117,21 @@ class Loader:
         refetch: bool = False,
     ) -> Load:
         """Load the bars that each security lacks, or with `refetch` all those in the request."""
-        return self.log(self.store_by_symbol(ledger.DAILY_BARS, start, end, symbols, refetch))
+        plan = self.plan(ledger.DAILY_BARS, start, end, symbols, refetch)
+        return self.log(self.store_ranges(ledger.DAILY_BARS, plan))
+
+    def repair_gaps(self) -> Load:
+        """Load again just the trading days that lack a bar although the ledger covers them."""
+        missing = completeness.missing_days_in(self.store)
+        plan = completeness.refetch_ranges(missing, self.store.latest(CALENDAR))
+        return self.log(self.store_ranges(ledger.DAILY_BARS, plan))
 
     def adjust_factors(
         self, end: date | None = None, symbols: Symbols = None, refetch: bool = False
     ) -> Load:
         """Load factors from each listing onward, since an old action affects every later price."""
-        dataset = ledger.ADJUST_FACTORS
-        return self.log(self.store_by_symbol(dataset, MARKET_OPENED, end, symbols, refetch))
+        plan = self.plan(ledger.ADJUST_FACTORS, MARKET_OPENED, end, symbols, refetch)
+        return self.log(self.store_ranges(ledger.ADJUST_FACTORS, plan))
 
     def index_constituents(
         self, start: date = DEFAULT_START, end: date | None = None, refetch: bool = False
@@ -156,16 +165,24 @@ class Loader:
         counts = fetched.unionByName(inserted, allowMissingColumns=True)
         return self.log(self._store(dataset, CONSTITUENTS, work, failures, staged, counts))
 
-    def store_by_symbol(
-        self, dataset: str, start: date, end: date | None, symbols: Symbols, refetch: bool
-    ) -> Load:
-        """The first half of a bar or factor load. Its ranges count as loaded only after `log`."""
-        feed = SYMBOL_FEEDS[dataset]
+    def plan(
+        self,
+        dataset: str,
+        start: date,
+        end: date | None = None,
+        symbols: Symbols = None,
+        refetch: bool = False,
+    ) -> DataFrame:
+        """The ranges `(symbol, start_date, end_date)` that a bar or factor load would fetch."""
         covered = ledger.coverage_of(self._ledger(), dataset, "symbol")
         universe = self._universe(symbols, dataset)
         end = end or self.run.last_final_day
-        plan = worklist.symbol_ranges(universe, covered, start, end, refetch)
-        plan = plan.withColumnRenamed("symbol", "log_key")
+        return worklist.symbol_ranges(universe, covered, start, end, refetch)
+
+    def store_ranges(self, dataset: str, plan: DataFrame) -> Load:
+        """Fetch and store any ranges of bars or factors. They count as loaded only after `log`."""
+        feed = SYMBOL_FEEDS[dataset]
+        plan = plan.select(F.col("symbol").alias("log_key"), "start_date", "end_date")
         work, raw, failures = self._fetch(feed, plan, plan)
 
         ranges = work.join(failures, "log_key", "anti").withColumnRenamed("log_key", "symbol")
@@ -204,7 +221,8 @@ class Loader:
             return self.store.latest(SECURITIES)
         securities = self._required(SECURITIES, dataset)
         if not isinstance(symbols, DataFrame):
-            symbols = files.text_rows(self.spark, "symbol_text", symbols)
+            texts = [symbols] if isinstance(symbols, str) else symbols
+            symbols = files.text_rows(self.spark, "symbol_text", texts)
         return worklist.select_universe(symbols, securities).where("is_known")
 
     def _key_ranges(

@@ -69,6 +69,13 @@ def conform_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("row_id", *BARS.content, "reject_reason")
 
 
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each pull of each feed have no valid key, by reason."""
+    extracts = Extracts(spark, data_dir)
+    counts = [profile.reject_counts(extracts.read(feed), feed) for feed in FEEDS]
+    return reduce(DataFrame.union, counts)
+
+
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's bars with a repeated key collapsed to the row that arrived last."""
     accepted = RAW_BARS.accepted(Extracts(spark, data_dir).read(RAW_BARS))

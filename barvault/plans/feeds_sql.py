@@ -54,6 +54,23 @@ CONFORM_BATCH = f"""
             AS reject_reason
     FROM {TYPED_BARS}"""
 
+REJECTED_ROWS = f"""
+    WITH keyed (feed, run_id, row_id, symbol, event_date) AS (
+        SELECT 'raw_calendar', run_id, row_id, 'not needed', {day("calendar_date")}
+        FROM raw_calendar
+        UNION ALL SELECT 'raw_listings', run_id, row_id, {symbol("code")}, DATE 'epoch'
+        FROM raw_listings
+        UNION ALL SELECT 'raw_bars', run_id, row_id, {symbol("code")}, {day("trade_date")}
+        FROM raw_bars
+        UNION ALL
+        SELECT 'raw_factors', run_id, row_id, {symbol("code")}, {day("divid_operate_date")}
+        FROM raw_factors
+        UNION ALL SELECT 'raw_index_members', run_id, row_id, {symbol("code")}, {day("update_date")}
+        FROM raw_index_members)
+    SELECT feed, run_id, if(symbol IS NULL, 'bad_symbol', 'bad_date') AS reject_reason,
+        count(*) AS n_rows, min(row_id) AS first_row_id
+    FROM keyed WHERE symbol IS NULL OR event_date IS NULL GROUP BY 1, 2, 3"""
+
 DEDUP_KEEP_LAST = f"""
     SELECT DISTINCT ON (run_id, symbol, event_date) run_id, row_id, {BAR_CONTENT},
         count(*) OVER (PARTITION BY run_id, symbol, event_date) - 1 AS rows_dropped

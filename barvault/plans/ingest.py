@@ -19,6 +19,8 @@ from barvault.sources.feeds import ARRIVAL_ORDER, RAW_BARS, RAW_FACTORS
 from barvault.sources.store import Store
 from barvault.tables import BARS, FACTORS, LEDGER, REQUESTS
 
+_RANGE_COUNTS = ("start_date", "end_date", "rows_fetched", "rows_inserted")
+
 
 def ingest_calendar(
     spark: SparkSession,
@@ -58,6 +60,12 @@ def refetch_daily_bars(
     return _loader(spark, data_dir, run).daily_bars(start, end, refetch=True).appended
 
 
+def repair_gaps(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Load again just the missing trading days. Returns what each range of them got."""
+    entries = _loader(spark, data_dir, run).repair_gaps().entries
+    return entries.select(F.col("log_key").alias("symbol"), *_RANGE_COUNTS)
+
+
 def ingest_adjust_factors(
     spark: SparkSession, data_dir: str, end: date | None = None, run: Run | None = None
 ) -> DataFrame:
@@ -144,7 +152,7 @@ def resume_interrupted_ingest(
     """
     first = _loader(spark, data_dir, Run(first_time))
     end = first.run.last_final_day
-    first.store_by_symbol(ledger.DAILY_BARS, DEFAULT_START, end, symbols=None, refetch=False)
+    first.store_ranges(ledger.DAILY_BARS, first.plan(ledger.DAILY_BARS, DEFAULT_START, end))
 
     given = Store(spark, data_dir)
     reopened = given.branch(first.store.root)
@@ -172,14 +180,8 @@ def scheduled_catch_up(
     for run in runs:
         Loader(store, run=run, landed_by=run.time).daily_bars()
     logged = store.read(LEDGER).where(F.col("run_id").isin([run.run_id for run in runs]))
-    return logged.select(
-        F.col("ingested_at").alias("run_at"),
-        F.col("log_key").alias("symbol"),
-        "start_date",
-        "end_date",
-        "rows_fetched",
-        "rows_inserted",
-    )
+    run_at, symbol = F.col("ingested_at").alias("run_at"), F.col("log_key").alias("symbol")
+    return logged.select(run_at, symbol, *_RANGE_COUNTS)
 
 
 def rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from barvault.plans.common_sql import (
     within,
 )
 from barvault.plans.coverage_sql import SELECT_UNIVERSE
+from barvault.plans.quality_sql import GAP_REFETCH_RANGES
 
 _FEEDS = {"daily_bars": FEED_BARS, "adjust_factors": FEED_FACTORS}
 
@@ -87,6 +88,12 @@ REFETCH_DAILY_BARS = _with_change_kind(
     "daily_bars", appended("daily_bars", within(FEED_BARS, _ALL_LISTED_DAYS))
 )
 
+REPAIR_GAPS = f"""
+    WITH work AS (SELECT symbol, start_date, end_date FROM ({GAP_REFETCH_RANGES})),
+    taken AS {within(FEED_BARS, "work")},
+    added AS {appended("daily_bars", "taken")}
+    FROM {counted("work", "taken", "added")}"""
+
 APPEND_FACTOR_CHANGES = _with_change_kind(
     "adjust_factors", appended("adjust_factors", FEED_FACTORS)
 )

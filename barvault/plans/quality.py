@@ -73,7 +73,7 @@ def factor_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks that lack bars on trading days inside their loaded span."""
-    return completeness.gaps(_missing_days(Store(spark, data_dir)))
+    return completeness.gaps(completeness.missing_days_in(Store(spark, data_dir)))
 
 
 def gap_summary(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
@@ -84,7 +84,7 @@ def gap_summary(spark: SparkSession, data_dir: str, count: int = 15) -> DataFram
 def gap_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest date ranges to pull again in order to fill all gaps."""
     store = Store(spark, data_dir)
-    return completeness.refetch_ranges(_missing_days(store), store.latest(CALENDAR))
+    return completeness.refetch_ranges(completeness.missing_days_in(store), store.latest(CALENDAR))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +139,3 @@ def _on_every_table(
             log.warning("%s: %s", table.name, TABLE_MISSING)
         results.append(check(store.read(table, missing_ok=True), table))
     return reduce(DataFrame.union, results)
-
-
-def _missing_days(store: Store) -> DataFrame:
-    return completeness.missing_days(
-        store.read(BARS), store.read(LEDGER), store.latest(SECURITIES), store.latest(CALENDAR)
-    )

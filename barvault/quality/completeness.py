@@ -13,6 +13,8 @@ from barvault.operators.daysets import days_in_range, days_present, explode_days
 from barvault.operators.joins import splittable_join
 from barvault.operators.ranking import top_ranked
 from barvault.operators.runs import runs_by_number
+from barvault.sources.store import Store
+from barvault.tables import BARS, CALENDAR, LEDGER, SECURITIES
 
 
 def missing_days(
@@ -25,6 +27,7 @@ def missing_days(
     lives = securities.select("symbol", "delist_date")
     spans = coverage_of(ledger, DAILY_BARS, "symbol").dropna().join(lives, "symbol")
     spans = spans.withColumn("last_day", F.least("covered_end", F.date_sub("delist_date", 1)))
+    # One row per month of the calendar.
     trading = days_present(calendar.where("is_trading_day"), [], "event_date", into="trading")
     stored = days_present(history, ["symbol"], "event_date", into="stored")
     months = (
@@ -37,6 +40,13 @@ def missing_days(
     return explode_days(months, ["symbol"], missing, into="event_date")
 
 
+def missing_days_in(store: Store) -> DataFrame:
+    """The `missing_days` of a store as it stands."""
+    return missing_days(
+        store.read(BARS), store.read(LEDGER), store.latest(SECURITIES), store.latest(CALENDAR)
+    )
+
+
 def gaps(missing: DataFrame) -> DataFrame:
     """Per stock, how many `missing_days` it has, and the first and last of them."""
     return missing.groupBy("symbol").agg(

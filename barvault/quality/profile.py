@@ -64,6 +64,13 @@ def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
     return counted.where(F.col("n_rows") > 1)
 
 
+def reject_counts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows without a valid key, by pull and reason, with the first of them to look at."""
+    name = F.lit(feed.name).alias("feed")
+    pulls = feed.rejected(raw).groupBy(name, "run_id", "reject_reason")
+    return pulls.agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_row_id"))
+
+
 def feed_cardinality(raw: DataFrame, feed: Feed, precision: int = 15) -> DataFrame:
     """Estimated distinct symbols and keys in a feed for each fetch day, and for 'ALL' days.
 

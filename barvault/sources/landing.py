@@ -68,7 +68,8 @@ class LandingZone:
     def set_aside(self, feed: Feed, raw: DataFrame) -> None:
         """File the rows of `raw` that have no valid key, each once, with the reason."""
         unfiled = feed.rejected(raw).join(self.rejects(feed), list(ROW_IDENTITY), "anti")
-        unfiled.hint("rebalance").write.mode("append").parquet(self.rejects_path(feed))
+        writer = unfiled.hint("rebalance").write.partitionBy("reject_reason")
+        writer.mode("append").parquet(self.rejects_path(feed))
 
     def rejects(self, feed: Feed) -> DataFrame:
         """The rows that were set aside."""

@@ -15,6 +15,7 @@ from barvault.tables import BARS, CALENDAR, CONSTITUENTS, LEDGER, SECURITIES
 from tests.building import (
     at,
     attempt,
+    bar,
     calendar,
     day,
     listed,
@@ -91,7 +92,7 @@ def test_a_restart_finishes_logged_stored_and_untouched_symbols_alike(store, ext
     write(extracts.folder, feeds.RAW_BARS, pulled(raw_bar("2024-01-02", code=c) for c in codes))
     broken = Loader(store, extracts, run_on(1))
     broken.daily_bars(START, END, codes[:1])
-    broken.store_by_symbol(ledger.DAILY_BARS, START, END, codes[1:2], refetch=False)
+    broken.store_ranges(ledger.DAILY_BARS, broken.plan(ledger.DAILY_BARS, START, END, codes[1]))
 
     Loader(store, run=run_on(2)).daily_bars(START, END)
     assert listed(store.read(BARS), "symbol") == [f"{code}.SH" for code in codes]
@@ -162,6 +163,28 @@ def test_loads_say_what_must_be_loaded_first(store):
         Loader(store).index_constituents()
 
 
+def test_a_feed_that_never_landed_is_not_logged_as_empty(store):
+    write(store.root, SECURITIES, [security()])
+    with pytest.raises(FileNotFoundError, match="nothing has landed"):
+        Loader(store).daily_bars()
+    assert not store.has(LEDGER)
+
+
+def test_a_repair_on_a_branch_fills_gaps_and_nothing_else(store, extracts, tmp_path, capsys):
+    write(store.root, SECURITIES, [security()])
+    write(store.root, CALENDAR, calendar("2024-01-01", 7))
+    write(store.root, LEDGER, [attempt("2024-01-01", "2024-01-07")])
+    write(store.root, BARS, [bar("2024-01-03")])
+    write(extracts.folder, feeds.RAW_BARS, pulled(raw_bar(f"2024-01-0{n}", "11") for n in (2, 3)))
+    branch = str(tmp_path / "branch")
+    command = ["--store", store.root, "--branch", branch, "repair", "--extracts", extracts.folder]
+    assert cli.main(command, store.spark) == 0
+    assert "1 bars found for 2 gaps" in capsys.readouterr().out
+    repaired = listed(store.branch(branch).read(BARS), "event_date", "close_price")
+    assert repaired == [("2024-01-02", 11.0), ("2024-01-03", 10.0)]
+    assert store.read(BARS).count() == 1
+
+
 def vendor_failing_on(symbol: str | None) -> VendorApi:
     """A made-up vendor with one bar per request, which answers `symbol` with a long error."""
     template = raw_bar("2024-01-02")

@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault import Store
+from barvault.market import prices, status
 from barvault.operators.joins import splittable_join
-from barvault.plans import feeds, history, limits, quality
-from barvault.tables import BARS
+from barvault.plans import feeds, history, limits, quality, series
+from barvault.sources.bucketed import bucketed_by_symbol
+from barvault.tables import BARS, FACTORS
 from tests.building import bar, day, frame
+from tests.comparing import assert_same_rows
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -61,6 +65,18 @@ def test_a_recent_load_skips_the_folders_of_earlier_years(spark, store, explaine
     assert re.search(r"PartitionFilters: \[.*event_year#\d+ >= 2024", plan)
 
 
+def test_series_from_bucketed_tables_need_no_shuffle(session, sample_dir, explained, tmp_path):
+    store = Store(session, sample_dir)
+    bars, factors = (
+        bucketed_by_symbol(store.latest(table), f"bucketed_{table.name}", 4, tmp_path / table.name)
+        for table in (BARS, FACTORS)
+    )
+    weekly = prices.weekly_bars(prices.back_adjusted(bars, factors))
+    for rows in (status.st_periods(bars), weekly):
+        assert "Exchange" not in explained(rows)
+    assert_same_rows(weekly.collect(), series.weekly_adjusted_bars(session, sample_dir).collect())
+
+
 @pytest.mark.parametrize(
     "plan",
     [
