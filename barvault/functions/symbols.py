@@ -1,6 +1,7 @@
 """Stock symbols. The canonical spelling is six digits, a dot and the exchange: `600519.SH`."""
 
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,9 +47,10 @@ def normalize(text: Column) -> Column:
     """
     text = text.cast("string")
     code = F.lpad(F.regexp_extract(text, "[0-9]+", 0), 6, "0")
-    letters = F.upper(F.regexp_extract(text, "[A-Za-z]+", 0))
+    letters = _ascii_lower(F.regexp_extract(text, "[A-Za-z]+", 0))
+    from_vendor = _spell(text.substr(4, 6), _owner(text.substr(1, 2), EXCHANGE_NAMES))
     return (
-        F.when(text.rlike(_VENDOR_SPELLING), _spell(text.substr(4, 6), F.upper(text.substr(1, 2))))
+        F.when(text.rlike(_VENDOR_SPELLING), from_vendor)
         .when(text.rlike(padded(_WITH_EXCHANGE)), _spell(code, _owner(letters, EXCHANGE_NAMES)))
         .when(text.rlike(padded(_BARE)), _spell(code, _implied_exchange(code)))
     )
@@ -77,7 +79,7 @@ def exchange_code(symbol: Column) -> Column:
 
 def vendor_code(symbol: Column) -> Column:
     """The spelling that the vendor expects in a request: `sh.600519`."""
-    return F.concat(F.lower(exchange_code(symbol)), F.lit("."), bare_code(symbol))
+    return F.concat(_ascii_lower(exchange_code(symbol)), F.lit("."), bare_code(symbol))
 
 
 def board(symbol: Column) -> Column:
@@ -96,6 +98,12 @@ def _implied_exchange(code: Column) -> Column:
 
 
 def _owner(member: Column, groups: Mapping[str, Sequence[str]]) -> Column:
-    """The name of the group that holds `member`, or null."""
-    pairs = ",".join(f"{item}:{name}" for name, items in groups.items() for item in items)
-    return F.try_element_at(F.str_to_map(F.lit(pairs)), member)
+    """The name of the group that holds `member`, given in lower case; null if none does."""
+    owners = {item.lower(): name for name, items in groups.items() for item in items}
+    lookup = F.map_from_arrays(F.lit(list(owners)), F.lit(list(owners.values())))
+    return F.try_element_at(lookup, member)
+
+
+def _ascii_lower(text: Column) -> Column:
+    # `lower` would make every JVM load its Unicode collation tables first.
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

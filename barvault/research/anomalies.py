@@ -73,35 +73,34 @@ def scaled_measures(passing: DataFrame) -> DataFrame:
     return centred.withColumns({name: scaled(name) for name in MEASURES})
 
 
-def fit(scaled: DataFrame) -> Column:
-    """Learn each board's ordinary bar, and return the distance from it as an expression."""
+def fit(scaled: DataFrame) -> dict[str, list[float]]:
+    """Learn the ordinary bar of each of the few boards that have rules, as weights for `score`."""
     clamped = {name: clamp(F.col(name), LEARNING_CLAMP) for name in MEASURES}
     moments = F.array(*[F.avg(clamped[a] * clamped[b]) for a, b in _PAIRS])
-    # One row for each of the five boards that have rules.
     learned = scaled.where(has_rules()).groupBy("board").agg(moments).collect()
+    return {board: _weights(found) for board, found in learned}
 
-    weights = F.lit(None).cast("array<double>")
-    for board, found in learned:
-        weights = F.when(F.col("board") == board, F.lit(_weights(found))).otherwise(weights)
-    products = F.array(*[F.col(a) * F.col(b) for a, b in _PAIRS])
-    terms = F.zip_with(weights, products, lambda weight, product: weight * product)
-    return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
-
-def anomaly_scores(passing: DataFrame, queue_length: int = 1000) -> DataFrame:
-    """Give all `passing_bars` a `score` and their most unusual `measure`.
-
-    The `queue_length` most suspect also get a `review_rank`, from 1.
-    """
-    scaled = materialize(scaled_measures(passing))
-    sizes = [F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in MEASURES]
-    scored = scaled.select(
+def score(scaled: DataFrame, model: dict[str, list[float]]) -> DataFrame:
+    """Each bar's distance from its board's ordinary one, and its most unusual `measure`."""
+    by_board = [F.when(F.col("board") == board, F.lit(found)) for board, found in model.items()]
+    weights = F.coalesce(*by_board, F.lit(None).cast("array<double>"))
+    terms = [F.col("_weights")[n] * F.col(a) * F.col(b) for n, (a, b) in enumerate(_PAIRS)]
+    largest = F.greatest(*[F.abs(name) for name in MEASURES])
+    measure = F.coalesce(*[F.when(F.abs(name) == F.col("_largest"), name) for name in MEASURES])
+    return scaled.withColumns({"_weights": weights, "_largest": largest}).select(
         "symbol",
         "event_date",
         "board",
-        fit(scaled).alias("score"),
-        F.greatest(*sizes)["name"].alias("measure"),
+        F.sqrt(F.abs(sum(terms))).alias("score"),
+        measure.alias("measure"),
     )
+
+
+def anomaly_scores(passing: DataFrame, queue_length: int = 1000) -> DataFrame:
+    """`score` all `passing_bars`, and give the `queue_length` highest a `review_rank` from 1."""
+    scaled = materialize(scaled_measures(passing))
+    scored = score(scaled, fit(scaled))
     key = ["symbol", "event_date"]
     worst_first = [-F.col("score"), *map(F.col, key)]
     queue = top_ranked(scored.select(*key, "score"), worst_first, queue_length, "review_rank")

@@ -1,17 +1,19 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barvault.sources import files
+from barvault.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a folder of our own in the shared checkpoint folder. It goes when the session ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"barvault-{purpose}")
+    """Make a folder of our own in the shared checkpoint folder. It goes when Spark exits."""
+    return _temporary_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,10 +21,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives Spark the true size on which to base later joins.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for jobs that run indefinitely: the table lasts only as long as the block."""
+    folder = _temporary_folder(rows.sparkSession, "table")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"barvault-{purpose}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

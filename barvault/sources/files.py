@@ -41,13 +41,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name inside `parent`. It is removed when the application exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a new name inside `parent`. It goes at the latest when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

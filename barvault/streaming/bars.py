@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from barvault.functions.times import instant
 from barvault.operators import versions
 from barvault.operators.joins import splittable_join
+from barvault.scratch import materialized
 from barvault.session import side_by_side
 from barvault.sources.feeds import ARRIVAL_ORDER, RAW_BARS
 from barvault.sources.store import Store
-from barvault.streaming.base import KeyedTable, StreamJob, cached
+from barvault.streaming.base import KeyedTable, StreamJob
 from barvault.tables import BARS
 
 
@@ -38,14 +39,15 @@ class BarIngest(StreamJob):
 
     def load(self, raw: DataFrame, batch_id: int) -> None:
         """Load one batch. Each of its three writes is safe to repeat, in any order."""
-        with cached(versions.latest(RAW_BARS.accepted(raw), BARS.key, ARRIVAL_ORDER)) as batch:
+        last_rows = versions.latest(RAW_BARS.accepted(raw), BARS.key, ARRIVAL_ORDER)
+        with materialized(last_rows) as batch:
             first_day, first_pull = batch.agg(F.min("event_date"), F.min("fetched_at")).first()
             writes = [lambda: self.store.landing.set_aside(RAW_BARS, raw)]
             if first_day is not None:
                 arrived = batch.select(*BARS.key, *ARRIVAL_ORDER)
                 changed = self._changed(self._not_overtaken(batch, first_pull), arrived, first_day)
                 writes.append(lambda: self.store.append(BARS, changed))
-                writes.append(lambda: self.arrivals.update(arrived, batch_id))
+                writes.append(lambda: self.arrivals.update(arrived.hint("rebalance"), batch_id))
             side_by_side(self.spark, *writes)
 
     def _not_overtaken(self, batch: DataFrame, first_pull: datetime) -> DataFrame:

@@ -1,8 +1,7 @@
 """What the streaming jobs share: file sources, checkpoints and keyed output tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from barvault.operators.versions import latest
 from barvault.sources import files
 from barvault.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arriving(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = 10_000
@@ -21,22 +22,17 @@ def arriving(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a batch. Parts lost with an executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
-    """A streaming job that keeps everything it needs under `folder`, on shared storage."""
+    """A streaming job that keeps everything it needs under `folder`, on shared storage.
+
+    Every batch commits every partition of a job's state, and their number is fixed by its first
+    start. So a stateful job sets `state_partitions` to suit its state, not the session's shuffles.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -50,7 +46,14 @@ class StreamJob(ABC):
         """Start or resume. Poll at intervals such as '1 minute', or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts.
+        settings = streams[0].sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 class KeyedTable:

@@ -22,10 +22,11 @@ class CoverageMonitor(StreamJob):
     """Each ledger key's loaded span and failure state, from a stream of ledger rows.
 
     A repeated row counts once however late it comes, so the state remembers every distinct row.
+    By default it is spread over one partition per core.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions or spark.sparkContext.defaultParallelism)
         schema = (
             "dataset string, log_key string, covered_start date, covered_end date, "
             "ok_ranges bigint, failed_ranges bigint, last_run_at timestamp_ntz, is_failing boolean"
@@ -54,7 +55,8 @@ class FeedHealthMonitor(StreamJob):
     """The volume, rejects and staleness of each hour's pulls, from a stream of raw bars."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        # Rows are summed before the shuffle, and the state is one row per hour.
+        super().__init__(spark, folder, state_partitions=4)
         schema = (
             "hour_start timestamp_ntz, n_rows bigint, bad_symbols bigint, bad_dates bigint, "
             "null_closes bigint, backfilled_rows bigint, newest_event_date date"

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -186,6 +187,13 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_a_scratch_table_for_one_batch_is_gone_afterwards(spark):
+    with scratch.materialized(spark.range(3)) as table:
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert table.count() == 3
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
