@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barvault.operators.joins import splittable_join
+
 # Days from 0001-01-01 to 9999-12-31 can be numbered with this many bits.
 _DAY_BITS = 22
 
@@ -68,20 +70,21 @@ def greatest_enclosing(
     """
     bounds = ["start_date", "end_date"]
     start_no = F.datediff("start_date", F.lit(date.min.isoformat()).cast("date"))
+    greatest = F.max(value).alias(value)
     asked = inner.select(*key, *bounds).dropna(subset=bounds).distinct()
-    offered = outer.dropna(subset=bounds).groupBy(*key, *bounds).agg(F.max(value).alias(value))
+    offered = outer.dropna(subset=bounds).groupBy(*key, *bounds).agg(greatest)
 
     questions = asked.withColumn("_block", _blocks(start_no + 1, at_bits_equal_to=1))
     answers = offered.withColumn("_block", _blocks(start_no, at_bits_equal_to=0))
-    answers = answers.join(questions.select(*key, "_block").distinct(), [*key, "_block"], "semi")
+    asked_about = questions.select(*key, "_block").distinct()
+    answers = splittable_join(answers, asked_about, [*key, "_block"], "semi")
 
+    # A block is swept with one row per end date, however many ranges share it.
+    cell = [*key, "_block", "end_date"]
+    cells = questions.unionByName(answers, allowMissingColumns=True).groupBy(*cell).agg(greatest)
     ending_no_earlier = Window.partitionBy(*key, "_block").orderBy(F.desc("end_date"))
-    swept = (
-        questions.withColumn("_is_question", F.lit(True))
-        .unionByName(answers, allowMissingColumns=True)
-        .withColumn(value, F.max(value).over(ending_no_earlier))
-    )
-    return swept.where("_is_question").groupBy(*key, *bounds).agg(F.max(value).alias(value))
+    swept = cells.withColumn(value, F.max(value).over(ending_no_earlier))
+    return questions.join(swept, cell).groupBy(*key, *bounds).agg(greatest)
 
 
 def _blocks(number: Column, at_bits_equal_to: int) -> Column:

@@ -17,8 +17,9 @@ def with_previous(
     `time` must not be null, and copies should be removed first.
 
     A plain window would sort all of a key's rows in one task, and a closely monitored stock has
-    no bound on its versions. So each clock hour of a key is scanned on its own. It is opened by
-    one extra row, computed from hourly totals, that carries in what the earlier hours left.
+    no bound on its versions. Only so many runs fit in an hour, though, so each clock hour of a
+    key is scanned on its own. It is opened by one extra row, computed from hourly totals, that
+    carries in what the earlier hours left.
     """
     order = [time, *ties]
     sliced = rows.withColumns({"_hour": hour_start(F.col(time)), "_rows": F.lit(1).cast("bigint")})

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ TABLE_MISSING = "table missing"
 
 _METRIC_FIELDS = "metric string, dimension string, metric_value bigint, text_value string"
 
+# Gives the rows, with `_METRIC_FIELDS`, of one part of the report.
+Section = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class SavedReport:
@@ -44,7 +47,7 @@ class SavedReport:
     def metrics(self) -> DataFrame:
         """One row per table, metric and dimension, with a count or a text."""
         reader = self.spark.read.schema(f"table_name string, {_METRIC_FIELDS}")
-        return reader.json(f"{self.path}/metrics", recursiveFileLookup=True)
+        return reader.json(f"{self.path}/metrics")
 
 
 def save_report(
@@ -52,12 +55,15 @@ def save_report(
 ) -> SavedReport:
     """Audit a store, and save the result under its reports folder, named by time and run id.
 
-    An absent table is reported as missing. An empty one gets the general figures only.
+    An absent table is reported as missing. An empty one gets the general figures only. A run that
+    is tried again keeps its earlier reports, and numbers the new one.
     """
     name = f"quality_{as_utc(run.time):%Y%m%d_%H%M%S}_{run.run_id}"
-    audit = _Audit(store, f"{folder or store.reports_folder}/{name}", max_examples)
-    side_by_side(store.spark, *[partial(audit.save, table) for table in VERSIONED_TABLES])
-    return SavedReport(store.spark, audit.path)
+    path = f"{folder or store.reports_folder}/{name}"
+    if files.exists(store.spark, path):
+        path += f".{len(files.matching(store.spark, f'{path}.*')) + 2}"
+    _Audit(store, path, max_examples).save()
+    return SavedReport(store.spark, path)
 
 
 class _Audit:
@@ -71,29 +77,37 @@ class _Audit:
         self.rows = {t: store.read(t, missing_ok=True) for t in (*VERSIONED_TABLES, LEDGER)}
         self.latest = {table: latest(self.rows[table], table.key) for table in VERSIONED_TABLES}
 
-    def save(self, table: VersionedTable) -> None:
-        def write(name: str, section: Callable[[], DataFrame]) -> None:
-            rows = section().select(F.lit(table.name).alias("table_name"), "*")
-            rows.write.json(f"{self.path}/metrics/{table.name}/{name}")
+    def save(self) -> None:
+        """Write the examples and, once every section is done, the metrics."""
+        metrics = self._gather([partial(self._table_metrics, table) for table in VERSIONED_TABLES])
+        ordered = metrics.hint("rebalance").sortWithinPartitions(*metrics.columns)
+        ordered.write.json(f"{self.path}/metrics")
+
+    def _table_metrics(self, table: VersionedTable) -> DataFrame:
+        def computed(section: Section) -> DataFrame:
+            return materialize(section())
+
+        metrics = self._gather([partial(computed, section) for section in self._sections(table)])
+        return metrics.select(F.lit(table.name).alias("table_name"), "*")
 
-        sections = self._sections(table).items()
-        side_by_side(self.store.spark, *[partial(write, *section) for section in sections])
+    def _gather(self, parts: list[Section]) -> DataFrame:
+        return reduce(DataFrame.union, side_by_side(self.store.spark, *parts))
 
-    def _sections(self, table: VersionedTable) -> dict[str, Callable[[], DataFrame]]:
+    def _sections(self, table: VersionedTable) -> list[Section]:
         if not self.store.has(table):
-            return {"status": self._missing}
-        general = {"duplicates": partial(self._duplicates, table)}
+            return [self._missing]
+        duplicates = partial(self._duplicates, table)
         if self.rows[table].isEmpty():
-            return general | {"profile": partial(self._profile, table, {})}
+            return [duplicates, partial(self._profile, table, {})]
         own_checks = {
-            CALENDAR: {"years": self._calendar},
-            SECURITIES: {"boards": self._securities},
-            BARS: {"limits": self._limits, "gaps": self._gaps, "keys": self._bar_keys},
-            FACTORS: {"factors": self._factors},
-            CONSTITUENTS: {"snapshots": self._snapshots},
+            CALENDAR: [self._calendar],
+            SECURITIES: [self._securities],
+            BARS: [self._limits, self._gaps, self._bar_keys],
+            FACTORS: [self._factors],
+            CONSTITUENTS: [self._snapshots],
         }
         conditions = _bar_conditions() if table is BARS else {}
-        return own_checks[table] | general | {"profile": partial(self._profile, table, conditions)}
+        return [*own_checks[table], duplicates, partial(self._profile, table, conditions)]
 
     def _missing(self) -> DataFrame:
         return _metrics(files.text_rows(self.store.spark, "status", [TABLE_MISSING]))

@@ -39,8 +39,7 @@ class CurrentBars:
         # A key now has two rows at most, so one shuffle serves both the merge and the file layout.
         both = stored.union(incoming).withColumn("event_year", F.year("event_date"))
         merged = _newest(both.repartitionByRange("event_year", "symbol"), ("event_year", *BARS.key))
-        writer = merged.write.partitionBy("event_year").options(**files.MARK_SUCCESS)
-        writer.parquet(self._next_folder())
+        files.append(merged.write.partitionBy("event_year"), self._next_folder())
 
     def _live_years(self) -> dict[int, str]:
         """The folder that holds each year's rows."""

@@ -1,14 +1,12 @@
 """File operations on any file system that Spark can reach, through its Hadoop client."""
 
+import secrets
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-# The write option that makes a job leave `_SUCCESS` behind, whatever the cluster's default is.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -22,8 +20,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def append(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a folder, and mark it as `finished`.
+
+    A killed application leaves uncommitted files behind, which Hadoop would commit along with the
+    next write of the same attempt number. So each write takes a number of its own.
+    """
+    options = {
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
+    writer.options(**options).mode("append").parquet(path)
+
+
 def finished(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob pattern and in which a write has succeeded, sorted."""
+    """The folders that match a glob pattern and in which an `append` has succeeded, sorted."""
     return [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{pattern}/_SUCCESS")]
 
 

@@ -47,7 +47,7 @@ class LandingZone:
             dated = dated.join(landed, list(ROW_IDENTITY), "anti").select(*dated.columns)
         elif pull.isEmpty():
             return
-        dated.write.mode("append").partitionBy("fetch_date").parquet(self.path(feed))
+        files.append(dated.write.partitionBy("fetch_date"), self.path(feed))
 
     def read(
         self, feed: Feed, since: date | None = None, until: datetime | None = None
@@ -69,7 +69,7 @@ class LandingZone:
         """File the rows of `raw` that have no valid key, each once, with the reason."""
         unfiled = feed.rejected(raw).join(self.rejects(feed), list(ROW_IDENTITY), "anti")
         writer = unfiled.hint("rebalance").write.partitionBy("reject_reason")
-        writer.mode("append").parquet(self.rejects_path(feed))
+        files.append(writer, self.rejects_path(feed))
 
     def rejects(self, feed: Feed) -> DataFrame:
         """The rows that were set aside."""

@@ -78,7 +78,7 @@ class Store:
         """Add `rows` as they are, creating the table if it is absent."""
         # Two jobs committing into one folder would share, and clear, its temporary files.
         with self._append_locks[table.name]:
-            self._writer(table, table.conform(rows)).mode("append").parquet(self.path(table))
+            files.append(self._writer(table, table.conform(rows)), self.path(table))
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         """A writer of evenly sized files. Rebalancing splits a large year across tasks."""

@@ -81,7 +81,7 @@ class KeyedTable:
         name = f"generation-{batch_id // self.BATCHES_PER_FOLDER:08d}"
         if not self._live_folder().endswith(name):
             stamped = latest(self.updates().unionByName(stamped), self.key, self.order)
-        stamped.write.options(**files.MARK_SUCCESS).mode("append").parquet(f"{self.path}/{name}")
+        files.append(stamped.write, f"{self.path}/{name}")
 
     def updates(self) -> DataFrame:
         """The stored rows, among them superseded ones."""

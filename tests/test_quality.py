@@ -152,12 +152,16 @@ def test_a_restored_value_counts_as_an_exact_duplicate(spark):
     assert listed(surplus) == [("adjust_factors", "600001.SH", 1)]
 
 
+def test_reports_are_named_by_time_and_run_and_a_retry_replaces_none(store):
+    run = Run(at("2025-02-01 03:04:05"), "abc")
+    first = f"{store.root}/reports/quality_20250201_030405_abc"
+    assert [save_report(store, run).path for _ in range(3)] == [first, f"{first}.2", f"{first}.3"]
+
+
 def test_the_report_copes_with_absent_and_empty_tables(store, caplog):
     write(store.root, BARS, [bar("2024-01-02", amount=1.0, turnover_pct=1.0)])
     write(store.root, FACTORS, [])
-    report = save_report(store, Run(at("2025-02-01 03:04:05"), "abc"))
-    assert report.path == f"{store.root}/reports/quality_20250201_030405_abc"
-
+    report = save_report(store, Run())
     metrics = {tuple(row[:3]): tuple(row[3:]) for row in report.metrics().collect()}
     assert metrics["securities", "status", ""] == (None, "table missing")
     assert metrics["adjust_factors", "rows", ""] == (0, None)

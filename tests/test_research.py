@@ -14,7 +14,18 @@ from barvault.quality import profile
 from barvault.research import anomalies, outliers, peers, st_risk, statistics
 from barvault.sources.feeds import RAW_BARS
 from barvault.tables import BARS, CALENDAR, CONSTITUENTS, FACTORS, SECURITIES
-from tests.building import bar, calendar, day, days_from, frame, listed, members, security
+from tests.building import (
+    bar,
+    calendar,
+    day,
+    days_from,
+    frame,
+    listed,
+    members,
+    pulled,
+    raw_bar,
+    security,
+)
 from tests.comparing import connect
 
 
@@ -85,6 +96,33 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, sample_dir):
             assert error <= 0.002 * len(returns) + 1
 
 
+def test_quantiles_leave_out_bars_without_a_return_or_a_security(spark):
+    odd = [
+        bar("2024-12-01", 99.0, is_trading=False),
+        bar("2024-12-02", None),
+        bar("2024-12-03", 0.0),
+        bar("2024-12-04", preclose=0.0),
+        bar("2024-12-05", 99.0, "unknown"),
+    ]
+    rows = with_returns("600001.SH", np.arange(1, 100) / 1000) + odd + [bar("2025-01-02", 15.0)]
+    stocks = frame(spark, SECURITIES, [security()])
+    assert listed(statistics.return_quantiles(frame(spark, BARS, rows), stocks)) == [
+        pytest.approx(("main", 2024, 99, 0.001, 0.050, 0.099)),
+        ("main", 2025, 1, 0.5, 0.5, 0.5),
+    ]
+
+
+def test_cardinality_merges_spellings_and_days_and_skips_rejects(spark):
+    first = [raw_bar("2024-01-02"), raw_bar("2024-01-02", code="600001"), raw_bar(None)]
+    second = [*first, raw_bar("2024-01-03"), raw_bar("2024-01-03", code="2"), raw_bar("", code="")]
+    raw = frame(spark, RAW_BARS, pulled(first, "2025-01-01 23:59") + pulled(second, "2025-01-02"))
+    assert listed(profile.feed_cardinality(raw, RAW_BARS)) == [
+        ("2025-01-01", 2, 1, 1),
+        ("2025-01-02", 4, 2, 3),
+        ("ALL", 6, 2, 3),
+    ]
+
+
 def test_cardinality_estimates_are_close(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     exact = f"""
@@ -118,6 +156,18 @@ def test_style_clusters_are_tight_and_settled(spark, sample_dir):
     assert ((points - centres[cluster]) ** 2).sum() <= 0.6 * (points**2).sum()
 
 
+def test_planted_styles_are_recovered_despite_odd_bars(spark):
+    styles = {"calm": (0.005, 1.0), "wild": (0.05, 1.0), "busy": (0.005, 20.0)}
+    rows = with_returns("brief", [0.01, 0.02], turnover_pct=1.0)
+    for style, (size, turnover) in styles.items():
+        for n in range(4):
+            rows += with_returns(f"{style} {n}", [size, -size] * 3, turnover_pct=turnover + n / 10)
+            rows.append(bar("2024-06-03", 99.0 * n, f"{style} {n}", turnover_pct=None))
+    found = listed(peers.style_clusters(frame(spark, BARS, rows), min_days=6))
+    pairings = {(row[0].split()[0], row[-1]) for row in found}
+    assert len(found) == 12 and sorted(cluster for _, cluster in pairings) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("symbols, clusters", [("", 0), ("a", 1), ("ab", 2)])
 def test_clustering_copes_with_too_few_stocks(spark, symbols, clusters):
     rows = [
@@ -148,6 +198,20 @@ def test_the_risk_model_beats_chance_on_held_out_days(spark, sample_dir):
     assert backtest.auc == pytest.approx(pairs_in_order, abs=0.005)
 
 
+def test_a_planted_slide_before_each_warning_is_learned(spark):
+    noise = np.random.default_rng(13)
+    rows = []
+    for stock in range(8):
+        for n, text in enumerate(days_from("2024-01-01", 400)):
+            phase = (n + 13 * stock) % 100
+            ret = noise.normal(-0.01 if 65 <= phase < 90 else 0.003, 0.01)
+            close = None if noise.random() < 0.05 else 10 * (1 + ret)
+            rows.append(bar(text, close, str(stock), is_st=phase >= 90, is_trading=n % 37 > 0))
+    backtest = st_risk.backtest(frame(spark, BARS, rows), day("2024-09-01"))
+    assert backtest.auc > 0.9
+    assert None not in listed(backtest.scores, "score")
+
+
 def test_risk_features_never_look_ahead(spark, data_root):
     bars = Store(spark, data_root / "sf0.001").latest(BARS)
     is_early = F.col("event_date") < day("2025-06-01")

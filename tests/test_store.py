@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from barvault import Store, append_changes, scratch
@@ -12,7 +13,7 @@ from barvault.sources.current import CurrentBars
 from barvault.sources.feeds import RAW_BARS
 from barvault.sources.store import MissingTable
 from barvault.tables import BARS, LEDGER, MissingColumns, VersionedTable
-from tests.building import at, attempt, bar, day, frame, listed, pulled, raw_bar, write
+from tests.building import at, attempt, bar, day, frame, listed, pulled, raw_bar, to_arrow, write
 
 RATES = VersionedTable(
     name="rates",
@@ -79,6 +80,14 @@ def test_a_branch_reads_its_base_and_leaves_it_alone(spark, store):
     assert listed(store.read(BARS), "event_date") == ["2023-06-01"]
 
 
+def test_files_left_by_a_killed_write_are_not_committed_by_the_next(spark, store):
+    leftover = Path(store.path(LEDGER), "_temporary", "0", "task_202501010000_0001_m_000000")
+    leftover.mkdir(parents=True)
+    pq.write_table(to_arrow(LEDGER.columns, [attempt(None, None, "lost")]), leftover / "a.parquet")
+    store.append(LEDGER, frame(spark, LEDGER, [attempt(None, None, "kept")]))
+    assert listed(store.read(LEDGER), "log_key") == ["kept"]
+
+
 def test_bars_go_to_year_folders_unless_the_table_is_flat(spark, store, tmp_path):
     rows = frame(spark, BARS, [bar("2023-06-01"), bar("2024-01-02"), bar("2024-06-03")])
     store.append(BARS, rows)
