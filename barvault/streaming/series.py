@@ -48,7 +48,10 @@ class AdjustedCloses(StreamJob):
 
         ex_dates = new_factors.groupBy("symbol").agg(F.min("event_date").alias("first_ex_date"))
         is_affected = F.col("event_date") >= F.col("first_ex_date")
-        affected = splittable_join(self.closes.updates(), ex_dates, ["symbol"], "semi", is_affected)
+        # Ex-dates are usually recent, in which case the files of older closes are skipped unread.
+        earliest = new_factors.agg(F.min("event_date")).scalar()
+        stored = self.closes.updates().where(F.col("event_date") >= earliest)
+        affected = splittable_join(stored, ex_dates, ["symbol"], "semi", is_affected)
         new_bars = batch.where(~F.col("is_factor")).select(*_VERSION, "close_price")
         bars = latest(new_bars.union(affected.select(*new_bars.columns)), BARS.key)
         self.closes.update(back_adjusted(bars, self.factors.current()), batch_id)

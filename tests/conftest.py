@@ -8,6 +8,8 @@ from barvault import Store
 
 pytest.register_assert_rewrite("tests.comparing")
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +18,8 @@ def spark(tmp_path_factory):
         .appName("barvault-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

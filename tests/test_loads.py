@@ -217,6 +217,36 @@ def test_a_failing_key_is_logged_and_tried_again_while_the_others_load(store):
     assert listed(store.read(BARS), "symbol") == ["600001.SH", "600002.SH"]
 
 
+def test_a_vendor_is_asked_for_exactly_what_each_job_needs(store):
+    days, listing = raw_days("2024-01-01", 10), raw_listing(ipo_date="2024-01-03")
+
+    @contextmanager
+    def connect():
+        # A made-up vendor whose answers echo the dates that it was asked for.
+        def fetch(feed, key, start, end):
+            return {
+                "raw_calendar": days,
+                "raw_listings": [listing],
+                "raw_bars": [{"code": key, "trade_date": str(each)} for each in (start, end)],
+                "raw_factors": [],
+                "raw_index_members": [{"code": "600001", "update_date": str(end)}],
+            }[feed]
+
+        yield fetch
+
+    vendor = VendorApi(connect, indexes=["000300.SH"], sessions=1)
+    result = run_ingest(store, vendor, start=START, end=day("2024-01-10"), report=False)
+    assert [job.status for job in result.jobs] == ["ok"] * 5
+    assert [job.rows_inserted for job in result.jobs] == [10, 1, 2, 0, 2]
+    assert listed(store.read(BARS), "event_date") == ["2024-01-03", "2024-01-10"]
+    assert listed(store.read(CONSTITUENTS), "event_date") == ["2024-01-05", "2024-01-10"]
+
+
+def test_a_failed_listing_snapshot_is_logged(store):
+    Loader(store, vendor_failing_on("ALL"), run_on(1)).securities()
+    assert listed(store.read(LEDGER), *COUNTS) == [("ALL", None, None, 0, 0, "error")]
+
+
 def test_a_whole_run_builds_a_new_store_and_outlives_a_failed_job(spark, store, extracts, capsys):
     write(extracts.folder, feeds.RAW_CALENDAR, pulled(raw_days("2024-01-01", 7)))
     write(extracts.folder, feeds.RAW_LISTINGS, pulled([raw_listing()]))
