@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_now() -> datetime:
+    """The current time."""
+    return datetime.now(UTC)
+
+
 def as_utc(moment: datetime) -> datetime:
     """`moment` in UTC without a zone. A time that has no zone is UTC already."""
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

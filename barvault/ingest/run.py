@@ -2,9 +2,9 @@
 
 import secrets
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from barvault.functions.times import as_utc
+from barvault.functions.times import as_utc, utc_now
 
 # The Shanghai exchange's first day. The calendar and the factors are needed all the way back.
 MARKET_OPENED = date(1990, 12, 19)
@@ -17,7 +17,7 @@ DEFAULT_START = date(2015, 1, 1)
 class Run:
     """One execution of one or more loads. Its `time` is the `ingested_at` of what it stores."""
 
-    time: datetime = field(default_factory=lambda: datetime.now(UTC))
+    time: datetime = field(default_factory=utc_now)
     run_id: str = field(default_factory=lambda: secrets.token_hex(6))
 
     @property

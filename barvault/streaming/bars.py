@@ -1,12 +1,13 @@
 """Loading bars into the store as their files land."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barvault.functions.times import instant
+from barvault.functions.times import instant, utc_now
 from barvault.operators import versions
 from barvault.operators.joins import splittable_join
 from barvault.scratch import materialized
@@ -25,9 +26,10 @@ class BarIngest(StreamJob):
     arrival in a table of its own.
     """
 
-    def __init__(self, store: Store, folder: str):
+    def __init__(self, store: Store, folder: str, clock: Callable[[], datetime] = utc_now):
         super().__init__(store.spark, folder)
         self.store = store
+        self.clock = clock
         schema = "symbol string, event_date date, fetched_at timestamp_ntz, row_id bigint"
         self.arrivals = KeyedTable(self, "arrivals", schema, BARS.key, ARRIVAL_ORDER)
 
@@ -62,7 +64,7 @@ class BarIngest(StreamJob):
         history = splittable_join(stored, keys.select(*BARS.key), BARS.key, "semi")
         current = versions.latest(history, BARS.key)
         compared = versions.compare(batch, current, BARS.key, BARS.values)
-        # A version has its pull's time, or follows the one before if that is no earlier.
+        # A version must follow the one before it, even if the clock has not moved on.
         next_free = F.col("stored_at") + F.expr("INTERVAL 1 MICROSECOND")
         changed = compared.dropna(subset="change_kind")
-        return changed.withColumn("ingested_at", F.greatest("fetched_at", next_free))
+        return changed.withColumn("ingested_at", F.greatest(instant(self.clock()), next_free))

@@ -11,6 +11,7 @@ from barvault.streaming.monitors import CoverageMonitor, FeedHealthMonitor, Limi
 from barvault.streaming.series import AdjustedCloses, StPeriods
 from barvault.tables import BARS, CALENDAR, FACTORS, LEDGER, SECURITIES
 from tests.building import (
+    at,
     attempt,
     bar,
     calendar,
@@ -63,7 +64,8 @@ def test_a_keyed_table_sheds_superseded_rows_as_it_ages(spark, folder):
 def test_an_older_pull_never_replaces_a_newer_one_that_changed_nothing(store, folder, deliver):
     def load(time, close, *others):
         rows = pulled([raw_bar("2024-01-02", close), *others], time)
-        return listed(deliver(BarIngest(store, folder), {RAW_BARS: rows}), "close_price")
+        job = BarIngest(store, folder, clock=lambda: at(f"{time} 09:30"))
+        return listed(deliver(job, {RAW_BARS: rows}), "close_price")
 
     assert load("2025-01-01", "1", raw_bar("no date")) == [1.0]
     forget_last_commit(folder)
@@ -72,9 +74,9 @@ def test_an_older_pull_never_replaces_a_newer_one_that_changed_nothing(store, fo
     assert load("2025-01-04", "2") == [2.0]
     assert load("2025-01-04", "9", raw_bar("2024-01-02", "1")) == [1.0]
     assert listed(store.read(BARS), "ingested_at", "close_price") == [
-        ("2025-01-01 00:00", 1.0),
-        ("2025-01-04 00:00", 2.0),
-        ("2025-01-04 00:00:00.000001", 1.0),
+        ("2025-01-01 09:30", 1.0),
+        ("2025-01-04 09:30", 2.0),
+        ("2025-01-04 09:30:00.000001", 1.0),
     ]
     assert listed(store.landing.rejects(RAW_BARS), "reject_reason") == ["bad_date"]
 
