@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.functions.times import instant
+from barvault.functions.times import instant, utc_now
 from barvault.ingest.run import Run
 from barvault.scratch import materialize
 from barvault.sources import files
@@ -81,7 +81,7 @@ class VendorApi(Source):
 
     `connect` opens a session and yields its `Fetch` function; logging in, pacing and retrying are
     its business. At most `sessions` are open at once for a feed. A key is a canonical symbol, an
-    index code or 'ALL'. An exception fails that key alone.
+    index code or 'ALL'. An exception, or a reply that lacks a field, fails that key alone.
     """
 
     def __init__(
@@ -99,7 +99,8 @@ class VendorApi(Source):
             "row_id": F.monotonically_increasing_id(),
             "index_code": F.col("log_key"),
             "query_date": F.col("end_date"),
-            "fetched_at": instant(run.time),
+            # Not the run's time: the rows of a retry must not pass for those already landed.
+            "fetched_at": instant(utc_now()),
             "run_id": F.lit(run.run_id),
         }
         fields = [name for name in feed.columns if name not in stamps]
@@ -120,6 +121,11 @@ class VendorApi(Source):
 def _caller(connect: Callable[[], AbstractContextManager[Fetch]], fields: Sequence[str]):
     """The task that puts its share of the requests to the vendor over one session."""
 
+    def complete(row: Mapping[str, str | None]) -> Mapping[str, str | None]:
+        if missing := [name for name in fields if name not in row]:
+            raise ValueError(f"the reply lacks the columns: {', '.join(missing)}")
+        return row
+
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         about = [("log_key", pa.string()), ("error_text", pa.string()), ("end_date", pa.date32())]
         schema = pa.schema([*about, *[(name, pa.string()) for name in fields]])
@@ -128,7 +134,7 @@ def _caller(connect: Callable[[], AbstractContextManager[Fetch]], fields: Sequen
                 key, end = request["log_key"], request["end_date"]
                 try:
                     rows = fetch(request["feed"], key, request["start_date"], end)
-                    stamped = [{**row, "log_key": key, "end_date": end} for row in rows]
+                    stamped = [{**complete(row), "log_key": key, "end_date": end} for row in rows]
                     reply = pa.RecordBatch.from_pylist(stamped, schema)
                 except Exception as error:
                     failure = {"log_key": key, "error_text": str(error) or type(error).__name__}

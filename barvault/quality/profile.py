@@ -1,6 +1,6 @@
 """Checks that apply to any versioned table or feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.operators.versions import latest
@@ -14,26 +14,17 @@ def statistics(history: DataFrame, table: VersionedTable, **conditions: Column)
     It has `n_rows`, the range of event dates, `duplicate_keys` (which must be 0), a map of `nulls`
     by column, the number of stored `versions`, and a count for each of the named `conditions`.
     """
-    counted = {f"null_{name}": F.col(name).isNull() for name in table.content} | conditions
-    keys = latest(history, table.key).groupBy(*table.key)
-    per_key = keys.agg(
+    # The latest view comes sorted this way, so looking for a second row of a key needs no sort.
+    in_key = Window.partitionBy(*table.key).orderBy(F.desc("ingested_at"))
+    rows = latest(history, table.key).withColumn("_repeats", F.row_number().over(in_key) == 2)
+    nulls = F.array(*[F.count_if(F.isnull(name)) for name in table.content])
+    overall = rows.agg(
         F.count("*").alias("n_rows"),
         F.min("event_date").alias("min_event_date"),
         F.max("event_date").alias("max_event_date"),
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
-    )
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
-    nulls = [part for name in table.content for part in (F.lit(name), total(f"null_{name}"))]
-    overall = per_key.agg(
-        total("n_rows").alias("n_rows"),
-        F.min("min_event_date").alias("min_event_date"),
-        F.max("max_event_date").alias("max_event_date"),
-        F.count_if(F.col("n_rows") > 1).alias("duplicate_keys"),
-        F.create_map(*nulls).alias("nulls"),
-        *[total(name).alias(name) for name in conditions],
+        F.count_if("_repeats").alias("duplicate_keys"),
+        F.map_from_arrays(F.lit(table.content), nulls).alias("nulls"),
+        *[F.count_if(condition).alias(name) for name, condition in conditions.items()],
     )
     return overall.withColumns(
         {

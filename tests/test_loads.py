@@ -29,6 +29,7 @@ from tests.building import (
 
 START, END = day("2024-01-01"), day("2024-01-31")
 COUNTS = ("log_key", "start_date", "end_date", "rows_fetched", "rows_inserted", "status")
+BLANK_BAR = dict.fromkeys(feeds.RAW_BARS.columns, "")
 
 
 @pytest.fixture
@@ -185,9 +186,10 @@ def test_a_repair_on_a_branch_fills_gaps_and_nothing_else(store, extracts, tmp_p
     assert store.read(BARS).count() == 1
 
 
-def vendor_failing_on(symbol: str | None) -> VendorApi:
+def vendor_failing_on(symbol: str | None, lacking: str | None = None) -> VendorApi:
     """A made-up vendor with one bar per request, which answers `symbol` with a long error."""
-    template = raw_bar("2024-01-02")
+    template = BLANK_BAR | raw_bar("2024-01-02")
+    template.pop(lacking, None)
 
     @contextmanager
     def connect():
@@ -198,7 +200,7 @@ def vendor_failing_on(symbol: str | None) -> VendorApi:
 
         yield fetch
 
-    return VendorApi(connect, sessions=2)
+    return VendorApi(connect, sessions=1)
 
 
 def test_a_failing_key_is_logged_and_tried_again_while_the_others_load(store):
@@ -212,7 +214,8 @@ def test_a_failing_key_is_logged_and_tried_again_while_the_others_load(store):
         ("600002.SH", "error", 0, "busy " * 100),
     ]
 
-    second = run_ingest(store, vendor_failing_on(None), run=run_on(2), **request)
+    # A scheduler's retry has the same run id and time as the first attempt.
+    second = run_ingest(store, vendor_failing_on(None), run=run_on(1), **request)
     assert [(job.status, job.rows_fetched) for job in second.jobs] == [("ok", 1)]
     assert listed(store.read(BARS), "symbol") == ["600001.SH", "600002.SH"]
 
@@ -224,17 +227,18 @@ def test_a_vendor_is_asked_for_exactly_what_each_job_needs(store):
     def connect():
         # A made-up vendor whose answers echo the dates that it was asked for.
         def fetch(feed, key, start, end):
+            bars = [BLANK_BAR | {"code": key, "trade_date": str(each)} for each in (start, end)]
             return {
                 "raw_calendar": days,
                 "raw_listings": [listing],
-                "raw_bars": [{"code": key, "trade_date": str(each)} for each in (start, end)],
+                "raw_bars": bars,
                 "raw_factors": [],
-                "raw_index_members": [{"code": "600001", "update_date": str(end)}],
+                "raw_index_members": [{"code": "600001", "code_name": "", "update_date": str(end)}],
             }[feed]
 
         yield fetch
 
-    vendor = VendorApi(connect, indexes=["000300.SH"], sessions=1)
+    vendor = VendorApi(connect, indexes=["000300.SH"], sessions=2)
     result = run_ingest(store, vendor, start=START, end=day("2024-01-10"), report=False)
     assert [job.status for job in result.jobs] == ["ok"] * 5
     assert [job.rows_inserted for job in result.jobs] == [10, 1, 2, 0, 2]
@@ -242,6 +246,13 @@ def test_a_vendor_is_asked_for_exactly_what_each_job_needs(store):
     assert listed(store.read(CONSTITUENTS), "event_date") == ["2024-01-05", "2024-01-10"]
 
 
+def test_a_reply_that_lacks_a_column_is_a_failure_and_not_a_null(store):
+    write(store.root, SECURITIES, [security()])
+    Loader(store, vendor_failing_on(None, lacking="close_price")).daily_bars(START, END)
+    assert listed(store.read(LEDGER), "error_text") == ["the reply lacks the columns: close_price"]
+    assert not store.has(BARS)
+
+
 def test_a_failed_listing_snapshot_is_logged(store):
     Loader(store, vendor_failing_on("ALL"), run_on(1)).securities()
     assert listed(store.read(LEDGER), *COUNTS) == [("ALL", None, None, 0, 0, "error")]
