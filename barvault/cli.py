@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barvault.ingest import ledger, maintenance
 from barvault.ingest.commands import ALL_JOBS, PRICE_JOBS, run_ingest
@@ -13,9 +13,13 @@ from barvault.ingest.delivery import AlreadyLanded, Extracts, Source
 from barvault.ingest.loader import Loader
 from barvault.ingest.run import DEFAULT_START, Run
 from barvault.market.views import register_views
+from barvault.plans.catalog import all_plans
 from barvault.quality.report import SavedReport, save_report
 from barvault.session import build_session
+from barvault.sources.feeds import RAW_BARS
 from barvault.sources.store import Store
+from barvault.streaming.bars import BarIngest
+from barvault.streaming.base import arriving
 
 JOB_GROUPS = {
     "all": ALL_JOBS,
@@ -70,11 +74,19 @@ def _report(store: Store, args: argparse.Namespace) -> None:
 
 def _sql(store: Store, args: argparse.Namespace) -> None:
     register_views(store, args.known_at)
-    rows = store.spark.sql(args.query)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(PRINTED_ROWS, truncate=False)
+    _emit(store.spark.sql(args.query), args.output)
+
+
+def _query(store: Store, args: argparse.Namespace) -> None:
+    if store.base:
+        raise SystemExit("ready-made queries read one folder, and cannot be run on a branch")
+    _emit(all_plans()[args.name](store.spark, store.root), args.output)
+
+
+def _follow(store: Store, args: argparse.Namespace) -> None:
+    landed = arriving(store.spark, RAW_BARS, store.landing.path(RAW_BARS))
+    job = BarIngest(store, f"{store.root}/streams/bar-ingest")
+    job.start(landed, every=args.every).awaitTermination()
 
 
 def _compact(store: Store, args: argparse.Namespace) -> None:
@@ -85,6 +97,13 @@ def _source(store: Store, args: argparse.Namespace) -> Source:
     return Extracts(store.spark, args.extracts) if args.extracts else AlreadyLanded()
 
 
+def _emit(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(PRINTED_ROWS, truncate=False)
+
+
 def _print_report(report: SavedReport) -> None:
     report.metrics().orderBy("table_name", "metric", "dimension").show(PRINTED_ROWS, truncate=False)
     print(f"report saved in {report.path}")
@@ -117,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     repair = add_command("repair", _repair, "load again the trading days that lack a bar")
     repair.add_argument("--extracts", help="a folder of vendor extracts to land first")
 
+    follow = add_command("follow", _follow, "load bars as their files land")
+    follow.add_argument("--every", help="poll like '1 minute'; default: stop once caught up")
+
     add_command("report", _report, "audit the store and save the report")
 
     sql = add_command("sql", _sql, "run Spark SQL on the store's views")
@@ -124,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--known-at", type=datetime.fromisoformat, help="a past time, in UTC")
     sql.add_argument("--output", help="save the result as Parquet instead of printing it")
 
+    query = add_command("query", _query, "run a ready-made query")
+    query.add_argument("name", choices=sorted(all_plans()), metavar="NAME")
+    query.add_argument("--output", help="save the result as Parquet instead of printing it")
+
     compact = add_command("compact", _compact, "rewrite all tables as few large files")
     compact.add_argument("target", help="the folder of the new store")
     return parser

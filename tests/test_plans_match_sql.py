@@ -1,17 +1,17 @@
 """Every plan that has a SQL statement must give that statement's rows, also on rough data."""
 
 import importlib
-import inspect
-import pkgutil
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barvault import plans, tables
+from barvault import tables
+from barvault.plans.catalog import all_plans
 from barvault.sources import feeds
 from tests.comparing import assert_matches_sql
 
@@ -40,20 +40,12 @@ ALWAYS_FILLED = {
 }
 
 
-def discover() -> dict:
-    """Each plan by name, with the statement of the same name in its `_sql` module, or None."""
-    found = {}
-    modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        module = importlib.import_module(f"{plans.__name__}.{name}")
-        statements = importlib.import_module(f"{plans.__name__}.{name}_sql")
-        for plan_name, plan in inspect.getmembers(module, inspect.isfunction):
-            if plan.__module__ == module.__name__ and not plan_name.startswith("_"):
-                found[plan_name] = plan, getattr(statements, plan_name.upper(), None)
-    return found
+def statement_of(plan) -> str | None:
+    """The constant named like the plan in the `_sql` module beside it."""
+    return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
 
 
-PLANS = discover()
+PLANS = {name: (plan, statement_of(plan)) for name, plan in all_plans().items()}
 
 
 def roughen(table: tables.Table, rows: list[dict], draw: random.Random) -> list[dict]:
@@ -108,6 +100,11 @@ def test_every_exact_plan_has_a_statement():
     assert {name for name, (_, statement) in PLANS.items() if statement is None} == ESTIMATED
 
 
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == PLANS.keys()
+
+
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - ESTIMATED))
 def test_plan_matches_its_statement(comparisons, name):
     comparisons[name].result()
