@@ -1,6 +1,6 @@
 """Dates and times. Times are UTC without a zone, and nothing depends on the session's zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. `lit` fails on the very early years that feeds use for "unknown"."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour. `date_trunc` would pass through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barvault.functions.times import day_literal
 from barvault.operators.joins import splittable_join
 
 # Days from 0001-01-01 to 9999-12-31 can be numbered with this many bits.
@@ -69,7 +70,7 @@ def greatest_enclosing(
     on the ends is a running maximum.
     """
     bounds = ["start_date", "end_date"]
-    start_no = F.datediff("start_date", F.lit(date.min.isoformat()).cast("date"))
+    start_no = F.datediff("start_date", day_literal(date.min))
     greatest = F.max(value).alias(value)
     asked = inner.select(*key, *bounds).dropna(subset=bounds).distinct()
     offered = outer.dropna(subset=bounds).groupBy(*key, *bounds).agg(greatest)

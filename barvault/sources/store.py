@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barvault import scratch
+from barvault.functions.times import day_literal
 from barvault.operators import versions
 from barvault.sources import files
 from barvault.sources.landing import LandingZone
@@ -97,7 +98,7 @@ class Store:
     def _scan(self, table: Table, path: str, since: date | None) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(path)
         if since is not None:
-            rows = rows.where(F.col("event_date") >= since)
+            rows = rows.where(F.col("event_date") >= day_literal(since))
             if "event_year" in rows.columns:
                 rows = rows.where(F.col("event_year") >= since.year)
         return rows.drop("event_year")

@@ -93,6 +93,7 @@ def test_bars_go_to_year_folders_unless_the_table_is_flat(spark, store, tmp_path
     store.append(BARS, rows)
     assert folders(store.path(BARS)) == ["event_year=2023", "event_year=2024"]
     assert listed(store.read(BARS, since=day("2024-06-03")), "event_date") == ["2024-06-03"]
+    assert store.read(BARS, since=day("0001-01-01")).count() == 3
 
     flat = Store(spark, tmp_path / "flat")
     write(flat.root, BARS, [bar("2022-06-01")])
