@@ -35,10 +35,13 @@ class CurrentBars:
         if not years:
             return
         stored = self._scan([path for year, path in self._live_years().items() if year in years])
-        incoming = _newest(batch.withColumn("first_ingested_at", F.col("ingested_at")), BARS.key)
-        # A key now has two rows at most, so one shuffle serves both the merge and the file layout.
-        both = stored.union(incoming).withColumn("event_year", F.year("event_date"))
-        merged = _newest(both.repartitionByRange("event_year", "symbol"), ("event_year", *BARS.key))
+        candidates = stored.union(batch.withColumn("first_ingested_at", F.col("ingested_at")))
+        # With the year as the first key, rows leave the aggregate in the order the writer needs.
+        by_key = candidates.groupBy(F.year("event_date").alias("event_year"), *BARS.key).agg(
+            F.max_by(F.struct(*BARS.values, "ingested_at"), "ingested_at").alias("newest"),
+            F.min("first_ingested_at").alias("first_ingested_at"),
+        )
+        merged = by_key.select("event_year", *BARS.key, "newest.*", "first_ingested_at")
         files.append(merged.write.partitionBy("event_year"), self._next_folder())
 
     def _live_years(self) -> dict[int, str]:
@@ -60,11 +63,3 @@ class CurrentBars:
         if not paths:
             return files.no_rows(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(*paths)
-
-
-def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    collapsed = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*BARS.values, "ingested_at"), "ingested_at").alias("newest"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-    )
-    return collapsed.select(*key, "newest.*", "first_ingested_at")
