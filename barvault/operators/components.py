@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialize
+from barvault.scratch import Scratch, materialize
 
 
-def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
     """Label linked nodes with the least node of their component.
 
     `edges` links the columns `node` and `other`, and the `graph` columns tell separate graphs
@@ -23,10 +23,11 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     downhill = edges.where(F.col("node") != F.col("other")).select(
         *graph, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    downhill = materialize(downhill.distinct())
-    while not _only_stars(downhill, graph):
-        downhill = materialize(_small_star(_large_star(downhill, graph), graph))
-    return downhill.withColumnRenamed("other", "component")
+    with Scratch() as scratch:
+        downhill = scratch.table(downhill.distinct())
+        while not _only_stars(downhill, graph):
+            downhill = scratch.table(_small_star(_large_star(downhill, graph), graph))
+        return materialize(downhill.withColumnRenamed("other", "component"))
 
 
 def _least_neighbours(downhill: DataFrame, graph: Sequence[str]) -> DataFrame:

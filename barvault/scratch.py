@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, "table"))
 
 
+class Scratch(ExitStack):
+    """Intermediate tables that last only as long as a `with` block."""
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """`materialize`, but the table is removed at the end of the block."""
+        return self.enter_context(materialized(rows))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for jobs that run indefinitely: the table lasts only as long as the block."""
