@@ -76,7 +76,7 @@ def fit_span_model(
 
     `marked` holds the true spans of these documents: `doc_id`, `kind`, `start` and `end`. Without
     it, a candidate counts as true if it is well formed or a word before it names its kind. The
-    trees then also find what looks like such spans, for example mistyped card numbers.
+    trees then add spans like those: numbers that run into their neighbours, or other spellings.
 
     The trees are fitted on at most `max_examples` distinct candidates. A third of all values is
     held out, and over all of those each kind's threshold is set to keep the share `recall` of the

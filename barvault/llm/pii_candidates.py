@@ -72,7 +72,7 @@ def candidates(text: Column) -> Column:
 
 def is_well_formed(span: Column) -> Column:
     """Whether a span is exactly an address or number of its kind, check digit included."""
-    value, digits = span["value"], F.regexp_replace(span["value"], "[^0-9]", "")
+    value, digits = span["value"], _digits(span["value"])
     checks = {
         "email": F.lit(True),
         "ip": value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|\z)){4}"),
@@ -90,16 +90,14 @@ def is_announced(span: Column) -> Column:
 
 
 def features(span: Column) -> Column:
-    """An array of small integers on a span's format and context.
-
-    The check digit is left out on purpose: a card number with a typing error is still private.
-    """
+    """An array of small integers on a span's format and context."""
     value, before, after = span["value"], span["before"], span["after"]
     counted = ["[0-9]", "[A-Za-z]", "[0-9]+", " ", r"\.", "-", ":", "[()]", "@"]
     measures = [
         span["kind"],
         F.length(value),
         *[F.regexp_count(value, F.lit(pattern)) for pattern in counted],
+        _passes_luhn(_digits(value)),
         value.startswith("+"),
         value.rlike("25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}|[0-9]{4}"),
         value.rlike(r"([0-9])\1{5}"),
@@ -151,6 +149,10 @@ def _located(scan: Column) -> Column:
     return let(running(strides, lambda own, earlier: own + earlier), spans)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _passes_luhn(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     terms = F.transform(
