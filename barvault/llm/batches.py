@@ -9,11 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+_WORKING_BYTES = 30 << 20
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices with about `CHUNK_BYTES` of `text` each, to bound a task's memory. Rows stay whole."""
+    # Once a block this large has been freed, the C allocator keeps the memory of one chunk's arrays
+    # for the next, instead of having the system map and clear it again every time.
+    np.empty(_WORKING_BYTES, dtype=np.uint8)
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = run_starts(offsets(sizes)[:-1] // CHUNK_BYTES)

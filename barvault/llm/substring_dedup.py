@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barvault.llm.batches import distinct_lists, flat, list_lengths, text_chunks
@@ -85,7 +85,7 @@ def _suspect_anchors(anchored: DataFrame) -> DataFrame:
     n_anchors = anchored.agg(F.sum(F.size("anchors"))).first()[0] or 0
     keys = anchored.select("doc_id", F.explode("anchors").alias("key"))
     repeated = estimated_at_least(keys, 2, n_anchors)
-    return repeated.groupBy("doc_id").agg(F.collect_set("key").alias("suspects"))
+    return _by_document(repeated).agg(F.collect_set("key").alias("suspects"))
 
 
 def _first_occurrences(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
@@ -98,7 +98,12 @@ def _first_occurrences(texts: DataFrame, suspects: DataFrame, window: int) -> Da
         partial(_suspect_fingerprints, window=window), "doc_id long, low long, high long"
     )
     firsts = windows.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"))
-    return firsts.groupBy("doc_id").agg(F.collect_list("low").alias("firsts"))
+    return _by_document(firsts).agg(F.collect_list("low").alias("firsts"))
+
+
+def _by_document(rows: DataFrame) -> GroupedData:
+    """Lists do not shrink by being begun before the shuffle, so that costly step is left out."""
+    return rows.repartition("doc_id").groupBy("doc_id")
 
 
 def _anchors(words: Words, first: np.ndarray, window: int) -> np.ndarray:
