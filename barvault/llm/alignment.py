@@ -24,7 +24,7 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
         row = np.maximum(row + GAP * _UNIT, fresh)
         np.maximum(row[1:], paired, out=row[1:])
         row = np.maximum.accumulate(row - slope) + slope
-        end = int(row.argmax())
+        end = int((row // _UNIT).argmax())
         score, start = divmod(int(row[end]), _UNIT)
         if score > best[0]:
             best = (score, start, end)
