@@ -19,7 +19,7 @@ from barvault.scratch import Scratch, materialize
 
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 _SHELLS_PER_DOUBLING = 8
-_SETTLED_LOG_DETERMINANT = 0.02
+_SETTLED_LOG_DETERMINANT = 0.003
 
 
 def fit_mcd(
