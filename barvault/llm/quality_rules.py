@@ -90,7 +90,7 @@ def _verdicts(
         rows = materialize(statistics).withColumns(
             {"base_failed": (n_words < MIN_WORDS) | too_repetitive, "point": F.array(*coordinates)}
         )
-        points = rows.where(~F.col("base_failed")).select(F.explode("groups").alias("group"), "point")
+        points = rows.where("NOT base_failed").select(F.explode("groups").alias("group"), "point")
         estimates = fit_mcd(scratch.table(points.distinct()), len(coordinates), support, min_peers)
 
     steadiness = F.least(n_words / _STEADY_WORDS, F.lit(1.0))

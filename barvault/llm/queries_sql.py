@@ -23,7 +23,8 @@ REPEATED_PASSAGES = f"""
 NEAR_DUPLICATES = r"""
     WITH RECURSIVE docs AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     starts AS (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 3, 2))) AS first

@@ -29,7 +29,8 @@ def test_only_the_last_snapshot_of_each_branch_is_rendered(spark):
 def test_prefixes_are_found_across_parts_and_turn_numberings(spark):
     dice, logs, rows = random.Random(0), {}, []
     for conv_id in range(300):
-        logs[conv_id] = [(dice.choice("uua"), dice.choice("xxy")) for _ in range(dice.randint(1, 6))]
+        length = dice.randint(1, 6)
+        logs[conv_id] = [(dice.choice("uua"), dice.choice("xxy")) for _ in range(length)]
         numbers = sorted(dice.sample(range(12), len(logs[conv_id])))
         rows += [(conv_id, n, *turn) for n, turn in zip(numbers, logs[conv_id], strict=True)]
     dice.shuffle(rows)

@@ -107,7 +107,7 @@ TOKENS = st.sets(st.integers(0, 60), min_size=1)
 @given(st.lists(st.tuples(TOKENS, st.integers(1, 45), st.booleans()), min_size=1), TOKENS)
 def test_the_search_finds_the_wanted_sets_with_enough_tokens(entries, absent):
     query = set(range(62)) - absent
-    sets = [set(range(62)) - tokens if n % 3 else tokens for n, (tokens, _, _) in enumerate(entries)]
+    sets = [set(range(62)) - some if n % 3 else some for n, (some, _, _) in enumerate(entries)]
     required = np.array([count for _, count, _ in entries])
     wanted = [n for n, (_, _, is_wanted) in enumerate(entries) if is_wanted or n == 0]
     index = InvertedIndex([np.array(list(tokens)) for tokens in sets])

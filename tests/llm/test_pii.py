@@ -43,7 +43,8 @@ def base_spans(text):
 
 
 def found_spans(docs, model):
-    return {(row.doc_id, *x[:3]) for row in find_personal_data(docs, model).collect() for x in row[1]}
+    rows = find_personal_data(docs, model).collect()
+    return {(row.doc_id, *span[:3]) for row in rows for span in row.spans}
 
 
 def filled(shape, dice):
@@ -52,8 +53,8 @@ def filled(shape, dice):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     dice = random.Random(0)
-    pieces = "a@b.c|_d@e.f|x|@|.|-| | |\n|😀|+|+# (###) ###-####|1#.#.0##.2##|####|#### #### ".split("|")
-    pieces += ["4111111111111111", "#" * 16]
+    pieces = "a@b.c|_d@e.f|x|@|.|-| | |\n|😀|+|+# (###) ###-####|1#.#.0##.2##".split("|")
+    pieces += ["####", "#### #### ", "4111111111111111", "#" * 16]
     texts = [filled("".join(dice.choices(pieces, k=dice.randrange(25))), dice) for _ in range(600)]
     docs = documents(spark, enumerate(texts))
     expected = {(n, *span) for n, text in enumerate(texts) for span in base_spans(text)}
@@ -63,7 +64,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_very_long_texts_take_neither_stack_nor_quadratic_time(spark):
-    runs = ["7" * 300_000, "x" * 300_000, "1 " * 150_000, "é 10.0.0.1" * 20_000, "a@" + "b." * 10**5]
+    runs = ["7" * 300_000, "x" * 300_000, "1 " * 150_000, "é 10.0.0.1" * 20_000]
+    runs.append("a@" + "b." * 100_000)
     docs = documents(spark, [(n, f"{run}, me@example.org") for n, run in enumerate(runs)])
     found = find_personal_data(docs, fit_span_model(docs)).selectExpr("doc_id", "size(spans)")
     assert dict(found.collect()) == {0: 1, 1: 1, 2: 1, 3: 20_001, 4: 2}

@@ -47,7 +47,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     rows = queries.quality_verdicts(spark, data_dir).collect()
     assert {row.doc_id: row[1:6] for row in rows} == {n: brute_force(x) for n, x in texts.items()}
     outcomes = Counter((quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed)
-    assert outcomes[1, True] > 99 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+    assert outcomes[1, True] > 99 * outcomes[1, False]
+    assert outcomes[0, False] > 9 * outcomes[0, True]
 
 
 def test_quality_scores_predict_held_out_labels(spark, data_dir):
