@@ -1,5 +1,6 @@
 """Turning incoming rows into new versions of a table."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import instant
 from barvault.operators import versions
+from barvault.operators.asof import asof_time
 from barvault.operators.joins import splittable_join
 from barvault.scratch import materialize
 from barvault.sources.feeds import Feed
 from barvault.sources.store import Store
 from barvault.tables import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def append_changes(
     store: Store, table: VersionedTable, batch: DataFrame, time: datetime, order: Sequence[str] = ()
@@ -22,13 +26,39 @@ def append_changes(
 
     This works for any versioned table, including one of your own. The batch must have the table's
     content columns, which are cast to their types. Rows with a null key are dropped, and of a
-    repeated key the row with the greatest `order` columns counts. Returns the versions stored.
+    repeated key the row with the greatest `order` columns counts; a warning gives both numbers.
+    Returns the versions stored.
+
+    Nothing is stored, and `ValueError` is raised, if a key comes with different contents and there
+    is no `order` to tell which came last, or if `time` is not after a version that it would revise.
     """
     typed = table.conform(batch.withColumn("ingested_at", instant(time)), *order)
     rows = typed.drop("ingested_at").dropna(subset=list(table.key))
     keys = rows.select(*table.key).distinct()
+    if not order and not rows.distinct().groupBy(*table.key).count().where("count > 1").isEmpty():
+        raise ValueError(f"a key of {table.name} comes with different contents; give an order")
     history = splittable_join(store.read(table, missing_ok=True), keys, table.key, "semi")
-    return append_staged(store, table, materialize(stage(table, rows, history, time, order)))
+    staged = materialize(stage(table, rows, history, time, order))
+    n_keys, n_keyed, n_backdated = staged.agg(
+        F.count("*"), F.coalesce(F.sum("n_rows"), F.lit(0)), F.count_if("is_backdated")
+    ).first()
+    if n_backdated:
+        raise ValueError(backdating_error(table, time))
+    warn_of_unused_rows(table.name, batch.count() - n_keyed, n_keyed - n_keys)
+    return append_staged(store, table, staged)
+
+
+def warn_of_unused_rows(name: str, null_keys: int, repeats: int) -> None:
+    """Say how many incoming rows of a table or feed do not count, if any."""
+    if null_keys:
+        log.warning("%s: %d rows have a null key and are dropped", name, null_keys)
+    if repeats:
+        log.warning("%s: %d rows repeat a key and are collapsed", name, repeats)
+
+
+def backdating_error(table: VersionedTable, time: datetime | str) -> str:
+    """Why a change at `time` cannot be stored."""
+    return f"{time} is not after the version of {table.name} that it would revise"
 
 
 def stage(
@@ -36,14 +66,14 @@ def stage(
 ) -> DataFrame:
     """Each key's last row, with `n_rows` and its `change_kind` against the latest in `history`.
 
-    A change that is not newer than the version it revises would rewrite the past, and is an error.
+    A change `is_backdated` if it is not newer than the version it revises. Storing such a change
+    would rewrite the past.
     """
     batch = versions.keep_last(rows, table.key, order)
     compared = versions.compare(batch, versions.latest(history, table.key), table.key, table.values)
-    backdated = F.col("change_kind").isNotNull() & (F.col("stored_at") >= instant(time))
-    refusal = F.raise_error(f"{time} is not after the version of {table.name} that it would revise")
-    stamp = F.when(backdated, refusal).otherwise(instant(time))
-    return compared.withColumn("ingested_at", stamp).drop("stored_at", *order)
+    backdated = F.col("change_kind").eqNullSafe("revised") & (F.col("stored_at") >= instant(time))
+    stamped = compared.withColumns({"ingested_at": instant(time), "is_backdated": backdated})
+    return stamped.drop("stored_at", *order)
 
 
 def append_staged(store: Store, table: VersionedTable, staged: DataFrame) -> DataFrame:
@@ -54,9 +84,35 @@ def append_staged(store: Store, table: VersionedTable, staged: DataFrame) -> Dat
     return changed
 
 
-def replay(feed: Feed, raw: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The changes that loading each pull in `raw`, at its own fetch time, makes to `history`."""
-    table = feed.target
+def sightings(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Each key's last row in each pull, as a version of the pull's own fetch time."""
     pulled = feed.accepted(raw).drop("run_id").withColumnRenamed("fetched_at", "ingested_at")
-    sightings = versions.latest(pulled, [*table.key, "ingested_at"], order=["row_id"])
-    return versions.changes_in_sequence(sightings, table.key, table.values, history)
+    return versions.latest(pulled, [*feed.target.key, "ingested_at"], ["row_id"]).drop("row_id")
+
+
+def replay(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The history that loading each pull in `raw`, at its own fetch time, gives."""
+    return versions.changes_in_sequence(sightings(feed, raw), feed.target.key, feed.target.values)
+
+
+def continuation(table: VersionedTable, compared: DataFrame, current: DataFrame) -> DataFrame:
+    """The changes among the sightings that are newer than their key's `current` version.
+
+    `compared` holds `sightings` after `versions.compare` with `current`.
+    """
+    newer = compared.where("stored_at IS NULL OR ingested_at > stored_at")
+    return versions.changes_in_sequence(newer, table.key, table.values, current)
+
+
+def contradictions(table: VersionedTable, compared: DataFrame, history: DataFrame) -> DataFrame:
+    """The sightings that `continuation` leaves out although the store does not reflect them.
+
+    They match neither the latest version nor the one that was in force at their own time.
+    """
+    older = compared.where("ingested_at <= stored_at AND change_kind IS NOT NULL")
+    if older.isEmpty():
+        return older
+    stored = history.dropDuplicates([*table.key, "ingested_at"])
+    matched = asof_time(older, stored, table.key, "ingested_at", into="then")
+    then = F.struct(*[F.col("then")[name].alias(name) for name in table.values])
+    return matched.where(F.col("then").isNull() | (F.struct(*table.values) != then)).drop("then")

@@ -1,8 +1,9 @@
 """Whole runs, as a scheduler or the command line starts them."""
 
 import logging
+import time
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -26,10 +27,16 @@ STAGES = (
 ALL_JOBS = tuple(job for stage in STAGES for job in stage)
 PRICE_JOBS = (ledger.DAILY_BARS, ledger.ADJUST_FACTORS)
 
+# How many failed keys a result names. The ledger has them all.
+NAMED_FAILURES = 20
+
 
 @dataclass(frozen=True)
 class JobResult:
-    """`status` is 'ok', 'partial' if some keys were not fetched, or 'failed' with an `error`."""
+    """`status` is 'ok', 'partial' if some keys were not loaded, or 'failed' with an `error`.
+
+    `key_errors` says what went wrong with the first `NAMED_FAILURES` of the `failed_keys`.
+    """
 
     job: str
     status: str
@@ -37,6 +44,8 @@ class JobResult:
     rows_inserted: int = 0
     failed_keys: int = 0
     error: str | None = None
+    key_errors: dict[str, str] = field(default_factory=dict, compare=False)
+    seconds: float = field(default=0.0, compare=False)
 
 
 @dataclass(frozen=True)
@@ -62,45 +71,50 @@ def run_ingest(
     end: date | None = None,
     symbols: Symbols = None,
     refetch: bool = False,
-    landed_since: date | None = None,
+    calendar_start: date = MARKET_OPENED,
     run: Run | None = None,
     report: bool = True,
 ) -> RunResult:
     """Bring a store up to `end` (by default yesterday), then renew its views and audit it.
 
-    `start` applies to bars and index members; `symbols` and `refetch` to bars and factors.
-    A job that fails does not stop the others, but it makes the result `failed`.
+    `start` applies to bars and index members; `symbols` and `refetch` to bars and factors. The
+    calendar has a start of its own, since listing days are counted from the oldest listing. A job
+    that fails does not stop the others, but it makes the result `failed`.
     """
     if unknown := set(jobs) - set(ALL_JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {ALL_JOBS}")
-    loader = Loader(store, source, run, landed_since)
+    loader = Loader(store, source, run)
     loads = {
-        ledger.CALENDAR: partial(loader.calendar, MARKET_OPENED, end),
+        ledger.CALENDAR: partial(loader.calendar, calendar_start, end),
         ledger.UNIVERSE: loader.securities,
         ledger.DAILY_BARS: partial(loader.daily_bars, start, end, symbols, refetch),
         ledger.ADJUST_FACTORS: partial(loader.adjust_factors, end, symbols, refetch),
         ledger.INDEX_CONSTITUENTS: partial(loader.index_constituents, start, end),
     }
     results = []
-    for stage in STAGES:
-        attempts = [partial(_attempt, job, loads[job]) for job in stage if job in jobs]
-        results += side_by_side(store.spark, *attempts)
+    with loader:
+        for stage in STAGES:
+            attempts = [partial(_attempt, job, loads[job]) for job in stage if job in jobs]
+            results += side_by_side(store.spark, *attempts)
     register_views(store)
     return RunResult(loader.run, results, save_report(store, loader.run) if report else None)
 
 
 def _attempt(job: str, load: Callable[[], Load]) -> JobResult:
+    began = time.monotonic()
     try:
         result = _result_of(load())
     except Exception as error:
         log.exception("job %s failed", job)
-        return JobResult(job, "failed", error=str(error)[: ledger.MAX_ERROR_LENGTH])
+        result = JobResult(job, "failed", error=str(error)[: ledger.MAX_ERROR_LENGTH])
+    result = replace(result, seconds=time.monotonic() - began)
     log.info("%s", result)
     return result
 
 
 def _result_of(load: Load) -> JobResult:
     fetched, inserted = load.counts.agg(*ledger.count_totals()).first()
-    failed_keys = load.failures.count()
-    status = "partial" if failed_keys else "ok"
-    return JobResult(load.dataset, status, fetched, inserted, failed_keys)
+    if errors := dict(load.failures.orderBy("log_key").take(NAMED_FAILURES)):
+        n_failed = load.failures.count()
+        return JobResult(load.dataset, "partial", fetched, inserted, n_failed, key_errors=errors)
+    return JobResult(load.dataset, "ok", fetched, inserted)

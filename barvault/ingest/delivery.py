@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import instant, utc_now
 from barvault.ingest.run import Run
-from barvault.scratch import materialize
-from barvault.sources import files
+from barvault.scratch import materialize, materialized
+from barvault.sources import files, layout
 from barvault.sources.feeds import RAW_INDEX_MEMBERS, Feed
 from barvault.sources.landing import LandingZone, read_feed
+from barvault.sources.pull_index import PullIndex
 
 FAILURES_SCHEMA = "log_key string, error_text string"
+_RECEIPT_SCHEMA = "path string, length bigint, modificationTime timestamp"
 
 # Takes a feed's name, a key and two dates; gives the vendor's rows as text by landed column name.
 Fetch = Callable[[str, str, date | None, date | None], Iterable[Mapping[str, str | None]]]
@@ -47,7 +49,9 @@ class AlreadyLanded(Source):
         return files.no_rows(landing.spark, FAILURES_SCHEMA)
 
     def index_codes(self, landing: LandingZone) -> DataFrame:
-        return landing.read(RAW_INDEX_MEMBERS)
+        index = PullIndex(landing, RAW_INDEX_MEMBERS)
+        index.catch_up()
+        return index.keys().toDF("index_code")
 
 
 class Extracts(Source):
@@ -65,15 +69,28 @@ class Extracts(Source):
         return read_feed(self.spark, feed, self.path(feed))
 
     def land(self, feed: Feed, landing: LandingZone) -> None:
-        """Copy a feed's extract to the landing zone, any extra columns included."""
-        landing.land(feed, self.spark.read.parquet(self.path(feed)))
+        """Copy the new files of a feed's extract to the landing zone, extra columns included.
+
+        A receipt is kept for each file, which is then not opened again unless it changes. If any
+        new file lacks a column, none of them is landed.
+        """
+        receipts = landing.side_path("receipts", feed)
+        received = files.read_or_empty(self.spark, receipts, _RECEIPT_SCHEMA)
+        listing = self.spark.read.format("binaryFile").load(self.path(feed))
+        new = listing.select(received.columns).join(received, received.columns, "anti")
+        if paths := [files.literally(row.path) for row in new.collect()]:
+            marked = self.spark.read.schema(layout.marking_schema(feed)).parquet(*paths)
+            layout.require_in_every_file(marked, feed)
+            landing.land(feed, self.spark.read.parquet(*paths, mergeSchema=True))
+            files.append(new.write, receipts)
 
     def deliver(self, feed: Feed, wanted: DataFrame, landing: LandingZone, run: Run) -> DataFrame:
         self.land(feed, landing)
         return files.no_rows(self.spark, FAILURES_SCHEMA)
 
     def index_codes(self, landing: LandingZone) -> DataFrame:
-        return self.read(RAW_INDEX_MEMBERS)
+        self.land(RAW_INDEX_MEMBERS, landing)
+        return AlreadyLanded().index_codes(landing)
 
 
 class VendorApi(Source):
@@ -109,10 +126,10 @@ class VendorApi(Source):
         requests = wanted.withColumn("feed", F.lit(feed.name)).repartition(self.sessions)
         replies = requests.mapInArrow(_caller(self.connect, fields), schema)
         # Written down first, so that the vendor is not asked again for each use of the replies.
-        replies = materialize(replies.withColumns(stamps))
-        landing.land(feed, replies.where(F.col("error_text").isNull()).select(*feed.columns))
-        errors = replies.dropna(subset="error_text")
-        return errors.groupBy("log_key").agg(F.max("error_text").alias("error_text"))
+        with materialized(replies.withColumns(stamps)) as replies:
+            landing.land(feed, replies.where(F.col("error_text").isNull()).select(*feed.columns))
+            errors = replies.dropna(subset="error_text").groupBy("log_key")
+            return materialize(errors.agg(F.max("error_text").alias("error_text")))
 
     def index_codes(self, landing: LandingZone) -> DataFrame:
         return files.text_rows(landing.spark, "index_code", self.indexes)

@@ -1,11 +1,12 @@
 """The loads.
 
-Each plans what is missing, has its source deliver, reads the landing zone, sets aside rows without
-a key, appends what changed, and only then writes the ledger. A load that stops at any point can
-simply be run again: ranges that were not logged are planned anew, and rows that were already stored
-compare as unchanged.
+Each plans what is missing, has its source deliver, indexes the new files of the landing zone, reads
+the files and stored years that its ranges touch, appends what changed, and only then writes the
+ledger. A load that stops at any point can simply be run again: ranges that were not logged are
+planned anew, and rows that were already stored compare as unchanged.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -13,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barvault.functions.times import instant
+from barvault.functions.times import day_literal, instant
 from barvault.ingest import changes, ledger, worklist
 from barvault.ingest.delivery import AlreadyLanded, Source
 from barvault.ingest.run import DEFAULT_START, MARKET_OPENED, Run
@@ -21,13 +22,16 @@ from barvault.market.calendar import weekly_samples_of
 from barvault.operators import versions
 from barvault.operators.joins import splittable_join
 from barvault.quality import completeness
-from barvault.scratch import materialize
+from barvault.scratch import Scratch
 from barvault.session import side_by_side
 from barvault.sources import feeds, files
 from barvault.sources.feeds import Feed
+from barvault.sources.pull_index import Answer, PullIndex
 from barvault.sources.store import MissingTable, Store
 from barvault.tables import CALENDAR, CONSTITUENTS, LEDGER, SECURITIES, VersionedTable
 
+log = logging.getLogger(__name__)
+
 # Symbols in any spelling: a list, or a table with `symbol_text`. None or no rows means all.
 Symbols = DataFrame | Sequence[str] | None
 
@@ -54,8 +58,11 @@ class Load:
 class Loader:
     """Runs loads against one store, all under one `Run`.
 
-    By default a load looks through every landed pull. `landed_since` spares a daily run the pulls
-    of earlier days, and `landed_by` hides later ones from a run that is being made up.
+    A load finds its rows in any pull, however old. `landed_by` hides later pulls from a run that is
+    being made up. A key that cannot be fetched, or that has a version not older than the run, is
+    logged as an error while the others load.
+
+    As a context manager, a loader frees the scratch tables behind its `Load` results on exit.
     """
 
     def __init__(
@@ -63,15 +70,20 @@ class Loader:
         store: Store,
         source: Source | None = None,
         run: Run | None = None,
-        landed_since: date | None = None,
         landed_by: datetime | None = None,
     ):
         self.store = store
         self.spark = store.spark
         self.source = source or AlreadyLanded()
         self.run = run or Run()
-        self.landed_since = landed_since
         self.landed_by = landed_by
+        self._scratch = Scratch()
+
+    def __enter__(self) -> "Loader":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._scratch.close()
 
     def calendar(
         self, start: date = MARKET_OPENED, end: date | None = None, refetch: bool = False
@@ -79,31 +91,42 @@ class Loader:
         """Load the calendar days that the ledger does not cover."""
         feed = feeds.RAW_CALENDAR
         plan = self._key_ranges(ledger.CALENDAR, self._whole_dataset(), start, end, refetch)
-        work, raw, failures = self._fetch(feed, plan, plan)
-        every_day = F.explode(F.sequence("start_date", "end_date")).alias("event_date")
-        days = work.join(failures, "log_key", "anti").select(every_day)
+        work, index, failures = self._fetch(feed, plan, plan)
+        ranges = work.join(failures, "log_key", "anti")
+        days = ranges.select(F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
+        accepted = feed.accepted(self._landed(index, ranges).rows)
         # At most two rows for each day of the request.
-        taken = feed.accepted(raw).join(F.broadcast(days), "event_date", "semi")
-        staged = self._stage(feed, raw, taken, self.store.read(CALENDAR, missing_ok=True))
-        counts = _daily_counts(staged, F.lit(ledger.ALL))
+        taken = accepted.join(F.broadcast(days), "event_date", "semi")
+        history = self.store.read(CALENDAR, missing_ok=True)
+        staged, failures = self._stage(feed, taken, history, F.lit(ledger.ALL), failures)
+        counts = _daily_counts(staged)
         return self.log(self._store(ledger.CALENDAR, CALENDAR, work, failures, staged, counts))
 
     def securities(self) -> Load:
-        """Load every listing snapshot newer than the last one loaded, each at its own time."""
+        """Load every listing snapshot newer than the last one loaded, each at its own time.
+
+        A symbol only gains versions after its latest. If an older snapshot contradicts what is
+        stored, the symbol is logged as an error. Snapshots without Beijing stocks get a warning.
+        """
         feed = feeds.RAW_LISTINGS
         no_dates = dict.fromkeys(["start_date", "end_date"], F.lit(None).cast("date"))
         work = self._whole_dataset().withColumns(no_dates)
-        raw, failures = self._receive(feed, work)
+        index, failures = self._receive(feed, work)
 
-        loaded = self._ledger().where((F.col("dataset") == ledger.UNIVERSE) & ledger.succeeded())
-        loaded_until = loaded.agg(F.max("ingested_at")).first()[0] or datetime.min
-        fresh = raw.where(F.col("fetched_at") > instant(loaded_until))
-        stocks = fresh.where(feeds.is_stock())
+        fresh = self._unloaded_snapshots(index)
         history = self.store.read(SECURITIES, missing_ok=True)
-        staged = self._sift(feed, stocks, changes.replay(feed, stocks, history))
+        current = versions.latest(history, SECURITIES.key)
+        seen = changes.sightings(feed, fresh.where(feeds.is_stock()))
+        seen = versions.compare(seen, current, SECURITIES.key, SECURITIES.values)
+        seen = self._scratch.table(seen)
+        staged = self._scratch.table(changes.continuation(SECURITIES, seen, current))
+        conflicts = changes.contradictions(SECURITIES, seen, history).select("symbol")
+        failures = failures.union(_refusals(conflicts, SECURITIES, "the snapshot"))
         appended = changes.append_staged(self.store, SECURITIES, staged)
 
-        counts = _snapshot_counts(fresh, appended)
+        counts = self._scratch.table(_snapshot_counts(fresh, appended))
+        if lacking := counts.where(~F.col("has_beijing")).count():
+            log.warning("%d listing snapshots have no Beijing stocks", lacking)
         refused = failures.withColumn("ingested_at", instant(self.run.time))
         attempts = counts.unionByName(refused, allowMissingColumns=True).fillna(0)
         entries = ledger.entries(self.run, ledger.UNIVERSE, attempts.withColumns(no_dates))
@@ -145,22 +168,23 @@ class Loader:
         offered = self.source.index_codes(self.store.landing).dropna(subset="index_code")
         indexes = offered.select(F.col("index_code").alias("log_key")).distinct()
         plan = self._key_ranges(dataset, indexes, start, end, refetch)
-        work, raw, failures = self._fetch(feed, plan, _sample_days(plan, calendar))
+        work, index, failures = self._fetch(feed, plan, _sample_days(plan, calendar))
 
-        samples = _sample_days(work.join(failures, "log_key", "anti"), calendar).select(
-            F.col("log_key").alias("index_code"), F.col("end_date").alias("query_date")
-        )
-        accepted = feed.accepted(raw, "query_date")
+        days = self._scratch.table(_sample_days(work.join(failures, "log_key", "anti"), calendar))
+        samples = days.selectExpr("log_key AS index_code", "end_date AS query_date")
+        accepted = feed.accepted(self._landed(index, days).rows, "query_date")
         taken = splittable_join(accepted, samples, ["index_code", "query_date"], "semi")
-        taken = materialize(taken)
+        taken = self._scratch.table(taken)
         snapshot = ["index_code", "event_date"]
-        stored = self.store.read(CONSTITUENTS, missing_ok=True)
+        (years,) = taken.agg(F.collect_set(F.year("event_date"))).first()
+        stored = self.store.read(CONSTITUENTS, missing_ok=True, years=years)
         history = splittable_join(stored, taken.select(*snapshot).distinct(), snapshot, "semi")
-        staged = self._stage(feed, raw, taken, history)
+        staged, failures = self._stage(feed, taken, history, F.col("index_code"), failures)
 
         # A snapshot can answer samples in two ranges, so fetched rows count for their own sample.
         sample = [F.col("index_code").alias("log_key"), F.col("query_date").alias("day")]
         fetched = taken.groupBy(*sample).agg(F.count("*").alias("rows_fetched"))
+        fetched = fetched.join(failures, "log_key", "anti")
         inserted = staged.groupBy(*sample).agg(F.count("change_kind").alias("rows_inserted"))
         counts = fetched.unionByName(inserted, allowMissingColumns=True)
         return self.log(self._store(dataset, CONSTITUENTS, work, failures, staged, counts))
@@ -183,20 +207,17 @@ class Loader:
         """Fetch and store any ranges of bars or factors. They count as loaded only after `log`."""
         feed = SYMBOL_FEEDS[dataset]
         plan = plan.select(F.col("symbol").alias("log_key"), "start_date", "end_date")
-        work, raw, failures = self._fetch(feed, plan, plan)
+        work, index, failures = self._fetch(feed, plan, plan)
 
-        ranges = work.join(failures, "log_key", "anti").withColumnRenamed("log_key", "symbol")
+        wanted = work.join(failures, "log_key", "anti")
+        landed = self._landed(index, wanted)
+        stored = self.store.read(feed.target, missing_ok=True, years=landed.years)
+        ranges = wanted.withColumnRenamed("log_key", "symbol")
         inside = F.col("event_date").between(F.col("start_date"), F.col("end_date"))
-        first_day = work.agg(F.min("start_date")).first()[0] or date.max
-        stored = self.store.read(feed.target, missing_ok=True, since=first_day)
-        staged = self._stage(
-            feed,
-            raw,
-            taken=splittable_join(feed.accepted(raw), ranges, ["symbol"], "semi", inside),
-            history=splittable_join(stored, ranges, ["symbol"], "semi", inside),
-        )
-        counts = _daily_counts(staged, F.col("symbol"))
-        return self._store(dataset, feed.target, work, failures, staged, counts)
+        taken = splittable_join(feed.accepted(landed.rows), ranges, ["symbol"], "semi", inside)
+        history = splittable_join(stored, ranges, ["symbol"], "semi", inside)
+        staged, failures = self._stage(feed, taken, history, F.col("symbol"), failures)
+        return self._store(dataset, feed.target, work, failures, staged, _daily_counts(staged))
 
     def log(self, load: Load) -> Load:
         """Write a stored load's ledger rows, which takes its ranges off the work list."""
@@ -231,31 +252,47 @@ class Loader:
         covered = ledger.coverage_of(self._ledger(), dataset)
         return worklist.key_ranges(keys, covered, start, end or self.run.last_final_day, refetch)
 
-    def _receive(self, feed: Feed, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The feed's landed rows once the source has delivered, and the keys that it failed on."""
+    def _receive(self, feed: Feed, wanted: DataFrame) -> tuple[PullIndex, DataFrame]:
+        """The landed files once the source has delivered, and the keys that it failed on."""
         failures = self.source.deliver(feed, wanted, self.store.landing, self.run)
-        return self.store.landing.read(feed, self.landed_since, self.landed_by), failures
+        index = PullIndex(self.store.landing, feed)
+        index.catch_up()
+        return index, failures
 
     def _fetch(
         self, feed: Feed, plan: DataFrame, wanted: DataFrame
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    ) -> tuple[DataFrame, PullIndex, DataFrame]:
         """Write down the work list while the source delivers."""
         work, received = side_by_side(
-            self.spark, lambda: materialize(plan), lambda: self._receive(feed, wanted)
+            self.spark, lambda: self._scratch.table(plan), lambda: self._receive(feed, wanted)
         )
         return work, *received
 
-    def _stage(self, feed: Feed, raw: DataFrame, taken: DataFrame, history: DataFrame) -> DataFrame:
+    def _landed(self, index: PullIndex, wanted: DataFrame) -> Answer:
+        found = index.answer(wanted)
+        if self.landed_by is None:
+            return found
+        return Answer(found.rows.where(F.col("fetched_at") <= instant(self.landed_by)), found.years)
+
+    def _unloaded_snapshots(self, index: PullIndex) -> DataFrame:
+        loaded = self._ledger().where((F.col("dataset") == ledger.UNIVERSE) & ledger.succeeded())
+        loaded_until = loaded.agg(F.max("ingested_at")).first()[0] or datetime.min
+        days = {"start_date": day_literal(loaded_until.date()), "end_date": day_literal(date.max)}
+        landed = self._landed(index, self._whole_dataset().withColumns(days))
+        return landed.rows.where(F.col("fetched_at") > instant(loaded_until))
+
+    def _stage(
+        self, feed: Feed, taken: DataFrame, history: DataFrame, log_key: Column, failures: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that may be stored, and `failures` plus the keys with a backdated change."""
         rows = taken.drop("run_id")
         staged = changes.stage(feed.target, rows, history, self.run.time, feeds.ARRIVAL_ORDER)
-        return self._sift(feed, raw, staged)
-
-    def _sift(self, feed: Feed, raw: DataFrame, staged: DataFrame) -> DataFrame:
-        """Write down the staged rows, and meanwhile set aside the raw rows without a key."""
-        written, _ = side_by_side(
-            self.spark, lambda: materialize(staged), lambda: self.store.landing.set_aside(feed, raw)
-        )
-        return written
+        staged = self._scratch.table(staged).withColumn("log_key", log_key)
+        conflicts = staged.where("is_backdated").select("log_key")
+        if conflicts.isEmpty():
+            return staged, failures
+        refused = _refusals(conflicts, feed.target, self.run.time)
+        return splittable_join(staged, refused, ["log_key"], "anti"), failures.union(refused)
 
     def _store(
         self,
@@ -280,9 +317,14 @@ def _sample_days(work: DataFrame, calendar: DataFrame) -> DataFrame:
     return samples.select("log_key", day.alias("start_date"), day.alias("end_date"))
 
 
-def _daily_counts(staged: DataFrame, log_key: Column) -> DataFrame:
+def _refusals(keys: DataFrame, table: VersionedTable, time: datetime | str) -> DataFrame:
+    error_text = F.lit(changes.backdating_error(table, time))
+    return keys.toDF("log_key").distinct().withColumn("error_text", error_text)
+
+
+def _daily_counts(staged: DataFrame) -> DataFrame:
     return staged.select(
-        log_key.alias("log_key"),
+        "log_key",
         F.col("event_date").alias("day"),
         F.col("n_rows").alias("rows_fetched"),
         F.col("change_kind").isNotNull().cast("int").alias("rows_inserted"),
@@ -294,7 +336,10 @@ def _snapshot_counts(snapshots: DataFrame, appended: DataFrame) -> DataFrame:
     fetched = (
         feeds.RAW_LISTINGS.keyed(snapshots)
         .groupBy(F.col("fetched_at").alias("ingested_at"))
-        .agg(F.count_if(is_taken).alias("rows_fetched"))
+        .agg(
+            F.count_if(is_taken).alias("rows_fetched"),
+            (F.count_if(is_taken & F.col("symbol").endswith(".BJ")) > 0).alias("has_beijing"),
+        )
     )
     inserted = appended.groupBy("ingested_at").agg(F.count("*").alias("rows_inserted"))
     counts = fetched.join(inserted, "ingested_at", "left").fillna(0)

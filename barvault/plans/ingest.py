@@ -1,7 +1,6 @@
 """Trial loads. Each loads the folder's extracts into a branch of its store."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -127,15 +126,16 @@ def ingest_all(
         refetch=refetch,
         run=run or Run(RUN_TIME),
     )
-    jobs = pa.Table.from_pylist([asdict(job) for job in result.jobs])
-    return spark.createDataFrame(jobs.select(["job", "status", "rows_fetched", "rows_inserted"]))
+    shown = ("job", "status", "rows_fetched", "rows_inserted")
+    jobs = pa.table({name: [getattr(job, name) for job in result.jobs] for name in shown})
+    return spark.createDataFrame(jobs)
 
 
 def append_factor_changes(
     spark: SparkSession, data_dir: str, time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store whatever is new or changed in the whole factor feed, without work list or ledger."""
-    batch = RAW_FACTORS.accepted(Extracts(spark, data_dir).read(RAW_FACTORS))
+    batch = RAW_FACTORS.typed(Extracts(spark, data_dir).read(RAW_FACTORS))
     store = Store(spark, data_dir).branch()
     return changes.append_changes(store, FACTORS, batch, time, ARRIVAL_ORDER)
 

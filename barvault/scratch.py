@@ -25,21 +25,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Scratch(ExitStack):
-    """Intermediate tables that last only as long as a `with` block."""
+    """Intermediate tables that are removed at the end of a `with` block, or when Spark exits."""
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """`materialize`, but the table is removed at the end of the block."""
-        return self.enter_context(materialized(rows))
+        """`materialize` for the length of the block."""
+        folder = _temporary_folder(rows.sparkSession, "table")
+        self.callback(folder.remove)
+        return _written(rows, folder.path)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for jobs that run indefinitely: the table lasts only as long as the block."""
-    folder = _temporary_folder(rows.sparkSession, "table")
-    try:
-        yield _written(rows, folder.path)
-    finally:
-        folder.remove()
+    """A `Scratch` with just one table."""
+    with Scratch() as scratch:
+        yield scratch.table(rows)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Starting a Spark session and making good use of it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, wraps
 
@@ -19,6 +19,15 @@ def build_session(app_name: str = "barvault") -> SparkSession:
     )
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A separate session with the current settings of `spark`, and `settings` on top of them."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 

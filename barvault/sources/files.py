@@ -1,8 +1,9 @@
 """File operations on any file system that Spark can reach, through its Hadoop client."""
 
+import re
 import secrets
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def literally(path: str) -> str:
+    """The glob pattern that matches only `path`."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def append(writer: DataFrameWriter, path: str) -> None:
     """Add Parquet files to a folder, and mark it as `finished`.
 
@@ -52,19 +58,30 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-class TemporaryFolder:
+class OwnFolder:
+    """A folder that did not exist until this object made it, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _resolve(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or only one entry of it."""
+        location = self._location.suffix(f"/{child}") if child else self._location
+        self._system.delete(location, True)
+        self._system.cancelDeleteOnExit(location)
+
+
+class TemporaryFolder(OwnFolder):
     """A folder with a new name inside `parent`. It goes at the latest when Spark exits."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._system, self._location = _resolve(spark, self.path)
-        self._system.mkdirs(self._location)
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self._system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
-
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that Spark knows to be empty, so that joins with it cost nothing."""
@@ -79,9 +96,12 @@ def text_rows(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFra
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at `path`, or no rows if it has not been written yet."""
-    if not exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_all(spark, [path] if exists(spark, path) else [], schema)
+
+
+def read_all(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet files or folders."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.functions.times import instant
-from barvault.sources import files
+from barvault.sources import files, layout
 from barvault.sources.feeds import ROW_IDENTITY, Feed
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Read feed files with the feed's declared schema.
-
-    A declared schema would quietly fill an absent column with nulls, so the files' own columns
-    are checked first and `MissingColumns` is raised if any is lacking.
-    """
-    feed.require_layout(spark.read.parquet(path))
-    return spark.read.schema(feed.schema).parquet(path)
+    """Read feed files by their declared schema. `MissingColumns` is raised if any lacks some."""
+    rows = spark.read.schema(layout.marking_schema(feed)).parquet(path)
+    layout.require_in_every_file(rows, feed)
+    return layout.unmarked(rows)
 
 
 class LandingZone:
@@ -34,8 +31,9 @@ class LandingZone:
     def path(self, feed: Feed) -> str:
         return f"{self.root}/source={self.source}/feed={feed.name}"
 
-    def rejects_path(self, feed: Feed) -> str:
-        return f"{self.root}/rejected/source={self.source}/feed={feed.name}"
+    def side_path(self, name: str, feed: Feed) -> str:
+        """Where records about a feed's pulls are kept, such as their rejects."""
+        return f"{self.root}/{name}/source={self.source}/feed={feed.name}"
 
     def land(self, feed: Feed, pull: DataFrame) -> None:
         """Add the rows of `pull` that are not here yet. An empty pull writes nothing."""
@@ -53,11 +51,8 @@ class LandingZone:
         self, feed: Feed, since: date | None = None, until: datetime | None = None
     ) -> DataFrame:
         """A feed's rows and their `fetch_date`. Days outside `since` and `until` are not read."""
-        days = files.matching(self.spark, f"{self.path(feed)}/fetch_date=*")
-        if days:
-            # Other tools may land files too, and a change of format shows in the newest first.
-            feed.require_layout(self.spark.read.parquet(days[-1]))
-        rows = self._scan(feed)
+        has_pulls = files.matching(self.spark, f"{self.path(feed)}/fetch_date=*")
+        rows = read_feed(self.spark, feed, self.path(feed)) if has_pulls else self._scan(feed)
         if since is not None:
             rows = rows.where(F.col("fetch_date") >= since)
         if until is not None:
@@ -67,14 +62,20 @@ class LandingZone:
 
     def set_aside(self, feed: Feed, raw: DataFrame) -> None:
         """File the rows of `raw` that have no valid key, each once, with the reason."""
-        unfiled = feed.rejected(raw).join(self.rejects(feed), list(ROW_IDENTITY), "anti")
+        self.file_rejects(feed, feed.rejected(raw))
+
+    def file_rejects(self, feed: Feed, rejected: DataFrame) -> None:
+        """File rows with their `reject_reason`, unless an earlier attempt has done so."""
+        first_pull = rejected.agg(F.min("fetched_at")).scalar()
+        filed = self.rejects(feed).where(F.col("fetched_at") >= first_pull)
+        unfiled = rejected.join(filed, list(ROW_IDENTITY), "anti")
         writer = unfiled.hint("rebalance").write.partitionBy("reject_reason")
-        files.append(writer, self.rejects_path(feed))
+        files.append(writer, self.side_path("rejected", feed))
 
     def rejects(self, feed: Feed) -> DataFrame:
         """The rows that were set aside."""
         schema = f"{feed.schema}, reject_reason string"
-        return files.read_or_empty(self.spark, self.rejects_path(feed), schema)
+        return files.read_or_empty(self.spark, self.side_path("rejected", feed), schema)
 
     def inventory(self, feed: Feed) -> DataFrame:
         """One row per fetch date and pull: its rows, and its blank and null text cells."""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +54,21 @@ class Store:
         return bool(self._existing_paths(table))
 
     def read(
-        self, table: Table, *, missing_ok: bool = False, since: date | None = None
+        self,
+        table: Table,
+        *,
+        missing_ok: bool = False,
+        since: date | None = None,
+        until: date | None = None,
+        years: Collection[int] | None = None,
     ) -> DataFrame:
         """Every stored row, old versions included.
 
-        `since` keeps event dates from that day on and skips the folders of earlier years.
+        `since`, `until` and `years` keep only such event dates, and skip the other years' folders.
         An absent table raises `MissingTable`, or has no rows if `missing_ok`.
         """
-        layers = [self._scan(table, path, since) for path in self._existing_paths(table)]
+        scans = map(self.spark.read.schema(table.schema).parquet, self._existing_paths(table))
+        layers = [_dated(rows, since, until, years) for rows in scans]
         if layers:
             return reduce(DataFrame.union, layers)
         if missing_ok:
@@ -67,10 +76,21 @@ class Store:
         raise MissingTable(f"the store at {self.root} has no {table.name}; load it first")
 
     def latest(
-        self, table: VersionedTable, known_at: datetime | None = None, *, missing_ok: bool = False
+        self,
+        table: VersionedTable,
+        known_at: datetime | None = None,
+        *,
+        missing_ok: bool = False,
+        since: date | None = None,
+        until: date | None = None,
     ) -> DataFrame:
-        """One row per key: its newest version, or the newest that was stored by `known_at`."""
-        history = self.read(table, missing_ok=missing_ok)
+        """One row per key: its newest version, or the newest that was stored by `known_at`.
+
+        `since` and `until` limit the event dates of a table that has them in its key.
+        """
+        if (since or until) and "event_date" not in table.key:
+            raise ValueError(f"{table.name} is not keyed by date")
+        history = self.read(table, missing_ok=missing_ok, since=since, until=until)
         if known_at is None:
             return versions.latest(history, table.key)
         return versions.as_known_at(history, table.key, known_at)
@@ -82,23 +102,34 @@ class Store:
             files.append(self._writer(table, table.conform(rows)), self.path(table))
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        """A writer of evenly sized files. Rebalancing splits a large year across tasks."""
+        """A writer of evenly sized files. Those of a year hold ranges of keys, for skipping."""
         is_yearly = isinstance(table, VersionedTable) and table.yearly
         # Spark cannot read year folders beside loose files, so a flat table stays flat.
         if not is_yearly or files.matching(self.spark, f"{self.path(table)}/*.parquet"):
             return rows.hint("rebalance").write
-        years = rows.withColumn("event_year", F.year("event_date")).hint("rebalance", "event_year")
-        return years.sortWithinPartitions("event_year", *table.key).write.partitionBy("event_year")
+        order = ["event_year", *table.key, "ingested_at"]
+        years = rows.withColumn("event_year", F.year("event_date")).repartitionByRange(*order)
+        return years.sortWithinPartitions(*order).write.partitionBy("event_year")
 
     def _existing_paths(self, table: Table) -> list[str]:
         inherited = self.base._existing_paths(table) if self.base else []
         own = self.path(table)
         return [*inherited, own] if files.exists(self.spark, own) else inherited
 
-    def _scan(self, table: Table, path: str, since: date | None) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(path)
-        if since is not None:
-            rows = rows.where(F.col("event_date") >= day_literal(since))
-            if "event_year" in rows.columns:
-                rows = rows.where(F.col("event_year") >= since.year)
-        return rows.drop("event_year")
+
+def _dated(
+    rows: DataFrame, since: date | None, until: date | None, years: Collection[int] | None
+) -> DataFrame:
+    """Filter on the year too, where the table has it, because only that skips folders."""
+    day = F.col("event_date")
+    year = F.col("event_year") if "event_year" in rows.columns else F.year(day)
+    if since is not None:
+        rows = rows.where((day >= day_literal(since)) & (year >= since.year))
+    if until is not None:
+        rows = rows.where((day <= day_literal(until)) & (year <= until.year))
+    if years is not None:
+        firsts = [date(each, 1, 1) for each in sorted(years) if each - 1 not in years]
+        lasts = [date(each, 12, 31) for each in sorted(years) if each + 1 not in years]
+        runs = [day.between(*map(day_literal, run)) for run in zip(firsts, lasts, strict=True)]
+        rows = rows.where(year.isin(*years) & reduce(or_, runs, F.lit(False)))
+    return rows.drop("event_year")

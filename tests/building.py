@@ -1,6 +1,6 @@
 """Small hand-made tables. Rows are dicts, and dates and times may be written as ISO text."""
 
-import uuid
+import itertools
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -27,6 +27,8 @@ at = datetime.fromisoformat
 STORED = "2024-12-01 00:00"
 FETCHED = "2025-01-01 00:00"
 
+_FILE_NUMBERS = itertools.count()
+
 
 def to_arrow(columns: Mapping[str, str], rows: Iterable[Mapping | tuple]) -> pa.Table:
     parsers = {"date": day, "timestamp_ntz": at}
@@ -50,11 +52,17 @@ def frame(spark: SparkSession, layout: Table | str, rows: Iterable[Mapping | tup
     return spark.createDataFrame(to_arrow(layout.columns, rows), layout.schema)
 
 
-def write(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add a file of rows to `<folder>/<table name>.parquet`."""
-    target = Path(folder) / f"{table.name}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table.columns, rows), target / f"{uuid.uuid4().hex}.parquet")
+def write(folder: Path | str, table: Table, rows: Iterable[Mapping], *lacking: str) -> Path:
+    """Add a file of rows, without the columns `lacking`, to `<folder>/<table name>.parquet`."""
+    return write_file(Path(folder) / f"{table.name}.parquet", table, rows, *lacking)
+
+
+def write_file(folder: Path | str, table: Table, rows: Iterable[Mapping], *lacking: str) -> Path:
+    """Add a file whose name sorts after those of all earlier ones."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    path = Path(folder) / f"{next(_FILE_NUMBERS):06d}.parquet"
+    pq.write_table(to_arrow(table.columns, rows).drop_columns(list(lacking)), path)
+    return path
 
 
 def listed(rows: DataFrame, *columns: str) -> list:

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         # Tests run thousands of tiny jobs, which the optimizing compiler only slows down.
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
