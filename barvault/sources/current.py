@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.sources import files
+from barvault.sources.deltas import DeltaFolder
 from barvault.tables import BARS
 
 _SCHEMA = f"{BARS.schema}, first_ingested_at timestamp_ntz"
@@ -12,54 +12,30 @@ _SCHEMA = f"{BARS.schema}, first_ingested_at timestamp_ntz"
 class CurrentBars:
     """The newest version of every bar, with `first_ingested_at`, when its key was first stored.
 
-    A merge rewrites only the years that its batch touches, into a new folder. A year is read from
-    the last finished merge that wrote it, so a merge shows either wholly or not at all. Superseded
-    folders are left for the file system's retention rules.
+    A merge writes only its own keys, by year, and shows either wholly or not at all. Readers
+    combine the merges, and a year that has had many is compacted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.deltas = DeltaFolder(spark, root, _SCHEMA, F.year("event_date"), _newest)
 
     def read(self) -> DataFrame:
         """The table as the last finished merge left it."""
-        return self._scan(list(self._live_years().values()))
+        return _newest(self.deltas.read())
 
     def merge(self, batch: DataFrame) -> None:
         """Insert or replace each key for which `batch` has a newer version.
 
         A batch may hold a key many times. Neither repeating nor reordering batches matters.
         """
-        batch = BARS.conform(batch)
-        years = {row[0] for row in batch.select(F.year("event_date")).distinct().collect()}
-        if not years:
-            return
-        stored = self._scan([path for year, path in self._live_years().items() if year in years])
-        candidates = stored.union(batch.withColumn("first_ingested_at", F.col("ingested_at")))
-        # With the year as the first key, rows leave the aggregate in the order the writer needs.
-        by_key = candidates.groupBy(F.year("event_date").alias("event_year"), *BARS.key).agg(
-            F.max_by(F.struct(*BARS.values, "ingested_at"), "ingested_at").alias("newest"),
-            F.min("first_ingested_at").alias("first_ingested_at"),
-        )
-        merged = by_key.select("event_year", *BARS.key, "newest.*", "first_ingested_at")
-        files.append(merged.write.partitionBy("event_year"), self._next_folder())
+        versions = BARS.conform(batch).withColumn("first_ingested_at", F.col("ingested_at"))
+        self.deltas.append(_newest(versions))
 
-    def _live_years(self) -> dict[int, str]:
-        """The folder that holds each year's rows."""
-        finished = set(files.finished(self.spark, f"{self.root}/merge-*"))
-        live = {}
-        for path in files.matching(self.spark, f"{self.root}/merge-*/event_year=*"):
-            merge, year = path.rsplit("/event_year=", 1)
-            if merge in finished:
-                live[int(year)] = path
-        return live
 
-    def _next_folder(self) -> str:
-        attempts = files.matching(self.spark, f"{self.root}/merge-*")
-        last = int(attempts[-1].rsplit("-", 1)[1]) if attempts else 0
-        return f"{self.root}/merge-{last + 1:08d}"
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return files.no_rows(self.spark, _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(*paths)
+def _newest(rows: DataFrame) -> DataFrame:
+    by_key = rows.groupBy(*BARS.key).agg(
+        *[F.max_by(name, "ingested_at").alias(name) for name in BARS.values],
+        F.max("ingested_at").alias("ingested_at"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+    )
+    return by_key.select(*BARS.columns, "first_ingested_at")

@@ -1,7 +1,7 @@
 """Loading bars into the store as their files land."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,15 @@ class BarIngest(StreamJob):
     arrival in a table of its own.
     """
 
+    inputs = (RAW_BARS,)
+
     def __init__(self, store: Store, folder: str, clock: Callable[[], datetime] = utc_now):
         super().__init__(store.spark, folder)
         self.store = store
         self.clock = clock
         schema = "symbol string, event_date date, fetched_at timestamp_ntz, row_id bigint"
-        self.arrivals = KeyedTable(self, "arrivals", schema, BARS.key, ARRIVAL_ORDER)
+        year = F.year("event_date")
+        self.arrivals = KeyedTable(self, "arrivals", schema, BARS.key, ARRIVAL_ORDER, year)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return raw.writeStream.foreachBatch(self.load)
@@ -43,24 +46,27 @@ class BarIngest(StreamJob):
         """Load one batch. Each of its three writes is safe to repeat, in any order."""
         last_rows = versions.latest(RAW_BARS.accepted(raw), BARS.key, ARRIVAL_ORDER)
         with materialized(last_rows) as batch:
-            first_day, first_pull = batch.agg(F.min("event_date"), F.min("fetched_at")).first()
+            reach = batch.agg(F.collect_set(F.year("event_date")), F.min("fetched_at"))
+            years, first_pull = reach.first()
             writes = [lambda: self.store.landing.set_aside(RAW_BARS, raw)]
-            if first_day is not None:
+            if years:
                 arrived = batch.select(*BARS.key, *ARRIVAL_ORDER)
-                changed = self._changed(self._not_overtaken(batch, first_pull), arrived, first_day)
+                still_last = self._not_overtaken(batch, years, first_pull)
+                changed = self._changed(still_last, arrived, years)
                 writes.append(lambda: self.store.append(BARS, changed))
-                writes.append(lambda: self.arrivals.update(arrived.hint("rebalance"), batch_id))
+                writes.append(lambda: self.arrivals.update(arrived, batch_id))
             side_by_side(self.spark, *writes)
 
-    def _not_overtaken(self, batch: DataFrame, first_pull: datetime) -> DataFrame:
+    def _not_overtaken(self, batch: DataFrame, years: list[int], first_pull: datetime) -> DataFrame:
         # When files arrive in order, this filter skips all the earlier arrivals unread.
-        rivals = self.arrivals.updates().where(F.col("fetched_at") >= instant(first_pull))
+        is_rival = F.col("fetched_at") >= instant(first_pull)
+        rivals = self.arrivals.updates(years.__contains__).where(is_rival)
         newest = rivals.groupBy(*BARS.key).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("rival"))
         still_last = F.col("rival").isNull() | (F.struct(*ARRIVAL_ORDER) >= F.col("rival"))
         return batch.join(newest, list(BARS.key), "left").where(still_last)
 
-    def _changed(self, batch: DataFrame, keys: DataFrame, first_day: date) -> DataFrame:
-        stored = self.store.read(BARS, missing_ok=True, since=first_day)
+    def _changed(self, batch: DataFrame, keys: DataFrame, years: list[int]) -> DataFrame:
+        stored = self.store.read(BARS, missing_ok=True, years=years)
         history = splittable_join(stored, keys.select(*BARS.key), BARS.key, "semi")
         current = versions.latest(history, BARS.key)
         compared = versions.compare(batch, current, BARS.key, BARS.values)

@@ -1,97 +1,104 @@
 """What the streaming jobs share: file sources, checkpoints and keyed output tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barvault.operators.versions import latest
-from barvault.sources import files
+from barvault.session import own_session
+from barvault.sources import layout
+from barvault.sources.deltas import DeltaFolder
 from barvault.tables import Table
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# By default Spark skips, without a word, files that are a week older than the newest it has seen.
+_ANY_AGE = "3650000d"
 
 
-def arriving(
-    spark: SparkSession, table: Table, folder: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under `folder`, in bounded batches."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+def arriving(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under `folder`, in bounded batches.
+
+    A file is read however old it is. One that lacks a column fails its batch, with the names of
+    both, before any of that batch is stored.
+    """
+    reader = spark.readStream.schema(layout.marking_schema(table)).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+    )
+    return layout.refusing_gaps(reader.parquet(str(folder)), table)
 
 
 class StreamJob(ABC):
     """A streaming job that keeps everything it needs under `folder`, on shared storage.
 
-    Every batch commits every partition of a job's state, and their number is fixed by its first
-    start. So a stateful job sets `state_partitions` to suit its state, not the session's shuffles.
+    It runs in a session of its own, so its `settings` never touch the caller's queries.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        self.spark = spark
+    inputs: tuple[Table, ...]
+
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Mapping[str, str | int] | None = None
+    ):
+        self.spark = own_session(spark, settings or {})
         self.folder = str(folder).rstrip("/")
-        self.state_partitions = state_partitions
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's logic and sink."""
+        """The job's logic and sink, given a stream for each of its `inputs`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The output as of the last batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Poll at intervals such as '1 minute', or else stop once caught up."""
+    def start(
+        self, *folders: str, every: str | None = None, files_per_batch: int = 10_000
+    ) -> StreamingQuery:
+        """Start or resume, following one folder for each of the job's `inputs`.
+
+        Poll at intervals such as '1 minute', or else stop once caught up.
+        """
+        streams = [
+            arriving(self.spark, table, folder, files_per_batch)
+            for table, folder in zip(self.inputs, folders, strict=True)
+        ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the session's settings as it starts.
-        settings = streams[0].sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.trigger(**trigger).start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        return writer.trigger(**trigger).start()
 
 
 class KeyedTable:
     """A table that batches update by key. Updates are appended, and a reader takes the newest.
 
-    A batch thus writes only what it changes. One that is run again after a failure appends the
-    same rows, which a reader sees once. So that reads do not slow down with age, the table moves
-    to a fresh folder, without its superseded rows, once in `BATCHES_PER_FOLDER` batches.
+    A batch thus writes only what it changes, and can read only the parts that it needs. One that
+    is run again after a failure appends the same rows, which a reader sees once.
     """
 
-    BATCHES_PER_FOLDER = 100
-
     def __init__(
-        self, job: StreamJob, name: str, schema: str, key: Sequence[str], order: Sequence[str] = ()
+        self,
+        job: StreamJob,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        part: Column | int = 0,
     ):
-        self.spark = job.spark
-        self.path = f"{job.folder}/{name}"
-        self.schema = f"{schema}, batch_id bigint"
         self.key = list(key)
         self.order = [*order, "batch_id"]
+        path, schema = f"{job.folder}/{name}", f"{schema}, batch_id bigint"
+        self.deltas = DeltaFolder(job.spark, path, schema, F.lit(part), self._newest)
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key. It wins unless an earlier one is greater in `order`."""
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        name = f"generation-{batch_id // self.BATCHES_PER_FOLDER:08d}"
-        if not self._live_folder().endswith(name):
-            stamped = latest(self.updates().unionByName(stamped), self.key, self.order)
-        files.append(stamped.write, f"{self.path}/{name}")
+        self.deltas.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def updates(self) -> DataFrame:
-        """The stored rows, among them superseded ones."""
-        return files.read_or_empty(self.spark, self._live_folder(), self.schema)
+    def updates(self, is_wanted: Callable[[int], bool] = lambda part: True) -> DataFrame:
+        """The stored rows of the wanted parts, among them superseded ones."""
+        return self.deltas.read(is_wanted)
 
     def current(self, updates: DataFrame | None = None) -> DataFrame:
         """One row per key, from all `updates` or from those of some keys."""
-        rows = self.updates() if updates is None else updates
-        return latest(rows, self.key, self.order).drop("batch_id")
+        return self._newest(self.updates() if updates is None else updates).drop("batch_id")
 
-    def _live_folder(self) -> str:
-        finished = files.finished(self.spark, f"{self.path}/generation-*")
-        return finished[-1] if finished else f"{self.path}/generation-{0:08d}"
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.order)

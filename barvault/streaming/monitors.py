@@ -13,20 +13,35 @@ from barvault.scratch import materialize
 from barvault.sources import files
 from barvault.sources.feeds import RAW_BARS
 from barvault.streaming.base import KeyedTable, StreamJob
+from barvault.tables import LEDGER
 
 # A bar that is fetched more than this many days after its trade date is a backfill.
 BACKFILL_DAYS = 7
 
+# Every batch commits every partition of a job's state, and their number is fixed by its first
+# start. So a stateful job chooses it to suit its state, not the session's shuffles.
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class CoverageMonitor(StreamJob):
     """Each ledger key's loaded span and failure state, from a stream of ledger rows.
 
     A repeated row counts once however late it comes, so the state remembers every distinct row.
-    By default it is spread over one partition per core.
+    It is kept in RocksDB, off the heap, and by default in one partition per core.
     """
 
+    inputs = (LEDGER,)
+
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        super().__init__(spark, folder, state_partitions or spark.sparkContext.defaultParallelism)
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        super().__init__(spark, folder, {_STATE_PARTITIONS: partitions, **_STATE_ON_DISK})
         schema = (
             "dataset string, log_key string, covered_start date, covered_end date, "
             "ok_ranges bigint, failed_ranges bigint, last_run_at timestamp_ntz, is_failing boolean"
@@ -54,9 +69,11 @@ class CoverageMonitor(StreamJob):
 class FeedHealthMonitor(StreamJob):
     """The volume, rejects and staleness of each hour's pulls, from a stream of raw bars."""
 
+    inputs = (RAW_BARS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         # Rows are summed before the shuffle, and the state is one row per hour.
-        super().__init__(spark, folder, state_partitions=4)
+        super().__init__(spark, folder, {_STATE_PARTITIONS: 4})
         schema = (
             "hour_start timestamp_ntz, n_rows bigint, bad_symbols bigint, bad_dates bigint, "
             "null_closes bigint, backfilled_rows bigint, newest_event_date date"
@@ -90,6 +107,8 @@ class LimitAlerts(StreamJob):
     has no state, and Spark's file sink appends each alert exactly once.
     """
 
+    inputs = (RAW_BARS,)
+
     SCHEMA = (
         "row_id bigint, symbol string, event_date date, fetched_at timestamp_ntz, "
         "close_price double, limit_up double, limit_down double, direction string"

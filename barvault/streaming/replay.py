@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barvault import scratch
 from barvault.session import side_by_side
 from barvault.sources import files
-from barvault.streaming.base import StreamJob, arriving
+from barvault.streaming.base import StreamJob
 from barvault.tables import Table
 
 
@@ -29,11 +29,11 @@ def replay(job: StreamJob, inputs: Mapping[Table, DataFrame], deliveries: int =
         files.make_folder(spark, f"{folder}/inbox/{table.name}")
 
     side_by_side(spark, *[partial(pack, table) for table in inputs])
-    streams = [arriving(spark, table, f"{folder}/inbox/{table.name}") for table in inputs]
+    inboxes = [f"{folder}/inbox/{table.name}" for table in job.inputs]
     for number in range(deliveries):
         for table in inputs:
             parcel = f"{folder}/packed/{table.name}/delivery={number}"
             if files.exists(spark, parcel):
                 files.move(spark, parcel, f"{folder}/inbox/{table.name}/{number}")
-        job.start(*streams).awaitTermination()
+        job.start(*inboxes).awaitTermination()
     return job.result()

@@ -1,6 +1,12 @@
-"""Derived series that stay current as versions arrive, and are restated by late ones."""
+"""Derived series that stay current as versions arrive, and are restated by late ones.
 
-from pyspark.sql import DataFrame, SparkSession
+Their daily tables are split by year and by a hash of the symbol, and their other tables by that
+hash alone. A batch reads and writes only the parts that its own stocks and days reach.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,8 +14,12 @@ from barvault.market.prices import back_adjusted
 from barvault.market.status import st_periods
 from barvault.operators.joins import splittable_join
 from barvault.operators.versions import latest
+from barvault.scratch import materialized
 from barvault.streaming.base import KeyedTable, StreamJob
-from barvault.tables import BARS
+from barvault.tables import BARS, FACTORS
+
+# Part of the stored layout: a job's folder can only be read with the number it was written with.
+_BUCKETS = 4
 
 _VERSION = [*BARS.key, "ingested_at"]
 _VERSION_SCHEMA = "symbol string, event_date date, ingested_at timestamp_ntz"
@@ -22,6 +32,8 @@ class AdjustedCloses(StreamJob):
     from that factor's ex-date onward.
     """
 
+    inputs = (BARS, FACTORS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         factor = f"{_VERSION_SCHEMA}, back_adj_factor double"
@@ -29,8 +41,8 @@ class AdjustedCloses(StreamJob):
             f"{_VERSION_SCHEMA}, close_price double, factor_date date, "
             "back_adj_factor double, close_hfq double"
         )
-        self.factors = KeyedTable(self, "factors", factor, BARS.key, ["ingested_at"])
-        self.closes = KeyedTable(self, "closes", close, BARS.key, ["ingested_at"])
+        self.factors = KeyedTable(self, "factors", factor, BARS.key, ["ingested_at"], _bucket())
+        self.closes = KeyedTable(self, "closes", close, BARS.key, ["ingested_at"], _yearly_bucket())
 
     def writer(self, bars: DataFrame, factors: DataFrame) -> DataStreamWriter:
         bar_rows = bars.select(*_VERSION, "close_price", F.lit(False).alias("is_factor"))
@@ -43,18 +55,19 @@ class AdjustedCloses(StreamJob):
 
     def restate(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of both streams."""
-        new_factors = batch.where("is_factor").select(*_VERSION, "back_adj_factor")
-        self.factors.update(latest(new_factors, BARS.key), batch_id)
+        first_ex_date = F.min(F.when(F.col("is_factor"), F.col("event_date"))).alias("since")
+        with materialized(batch.groupBy("symbol").agg(first_ex_date)) as stocks:
+            first_years = _first_years(stocks)
+            if any(year is not None for year in first_years.values()):
+                new_factors = batch.where("is_factor").select(*_VERSION, "back_adj_factor")
+                self.factors.update(latest(new_factors, BARS.key), batch_id)
+            nearby = self.factors.updates(first_years.__contains__)
+            factors = self.factors.current(splittable_join(nearby, stocks, ["symbol"], "semi"))
 
-        ex_dates = new_factors.groupBy("symbol").agg(F.min("event_date").alias("first_ex_date"))
-        is_affected = F.col("event_date") >= F.col("first_ex_date")
-        # Ex-dates are usually recent, in which case the files of older closes are skipped unread.
-        earliest = new_factors.agg(F.min("event_date")).scalar()
-        stored = self.closes.updates().where(F.col("event_date") >= earliest)
-        affected = splittable_join(stored, ex_dates, ["symbol"], "semi", is_affected)
-        new_bars = batch.where(~F.col("is_factor")).select(*_VERSION, "close_price")
-        bars = latest(new_bars.union(affected.select(*new_bars.columns)), BARS.key)
-        self.closes.update(back_adjusted(bars, self.factors.current()), batch_id)
+            affected = _since(self.closes.updates(_reached(first_years)), stocks)
+            new_bars = batch.where(~F.col("is_factor")).select(*_VERSION, "close_price")
+            bars = latest(new_bars.union(affected.select(*new_bars.columns)), BARS.key)
+            self.closes.update(back_adjusted(bars, factors), batch_id)
 
 
 class StPeriods(StreamJob):
@@ -62,15 +75,18 @@ class StPeriods(StreamJob):
 
     A correction can extend, split, merge or remove periods. So a stock's periods are kept in one
     row, which a batch replaces if it brings a warned bar or one that lies among those periods.
+    They are found anew from the last one that begins by the batch's first day.
     """
 
+    inputs = (BARS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         flag = f"{_VERSION_SCHEMA}, is_st boolean"
         period = "struct<start_date date, end_date date, n_days bigint>"
         periods = f"symbol string, periods array<{period}>"
-        self.flags = KeyedTable(self, "flags", flag, BARS.key, ["ingested_at"])
-        self.stocks = KeyedTable(self, "periods", periods, ["symbol"])
+        self.flags = KeyedTable(self, "flags", flag, BARS.key, ["ingested_at"], _yearly_bucket())
+        self.stocks = KeyedTable(self, "periods", periods, ["symbol"], part=_bucket())
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return bars.select(*_VERSION, "is_st").writeStream.foreachBatch(self.restate)
@@ -81,17 +97,55 @@ class StPeriods(StreamJob):
     def restate(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch."""
         self.flags.update(latest(batch, BARS.key), batch_id)
-        affected = self._affected(batch)
-        flags = splittable_join(self.flags.updates(), affected, ["symbol"], "semi")
-        # A stock has fewer periods than the calendar has days.
-        as_list = F.collect_list(F.struct("start_date", "end_date", "n_days")).alias("periods")
-        lists = st_periods(self.flags.current(flags)).groupBy("symbol").agg(as_list)
-        self.stocks.update(affected.join(lists, "symbol", "left"), batch_id)
+        with materialized(self._affected(batch)) as affected:
+            reached = self.flags.updates(_reached(_first_years(affected)))
+            flags = self.flags.current(_since(reached, affected))
+            # A stock has fewer periods than the calendar has days.
+            as_list = F.collect_list(F.struct("start_date", "end_date", "n_days")).alias("found")
+            lists = st_periods(flags).groupBy("symbol").agg(as_list)
+            periods = F.flatten(F.array_compact(F.array("settled", "found"))).alias("periods")
+            restated = affected.join(lists, "symbol", "left").select("symbol", periods)
+            self.stocks.update(restated, batch_id)
 
     def _affected(self, batch: DataFrame) -> DataFrame:
+        """The stocks to restate, from the day `since`, and their `settled` periods before it."""
+        buckets = {bucket for (bucket,) in batch.select(_bucket()).distinct().collect()}
+        stored = self.stocks.current(self.stocks.updates(buckets.__contains__))
         news = batch.groupBy("symbol").agg(
             F.bool_or("is_st").alias("has_warning"), F.min("event_date").alias("first_day")
         )
         reaches_back = F.col("first_day") <= F.array_max("periods.end_date")
-        compared = news.join(self.stocks.current(), "symbol", "left")
-        return compared.where(F.col("has_warning") | reaches_back).select("symbol")
+        begun = F.filter("periods.start_date", lambda start: start <= F.col("first_day"))
+        settled = F.filter("periods", lambda period: period["start_date"] < F.col("since"))
+        return (
+            news.join(stored, "symbol", "left")
+            .where(F.col("has_warning") | reaches_back)
+            .withColumn("since", F.coalesce(F.array_max(begun), "first_day"))
+            .select("symbol", "since", settled.alias("settled"))
+        )
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("symbol"), F.lit(_BUCKETS))
+
+
+def _yearly_bucket() -> Column:
+    return F.year("event_date") * _BUCKETS + _bucket()
+
+
+def _first_years(stocks: DataFrame) -> dict[int, int | None]:
+    """For each bucket that has one of the stocks, the year of their earliest `since`."""
+    return dict(stocks.groupBy(_bucket()).agg(F.year(F.min("since"))).collect())
+
+
+def _reached(first_years: Mapping[int, int | None]) -> Callable[[int], bool]:
+    def is_reached(part: int) -> bool:
+        year, bucket = divmod(part, _BUCKETS)
+        return first_years.get(bucket) is not None and year >= first_years[bucket]
+
+    return is_reached
+
+
+def _since(daily: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The daily rows of the stocks, each from its day `since`."""
+    return splittable_join(daily, stocks, ["symbol"], "semi", F.expr("event_date >= since"))

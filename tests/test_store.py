@@ -10,6 +10,7 @@ import pytest
 from barvault import Store, append_changes, scratch
 from barvault.ingest import maintenance
 from barvault.sources.current import CurrentBars
+from barvault.sources.deltas import DeltaFolder
 from barvault.sources.feeds import RAW_BARS
 from barvault.sources.store import MissingTable
 from barvault.tables import BARS, LEDGER, MissingColumns, VersionedTable
@@ -48,8 +49,19 @@ def test_only_changes_are_appended_and_a_revert_is_a_change(store):
     assert listed(store.latest(RATES), "rate") == [None, 0.0]
 
 
-def test_a_batch_keeps_the_last_of_a_key_and_drops_null_keys(store):
+def test_a_batch_keeps_the_last_of_a_key_and_drops_null_keys(store, caplog):
     assert load_rates(store, 1, ("2024-01-02", "5"), ("2024-01-02", "1"), (None, "9")) == [1.0]
+    assert "1 rows have a null key" in caplog.text and "1 rows repeat a key" in caplog.text
+
+
+def test_without_an_order_a_key_may_be_repeated_but_not_contradicted(spark, store):
+    def append(*rates):
+        batch = frame(spark, RATES, [{"event_date": "2024-01-02", "rate": rate} for rate in rates])
+        return listed(append_changes(store, RATES, batch, at("2025-01-01")), "rate")
+
+    with pytest.raises(ValueError, match="give an order"):
+        append(2.0, 1.0)
+    assert not store.has(RATES) and append(2.0, 2.0) == [2.0]
 
 
 def test_a_change_cannot_be_backdated(store):
@@ -163,7 +175,7 @@ def test_compaction_drops_copies_keeps_versions_and_leaves_the_old_files(spark,
     assert store.read(BARS).count() == 6
 
 
-def test_merging_rewrites_only_touched_years_in_any_order(spark, tmp_path):
+def test_merging_writes_only_its_own_keys_in_any_order(spark, tmp_path):
     old = frame(spark, BARS, [bar("2023-06-01"), bar("2024-06-03")])
     revisions = [
         bar("2024-06-03", None, ingested_at="2025-01-02"),
@@ -178,13 +190,31 @@ def test_merging_rewrites_only_touched_years_in_any_order(spark, tmp_path):
             ("2023-06-01", 10.0, "2024-12-01 00:00"),
             ("2024-06-03", None, "2024-12-01 00:00"),
         ]
-    assert folders(tmp_path / "a" / "merge-00000002") == ["event_year=2024"]
+    assert folders(tmp_path / "a" / "merge-00000002") == ["part=2024"]
+
+
+def test_a_busy_year_is_compacted_and_only_folders_of_this_run_are_removed(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(DeltaFolder, "MAX_PIECES", 3)
+    CurrentBars(spark, tmp_path).merge(frame(spark, BARS, [bar("2024-06-03")]))
+    current = CurrentBars(spark, tmp_path)
+    for days in (["2023-06-01", "2024-06-04"], ["2024-06-04"], ["2024-06-05"]):
+        current.merge(frame(spark, BARS, map(bar, days)))
+    assert current.read().count() == current.deltas.read().count() == 4
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/part=*")) == [
+        "fold-00000004/part=2024",
+        "merge-00000001/part=2024",
+        "merge-00000002/part=2023",
+        "merge-00000005/part=2024",
+    ]
+    assert current.deltas.superseded() == [f"file:{tmp_path}/merge-00000001/part=2024"]
 
 
 def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     current = CurrentBars(spark, tmp_path)
     current.merge(frame(spark, BARS, [bar("2024-06-03")]))
-    (tmp_path / "merge-00000002" / "event_year=2024").mkdir(parents=True)
+    (tmp_path / "merge-00000002" / "part=2024").mkdir(parents=True)
     assert current.read().count() == 1
     current.merge(frame(spark, BARS, [bar("2024-06-04")]))
     assert current.read().count() == 2

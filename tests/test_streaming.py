@@ -1,12 +1,17 @@
 """Streaming jobs, stopped and made anew between deliveries as after a real restart."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from barvault.sources import files
+from barvault.sources.deltas import DeltaFolder
 from barvault.sources.feeds import RAW_BARS
 from barvault.streaming.bars import BarIngest
-from barvault.streaming.base import KeyedTable, arriving
+from barvault.streaming.base import KeyedTable
 from barvault.streaming.monitors import CoverageMonitor, FeedHealthMonitor, LimitAlerts
 from barvault.streaming.series import AdjustedCloses, StPeriods
 from barvault.tables import BARS, CALENDAR, FACTORS, LEDGER, SECURITIES
@@ -32,13 +37,17 @@ def folder(tmp_path) -> Path:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add rows to each input, let a job catch up, and return its result."""
+    """Add rows to each input, let a job catch up, and return its result.
+
+    Each delivery's files are dated a year before the last one's, like files restored from a backup.
+    """
+    ages = iter(range(0, 10**9, 365 * 86400))
 
     def catch_up(job, inputs: dict):
+        modified = time.time() - next(ages)
         for table, rows in inputs.items():
-            write(tmp_path, table, rows)
-        streams = [arriving(spark, table, f"{tmp_path}/{table.name}.parquet") for table in inputs]
-        job.start(*streams).awaitTermination()
+            os.utime(write(tmp_path, table, rows), (modified, modified))
+        job.start(*[f"{tmp_path}/{table.name}.parquet" for table in job.inputs]).awaitTermination()
         return job.result()
 
     return catch_up
@@ -52,13 +61,52 @@ def forget_last_commit(folder: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def test_a_keyed_table_sheds_superseded_rows_as_it_ages(spark, folder):
+def test_a_keyed_table_sheds_superseded_rows_as_it_ages(spark, folder, monkeypatch):
+    monkeypatch.setattr(DeltaFolder, "MAX_PIECES", 3)
     table = KeyedTable(StPeriods(spark, folder), "table", "k int, v int", ["k"])
-    updates = [(0, [(1, 1), (2, 1)]), (99, [(1, 2)]), (100, [(3, 1)]), (100, [(3, 1)])]
+    updates = [(0, [(1, 1), (2, 1)]), (1, [(1, 2)]), (2, [(3, 1)]), (2, [(3, 1)])]
     for batch_id, rows in updates:
         table.update(frame(spark, "k int, v int", rows), batch_id)
     assert listed(table.current()) == [(1, 2), (2, 1), (3, 1)]
     assert (1, 1) not in listed(table.updates(), "k", "v")
+    assert sorted(os.listdir(folder / "table")) == ["fold-00000004", "merge-00000005"]
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_before_it_stores_anything(store, tmp_path):
+    for n, lacking in enumerate([(), ("close_price",), ()]):
+        write(tmp_path, RAW_BARS, pulled([raw_bar("2024-01-02")], first_row_id=n), *lacking)
+    query = BarIngest(store, tmp_path / "job").start(tmp_path / "raw_bars.parquet")
+    with pytest.raises(StreamingQueryException, match=r": close_price \(absent from .*parquet"):
+        query.awaitTermination()
+    assert not store.has(BARS)
+
+
+def test_a_job_keeps_its_settings_to_itself(spark, folder):
+    settings = CoverageMonitor(spark, folder, state_partitions=3).spark.conf
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert settings.get("spark.sql.shuffle.partitions") == "3"
+    assert "RocksDB" in settings.get(provider)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert "RocksDB" not in spark.conf.get(provider)
+
+
+@pytest.mark.parametrize("make, daily", [(AdjustedCloses, "closes"), (StPeriods, "flags")])
+def test_a_batch_of_one_stock_touches_only_its_own_part(
+    spark, folder, deliver, monkeypatch, make, daily
+):
+    def send(bars, factors):
+        job = make(spark, folder)
+        monkeypatch.setattr(job, "result", lambda: None)
+        deliver(job, dict(zip(job.inputs, [bars, factors], strict=False)))
+
+    days, symbols = ["2022-06-01", "2023-06-01", "2024-06-03"], [f"60000{n}.SH" for n in range(9)]
+    send([bar(day, symbol=symbol) for day in days for symbol in symbols], [])
+    before, opened, read_all = set(folder.glob(f"{daily}/*/part=*")), [], files.read_all
+    monkeypatch.setattr(files, "read_all", lambda *args: opened.extend(args[1]) or read_all(*args))
+    send([bar("2024-06-04", is_st=True)], [factor("2024-01-02", 2.0)])
+    (written,) = set(folder.glob(f"{daily}/*/part=*")) - before
+    assert len(before) > 6
+    assert {Path(path).name for path in opened if f"/{daily}/" in path} == {written.name}
 
 
 def test_an_older_pull_never_replaces_a_newer_one_that_changed_nothing(store, folder, deliver):
@@ -106,8 +154,9 @@ def test_corrections_split_merge_and_remove_risk_warning_periods(spark, folder,
     assert periods(2, {2: False}) == [("2024-01-01", 1), ("2024-01-03", 1)]
     forget_last_commit(folder)
     assert periods(1, {2: True}) == [("2024-01-01", 1), ("2024-01-03", 1)]
-    assert periods(3, {2: True}) == [("2024-01-01", 3)]
-    assert periods(4, {1: False, 2: False, 3: False}) == []
+    assert periods(2, {4: True}) == [("2024-01-01", 1), ("2024-01-03", 2)]
+    assert periods(3, {2: True}) == [("2024-01-01", 4)]
+    assert periods(4, dict.fromkeys([1, 2, 3, 4], False)) == []
 
 
 def test_a_ledger_row_counts_once_however_often_it_arrives(spark, folder, deliver):
