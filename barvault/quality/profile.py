@@ -1,6 +1,6 @@
 """Checks that apply to any versioned table or feed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.operators.versions import latest
@@ -8,11 +8,11 @@ from barvault.sources.feeds import Feed
 from barvault.tables import VersionedTable
 
 
-def statistics(history: DataFrame, table: VersionedTable, **conditions: Column) -> DataFrame:
+def statistics(history: DataFrame, table: VersionedTable) -> DataFrame:
     """One row about a table, from a single pass over its latest view.
 
     It has `n_rows`, the range of event dates, `duplicate_keys` (which must be 0), a map of `nulls`
-    by column, the number of stored `versions`, and a count for each of the named `conditions`.
+    by column, and the number of stored `versions`.
     """
     # The latest view comes sorted this way, so looking for a second row of a key needs no sort.
     in_key = Window.partitionBy(*table.key).orderBy(F.desc("ingested_at"))
@@ -24,7 +24,6 @@ def statistics(history: DataFrame, table: VersionedTable, **conditions: Column)
         F.max("event_date").alias("max_event_date"),
         F.count_if("_repeats").alias("duplicate_keys"),
         F.map_from_arrays(F.lit(table.content), nulls).alias("nulls"),
-        *[F.count_if(condition).alias(name) for name, condition in conditions.items()],
     )
     return overall.withColumns(
         {

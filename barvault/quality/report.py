@@ -1,20 +1,17 @@
 """The data-quality report: the totals of every check on a store, saved as JSON."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.functions import bars as bar
-from barvault.functions import price_limits
 from barvault.functions.times import as_utc
 from barvault.ingest.run import Run
 from barvault.market import limits
 from barvault.operators.versions import latest
-from barvault.quality import bars, completeness, master_data, profile
-from barvault.scratch import materialize
+from barvault.quality import bar_tally, completeness, master_data, profile
+from barvault.scratch import Scratch
 from barvault.session import side_by_side
 from barvault.sources import files
 from barvault.sources.store import Store
@@ -33,9 +30,6 @@ TABLE_MISSING = "table missing"
 
 _METRIC_FIELDS = "metric string, dimension string, metric_value bigint, text_value string"
 
-# Gives the rows, with `_METRIC_FIELDS`, of one part of the report.
-Section = Callable[[], DataFrame]
-
 
 @dataclass(frozen=True)
 class SavedReport:
@@ -62,15 +56,21 @@ def save_report(
     path = f"{folder or store.reports_folder}/{name}"
     if files.exists(store.spark, path):
         path += f".{len(files.matching(store.spark, f'{path}.*')) + 2}"
-    _Audit(store, path, max_examples).save()
+    with Scratch() as scratch:
+        _Audit(store, scratch, path, max_examples).save()
     return SavedReport(store.spark, path)
 
 
 class _Audit:
-    """The report's sections. Each is a small query of its own, and they run side by side."""
+    """The report's sections, each of which gives rows with `_METRIC_FIELDS`.
+
+    The bars are read three times: their latest versions for all checks on values, their keys for
+    gaps, and their history for exact duplicates.
+    """
 
-    def __init__(self, store: Store, path: str, max_examples: int):
+    def __init__(self, store: Store, scratch: Scratch, path: str, max_examples: int):
         self.store = store
+        self.scratch = scratch
         self.path = path
         self.max_examples = max_examples
         # Files are listed once, so that all sections see the same state of the store.
@@ -78,47 +78,39 @@ class _Audit:
         self.latest = {table: latest(self.rows[table], table.key) for table in VERSIONED_TABLES}
 
     def save(self) -> None:
-        """Write the examples and, once every section is done, the metrics."""
-        metrics = self._gather([partial(self._table_metrics, table) for table in VERSIONED_TABLES])
+        """Write the examples and, once every table is done, the metrics."""
+        audits = [partial(self._table_metrics, table) for table in VERSIONED_TABLES]
+        metrics = reduce(DataFrame.union, side_by_side(self.store.spark, *audits))
         ordered = metrics.hint("rebalance").sortWithinPartitions(*metrics.columns)
         ordered.write.json(f"{self.path}/metrics")
 
     def _table_metrics(self, table: VersionedTable) -> DataFrame:
-        def computed(section: Section) -> DataFrame:
-            return materialize(section())
-
-        metrics = self._gather([partial(computed, section) for section in self._sections(table)])
+        if not self.store.has(table):
+            metrics = _metrics(files.text_rows(self.store.spark, "status", [TABLE_MISSING]))
+        elif table is BARS:
+            metrics = self._bars()
+        else:
+            metrics = self.scratch.table(self._small_table(table))
         return metrics.select(F.lit(table.name).alias("table_name"), "*")
 
-    def _gather(self, parts: list[Section]) -> DataFrame:
-        return reduce(DataFrame.union, side_by_side(self.store.spark, *parts))
-
-    def _sections(self, table: VersionedTable) -> list[Section]:
-        if not self.store.has(table):
-            return [self._missing]
-        duplicates = partial(self._duplicates, table)
-        if self.rows[table].isEmpty():
-            return [duplicates, partial(self._profile, table, {})]
+    def _small_table(self, table: VersionedTable) -> DataFrame:
+        general = self._profile(table).union(_metrics(self._duplicates(table).drop("versions")))
         own_checks = {
-            CALENDAR: [self._calendar],
-            SECURITIES: [self._securities],
-            BARS: [self._limits, self._gaps, self._bar_keys],
-            FACTORS: [self._factors],
-            CONSTITUENTS: [self._snapshots],
+            CALENDAR: self._calendar,
+            SECURITIES: self._securities,
+            FACTORS: self._factors,
+            CONSTITUENTS: self._snapshots,
         }
-        conditions = _bar_conditions() if table is BARS else {}
-        return [*own_checks[table], duplicates, partial(self._profile, table, conditions)]
-
-    def _missing(self) -> DataFrame:
-        return _metrics(files.text_rows(self.store.spark, "status", [TABLE_MISSING]))
+        return general if self.rows[table].isEmpty() else general.union(own_checks[table]())
 
-    def _profile(self, table: VersionedTable, conditions: dict[str, Column]) -> DataFrame:
-        figures = profile.statistics(self.rows[table], table, **conditions)
+    def _profile(self, table: VersionedTable) -> DataFrame:
+        figures = profile.statistics(self.rows[table], table)
         return _metrics(figures.drop("table_name").withColumnRenamed("n_rows", "rows"))
 
     def _duplicates(self, table: VersionedTable) -> DataFrame:
-        surplus = profile.exact_duplicates(self.rows[table], table)
-        return _metrics(surplus.agg(F.sum("surplus_rows").alias("exact_duplicate_rows")))
+        contents = self.rows[table].groupBy(*table.content).count()
+        surplus = F.sum(F.col("count") - 1).alias("exact_duplicate_rows")
+        return contents.agg(F.sum("count").alias("versions"), surplus)
 
     def _calendar(self) -> DataFrame:
         years = master_data.trading_days_by_year(self.latest[CALENDAR])
@@ -140,62 +132,46 @@ class _Audit:
         indexes = snapshots.groupBy("index_code").count()
         return _by_dimension(indexes, "snapshots", "index_code", "count").union(_metrics(wrong))
 
-    def _bar_keys(self) -> DataFrame:
-        keys = self.rows[BARS].select(*BARS.key)
-        strays = bars.on_closed_days(keys, self.latest[CALENDAR]).distinct()
-        symbols = _metrics(keys.agg(F.count_distinct("symbol").alias("symbols")))
-        return symbols.union(_metrics(strays.agg(F.count("*").alias("bars_on_non_trading_days"))))
+    def _bars(self) -> DataFrame:
+        securities, calendar = self.latest[SECURITIES], self.latest[CALENDAR]
+        history, ledger, keep = self.rows[BARS], self.rows[LEDGER], self.scratch.table
 
-    def _gaps(self) -> DataFrame:
-        missing = completeness.missing_days(
-            self.rows[BARS], self.rows[LEDGER], self.latest[SECURITIES], self.latest[CALENDAR]
+        def gaps() -> DataFrame:
+            missing = completeness.missing_days(history, ledger, securities, calendar)
+            return completeness.gaps(missing)
+
+        tally, stock_gaps, duplicates = side_by_side(
+            self.store.spark,
+            lambda: keep(bar_tally.tally(self.latest[BARS], securities, calendar)),
+            lambda: keep(gaps()),
+            lambda: keep(_metrics(self._duplicates(BARS))),
         )
-        gaps = materialize(completeness.gaps(missing))
-        self._save_examples("gap_examples", completeness.worst_gaps(gaps, self.max_examples))
-        return _metrics(completeness.gap_totals(gaps))
-
-    def _limits(self) -> DataFrame:
-        listed = limits.listed_bars(*[self.latest[t] for t in (BARS, SECURITIES, CALENDAR)])
-        tally = materialize(_limit_tally(limits.with_limits(listed)))
-        unexplained = tally.select("unexplained.*", "reason")
-        examples = limits.unexplained_examples(unexplained, self.max_examples)
-        self._save_examples("breach_examples", examples)
-
-        breaches = F.when(F.col("reason").isNotNull(), F.col("n_bars"))
-        totals = tally.agg(
-            F.sum("n_bars").alias("price_limit_checked_rows"),
-            F.sum(breaches).alias("price_limit_breaches"),
-            F.count("unexplained").alias("price_limit_unexplained"),
-            F.sum("limit_up_closes").alias("limit_up_closes"),
-            F.sum("limit_down_closes").alias("limit_down_closes"),
+        general = duplicates.union(_metrics(bar_tally.profile(tally)))
+        if tally.isEmpty():
+            return general
+        breaches = tally.select("unexplained.*", "reason")
+        reasons = bar_tally.breaches_by_reason(tally)
+        sections = [
+            _metrics(bar_tally.check_totals(tally)),
+            _metrics(bar_tally.limit_totals(tally)),
+            _by_dimension(reasons, "price_limit_breaches_by_reason", "reason", "n_bars"),
+            _metrics(completeness.gap_totals(stock_gaps)),
+        ]
+        examples = {
+            "gap_examples": completeness.worst_gaps(stock_gaps, self.max_examples),
+            "breach_examples": limits.unexplained_examples(breaches, self.max_examples),
+        }
+        metrics, *_ = side_by_side(
+            self.store.spark,
+            lambda: keep(reduce(DataFrame.union, sections, general)),
+            *[partial(self._save_examples, *named) for named in examples.items()],
         )
-        reasons = tally.dropna(subset="reason").groupBy("reason").agg(F.sum("n_bars").alias("n"))
-        by_reason = _by_dimension(reasons, "price_limit_breaches_by_reason", "reason", "n")
-        return by_reason.union(_metrics(totals.where(F.col("price_limit_checked_rows") > 0)))
+        return metrics
 
     def _save_examples(self, name: str, examples: DataFrame) -> None:
         examples.write.json(f"{self.path}/{name}", ignoreNullFields=False)
 
 
-def _bar_conditions() -> dict[str, Column]:
-    """The checks on single bars, which are counted in the same pass as the table's profile."""
-    return bars.status_conditions() | {
-        "ohlc_inconsistent": bar.is_ohlc_inconsistent(),
-        "pct_chg_mismatch": bar.is_pct_chg_mismatch(),
-    }
-
-
-def _limit_tally(limited: DataFrame) -> DataFrame:
-    """Reduce the limit audit to one row per reason, except that unexplained breaches stay whole.
-
-    Both the totals and the examples can be read from this, so the audit runs only once.
-    """
-    reason = F.when(price_limits.is_breach(), price_limits.breach_reason())
-    whole = F.when(F.col("reason") == price_limits.UNEXPLAINED, F.struct(*limits.EXAMPLE_COLUMNS))
-    groups = limited.withColumn("reason", reason).groupBy("reason", whole.alias("unexplained"))
-    return groups.agg(F.count("*").alias("n_bars"), *limits.hit_counts())
-
-
 def _by_dimension(rows: DataFrame, metric: str, dimension: str, value: str) -> DataFrame:
     """One metric with a value for each row."""
     entry = _entry(metric, dimension=F.col(dimension), count=F.col(value))
