@@ -1,10 +1,16 @@
-"""Ranked short lists."""
+"""Ranked short lists, and ranks over whole tables."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barvault.scratch import materialize
+
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, into: str) -> DataFrame:
     """The `count` rows that are least in `order`, numbered from 1 in a new first column.
@@ -16,3 +22,16 @@ def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, into: str)
     short_list = best.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     numbered = short_list.select(F.posexplode("entries").alias("position", "entry"))
     return numbered.select((F.col("position") + 1).alias(into), "entry.row.*")
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column], into: str) -> DataFrame:
+    """Number all rows from 1 in `order`, without passing them through one task.
+
+    Ranges of rows are sorted and numbered apart, then shifted by the sizes of the ranges before.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(ranged.withColumn(into, F.monotonically_increasing_id()))
+    part, row = F.shiftright(into, _ROW_BITS).cast("int"), F.col(into) % (1 << _ROW_BITS)
+    sizes = dict(numbered.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
+    return numbered.withColumn(into, F.lit(list(firsts))[part] + row)

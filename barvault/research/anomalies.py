@@ -2,25 +2,29 @@
 
 Each bar is described by a few measures, scaled by what is usual for its own stock. How those
 measures vary together is then learned per board, and a bar's score is its Mahalanobis distance
-from the ordinary. The aim is to find bad data, so moves that the market's rules explain are not
-held against a bar.
+from the ordinary. Every stored version is scored on its own values, so the versions that the vendor
+later corrected show how well the score finds bad data. A move that the market's rules explain
+counts as unusual, but never as more than that.
 """
 
 import math
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions import bars as bar
 from barvault.functions.price_limits import closes_at, has_rules, is_breach
 from barvault.market import limits
 from barvault.market.calendar import closed_days, numbered_days
-from barvault.operators.ranking import top_ranked
+from barvault.operators.joins import splittable_join
+from barvault.operators.ranking import with_rank
+from barvault.operators.versions import latest
 from barvault.quality import bars as checks
 from barvault.research.statistics import clamp
-from barvault.scratch import materialize
+from barvault.scratch import Scratch
+from barvault.tables import BARS
 
 MEASURES = ("move", "opening_gap", "wicks", "activity", "average_price", "float_shares")
 
@@ -34,13 +38,26 @@ LEARNING_CLAMP = 4.0
 RIDGE = 0.1
 
 _PAIRS = list(combinations_with_replacement(MEASURES, 2))
+_VERSION = [*BARS.key, "ingested_at", "is_latest", "was_corrected"]
 
 
 def passing_bars(
-    bars: DataFrame, factors: DataFrame, securities: DataFrame, calendar: DataFrame
+    history: DataFrame, factors: DataFrame, securities: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """The traded bars with usable prices that no rule-based check faults, with their limits."""
-    judged = checks.with_listing_problem(checks.with_expected_preclose(bars, factors), securities)
+    """The traded versions that no rule-based check would fault if they were their bar's latest.
+
+    Adds `is_latest`, and `was_corrected`: whether the latest version has another, positive volume.
+    """
+    current = checks.with_expected_preclose(latest(history, BARS.key), factors).selectExpr(
+        *BARS.key, "expected_preclose", "ingested_at AS latest_at", "volume AS latest_volume"
+    )
+    versions = history.dropDuplicates([*BARS.key, "ingested_at"])
+    compared = splittable_join(versions, current, BARS.key).selectExpr(
+        "*",
+        "ingested_at = latest_at AS is_latest",
+        "(latest_volume > 0 AND latest_volume != volume) <=> true AS was_corrected",
+    )
+    judged = checks.with_listing_problem(compared, securities)
     faults = [
         bar.is_ohlc_inconsistent(),
         bar.is_pct_chg_mismatch(),
@@ -48,7 +65,7 @@ def passing_bars(
         checks.is_preclose_mismatch(),
         F.col("problem").isNotNull(),
     ]
-    sound = judged.where(bar.has_return() & has_rules() & ~F.greatest(*faults))
+    sound = judged.where(F.col("is_trading") & ~F.greatest(*faults))
     on_open_days = sound.join(F.broadcast(closed_days(calendar)), "event_date", "anti")
 
     days = numbered_days(calendar)
@@ -57,69 +74,83 @@ def passing_bars(
     return limited.where(~is_breach().eqNullSafe(True))
 
 
-def scaled_measures(passing: DataFrame) -> DataFrame:
-    """Each bar's `MEASURES` in units of its stock's usual deviation. An unknown one is 0."""
-    stock = Window.partitionBy("symbol")
-    measures = [value.alias(name) for name, value in _measures().items()]
-    centred = passing.select("symbol", "event_date", "board", *measures).withColumns(
-        {name: F.col(name) - F.avg(name).over(stock) for name in MEASURES}
-    )
+def measures(passing: DataFrame) -> DataFrame:
+    """Each version's `MEASURES`, null where unknown. Boards without rules count as one."""
+    board = F.when(has_rules(), F.col("board")).otherwise("other").alias("board")
+    # A new listing may move any distance, and a close exactly on its limit vouches for itself.
+    on_limit = closes_at("limit_up") | closes_at("limit_down")
+    is_lawful = ~F.col("is_band").eqNullSafe(False) | on_limit
+    values = [value.alias(name) for name, value in _measures().items()]
+    return passing.select(*_VERSION, board, is_lawful.eqNullSafe(True).alias("is_lawful"), *values)
+
 
-    def scaled(name: str) -> Column:
+def scale(measured: DataFrame) -> DataFrame:
+    """`measures` in units of their stock's usual deviation, with each day counted once."""
+
+    def with_means(rows: DataFrame, values: list[Column], into: str) -> DataFrame:
+        means = F.array(*map(F.avg, values)).alias(into)
+        stocks = rows.where("is_latest AND NOT is_lawful").groupBy("symbol").agg(means)
+        return splittable_join(rows, stocks, ["symbol"], "left")
+
+    def scaled(name: str, position: int) -> Column:
         # For normal data this is the standard deviation, but outliers sway it far less.
-        deviation = F.avg(F.abs(name)).over(stock) * math.sqrt(math.pi / 2)
+        deviation = F.col("spreads")[position] * math.sqrt(math.pi / 2)
         return F.coalesce(F.col(name) / F.greatest(deviation, F.lit(MIN_SCALE)), F.lit(0.0))
 
-    return centred.withColumns({name: scaled(name) for name in MEASURES})
+    centred = with_means(measured, [F.col(name) for name in MEASURES], "centres").withColumns(
+        {name: F.col(name) - F.col("centres")[n] for n, name in enumerate(MEASURES)}
+    )
+    spread = with_means(centred, [F.abs(name) for name in MEASURES], "spreads")
+    units = {name: scaled(name, position) for position, name in enumerate(MEASURES)}
+    tamed = {
+        name: F.when(F.col("is_lawful"), clamp(F.col(name), LEARNING_CLAMP)).otherwise(F.col(name))
+        for name in ("move", "opening_gap")
+    }
+    return spread.withColumns(units).withColumns(tamed).select(measured.columns)
 
 
 def fit(scaled: DataFrame) -> dict[str, list[float]]:
-    """Learn the ordinary bar of each of the few boards that have rules, as weights for `score`."""
+    """Learn the ordinary bar of each of the few boards, as weights for `score`."""
     clamped = {name: clamp(F.col(name), LEARNING_CLAMP) for name in MEASURES}
-    moments = F.array(*[F.avg(clamped[a] * clamped[b]) for a, b in _PAIRS])
-    learned = scaled.where(has_rules()).groupBy("board").agg(moments).collect()
+    products = [F.when(F.col("is_latest"), clamped[a] * clamped[b]) for a, b in _PAIRS]
+    moments = F.array(*[F.coalesce(F.avg(product), F.lit(0.0)) for product in products])
+    learned = scaled.groupBy("board").agg(moments).collect()
     return {board: _weights(found) for board, found in learned}
 
 
 def score(scaled: DataFrame, model: dict[str, list[float]]) -> DataFrame:
-    """Each bar's distance from its board's ordinary one, and its most unusual `measure`."""
+    """Each bar's distance from its board's ordinary one, and its most unusual, `top_measure`."""
     by_board = [F.when(F.col("board") == board, F.lit(found)) for board, found in model.items()]
     weights = F.coalesce(*by_board, F.lit(None).cast("array<double>"))
     terms = [F.col("_weights")[n] * F.col(a) * F.col(b) for n, (a, b) in enumerate(_PAIRS)]
     largest = F.greatest(*[F.abs(name) for name in MEASURES])
     measure = F.coalesce(*[F.when(F.abs(name) == F.col("_largest"), name) for name in MEASURES])
     return scaled.withColumns({"_weights": weights, "_largest": largest}).select(
-        "symbol",
-        "event_date",
-        "board",
-        F.sqrt(F.abs(sum(terms))).alias("score"),
-        measure.alias("measure"),
+        *_VERSION, F.sqrt(F.abs(sum(terms))).alias("score"), measure.alias("top_measure")
     )
 
 
-def anomaly_scores(passing: DataFrame, queue_length: int = 1000) -> DataFrame:
-    """`score` all `passing_bars`, and give the `queue_length` highest a `review_rank` from 1."""
-    scaled = materialize(scaled_measures(passing))
-    scored = score(scaled, fit(scaled))
-    key = ["symbol", "event_date"]
-    worst_first = [-F.col("score"), *map(F.col, key)]
-    queue = top_ranked(scored.select(*key, "score"), worst_first, queue_length, "review_rank")
-    return scored.join(queue.drop("score"), key, "left")
+def anomaly_scores(passing: DataFrame) -> DataFrame:
+    """`score` all `passing_bars`, and give every latest one a `review_rank`, 1 for the worst."""
+    worst_first = [F.desc("is_latest"), F.desc("score"), *map(F.col, [*BARS.key, "ingested_at"])]
+    with Scratch() as scratch:
+        scaled = scratch.table(scale(scratch.table(measures(passing))))
+        ranked = with_rank(score(scaled, fit(scaled)), worst_first, "review_rank")
+    return ranked.withColumn("review_rank", F.when(F.col("is_latest"), F.col("review_rank")))
 
 
 def _measures() -> dict[str, Column]:
     def log_ratio(top: Column | str, bottom: Column | str) -> Column:
-        return F.log(F.try_divide(top, bottom))
+        ratio = F.try_divide(top, bottom)
+        return F.when(ratio < math.inf, F.log(ratio))
 
-    # A new listing may move any distance, and a close exactly on its limit vouches for itself.
-    is_free_move = ~F.col("is_band") & ~closes_at("limit_up") & ~closes_at("limit_down")
     body = ("open_price", "close_price")
     above = log_ratio("high_price", F.greatest(*body))
     below = log_ratio(F.least(*body), "low_price")
     midpoint = (F.col("open_price") + F.col("close_price")) / 2
     return {
-        "move": F.when(is_free_move, log_ratio("close_price", "preclose")),
-        "opening_gap": F.when(is_free_move, log_ratio("open_price", "preclose")),
+        "move": log_ratio("close_price", "preclose"),
+        "opening_gap": log_ratio("open_price", "preclose"),
         "wicks": F.when(midpoint.isNotNull(), above + below),
         "activity": F.log("volume"),
         "average_price": log_ratio("amount", F.col("volume") * midpoint),

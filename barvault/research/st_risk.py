@@ -4,22 +4,19 @@ Warnings follow losses, so the features describe a stock's recent drift, and how
 turnover compare with its own past. They use no bar later than the one they describe.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import daily_return, has_return
+from barvault.research.evaluation import area_under_roc, share_true
 from barvault.research.statistics import clamp
 from barvault.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # An example needs this many bars behind it, and is labelled by as many ahead.
 HORIZON = 20
 
@@ -91,7 +88,7 @@ def fit(training: DataFrame) -> Column:
 
     Without both labels there is nothing to learn, and the score is the share of true labels.
     """
-    share = _share_true(training)
+    share = share_true(training)
     if share in (None, 0, 1):
         return F.lit(float(share or 0))
     vector = array_to_vector("features").alias("features")
@@ -107,12 +104,7 @@ def backtest(bars: DataFrame, split: date) -> Backtest:
     score = fit(known.where(F.col("label_date") < split))
     held_out = known.where(F.col("event_date") >= split)
     scores = held_out.select("symbol", "event_date", "label", score.alias("score"))
-    auc = None
-    if _share_true(scores) not in (None, 0, 1):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-        auc = evaluator.evaluate(scores.withColumn("label", F.col("label").cast("double")))
-    log.info("risk-warning model: area under the ROC curve from %s on is %s", split, auc)
-    return Backtest(scores, auc)
+    return Backtest(scores, area_under_roc(scores))
 
 
 def _in_order() -> WindowSpec:
@@ -121,7 +113,3 @@ def _in_order() -> WindowSpec:
 
 def _running_total(value: Column) -> Column:
     return F.sum(value).over(_in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def _share_true(rows: DataFrame) -> float | None:
-    return rows.agg(F.avg(F.col("label").cast("double"))).first()[0]

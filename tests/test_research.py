@@ -254,9 +254,45 @@ def test_planted_oddities_head_the_review_queue_and_rule_breakers_are_left_out(s
         frame(spark, SECURITIES, [security(list_date="2024-01-01")]),
         frame(spark, CALENDAR, days),
     )
-    scored = anomalies.anomaly_scores(passing, queue_length=2)
+    scored = anomalies.anomaly_scores(passing)
     assert set(rows) - set(listed(scored, "event_date")) == {"2024-05-14"}
-    assert listed(scored.dropna(), "event_date", "measure") == [
+    assert listed(scored.where("review_rank <= 2"), "event_date", "top_measure") == [
         ("2024-03-05", "average_price"),
         ("2024-04-09", "wicks"),
     ]
+
+
+def test_each_version_is_judged_by_its_own_values(spark):
+    def version(text, number, **cells):
+        return bar(text, ingested_at=f"2025-01-0{number}", **cells)
+
+    history = [
+        *[version("2024-01-02", 1, volume=1)] * 2,
+        version("2024-01-02", 2),
+        version("2024-01-03", 1),
+        version("2024-01-03", 2, volume=0),
+        version("2024-01-04", 1, preclose=10.5),
+        version("2024-01-04", 2, close_price=None),
+    ]
+    others = [(FACTORS, []), (SECURITIES, [security()]), (CALENDAR, calendar("2024-01-01", 7))]
+    tables = [frame(spark, table, rows) for table, rows in [(BARS, history), *others]]
+    scored = anomalies.anomaly_scores(anomalies.passing_bars(*tables))
+    assert listed(scored.dropna(subset="score"), "event_date", "is_latest", "was_corrected") == [
+        ("2024-01-02", False, True),
+        ("2024-01-02", True, False),
+        ("2024-01-03", False, False),
+        ("2024-01-04", True, False),
+    ]
+
+
+def test_every_latest_bar_is_ranked_and_the_score_finds_bad_data(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    scored = plans.bar_anomaly_scores(session, sample_dir)
+    rows = sorted(scored.collect(), key=lambda row: (-row.score, row.symbol, row.event_date))
+    ranks = [row.review_rank for row in rows if row.is_latest]
+    assert len(ranks) > 10_000 and ranks == list(range(1, len(ranks) + 1))
+    assert {row.review_rank for row in rows if not row.is_latest} == {None}
+    areas = scored.schema["score"].metadata
+    assert len(areas) == 2 and min(areas.values()) >= 0.8
+    assert capsys.readouterr().err.count("area under the ROC curve") == 2
