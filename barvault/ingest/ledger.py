@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barvault.ingest.run import Run
 from barvault.operators import ranges
 from barvault.operators.joins import splittable_join
+from barvault.operators.timeline import with_previous
 from barvault.tables import LEDGER
 
 # Dataset names in the ledger.
@@ -91,6 +92,37 @@ def run_summary(ledger: DataFrame) -> DataFrame:
     return totals.withColumn("status", F.when(F.col("failures") > 0, "partial").otherwise("ok"))
 
 
+def run_failures(ledger: DataFrame) -> DataFrame:
+    """Each key that failed in each run: its first error, its failures in a row, and its recovery.
+
+    An attempt is all that one run logged for one key. The attempts after one success, up to and
+    including the next, form a streak; so no task has to hold all attempts of a much-tried key.
+    """
+    details = ("start_date", "end_date", "error_text")
+    nulls_last = [x for name in details for x in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+    attempts = ledger.distinct().groupBy("run_id", *KEY).agg(
+        F.min("ingested_at").alias("run_at"),
+        F.count("*").alias("n_ranges"),
+        F.count_if(failed()).alias("failed_ranges"),
+        F.min(F.when(failed(), F.struct(*nulls_last))).alias("first_error"),
+    )
+    is_ok = F.col("failed_ranges") == 0
+    marked = attempts.withColumn("success", F.when(is_ok, F.array("run_id")))
+    in_order = with_previous(marked, KEY, "run_at", "success", ties=["run_id"]).withColumn(
+        "streak", F.coalesce("previous", F.array())
+    )
+    streaks = in_order.groupBy(*KEY, "streak").agg(
+        F.min("position").alias("first"),
+        F.max(F.when(is_ok, F.col("run_at"))).alias("recovered_at"),
+    )
+    return splittable_join(in_order.where(~is_ok), streaks, [*KEY, "streak"]).select(
+        *attempts.columns[:-1],
+        *[f"first_error.{name}" for name in details],
+        (F.col("position") - F.col("first") + 1).alias("failures_in_a_row"),
+        "recovered_at",
+    )
+
+
 def unresolved_failures(ledger: DataFrame) -> DataFrame:
     """The retry list: per key, the failed fetches that no single later success has covered.
 

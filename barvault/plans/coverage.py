@@ -28,6 +28,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.run_summary(Store(spark, data_dir).read(LEDGER))
 
 
+def run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys failed in each run and why, for how long they had, and when they recovered."""
+    return ledger.run_failures(Store(spark, data_dir).read(LEDGER))
+
+
 def unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose failed fetches no later run has made good."""
     return ledger.unresolved_failures(Store(spark, data_dir).read(LEDGER))

@@ -81,3 +81,21 @@ WEEKLY_SAMPLE_DATES = f"""
     SELECT date_trunc('week', event_date)::DATE AS week_start, max(event_date) AS sample_date
     FROM {CALENDAR}
     WHERE is_trading_day AND event_date BETWEEN {REQUEST_START} AND DATE '2026-12-09' GROUP BY 1"""
+
+RUN_FAILURES = """
+    WITH entries AS (SELECT DISTINCT * FROM ingest_log),
+    attempts AS (
+        SELECT run_id, dataset, log_key, min(ingested_at) AS run_at, count(*) AS n_ranges,
+            count(*) FILTER (status = 'error') AS failed_ranges,
+            row_number() OVER (PARTITION BY dataset, log_key ORDER BY run_at, run_id) AS number
+        FROM entries GROUP BY run_id, dataset, log_key),
+    placed AS (
+        SELECT *, max(if(failed_ranges = 0, number, 0)) OVER history AS last_success,
+            min(if(failed_ranges = 0, run_at, NULL))
+                OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_at
+        FROM attempts WINDOW history AS (PARTITION BY dataset, log_key ORDER BY number)),
+    errors AS (SELECT DISTINCT ON (run_id, dataset, log_key) * FROM entries WHERE status = 'error'
+        ORDER BY start_date NULLS LAST, end_date NULLS LAST, error_text NULLS LAST)
+    SELECT run_id, dataset, log_key, run_at, n_ranges, failed_ranges, start_date, end_date,
+        error_text, number - last_success AS failures_in_a_row, recovered_at
+    FROM placed JOIN errors USING (run_id, dataset, log_key)"""

@@ -4,18 +4,18 @@ import logging
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barvault import scratch
 from barvault.functions import symbols
-from barvault.ingest import ledger, worklist
+from barvault.ingest import changes, ledger, worklist
 from barvault.ingest.delivery import Extracts
 from barvault.ingest.loader import SYMBOL_FEEDS
 from barvault.operators.versions import keep_last
 from barvault.plans.coverage import backfill_worklist
 from barvault.plans.defaults import REQUEST_END
-from barvault.quality import master_data, profile
+from barvault.quality import master_data, profile, pulls
 from barvault.session import side_by_side
 from barvault.sources.feeds import ARRIVAL_ORDER, FEEDS, RAW_BARS, RAW_LISTINGS, Feed
 from barvault.sources.landing import LandingZone
@@ -64,9 +64,12 @@ def scan_raw(spark: SparkSession, data_dir: str, end: date = REQUEST_END) -> Dat
 def conform_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar feed typed for the store. Rows without a key are marked, and counted in a warning."""
     typed = RAW_BARS.typed(Extracts(spark, data_dir).read(RAW_BARS))
-    if rejected := typed.dropna(subset="reject_reason").count():
+    tally = Observation()
+    counted = typed.observe(tally, F.count("reject_reason").alias("rejected"))
+    batch = scratch.materialize(counted.select("row_id", *BARS.content, "reject_reason"))
+    if rejected := tally.get["rejected"]:
         log.warning("%d rows of %s have no valid key", rejected, RAW_BARS.name)
-    return typed.select("row_id", *BARS.content, "reject_reason")
+    return batch
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +79,20 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading would do with the rows of every pull. Unused rows get a warning."""
+    extracts, store = Extracts(spark, data_dir), Store(spark, data_dir)
+
+    def audit(feed: Feed) -> DataFrame:
+        current = store.latest(feed.target, missing_ok=True)
+        counts = scratch.materialize(pulls.audit_pulls(extracts.read(feed), feed, current))
+        unused = counts.agg(F.sum("null_keys"), F.sum("repeats")).first()
+        changes.warn_of_unused_rows(feed.name, *unused)
+        return counts
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(audit, feed) for feed in FEEDS]))
+
+
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's bars with a repeated key collapsed to the row that arrived last."""
     accepted = RAW_BARS.accepted(Extracts(spark, data_dir).read(RAW_BARS))

@@ -6,12 +6,15 @@ from barvault.plans.common_sql import (
     CONTENT,
     FEED_BARS,
     FEED_FACTORS,
+    KEYS,
     REQUESTS,
     SECURITIES,
     TYPED_BARS,
     day,
+    flag,
     has_letters,
     is_bare,
+    latest,
     symbol,
 )
 from barvault.plans.coverage_sql import BACKFILL_WORKLIST
@@ -110,3 +113,56 @@ DROPPED_LISTINGS = f"""
     WHERE NOT EXISTS (
         FROM seen
         WHERE seen.symbol = s.symbol AND fetched_at = (SELECT max(fetched_at) FROM raw_listings))"""
+
+_TYPED_CALENDAR = f"""(
+    SELECT row_id, fetched_at, run_id, {day("calendar_date")} AS event_date,
+        {flag("is_trading_day")} AS is_trading_day, NULL::DATE AS publish_date
+    FROM raw_calendar)"""
+
+_TYPED_STOCKS = f"""(
+    SELECT row_id, fetched_at, run_id, {symbol("code")} AS symbol, code_name AS sec_name,
+        symbol[8:9] AS exchange_code, {BOARD} AS board, {day("ipo_date")} AS list_date,
+        {day("out_date")} AS delist_date, {flag("status")} AS is_listed, list_date AS event_date,
+        NULL::DATE AS publish_date
+    FROM raw_listings WHERE sec_type = '1')"""
+
+_TYPED_MEMBERS = f"""(
+    SELECT row_id, fetched_at, run_id, index_code, {day("update_date")} AS event_date,
+        {symbol("code")} AS symbol, code_name AS sec_name, NULL::DATE AS publish_date
+    FROM raw_index_members)"""
+
+
+def _audit(feed: str, table: str, typed: str) -> str:
+    key, content, is_listing = KEYS[table], f"row({CONTENT[table]})", feed == "raw_listings"
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in key.split(", "))
+    not_stock = "sec_type IS DISTINCT FROM '1'" if is_listing else "false"
+    no_beijing = "count(*) FILTER (exchange_code = 'BJ') = 0" if is_listing else "NULL::BOOLEAN"
+    return f"""(
+        WITH keyed AS (FROM {typed} WHERE {has_key}),
+        survivors AS (SELECT DISTINCT ON (run_id, {key}) * FROM keyed
+            ORDER BY fetched_at DESC, row_id DESC),
+        stored AS (SELECT {key}, {content} AS stored FROM {latest(table)}),
+        compared AS (
+            SELECT *, {content} AS now, coalesce(
+                lag({content}) OVER (PARTITION BY {key} ORDER BY fetched_at, row_id), stored) AS was
+            FROM survivors LEFT JOIN stored USING ({key}))
+        SELECT '{feed}' AS feed, r.run_id, count(*) AS n_rows,
+            count(*) FILTER ({not_stock}) AS not_stocks,
+            n_rows - not_stocks - count(k.row_id) AS null_keys,
+            count(k.row_id) - count(c.row_id) AS repeats,
+            count(c.row_id) - count(was) AS new_rows,
+            count(was) FILTER (was IS DISTINCT FROM now) AS revised_rows,
+            count(was) - revised_rows AS unchanged_rows, {no_beijing} AS no_beijing
+        FROM {feed} AS r LEFT JOIN (SELECT row_id FROM keyed) AS k ON k.row_id = r.row_id
+        LEFT JOIN compared AS c ON c.row_id = r.row_id GROUP BY r.run_id)"""
+
+
+PULL_AUDIT = " UNION ALL ".join(
+    [
+        _audit("raw_calendar", "trading_calendar", _TYPED_CALENDAR),
+        _audit("raw_listings", "securities", _TYPED_STOCKS),
+        _audit("raw_bars", "daily_bars", FEED_BARS),
+        _audit("raw_factors", "adjust_factors", FEED_FACTORS),
+        _audit("raw_index_members", "index_constituents", _TYPED_MEMBERS),
+    ]
+)

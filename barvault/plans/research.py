@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barvault.plans.defaults import MODEL_SPLIT
 from barvault.plans.series import daily_bars_adj
-from barvault.research import anomalies, outliers, peers, st_risk, statistics
+from barvault.research import anomalies, momentum, outliers, peers, st_risk, statistics
+from barvault.research.evaluation import area_under_roc, with_areas
+from barvault.scratch import materialized
 from barvault.sources.store import Store
 from barvault.tables import BARS, CALENDAR, CONSTITUENTS, FACTORS, SECURITIES
 
@@ -16,6 +19,17 @@ def trailing_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.trailing_stats(daily_bars_adj(spark, data_dir))
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly returns and turnover of momentum quintiles over the whole market."""
+    store = Store(spark, data_dir)
+    return momentum.quintile_backtest(
+        store.latest(BARS),
+        store.latest(FACTORS, missing_ok=True),
+        store.latest(SECURITIES),
+        store.latest(CALENDAR),
+    )
+
+
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's sensitivity to the equal-weight market."""
     return statistics.market_betas(Store(spark, data_dir).latest(BARS))
@@ -44,17 +58,32 @@ def trading_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def st_risk_model(spark: SparkSession, data_dir: str, split: date = MODEL_SPLIT) -> DataFrame:
-    """The chance of a coming risk warning for bars from `split` on, learned from earlier ones."""
-    return st_risk.backtest(Store(spark, data_dir).latest(BARS), split).scores
+    """The chance of a coming risk warning for bars from `split` on, learned from earlier ones.
+
+    The area under the ROC curve on those bars is reported.
+    """
+    backtest = st_risk.backtest(Store(spark, data_dir).latest(BARS), split)
+    return with_areas(backtest.scores, coming_warnings=backtest.auc)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each bar that passes every rule is, with the most suspect ranked for review."""
+    """How unusual each version that passes every rule is, with all latest ones ranked for review.
+
+    Reports how well the score finds versions that were later corrected, and outlying returns.
+    """
     store = Store(spark, data_dir)
     passing = anomalies.passing_bars(
-        store.latest(BARS),
+        store.read(BARS),
         store.latest(FACTORS, missing_ok=True),
         store.latest(SECURITIES),
         store.latest(CALENDAR, missing_ok=True),
     )
-    return anomalies.anomaly_scores(passing)
+    scores = anomalies.anomaly_scores(passing)
+    clipped = outliers.clipped_outliers(store.latest(BARS))
+    current = scores.where("is_latest").join(clipped, list(BARS.key), "left")
+    with materialized(current.selectExpr("score", "round_no IS NOT NULL AS label")) as outlying:
+        return with_areas(
+            scores,
+            corrected_versions=area_under_roc(scores.withColumn("label", F.col("was_corrected"))),
+            outlying_returns=area_under_roc(outlying),
+        )

@@ -1,6 +1,7 @@
 """DuckDB statements of the research results that have an exact answer."""
 
-from barvault.plans.common_sql import RETURNS
+from barvault.plans.common_sql import CALENDAR, RETURNS
+from barvault.plans.limits_sql import LIMIT_PRICES
 from barvault.plans.series_sql import DAILY_BARS_ADJ
 
 TRAILING_RETURN_STATS = f"""
@@ -11,6 +12,33 @@ TRAILING_RETURN_STATS = f"""
     WHERE is_trading AND close_price > 0 AND preclose > 0 AND back_adj_factor > 0
     WINDOW stock AS (PARTITION BY symbol ORDER BY event_date)"""
 
+MOMENTUM_BACKTEST = f"""
+    WITH dates AS (SELECT max(event_date) AS start_date FROM {CALENDAR}
+        WHERE is_trading_day GROUP BY date_trunc('week', event_date)),
+    periods AS (SELECT start_date, lead(start_date) OVER (ORDER BY start_date) AS end_date
+        FROM dates QUALIFY end_date <= (SELECT max(event_date) FROM daily_bars)),
+    stats AS (FROM ({TRAILING_RETURN_STATS}) JOIN ({DAILY_BARS_ADJ}) USING (symbol, event_date)),
+    bought AS (
+        SELECT symbol, start_date, end_date, close_hfq,
+            (5 * (row_number() OVER (week ORDER BY momentum_20, symbol) - 1)
+                // count(*) OVER week + 1)::INT AS quintile
+        FROM stats LEFT JOIN ({LIMIT_PRICES}) USING (symbol, event_date)
+        JOIN periods ON event_date = start_date
+        WHERE momentum_20 IS NOT NULL AND NOT is_st
+            AND (limit_up IS NULL OR limit_up - close_price > 1e-6)
+        WINDOW week AS (PARTITION BY start_date)),
+    quintiles AS (
+        SELECT b.start_date, b.quintile, b.end_date, count(*) AS n_stocks,
+            count(*) - count(earlier.symbol) AS n_entered,
+            avg(sold.close_hfq / b.close_hfq - 1) AS mean_ret
+        FROM bought AS b
+        ASOF JOIN stats AS sold ON b.symbol = sold.symbol AND b.end_date >= sold.event_date
+        LEFT JOIN bought AS earlier ON earlier.symbol = b.symbol
+            AND earlier.end_date = b.start_date AND earlier.quintile = b.quintile
+        GROUP BY ALL)
+    SELECT *, product(1 + mean_ret) OVER (PARTITION BY quintile ORDER BY start_date) AS net_value
+    FROM quintiles"""
+
 MARKET_BETA = f"""
     SELECT symbol, count(*) AS n_days,
         CASE WHEN count(DISTINCT market) > 1 THEN covar_pop(ret, market) / var_pop(market) END

@@ -1,24 +1,37 @@
 """Adjusted prices, risk warnings, suspensions and the views that offer them to SQL."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.market import prices, status
+from barvault.market import panel, prices, status
 from barvault.market.views import register_views
 from barvault.plans.defaults import KNOWN_AT
 from barvault.sources.store import Store
-from barvault.tables import BARS, FACTORS
+from barvault.tables import BARS, CALENDAR, FACTORS
 
 # The views of periods are dated by their starts.
 _VIEW_DATES = {"st_periods": "start_date", "index_membership": "first_seen"}
 
 
-def daily_bars_adj(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar with its factor, back- and forward-adjusted prices and daily return."""
-    return prices.adjusted_bars(*_bars_and_factors(spark, data_dir))
+def daily_bars_adj(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Every bar with its factor, back- and forward-adjusted prices and daily return.
+
+    `start` and `end` limit the bars that are read. Factors of any date still apply.
+    """
+    store = Store(spark, data_dir)
+    bars = store.latest(BARS, since=start, until=end)
+    return prices.adjusted_bars(bars, store.latest(FACTORS, missing_ok=True))
+
+
+def filled_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock on every trading day of its life, with its last adjusted close carried on."""
+    adjusted = prices.back_adjusted(*_bars_and_factors(spark, data_dir))
+    return panel.filled_panel(adjusted, Store(spark, data_dir).latest(CALENDAR))
 
 
 def adjusted_bars_as_known_at(

@@ -1,6 +1,6 @@
 """DuckDB statements of adjusted prices, risk warnings, suspensions and views."""
 
-from barvault.plans.common_sql import BARS, FACTORS, KEYS, KNOWN_AT, latest
+from barvault.plans.common_sql import BARS, CALENDAR, FACTORS, KEYS, KNOWN_AT, latest
 
 
 def _with_factor(bars: str, factors: str) -> str:
@@ -26,6 +26,21 @@ def _adjusted(bars: str, factors: str) -> str:
 
 DAILY_BARS_ADJ = _adjusted(BARS, FACTORS)
 
+FILLED_DAILY_PANEL = f"""
+    WITH days AS (SELECT event_date, row_number() OVER (ORDER BY event_date) AS day_no
+        FROM {CALENDAR} WHERE is_trading_day),
+    bars AS (FROM ({DAILY_BARS_ADJ}) JOIN days USING (event_date)),
+    lives AS (SELECT symbol, min(day_no) AS first_no, max(day_no) AS last_no
+        FROM bars GROUP BY ALL),
+    grid AS (SELECT symbol, days.* FROM lives JOIN days ON day_no BETWEEN first_no AND last_no),
+    priced AS (FROM bars WHERE is_trading AND close_price > 0 AND back_adj_factor > 0)
+    SELECT g.symbol, g.event_date,
+        CASE WHEN b.day_no < g.day_no THEN 'missing' WHEN b.is_trading THEN 'traded'
+            ELSE 'suspended' END AS day_status,
+        b.is_st, p.event_date AS price_date, p.close_hfq, (g.day_no - p.day_no)::INT AS stale_days
+    FROM grid AS g ASOF JOIN bars AS b ON g.symbol = b.symbol AND g.day_no >= b.day_no
+    ASOF LEFT JOIN priced AS p ON g.symbol = p.symbol AND g.day_no >= p.day_no"""
+
 ADJUSTED_BARS_AS_KNOWN_AT = _adjusted(
     latest("daily_bars", KNOWN_AT), latest("adjust_factors", KNOWN_AT)
 )

@@ -1,5 +1,7 @@
 """Descriptive statistics of returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def return_quantiles(bars: DataFrame, securities: DataFrame, accuracy: int = 200
     return groups.agg(F.count("*").alias("n_returns"), *quantiles)
 
 
-def trailing_stats(adjusted: DataFrame, length: int = 20) -> DataFrame:
+def trailing_stats(adjusted: DataFrame, length: int = 20, keep: Sequence[str] = ()) -> DataFrame:
     """Momentum and volatility over each bar's last `length` traded bars. Nothing looks ahead."""
     in_order = Window.partitionBy("symbol").orderBy("event_date")
     trailing = in_order.rowsBetween(1 - length, Window.currentRow)
@@ -34,6 +36,7 @@ def trailing_stats(adjusted: DataFrame, length: int = 20) -> DataFrame:
         "event_date",
         momentum.alias(f"momentum_{length}"),
         F.when(is_full, F.stddev_samp("ret").over(trailing)).alias(f"volatility_{length}"),
+        *keep,
     )
 
 
