@@ -8,10 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barvault.ingest import ledger, maintenance
-from barvault.ingest.commands import ALL_JOBS, PRICE_JOBS, run_ingest
+from barvault.ingest.commands import ALL_JOBS, PRICE_JOBS, JobResult, run_ingest
 from barvault.ingest.delivery import AlreadyLanded, Extracts, Source
 from barvault.ingest.loader import Loader
-from barvault.ingest.run import DEFAULT_START, Run
+from barvault.ingest.run import DEFAULT_START, MARKET_OPENED, Run
 from barvault.market.views import register_views
 from barvault.plans.catalog import all_plans
 from barvault.quality.report import SavedReport, save_report
@@ -19,7 +19,6 @@ from barvault.session import build_session
 from barvault.sources.feeds import RAW_BARS
 from barvault.sources.store import Store
 from barvault.streaming.bars import BarIngest
-from barvault.streaming.base import arriving
 
 JOB_GROUPS = {
     "all": ALL_JOBS,
@@ -47,17 +46,16 @@ def _ingest(store: Store, args: argparse.Namespace) -> int:
         store,
         _source(store, args),
         jobs=JOB_GROUPS[args.jobs],
-        start=args.start,
+        start=args.start or DEFAULT_START,
         end=args.end,
         symbols=args.symbols,
         refetch=args.refetch,
-        landed_since=args.landed_since,
+        calendar_start=args.start if args.start and args.jobs == "calendar" else MARKET_OPENED,
         report=args.report,
     )
     print(f"run {result.run.run_id}")
     for job in result.jobs:
-        counts = f"{job.rows_fetched:,} fetched, {job.rows_inserted:,} inserted"
-        print(f"{job.job}: {job.status}; {job.error or f'{counts}, {job.failed_keys} keys failed'}")
+        _print_job(job)
     if result.report:
         _print_report(result.report)
     return int(result.failed)
@@ -73,7 +71,7 @@ def _report(store: Store, args: argparse.Namespace) -> None:
 
 
 def _sql(store: Store, args: argparse.Namespace) -> None:
-    register_views(store, args.known_at)
+    register_views(store, args.known_at, args.start, args.end)
     _emit(store.spark.sql(args.query), args.output)
 
 
@@ -84,9 +82,8 @@ def _query(store: Store, args: argparse.Namespace) -> None:
 
 
 def _follow(store: Store, args: argparse.Namespace) -> None:
-    landed = arriving(store.spark, RAW_BARS, store.landing.path(RAW_BARS))
     job = BarIngest(store, f"{store.root}/streams/bar-ingest")
-    job.start(landed, every=args.every).awaitTermination()
+    job.start(store.landing.path(RAW_BARS), every=args.every).awaitTermination()
 
 
 def _compact(store: Store, args: argparse.Namespace) -> None:
@@ -104,6 +101,16 @@ def _emit(rows: DataFrame, output: str | None) -> None:
         rows.show(PRINTED_ROWS, truncate=False)
 
 
+def _print_job(job: JobResult) -> None:
+    counts = f"{job.rows_fetched:,} fetched, {job.rows_inserted:,} inserted"
+    outcome = job.error or f"{counts}, {job.failed_keys} keys failed"
+    print(f"{job.job}: {job.status}; {outcome} ({job.seconds:.1f} s)")
+    for key, error in job.key_errors.items():
+        print(f"  {key}: {error}")
+    if unnamed := job.failed_keys - len(job.key_errors):
+        print(f"  and {unnamed:,} more, which the query run_failures lists")
+
+
 def _print_report(report: SavedReport) -> None:
     report.metrics().orderBy("table_name", "metric", "dimension").show(PRINTED_ROWS, truncate=False)
     print(f"report saved in {report.path}")
@@ -124,13 +131,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add_command("ingest", _ingest, "load what the store lacks, then audit it")
     ingest.add_argument("jobs", choices=JOB_GROUPS)
     ingest.add_argument("--extracts", help="a folder of vendor extracts to land first")
-    ingest.add_argument("--start", type=date.fromisoformat, default=DEFAULT_START)
+    ingest.add_argument(
+        "--start",
+        type=date.fromisoformat,
+        help=f"default: {DEFAULT_START}; the calendar starts {MARKET_OPENED} unless loaded alone",
+    )
     ingest.add_argument("--end", type=date.fromisoformat, help="default: yesterday")
     ingest.add_argument(
         "-s", "--symbol", dest="symbols", action="append", help="in any spelling; repeatable"
     )
     ingest.add_argument("--refetch", action="store_true", help="load covered prices again")
-    ingest.add_argument("--landed-since", type=date.fromisoformat, help="skip older pulls")
     ingest.add_argument("--no-report", dest="report", action="store_false")
 
     repair = add_command("repair", _repair, "load again the trading days that lack a bar")
@@ -144,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = add_command("sql", _sql, "run Spark SQL on the store's views")
     sql.add_argument("query")
     sql.add_argument("--known-at", type=datetime.fromisoformat, help="a past time, in UTC")
+    sql.add_argument("--start", type=date.fromisoformat, help="read no bars before this day")
+    sql.add_argument("--end", type=date.fromisoformat, help="read no bars after this day")
     sql.add_argument("--output", help="save the result as Parquet instead of printing it")
 
     query = add_command("query", _query, "run a ready-made query")

@@ -52,7 +52,8 @@ def revision_log(history: DataFrame) -> DataFrame:
     times = history.groupBy(*_BAR_KEY).agg(
         (F.min("ingested_at") < F.max("ingested_at")).alias("is_revised")
     )
-    # Most bars are never revised; only the others need their content shuffled and sorted.
+    # Most bars are never revised. This join shuffles them at most once, and not at all while the
+    # revised keys fit a broadcast, which spares them the three shuffles of whole rows below.
     versions = (
         splittable_join(history, times.where("is_revised"), _BAR_KEY, "semi")
         .dropDuplicates(_BAR_VERSION)

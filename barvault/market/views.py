@@ -1,6 +1,6 @@
 """Named views over a store, for ad hoc SQL."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from barvault.market import indexes, prices, status
 from barvault.sources.store import Store
@@ -16,15 +16,24 @@ VIEWS = {
 }
 
 
-def register_views(store: Store, known_at: datetime | None = None) -> list[str]:
+def register_views(
+    store: Store,
+    known_at: datetime | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> list[str]:
     """Offer the store's latest and derived views to `spark.sql`, and return their names.
 
     The views are queries, not copies. They show the store as it is now, or as it was at
     `known_at`; register them again after a load. A view whose table is absent is skipped, except
     that a store without factors has prices that need no adjusting.
+
+    With `start` or `end`, the views see only the bars of those days, and other years' folders are
+    not opened. Factors are never limited, since an old action affects every later price.
     """
+    days = {BARS: {"since": start, "until": end}}
     current = {
-        table: store.latest(table, known_at, missing_ok=True)
+        table: store.latest(table, known_at, missing_ok=True, **days.get(table, {}))
         for table in VERSIONED_TABLES
         if table is FACTORS or store.has(table)
     }

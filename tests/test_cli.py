@@ -1,9 +1,11 @@
-"""Commands other than loads, which `test_loads` runs."""
+"""The command line. `test_loads` runs whole loads through it."""
+
+import re
 
 from barvault import Store, cli
-from barvault.sources.feeds import RAW_BARS
-from barvault.tables import BARS
-from tests.building import bar, frame, listed, pulled, raw_bar, write
+from barvault.sources.feeds import RAW_BARS, RAW_CALENDAR, RAW_FACTORS
+from barvault.tables import BARS, CALENDAR, SECURITIES
+from tests.building import bar, frame, listed, pulled, raw_bar, raw_days, security, write
 
 
 def run(store: Store, *arguments) -> None:
@@ -23,3 +25,24 @@ def test_follow_catches_up_with_the_landing_zone(spark, store):
     store.landing.land(RAW_BARS, frame(spark, RAW_BARS, pulled([raw_bar("2024-01-02", "12")])))
     run(store, "follow")
     assert listed(store.read(BARS), "close_price") == [12.0]
+
+
+def test_the_calendar_starts_where_it_is_told_to(store, tmp_path):
+    write(tmp_path, RAW_CALENDAR, pulled(raw_days("2024-01-01", 4)))
+    run(store, "ingest", "calendar", "--start", "2024-01-03", "--extracts", tmp_path, "--no-report")
+    assert listed(store.read(CALENDAR), "event_date") == ["2024-01-03", "2024-01-04"]
+
+
+def test_a_partial_job_names_its_failed_keys_and_its_time(store, tmp_path, capsys):
+    write(store.root, SECURITIES, [security()])
+    write(store.root, BARS, [bar("2024-01-02", ingested_at="2999-01-01")])
+    write(tmp_path, RAW_BARS, pulled([raw_bar("2024-01-02", "11")]))
+    write(tmp_path, RAW_FACTORS, [])
+    run(store, "ingest", "prices", "--extracts", tmp_path, "--no-report")
+    expected = r"daily_bars: partial; .* 1 keys failed \([\d.]+ s\)\n  600001.SH: .* is not after"
+    assert re.search(expected, capsys.readouterr().out)
+
+
+def test_a_model_reports_how_good_it_is(spark, data_root, capsys):
+    run(Store(spark, data_root / "sf0.01"), "query", "st_risk_model")
+    assert re.search(r"ROC curve for coming_warnings: 0\.\d", capsys.readouterr().err)

@@ -3,16 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from barvault import Store
+from barvault import Extracts, Run, Store, register_views, save_report
 from barvault.market import prices, status
 from barvault.operators.joins import splittable_join
 from barvault.plans import feeds, history, limits, quality, series
+from barvault.sources import files
 from barvault.sources.bucketed import bucketed_by_symbol
+from barvault.sources.feeds import RAW_BARS
 from barvault.tables import BARS, FACTORS
-from tests.building import bar, day, frame
+from tests.building import bar, day, factor, frame, listed
 from tests.comparing import assert_same_rows
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
@@ -65,6 +67,54 @@ def test_a_recent_load_skips_the_folders_of_earlier_years(spark, store, explaine
     assert re.search(r"PartitionFilters: \[.*event_year#\d+ >= 2024", plan)
 
 
+def test_reading_one_day_opens_one_year_and_still_applies_older_factors(spark, store, explained):
+    days = ["2023-06-01", "2024-06-03", "2024-06-04", "2025-06-03"]
+    store.append(BARS, frame(spark, BARS, map(bar, days)))
+    store.append(FACTORS, frame(spark, FACTORS, [factor("2020-01-02", 2.0)]))
+    chosen = day("2024-06-03")
+    register_views(store, start=chosen, end=chosen)
+    adjusted = series.daily_bars_adj(spark, store.root, chosen, chosen)
+    for rows in (spark.table("daily_bars_latest"), spark.table("daily_bars_adj"), adjusted):
+        pruned = r"PartitionFilters: \[.*event_year#\d+ >= 2024.*event_year#\d+ <= 2024"
+        assert re.search(pruned, explained(rows, "formatted"))
+    assert listed(adjusted, "event_date", "close_hfq") == [("2024-06-03", 20.0)]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[tuple[str, str]]:
+    """The path and optimized plan of everything that is written during the test."""
+    found = []
+
+    def recording(write):
+        def record(writer, path, **options):
+            found.append((path, writer._df._jdf.queryExecution().sparkPlan().toString()))
+            write(writer, path, **options)
+
+        return record
+
+    for name in ("parquet", "json"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return found
+
+
+def test_the_report_scans_the_bars_three_times_and_frees_its_scratch_tables(
+    session, sample_dir, written_plans, tmp_path
+):
+    save_report(Store(session, sample_dir), Run(), str(tmp_path))
+    assert sum(plan.count("daily_bars.parquet") for _, plan in written_plans) == 3
+    left = [path for path, _ in written_plans if files.exists(session, path)]
+    assert len(left) == 3 and all(path.startswith(str(tmp_path)) for path in left)
+
+
+def test_a_batch_is_typed_and_its_rejects_are_counted_in_one_pass(
+    session, sample_dir, written_plans, explained, caplog
+):
+    typed = feeds.conform_batch(session, sample_dir)
+    plans = [plan for _, plan in written_plans] + [explained(typed)]
+    assert sum(plan.count("raw_bars.parquet") for plan in plans) == 1
+    assert f"{typed.dropna(subset='reject_reason').count()} rows of raw_bars" in caplog.text
+
+
 def test_series_from_bucketed_tables_need_no_shuffle(session, sample_dir, explained, tmp_path):
     store = Store(session, sample_dir)
     bars, factors = (
@@ -80,7 +130,7 @@ def test_series_from_bucketed_tables_need_no_shuffle(session, sample_dir, explai
 @pytest.mark.parametrize(
     "plan",
     [
-        feeds.conform_batch,
+        lambda session, folder: RAW_BARS.typed(Extracts(session, folder).read(RAW_BARS)),
         feeds.dedup_keep_last,
         feeds.duplicate_keys,
         limits.limit_breaches,
