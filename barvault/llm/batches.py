@@ -79,13 +79,16 @@ def parcels(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 
 def shard_count(rows: DataFrame, entries: float, per_shard: int) -> int:
     """Enough shards to keep each near `per_shard` entries and every shuffle partition busy."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(entries / per_shard))
+    return max(_shuffle_partitions(rows), math.ceil(entries / per_shard))
 
 
 def merge_parcels(
-    rows: DataFrame, n_shards: int, merge: Callable[[pa.Table], pa.RecordBatch], schema: str
+    rows: DataFrame, merge: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Bring the `parcels` of each shard to a task of its own, and merge them there."""
-    shards = rows.repartitionById(n_shards, "shard").groupBy("shard")
+    """Merge the `parcels` of each shard. Shards are dealt to tasks in turn, so evenly."""
+    shards = rows.repartitionById(_shuffle_partitions(rows), "shard").groupBy("shard")
     return shards.applyInArrow(lambda shard: pa.table(merge(shard)), schema)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -41,7 +41,6 @@ def estimated_at_least(rows: DataFrame, count: int, n_rows: int) -> DataFrame:
     )
     sketch = merge_parcels(
         partition_sketches,
-        n_shards,
         partial(_merge_shard, least=count),
         ", ".join(f"{name} long" for name in ["block", *_ROWS]),
     )

@@ -45,11 +45,10 @@ def count_unique(texts: DataFrame, width: int, share: float, n_shingles: int) ->
     )
     counts = batches.merge_parcels(
         claims,
-        n_shards,
         partial(_count_uncontested, n_shards=n_shards),
         "shard int, tags array<long>, counts array<int>",
     )
-    return batches.merge_parcels(counts, n_shards, _add_up, "tag long, n_unique long")
+    return batches.merge_parcels(counts, _add_up, "tag long, n_unique long")
 
 
 def _claims(
