@@ -16,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barvault.llm.batches import flat, text_chunks
 from barvault.llm.tokens import Words, scramble
@@ -25,6 +26,7 @@ _WORD_ROWS = 1 << 15
 _FORM_ROWS = 1 << 12
 _CELLS = (_WORD_ROWS + _FORM_ROWS) * DIMENSIONS
 _SHARDS = 64
+_PARTITIONS_PER_WAVE = 256
 _SIGNS = (1, -1, 1, -1)
 
 _CHARACTER_CLASSES = [
@@ -42,10 +44,17 @@ _CLASS_OF_BYTE = np.array(
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each row of words or forms, from every word of every `text`; 9 MB."""
+    """A unit vector for each row of words or forms, from every word of every `text`; 9 MB.
+
+    The partitions' sums are added up in shards, first within waves of partitions and then overall.
+    """
     schema = "shard int, sums array<long>"
     partial_sums = docs.select("text").mapInArrow(_sum_contexts, schema)
-    totals = partial_sums.repartitionById(_SHARDS, "shard").mapInArrow(_add_up, schema)
+    waves = partial_sums.withColumn("wave", F.floor(F.spark_partition_id() / _PARTITIONS_PER_WAVE))
+    wave_sums = waves.groupBy("shard", "wave").applyInArrow(
+        lambda wave: pa.Table.from_batches(_add_up(wave.to_batches())), schema
+    )
+    totals = wave_sums.repartitionById(_SHARDS, "shard").mapInArrow(_add_up, schema)
     shards = totals.toArrow().sort_by("shard")
     sums = flat(shards["sums"]) if len(shards) else np.zeros(_CELLS)
     # The square root keeps the commonest neighbours from drowning out all others.
