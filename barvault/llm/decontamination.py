@@ -25,7 +25,7 @@ from barvault.llm.documents import row_key, without_rows
 from barvault.llm.prefix_sums import with_prefix_sums
 from barvault.llm.tokens import WHITESPACE, Words
 from barvault.llm.workspace import workspace
-from barvault.scratch import materialize
+from barvault.scratch import Scratch, materialize
 
 SEED_WORDS = 3
 MIN_ITEM_WORDS = 6
@@ -79,8 +79,8 @@ def _matches(
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
     schema = ", ".join(["doc_id long, row_key binary", *(f"{x} long" for x in _MATCH_COLUMNS)])
     found = []
-    with workspace(docs.sparkSession):
-        for items in _blocks(benchmark, block_bytes):
+    with workspace(docs.sparkSession) as scratch:
+        for items in _blocks(benchmark, block_bytes, scratch):
             words = _plain_words(items["text"].combine_chunks())
             index = _SeedIndex(words, _word_frequencies(texts, words.hashes))
             required = np.clip(min_similarity * words.counts, MIN_ITEM_WORDS, enough) * MATCH
@@ -90,10 +90,11 @@ def _matches(
     return reduce(DataFrame.union, found)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int, scratch: Scratch) -> Iterator[pa.Table]:
     """The distinct items, in blocks that exceed `block_bytes` by less than one item."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
-    summed = with_prefix_sums(items.withColumn("size", F.octet_length("text")), ["item_id", "text"])
+    sized = items.withColumn("size", F.octet_length("text"))
+    summed = with_prefix_sums(sized, ["item_id", "text"], scratch.table)
     block = F.floor(F.col("size_before") / block_bytes)
     for (number,) in sorted(summed.select(block).distinct().collect()) or [(0,)]:
         yield summed.where(block == number).select("item_id", "text").toArrow()

@@ -12,7 +12,7 @@ from barvault.llm.documents import whole_text, words
 from barvault.llm.prefix_sums import with_prefix_sums
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialize
+from barvault.scratch import Scratch, materialize
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -55,7 +55,7 @@ class Mix:
             self._sizes = materialize(docs.select("doc_id", _origin(), self._draw, size))
             sources = scratch.table(_sources(self._sizes, weights))
             targets = _with_targets(sources, share, max_epochs)
-            self._plans = materialize(_with_cutoffs(targets, self._sizes))
+            self._plans = materialize(_with_cutoffs(targets, self._sizes, scratch))
 
     def report(self) -> DataFrame:
         """Per row: `doc_id`, `size`, `source_size`, `target`, the words `taken`, and `copies`."""
@@ -108,10 +108,10 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
     )
 
 
-def _with_cutoffs(targets: DataFrame, sizes: DataFrame) -> DataFrame:
+def _with_cutoffs(targets: DataFrame, sizes: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the last draw that each source takes for the fraction of an epoch that is left."""
     draws = sizes.groupBy("origin", "draw").agg(F.sum("size").alias("size"))
-    summed = with_prefix_sums(draws, ["origin", "draw"])
+    summed = with_prefix_sums(draws, ["origin", "draw"], scratch.table)
     starts = summed.groupBy("origin").agg(F.min("size_before").alias("start"))
     rest = F.col("target") - F.col("whole_epochs") * F.col("source_size")
     middle = F.col("size_before") - F.col("start") + F.col("size") / 2

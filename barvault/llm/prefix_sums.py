@@ -1,6 +1,6 @@
 """Running totals over a whole table, without passing the table through one task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -16,17 +16,23 @@ from barvault.scratch import materialize
 _ADDED = ["part", "rows_before", "size_before"]
 
 
-def with_prefix_sums(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_prefix_sums(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    write_down: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add `rows_before` and `size_before`: the number and total `size` of the rows that precede.
 
     Rows are partitioned by ranges of `order` and summed up within each partition. Then each
     partition is shifted by the totals of those before it; these totals, one row per partition, are
     all that is collected. Rows that tie in `order` follow each other in any order.
+
+    Ranges come from a sample, so the partitions are fixed by `write_down` before they are used.
     """
     # The input partition splits a run of ties, and unlike a random salt it is the same on a retry.
     ranged = rows.withColumn("part", F.spark_partition_id()).repartitionByRange(*order, "part")
     schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in _ADDED)])
-    local = materialize(
+    local = write_down(
         ranged.sortWithinPartitions(*order).drop("part").mapInArrow(_sum_up, schema.toNullable())
     )
     totals = sorted(local.groupBy("part").agg(F.count("*"), F.sum("size")).collect())

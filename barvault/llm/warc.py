@@ -81,7 +81,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     payload, and the id of the record that holds it in `original_id`.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    return reader.load(folder).select("content").mapInArrow(
+    return reader.load(files.literally(folder)).select("content").mapInArrow(
         _parse,
         "page_id long, url string, record_type string, record_id string, original_id string,"
         " payload binary",
@@ -171,7 +171,7 @@ def _write_frames(frames: DataFrame, folder: str) -> None:
     frames.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", 0).text(
         folder, compression="none", lineSep=warc_records.EMPTY_FRAME.decode("ascii")
     )
-    for path in files.matching(spark, f"{folder}/part-*.txt"):
+    for path in files.matching(spark, f"{files.literally(folder)}/part-*.txt"):
         files.move(spark, path, path.removesuffix(".txt") + SUFFIX)
 
 
