@@ -42,16 +42,18 @@ def require_in_every_file(rows: DataFrame, table: Table) -> None:
     every marker, so its rows are not read.
     """
     faulty = rows.where(reduce(or_, _absences(table).values()))
-    complaints = faulty.select(_complaint(table).alias("complaint")).orderBy("complaint")
-    for (complaint,) in complaints.take(1):
+    complaints = faulty.select(_complaint(table, F.col("_metadata.file_path")).alias("complaint"))
+    for (complaint,) in complaints.orderBy("complaint").take(1):
         raise MissingColumns(complaint)
 
 
 def refusing_gaps(rows: DataFrame, table: Table) -> DataFrame:
     """Files read with the `marking_schema`, made to fail as soon as one lacks a column."""
     is_faulty = reduce(or_, _absences(table).values())
-    checked = rows.where(F.when(is_faulty, F.raise_error(_complaint(table))).otherwise(True))
-    return unmarked(checked)
+    # Spark takes `input_file_name` for non-deterministic. So it moves no other filter before this
+    # one, and derives no constraints from it, whose number would double with every column.
+    refusal = F.raise_error(_complaint(table, F.input_file_name()))
+    return unmarked(rows.where(F.when(is_faulty, refusal).otherwise(True)))
 
 
 def unmarked(rows: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def _absences(table: Table) -> dict[str, Column]:
     }
 
 
-def _complaint(table: Table) -> Column:
+def _complaint(table: Table, file: Column) -> Column:
     names = F.concat_ws(", ", *[F.when(absent, name) for name, absent in _absences(table).items()])
     text = f"{table.name} requires the columns: %s (absent from %s)"
-    return F.format_string(text, names, "_metadata.file_path")
+    return F.format_string(text, names, file)
