@@ -14,6 +14,8 @@ def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read feed files by their declared schema. `MissingColumns` is raised if any lacks some."""
     rows = spark.read.schema(layout.marking_schema(feed)).parquet(path)
     layout.require_in_every_file(rows, feed)
+    # This covers the types, and a batch without any row.
+    feed.require_layout(spark.read.parquet(path))
     return layout.unmarked(rows)
 
 

@@ -9,6 +9,7 @@ from barvault.ingest import maintenance
 from barvault.plans.feeds import conform_batch
 from barvault.sources.feeds import FEEDS, RAW_BARS, RAW_LISTINGS
 from barvault.sources.layout import marking_schema, require_in_every_file
+from barvault.sources.pull_index import PullIndex
 from barvault.tables import BARS, CALENDAR, LEDGER, SECURITIES, MissingColumns
 from tests.building import (
     at,
@@ -99,6 +100,20 @@ def test_an_old_pull_is_opened_only_when_it_answers_a_new_range(spark, tmp_path)
     assert listed(store.landing.rejects(RAW_BARS), "reject_reason") == ["bad_date"]
 
 
+def test_files_are_found_whatever_their_names(spark, store, tmp_path):
+    names = ["a pull", "100%", "it's [1]", "行情", "a%20b+c#"]
+    for n, name in enumerate(names):
+        rows = pulled([raw_bar("2024-01-02")], first_row_id=n)
+        extract = write(tmp_path, RAW_BARS, pulled(rows, "2025-01-02", n))
+        for path in (extract, land(store, RAW_BARS, rows)):
+            path.rename(path.with_stem(name))
+    Extracts(spark, tmp_path).land(RAW_BARS, store.landing)
+    index = PullIndex(store.landing, RAW_BARS)
+    index.catch_up()
+    found = index.answer(frame(spark, LEDGER, [attempt("2024-01-01", "2024-01-02")]))
+    assert (found.rows.count(), found.years) == (2 * len(names), [2024])
+
+
 def test_an_extract_that_has_landed_is_not_compared_again(spark, store, tmp_path):
     write(tmp_path, RAW_BARS, pulled([raw_bar("2024-01-02")]))
     Extracts(spark, tmp_path).land(RAW_BARS, store.landing)
