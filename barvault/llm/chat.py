@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from barvault.llm.documents import digest, whole_text
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
+from barvault.operators.ranking import with_rank
 from barvault.scratch import materialize
 
 PART_TURNS = 10_000
 _LAST = (1 << 63) - 1
 _LANES = ["low", "high"]
+_TURN = ["conv_id", "turn", "content"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -48,24 +51,24 @@ def format_conversations(
     `turns` has `conv_id`, `turn`, `role` and `text`. Conversations are compared by their roles and
     texts in order, whatever their turn numbers. Of equal ones the least id stays. Returns
     `conv_id`, `part`, `n_turns`, `n_logged`, the number of equal conversations, and `text`. Each
-    `part_turns` turn numbers make one part, so that no row grows without bound; an ordinary
+    `part_turns` turns make one part, so that no row grows without bound; an ordinary
     conversation is part 0 alone.
 
     Rows without a `conv_id` belong to no conversation and are left out. A null turn number comes
-    last in part 0, a null role is `unknown` and a null text is empty; long texts stay whole.
+    last, a null role is `unknown` and a null text is empty; long texts stay whole.
     Repeated rows count once, and different rows with one number are ordered by their hashes.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    cleaned = _cleaned(turns, part_turns)
+    cleaned = _cleaned(turns)
     with workspace(turns.sparkSession) as scratch:
-        numbered = scratch.table(_numbered(cleaned))
-        maximal = materialize(_maximal(scratch.table(_prefix_hashes(numbered))))
+        numbered = scratch.table(_numbered(cleaned, part_turns))
+        maximal = _maximal(scratch.table(_prefix_hashes(numbered)))
+        kept = materialize(numbered.select(_PART).distinct().join(maximal, "conv_id"))
+        # This is usually empty, so that the texts are shuffled only to be gathered.
+        later = materialize(numbered.where("part > 0").select(*_TURN, "part"))
     in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "role", "text")))
-    parts = (
-        splittable_join(cleaned, maximal, ["conv_id"])
-        .groupBy("conv_id", "part", "n_logged")
-        .agg(in_order.alias("turns"))
-    )
+    placed = splittable_join(cleaned, later, _TURN, "left").fillna({"part": 0})
+    parts = placed.groupBy(_PART).agg(in_order.alias("turns")).join(kept, _PART)
     return parts.select(
         "conv_id",
         "part",
@@ -75,10 +78,9 @@ def format_conversations(
     )
 
 
-def _cleaned(turns: DataFrame, part_turns: int) -> DataFrame:
+def _cleaned(turns: DataFrame) -> DataFrame:
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         whole_text().alias("text"),
@@ -87,27 +89,18 @@ def _cleaned(turns: DataFrame, part_turns: int) -> DataFrame:
     return rows.withColumn("content", F.hex(digest(content)))
 
 
-def _earlier_parts():
-    return Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-
+def _numbered(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each distinct turn's `position` in its conversation, its `part`, and whether it `is_last`.
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Each distinct turn's `position` in its conversation, and whether it `is_last`.
-
-    Turns are only ever sorted within a part. Totals per part carry the count across parts.
+    All turns are ranked together, by ranges, so no task has to sort a whole conversation.
     """
-    distinct = turns.select("conv_id", "part", "turn", "content").distinct()
-    parts = distinct.groupBy("conv_id", "part").count().select(
-        "conv_id",
-        "part",
-        F.coalesce(F.sum("count").over(_earlier_parts()), F.lit(0)).alias("before"),
-        F.sum("count").over(Window.partitionBy("conv_id")).alias("length"),
-    )
-    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", "content")
-    return (
-        distinct.join(parts, ["conv_id", "part"])
-        .withColumn("position", F.col("before") + F.row_number().over(in_part))
-        .select("conv_id", "part", "position", "content", F.expr("position = length AS is_last"))
+    ranked = with_rank(turns.select(_TURN).distinct(), [F.col(name) for name in _TURN], "rank")
+    ends = ranked.groupBy("conv_id").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    return splittable_join(ranked, ends, ["conv_id"]).selectExpr(
+        *_TURN,
+        "rank - first AS position",
+        f"(rank - first) div {part_turns} AS part",
+        "rank = last AS is_last",
     )
 
 
@@ -119,18 +112,18 @@ def _prefix_hashes(numbered: DataFrame) -> DataFrame:
     hashed = numbered.withColumns(
         {lane: F.xxhash64(F.lit(lane), "position", "content") for lane in _LANES}
     )
-    totals = hashed.groupBy("conv_id", "part").agg(*[F.bit_xor(x).alias(x) for x in _LANES])
+    totals = hashed.groupBy(_PART).agg(*[F.bit_xor(lane).alias(lane) for lane in _LANES])
+    parts = Window.partitionBy("conv_id").orderBy("part")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
-        "conv_id",
-        "part",
-        *[F.bit_xor(lane).over(_earlier_parts()).alias(f"{lane}_before") for lane in _LANES],
+        *_PART, *[F.bit_xor(lane).over(earlier).alias(f"{lane}_before") for lane in _LANES]
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
+    so_far = Window.partitionBy(_PART).orderBy("position")
     rolled = [
         F.bit_xor(lane).over(so_far).bitwiseXOR(F.coalesce(f"{lane}_before", F.lit(0))).alias(lane)
         for lane in _LANES
     ]
-    return hashed.join(carried, ["conv_id", "part"]).select("conv_id", "is_last", *rolled)
+    return hashed.join(carried, _PART).select("conv_id", "is_last", *rolled)
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

@@ -50,11 +50,13 @@ NEAR_DUPLICATES = r"""
 
 CHAT_TRANSCRIPTS = """
     WITH turns AS (
-        SELECT DISTINCT conv_id, greatest(turn // 10000, 0) AS part, turn,
-            coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+        SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
         FROM conversations WHERE conv_id IS NOT NULL),
-    keyed AS (SELECT *, sha256(concat_ws(':', length(role), role, text)) AS content FROM turns),
-    logs AS (SELECT conv_id, string_agg(content, '' ORDER BY part, turn NULLS LAST, content) AS log
+    keyed AS (SELECT *, sha256(concat_ws(':', length(role), role, text)) AS content,
+        (row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, content) - 1) // 10000
+            AS part
+        FROM turns),
+    logs AS (SELECT conv_id, string_agg(content, '' ORDER BY turn NULLS LAST, content) AS log
         FROM keyed GROUP BY conv_id),
     maximal AS (SELECT min(conv_id) AS conv_id, count(*) AS n_logged FROM logs
         WHERE NOT EXISTS (FROM logs longer

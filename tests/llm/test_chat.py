@@ -47,6 +47,14 @@ def test_prefixes_are_found_across_parts_and_turn_numberings(spark):
     assert found == expected
 
 
+def test_a_huge_conversation_with_tied_turns_is_rendered_in_bounded_parts(spark, many_partitions):
+    rows = [(conv_id, n % 2, "u", f"{n:04}") for conv_id in (1, 2) for n in range(2000)]
+    rows.append((2, 9, "a", "end"))
+    parts = sorted(format_conversations(turns(spark, rows), BRIEF, 500).collect())
+    assert [row[:3] for row in parts] == [(2, n, 500) for n in range(4)] + [(2, 4, 1)]
+    assert len(set("".join(row.text for row in parts).split("]"))) == 2002
+
+
 def test_odd_rows(spark):
     long = "x" * 10**6
     rows = [
