@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from barvault.operators.joins import splittable_join
 
 WHITESPACE = r"\x20\x09-\x0D"
+# Row keys have 16 bytes, so a broadcast of this many takes under 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 _DRAWS = 1 << 40
 
 
@@ -44,10 +46,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """`docs` with all its columns, less the rows whose `row_key` is in `unwanted`."""
+    """`docs` with all its columns, less the rows whose `row_key` is in the written `unwanted`.
+
+    Texts are shuffled only if the keys are too many to broadcast.
+    """
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    kept = splittable_join(keyed, unwanted.select("row_key"), ["row_key"], "left_anti")
-    return kept.select("row.*")
+    keys = unwanted.select("row_key")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return splittable_join(keyed, keys, ["row_key"], "left_anti").select("row.*")
 
 
 def bounded_sample(rows: DataFrame, draw: Column, size: int, population: int) -> DataFrame:
