@@ -142,11 +142,11 @@ def _nodes(members: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def _shingled(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     wanted = nodes.select("row_key", "node", "size", "copies")
-    fetched = splittable_join(texts.select("row_key", "text"), wanted, ["row_key"])
-    sets = fetched.select("node", "size", "copies", "text").mapInArrow(
+    distinct = _first_of(texts.select("row_key", "text"), "row_key", F.col("row_key"))
+    fetched = distinct.join(wanted, "row_key").select("node", "size", "copies", "text")
+    return fetched.mapInArrow(
         partial(_with_sets, width=width), "node long, size long, copies long, shingles array<long>"
     )
-    return _first_of(sets, "node", F.col("size"))
 
 
 def _with_sizes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -172,6 +172,8 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "leader")))
     ranked = (
         splittable_join(postings, shared, ["shingle"])
+        # Lists do not shrink by being begun before the shuffle, so that costly step is left out.
+        .repartition("node")
         .groupBy("node", "size", "copies")
         .agg(rarest_first.alias("ranked"), F.mode("leader").alias("pivot"))
         .withColumn("front", (F.size("ranked") - _least_overlap(percent) + 1).cast("int"))
