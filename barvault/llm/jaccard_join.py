@@ -8,8 +8,9 @@
    DivideSkip for the nodes of another. It returns link counts and a spanning forest, never pairs.
 4. Connected components join the forests into classes.
 
-Jaccard distance is a metric, so nodes within half the allowed distance of one *pivot* are all
-linked. In a large crowd of near copies, this *core* is counted without searching it for itself.
+Two kinds of nodes in a large crowd need no search among themselves. Jaccard distance is a metric,
+so those within half the allowed distance of the crowd's consensus, its *core*, are all linked. And
+*remote* nodes, which share too little to link with any node as large as they are, never are.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,7 @@ from barvault.scratch import materialize
 
 BLOCK_NODES = 128
 BLOCK_SHINGLES = 1_000_000
+_NOWHERE = -(1 << 63)
 
 
 def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -95,8 +97,8 @@ def _classified(docs: DataFrame, width: int, percent: int) -> DataFrame:
         nodes = scratch.table(_nodes(members, texts, width, percent))
         sets = scratch.table(_shingled(nodes.where("is_candidate"), texts, width))
         signatures = scratch.table(_signatures(sets, percent))
-        cores = scratch.table(_cores(signatures, percent))
-        grouped = scratch.table(_grouped(signatures, cores))
+        cores = scratch.table(_cores(scratch.table(_in_crowds(signatures)), percent))
+        grouped = scratch.table(_grouped(signatures, cores, percent))
         searched = (
             _tiles(grouped)
             .groupBy("leader", "indexed_block", "query_block")
@@ -162,7 +164,7 @@ def _with_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def _signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """Each node's shared shingles, the leaders of the rarest, and the leader of most of them."""
+    """Each node's shared shingles, the `leaders` of the rarest, and its commonest, `pivot`."""
     postings = sets.select("node", "size", "copies", F.explode("shingles").alias("shingle"))
     shared = (
         postings.groupBy("shingle")
@@ -186,38 +188,41 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _cores(signatures: DataFrame, percent: int) -> DataFrame:
-    """The nodes that are within half the allowed distance of the pivot of a crowd."""
-    crowds = signatures.groupBy("pivot").count().where(F.col("count") > BLOCK_NODES)
-    pivots = signatures.select(
-        F.col("node").alias("pivot"),
-        F.col("size").alias("pivot_size"),
-        F.col("shingles").alias("pivot_shingles"),
-    ).join(crowds, "pivot", "left_semi")
-    overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.col("pivot_size"))
-    followers = splittable_join(signatures, pivots, ["pivot"])
-    return followers.where(is_close).select("node", "copies", F.col("pivot").alias("core"))
+def _in_crowds(signatures: DataFrame) -> DataFrame:
+    """The nodes whose pivot has more than a block of `followers`."""
+    pivots = signatures.groupBy("pivot").agg(F.count("*").alias("followers"))
+    return splittable_join(signatures, pivots.where(F.col("followers") > BLOCK_NODES), ["pivot"])
+
+
+def _cores(crowded: DataFrame, percent: int) -> DataFrame:
+    """The nodes within half the allowed distance of the shingles that most of their crowd has."""
+    votes = crowded.select("pivot", "followers", F.explode("shingles").alias("shingle"))
+    majority = votes.groupBy(*votes.columns).count().where("2 * count > followers")
+    centres = majority.groupBy("pivot").agg(F.collect_list("shingle").alias("consensus"))
+    overlap = F.size(F.array_intersect("shingles", "consensus")).cast("long")
+    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("consensus"))
+    close = splittable_join(crowded, centres, ["pivot"]).where(is_close)
+    return close.select("node", "copies", F.col("pivot").alias("core"))
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
-    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
-    return splittable_join(cores, totals, ["core"]).select(
-        "node", F.col("core").alias("other"), (F.col("total") - F.col("copies")).alias("links")
-    )
+    totals = cores.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
+    linked = splittable_join(cores, totals, ["core"])
+    return linked.selectExpr("node", "other", "total - copies AS links")
 
 
-def _grouped(signatures: DataFrame, cores: DataFrame) -> DataFrame:
+def _grouped(signatures: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
     """One row per node and leader, with the `places` where its pairs are counted instead.
 
-    Those are its core, as a negative number, and its lesser leaders. Two nodes with a place in
-    common are not compared here, so every link is counted exactly once.
+    Those are its core, as a negative number, or nowhere if it is remote, and its lesser leaders.
+    Two nodes with a place in common are not compared here, so every link is counted exactly once.
     """
     rows = signatures.join(cores.select("node", "core"), "node", "left").select(
         "*", F.posexplode("leaders").alias("n_lesser", "leader")
     )
-    core = F.array_compact(F.array(F.bitwise_not("core")))
-    places = F.concat(core, F.slice("leaders", 1, F.col("n_lesser")))
+    is_remote = (100 + percent) * F.size("shingles").cast("long") < 2 * percent * F.col("size")
+    own = F.array_compact(F.array(F.bitwise_not("core"), F.when(is_remote, _NOWHERE)))
+    places = F.concat(own, F.slice("leaders", 1, F.col("n_lesser")))
     return rows.select("leader", "node", "size", "copies", "shingles", places.alias("places"))
 
 

@@ -81,6 +81,19 @@ def test_crowds_that_span_many_blocks_count_every_link_once(spark, monkeypatch):
     assert_matches_brute_force(spark, list(enumerate(texts)))
 
 
+def test_crowds_of_close_variants_or_of_one_template_need_no_search(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 30)
+    tiles, searched = jaccard_join._tiles, []
+    monkeypatch.setattr(
+        jaccard_join, "_tiles", lambda rows: searched.append(tiles(rows).count()) or tiles(rows)
+    )
+    dice = random.Random(0)
+    texts = [edited(numbered("w", 100), dice, 1) for _ in range(200)]
+    texts += [" ".join(numbered("template", 90) + numbered(f"own{n}-", 15)) for n in range(200)]
+    assert_matches_brute_force(spark, list(enumerate(texts)))
+    assert searched[0] < len(texts)
+
+
 def test_other_widths_and_thresholds(spark):
     dice = random.Random(1)
     rows = [(n, " ".join(dice.choices("abcdef", k=dice.randint(0, 14)))) for n in range(200)]
