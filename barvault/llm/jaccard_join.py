@@ -196,8 +196,11 @@ def _in_crowds(signatures: DataFrame) -> DataFrame:
 
 def _cores(crowded: DataFrame, percent: int) -> DataFrame:
     """The nodes within half the allowed distance of the shingles that most of their crowd has."""
-    votes = crowded.select("pivot", "followers", F.explode("shingles").alias("shingle"))
-    majority = votes.groupBy(*votes.columns).count().where("2 * count > followers")
+    votes = crowded.select("pivot", "followers", "shingles").mapInArrow(
+        _count_votes, "pivot long, followers long, shingle long, votes long"
+    )
+    totals = votes.groupBy("pivot", "followers", "shingle").agg(F.sum("votes").alias("votes"))
+    majority = totals.where("2 * votes > followers")
     centres = majority.groupBy("pivot").agg(F.collect_list("shingle").alias("consensus"))
     overlap = F.size(F.array_intersect("shingles", "consensus")).cast("long")
     is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("consensus"))
@@ -205,6 +208,17 @@ def _cores(crowded: DataFrame, percent: int) -> DataFrame:
     return close.select("node", "copies", F.col("pivot").alias("core"))
 
 
+def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A crowd has few distinct shingles, so they are counted up before they become rows."""
+    for batch in batches:
+        voters = batch.drop_columns("shingles").take(batch["shingles"].value_parent_indices())
+        ballots = pa.table(voters.append_column("shingle", batch["shingles"].flatten()))
+        counted = ballots.group_by(ballots.column_names, use_threads=False).aggregate(
+            [([], "count_all")]
+        )
+        yield from counted.rename_columns({"count_all": "votes"}).to_batches()
+
+
 def _core_links(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
     linked = splittable_join(cores, totals, ["core"])
