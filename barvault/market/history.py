@@ -12,6 +12,7 @@ from barvault.operators.asof import asof_time
 from barvault.operators.columns import with_columns_once
 from barvault.operators.joins import splittable_join
 from barvault.operators.timeline import with_previous
+from barvault.scratch import materialize
 from barvault.tables import BARS, VersionedTable
 
 _BAR_KEY = list(BARS.key)
@@ -47,34 +48,57 @@ def changed_between(history: DataFrame, old_time: datetime, new_time: datetime)
     )
 
 
-def revision_log(history: DataFrame) -> DataFrame:
-    """Every revision of a bar: the columns it changed, and whether it restored an older version."""
-    times = history.groupBy(*_BAR_KEY).agg(
-        (F.min("ingested_at") < F.max("ingested_at")).alias("is_revised")
-    )
-    # Most bars are never revised. This join shuffles them at most once, and not at all while the
-    # revised keys fit a broadcast, which spares them the three shuffles of whole rows below.
-    versions = (
-        splittable_join(history, times.where("is_revised"), _BAR_KEY, "semi")
-        .dropDuplicates(_BAR_VERSION)
-        .select(*_BAR_VERSION, F.struct(*BARS.values).alias("values"))
-    )
-    debuts = versions.groupBy(*_BAR_KEY, "values").agg(F.min("ingested_at").alias("ingested_at"))
-    debuts = debuts.select(*_BAR_VERSION, F.lit(True).alias("is_debut"))
+def revision_log(history: DataFrame, max_sorted: int = 200_000) -> DataFrame:
+    """Every revision of a bar: the columns it changed, and whether it restored an older version.
 
-    packed = versions.select(*_BAR_VERSION, F.struct("values", "ingested_at").alias("version"))
-    revisions = with_previous(packed, _BAR_KEY, "ingested_at", "version").where("position > 1")
+    Rows are shuffled once, and each bar's versions are sorted together. A symbol with more than
+    `max_sorted` rows gets the same result by more shuffles, which spread a bar over many tasks.
+    """
+    versions = history.select(*_BAR_VERSION, F.struct(*BARS.values).alias("values"))
+    busy = materialize(history.groupBy("symbol").count().where(F.col("count") > max_sorted))
+    if busy.isEmpty():
+        revisions = _sorted_revisions(versions)
+    else:
+        few, many = (splittable_join(versions, busy, ["symbol"], how) for how in ("anti", "semi"))
+        revisions = _sorted_revisions(few).unionByName(_spread_revisions(many))
     changed = changed_fields(F.col("previous.values"), F.col("version.values"), BARS.values)
-    described = revisions.withColumn("changed_columns", changed).join(debuts, _BAR_VERSION, "left")
-    return described.select(
+    return revisions.withColumn("changed_columns", changed).select(
         *_BAR_VERSION,
         F.col("position").alias("version_no"),
         F.col("previous.ingested_at").alias("prev_ingested_at"),
         "changed_columns",
-        ((F.col("changed_columns") != "") & F.col("is_debut").isNull()).alias("is_revert"),
+        ((F.col("changed_columns") != "") & ~F.col("is_debut")).alias("is_revert"),
     )
 
 
+def _sorted_revisions(versions: DataFrame) -> DataFrame:
+    """Each later `version` of a bar, with `previous`, `position` and, if it is new, `is_debut`."""
+    stored_at, version = F.col("ingested_at"), F.struct("values", "ingested_at")
+    in_order = Window.partitionBy(*_BAR_KEY).orderBy(stored_at)
+    alike = Window.partitionBy(*_BAR_KEY, "values").orderBy(stored_at)
+    before, after = F.lag(stored_at).over(in_order), F.lead(stored_at).over(in_order)
+    # Copies go, and so do the bars with a single row, which are most.
+    is_needed = F.when(before.isNull(), after.isNotNull()).otherwise(before < stored_at)
+    needed = versions.withColumn("is_needed", is_needed).where("is_needed")
+    return needed.select(
+        *_BAR_VERSION,
+        version.alias("version"),
+        F.lag(version).over(in_order).alias("previous"),
+        F.row_number().over(in_order).cast("bigint").alias("position"),
+        (F.row_number().over(alike) == 1).alias("is_debut"),
+    ).where("position > 1")
+
+
+def _spread_revisions(versions: DataFrame) -> DataFrame:
+    """`_sorted_revisions` for bars with any number of versions."""
+    distinct = versions.dropDuplicates(_BAR_VERSION)
+    debuts = distinct.groupBy(*_BAR_KEY, "values").agg(F.min("ingested_at").alias("ingested_at"))
+    debuts = debuts.select(*_BAR_VERSION, F.lit(True).alias("is_debut"))
+    packed = distinct.select(*_BAR_VERSION, F.struct("values", "ingested_at").alias("version"))
+    revisions = with_previous(packed, _BAR_KEY, "ingested_at", "version").where("position > 1")
+    return revisions.join(debuts, _BAR_VERSION, "left").fillna(False, ["is_debut"])
+
+
 def name_periods(history: DataFrame) -> DataFrame:
     """The periods `[valid_from, valid_to)` in which each name was a security's known one."""
     versions = history.select("symbol", "ingested_at", "sec_name").distinct()

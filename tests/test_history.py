@@ -20,14 +20,31 @@ def versions(spark):
     return frame(spark, BARS, rows)
 
 
-def test_revision_log(versions):
-    assert listed(history.revision_log(versions).drop("symbol", "event_date")) == [
+@pytest.mark.parametrize("max_sorted", [100, 1])
+def test_revision_log(versions, max_sorted):
+    assert listed(history.revision_log(versions, max_sorted).drop("symbol", "event_date")) == [
         ("2024-02-01 00:00", 2, "2024-01-03 01:00", "close_price,volume", False),
         ("2024-02-01 00:01", 3, "2024-02-01 00:00", "close_price,volume", True),
         ("2024-04-15 00:00", 4, "2024-02-01 00:01", "", False),
     ]
 
 
+def test_busy_and_quiet_symbols_get_the_same_revisions(spark):
+    closes = {"2024-01-03": 0.0, "2024-01-04": 1.0, "2024-01-05": -0.0, "2024-01-06": 0.0}
+    rows = [
+        bar("2024-01-02", symbol=symbol, close_price=close, ingested_at=stored_at)
+        for symbol in ("600001.SH", "600002.SH", "600002.SH")
+        for stored_at, close in closes.items()
+    ]
+    only_copied = [bar("2024-01-02", symbol="600003.SH")] * 2
+    revisions = history.revision_log(frame(spark, BARS, rows + only_copied), max_sorted=4)
+    assert listed(revisions, "symbol", "version_no", "changed_columns", "is_revert") == [
+        (symbol, *revision)
+        for symbol in ("600001.SH", "600002.SH")
+        for revision in [(2, "close_price", False), (3, "close_price", True), (4, "", False)]
+    ]
+
+
 def test_a_change_that_was_undone_is_no_difference(versions):
     def changes(old, new):
         changed = history.changed_between(versions, at(old), at(new))

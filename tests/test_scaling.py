@@ -48,6 +48,10 @@ def test_versions_are_reduced_before_the_shuffle(session, sample_dir, explained)
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
 
 
+def test_revisions_take_one_shuffle_unless_a_symbol_is_busy(session, sample_dir, explained):
+    assert explained(history.bar_revision_log(session, sample_dir)).count("Exchange") == 1
+
+
 def test_knowledge_time_and_key_filters_reach_the_scan(session, sample_dir, explained):
     rows = history.bars_as_known_at(session, sample_dir).where("symbol = 'x' AND volume > 0")
     (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", explained(rows))
