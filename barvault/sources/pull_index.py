@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialized
+from barvault.scratch import Scratch
+from barvault.session import side_by_side
 from barvault.sources import feeds, files, layout
 from barvault.sources.feeds import Feed
 from barvault.sources.landing import LandingZone
@@ -58,8 +59,12 @@ class PullIndex:
         new = {path.rpartition(self._folder)[2] for path in paths} - indexed
         if not new:
             return
-        layout.require_in_every_file(self._read(new), self.feed)
-        with materialized(self._examine(new)) as findings:
+        with Scratch() as scratch:
+            _, findings = side_by_side(
+                self.spark,
+                lambda: layout.require_in_every_file(self._read(new), self.feed),
+                lambda: scratch.table(self._examine(new)),
+            )
             rejected = findings.dropna(subset="rejected").select("rejected.*")
             self.landing.file_rejects(self.feed, rejected)
             span = F.expr("if(log_key IS NULL, NULL, struct(log_key, first_day, last_day))")
