@@ -35,16 +35,25 @@ def marking_schema(table: Table) -> StructType:
     return StructType([marked(field) for field in StructType.fromDDL(table.schema)])
 
 
-def require_in_every_file(rows: DataFrame, table: Table) -> None:
-    """Raise `MissingColumns`, naming a file and its columns, if any file behind `rows` lacks some.
+def faulty_files(rows: DataFrame, table: Table) -> DataFrame:
+    """The `file_path` of each row, read with the `marking_schema`, whose file lacks a column.
 
-    `rows` are read with the `marking_schema`. The statistics in a sound file's footer rule out
-    every marker, so its rows are not read.
+    The statistics in a sound file's footer rule out the markers, so its rows are not read. Only
+    its timestamps are: Spark hands Parquet no filter that mentions one without a zone, so they
+    get a narrow scan of their own.
     """
-    faulty = rows.where(reduce(or_, _absences(table).values()))
-    complaints = faulty.select(_complaint(table, F.col("_metadata.file_path")).alias("complaint"))
-    for (complaint,) in complaints.orderBy("complaint").take(1):
-        raise MissingColumns(complaint)
+    absences = _absences(table)
+    times = [absences.pop(name) for name, kind in table.columns.items() if kind == "timestamp_ntz"]
+    scans = [rows.where(reduce(or_, some)) for some in (absences.values(), times) if some]
+    return reduce(DataFrame.union, [scan.select("_metadata.file_path") for scan in scans])
+
+
+def require_in_every_file(rows: DataFrame, table: Table) -> None:
+    """Raise `MissingColumns`, naming the first of the `faulty_files` and all that it lacks."""
+    for (path,) in faulty_files(rows, table).orderBy("file_path").take(1):
+        file = F.col("_metadata.file_path")
+        faulty = rows.where(file == path).where(reduce(or_, _absences(table).values()))
+        raise MissingColumns(faulty.select(_complaint(table, file)).first()[0])
 
 
 def refusing_gaps(rows: DataFrame, table: Table) -> DataFrame:
