@@ -23,10 +23,12 @@ from barvault.scratch import materialize
 from barvault.sources import files
 
 SUFFIX = ".warc.zst"
+ARCHIVE_BYTES = 64 << 20
 DICTIONARY_BYTES = 110 << 10
 # A dictionary helps where a frame has little history of its own, so it is trained on beginnings.
 _SAMPLE_BYTES = 16 << 10
 _RECORDS_AT_A_TIME = 256
+_PIECES_PER_ARCHIVE = 64
 _RECORD_SCHEMA = pa.schema(
     [("page_id", pa.int64())]
     + [(name, pa.string()) for name in ("url", "record_type", "record_id", "original_id")]
@@ -41,18 +43,22 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     dictionary_records: int = 2000,
     level: int = 3,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write one record per row of `pages` (`page_id`, `url`, `html`) into a new folder.
 
     Of pages with the same payload of `min_revisit_bytes` or more, the one with the greatest id is
     a response, and the others are revisits that refer to it. The dictionary is trained on at most
-    `dictionary_records` records; if there are too few to train on, the archives have none. Each
-    task writes one file, so Spark's partition sizes set the size of the files.
+    `dictionary_records` records; if there are too few to train on, the archives have none. A file
+    ends with the record that brings it to `archive_bytes`, however large the partitions are, so
+    that a reader can hold it in memory.
 
     Null html is an empty payload, and a long one is stored whole. A null URL is `about:invalid`,
     and a null id is the least. Rows that tie for the greatest id are all responses, and a repeated
     row is the same record twice. Other columns are ignored. An empty table gives no records.
     """
+    if archive_bytes < 1:
+        raise ValueError("archive_bytes must be positive")
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -68,9 +74,8 @@ def write_archives(
         originals = scratch.table(_originals(catalog.where(F.col("size") >= min_revisit_bytes)))
         is_later = ~F.col("page_id").eqNullSafe(F.col("original_page"))
         marked = splittable_join(records, originals, ["content"], "left", is_later)
-        frames = marked.drop("content", "original_page").mapInArrow(
-            partial(_frames, dictionary=dictionary, date=date, level=level), "frames binary"
-        )
+        pack = partial(_frames, dictionary=dictionary, date=date, level=level, limit=archive_bytes)
+        frames = marked.drop("content", "original_page").mapInArrow(pack, "frames binary")
         _write_frames(frames, folder)
 
 
@@ -147,18 +152,39 @@ def _train_dictionary(
 
 
 def _frames(
-    batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str, level: int
+    batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str, level: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """One archive, as rows of a few frames each."""
+    """A partition's archives, as one row for each of their `_pieces`."""
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(level=level, dict_data=trained, write_checksum=True)
     lead = warc_records.dictionary_frame(dictionary) if dictionary else b""
-    for batch in batches:
-        for first in range(0, len(batch), _RECORDS_AT_A_TIME):
-            pages = batch.slice(first, _RECORDS_AT_A_TIME).to_pylist()
-            frames = [compressor.compress(warc_records.page_record(page, date)) for page in pages]
-            yield pa.record_batch({"frames": [lead + b"".join(frames)]})
-            lead = b""
+    frames = (
+        compressor.compress(warc_records.page_record(page, date))
+        for batch in batches
+        for first in range(0, len(batch), _RECORDS_AT_A_TIME)
+        for page in batch.slice(first, _RECORDS_AT_A_TIME).to_pylist()
+    )
+    for piece in _pieces(frames, lead, limit):
+        yield pa.record_batch({"frames": [piece]})
+
+
+def _pieces(frames: Iterable[bytes], lead: bytes, limit: int) -> Iterator[bytes]:
+    """Lay frames out as archives that begin with `lead` and end once they have `limit` bytes.
+
+    Spark starts a new file after a number of rows, not of bytes, so every full archive comes in
+    the same number of pieces. After a large frame, some of them are empty.
+    """
+    pending, size, n_pieces = [], 0, 0
+    for frame in frames:
+        pending.append(frame if size else lead + frame)
+        size += len(pending[-1])
+        while n_pieces < _PIECES_PER_ARCHIVE * min(size, limit) // limit:
+            yield b"".join(pending)
+            pending, n_pieces = [], n_pieces + 1
+        if size >= limit:
+            size, n_pieces = 0, 0
+    if pending:
+        yield b"".join(pending)
 
 
 def _write_frames(frames: DataFrame, folder: str) -> None:
@@ -168,7 +194,8 @@ def _write_frames(frames: DataFrame, folder: str) -> None:
     skippable frame serves as that, since the format allows such frames between records.
     """
     spark = frames.sparkSession
-    frames.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", 0).text(
+    writer = frames.select(F.col("frames").cast("string")).write
+    writer.option("maxRecordsPerFile", _PIECES_PER_ARCHIVE).text(
         folder, compression="none", lineSep=warc_records.EMPTY_FRAME.decode("ascii")
     )
     for path in files.matching(spark, f"{files.literally(folder)}/part-*.txt"):

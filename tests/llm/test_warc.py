@@ -9,7 +9,7 @@ import zstandard
 from pyspark.errors import AnalysisException
 
 from barvault.llm.warc import archive_index, read_archives, write_archives
-from barvault.llm.warc_records import page_record, read_records
+from barvault.llm.warc_records import EMPTY_FRAME, page_record, read_records
 from tests.llm.corpora import frame, prose, unordered, with_clashes
 
 
@@ -52,6 +52,22 @@ def test_each_record_is_a_frame_that_the_leading_dictionary_makes_smaller(spark,
         write_archives(pages(spark, rows), str(folder))
 
 
+@pytest.mark.parametrize("archive_bytes", [1, 25_000])
+def test_a_large_partition_is_cut_into_archives_that_stand_alone(spark, tmp_path, archive_bytes):
+    rows = [(n, f"http://example.org/{n}", prose(n, 30_000 if n == 9 else 400)) for n in range(70)]
+    folder = tmp_path / "archives"
+    write_archives(pages(spark, rows).coalesce(1), str(folder), archive_bytes=archive_bytes)
+    archives = [path.read_bytes() for path in sorted(folder.glob("*.warc.zst"))]
+    assert len(archives) > 2
+    for archive in archives:
+        *_, (_, last_frame) = frames_of(archive)
+        size = len(archive.replace(EMPTY_FRAME, b""))
+        assert size - last_frame < archive_bytes or len(list(frames_of(archive))) == 1
+        assert size >= archive_bytes or archive is archives[-1]
+    read = read_archives(spark, str(folder)).collect()
+    assert unordered((x.page_id, x.url, x.payload.decode()) for x in read) == unordered(rows)
+
+
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small, tied = "é" * 500, "x" * 999, "t" * 2000
     cases = [
