@@ -41,19 +41,20 @@ class DeltaFolder:
         """Add an update. No stored row is read, unless a part is due to be folded."""
         self._retire()
         self._commit("merge", rows)
-        due = {part for part, pieces in self._live().items() if len(pieces) >= self.MAX_PIECES}
+        live = _live(self._pieces())
+        due = {part for part, paths in live.items() if len(paths) >= self.MAX_PIECES}
         if due:
             self._commit("fold", self.resolve(self.read(due.__contains__)))
 
     def read(self, is_wanted: Callable[[int], bool] = lambda part: True) -> DataFrame:
         """The unresolved rows of the wanted parts. No other file is opened."""
-        paths = [path for part, paths in self._live().items() if is_wanted(part) for path in paths]
+        live = _live(self._pieces())
+        paths = [path for part, paths in live.items() if is_wanted(part) for path in paths]
         return files.read_all(self.spark, paths, self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more."""
-        live = {path for paths in self._live().values() for path in paths}
-        return [piece[0] for piece in self._pieces() if piece[0] not in live]
+        return _superseded(self._pieces())
 
     def _commit(self, kind: str, rows: DataFrame) -> None:
         attempts = files.matching(self.spark, f"{self.path}/{{merge,fold}}-*")
@@ -68,18 +69,28 @@ class DeltaFolder:
         pieces = [piece for piece in found if piece and piece["commit"] in finished]
         return sorted(pieces, key=lambda piece: int(piece["number"]))
 
-    def _live(self) -> dict[int, list[str]]:
-        live = defaultdict(list)
-        for piece in self._pieces():
-            if piece["kind"] == "fold":
-                live[int(piece["part"])].clear()
-            live[int(piece["part"])].append(piece[0])
-        return live
-
     def _retire(self) -> None:
-        in_use = {path.split("/")[-2] for paths in self._live().values() for path in paths}
+        if not self._written:
+            return
+        pieces = self._pieces()
+        in_use = {path.split("/")[-2] for paths in _live(pieces).values() for path in paths}
         for name in self._written.keys() - in_use:
             self._written.pop(name).remove()
-        for *_, name, piece in (path.split("/") for path in self.superseded()):
+        for *_, name, piece in (path.split("/") for path in _superseded(pieces)):
             if name in self._written:
                 self._written[name].remove(piece)
+
+
+def _live(pieces: list[re.Match]) -> dict[int, list[str]]:
+    """Each part's folders from its last fold onward."""
+    live = defaultdict(list)
+    for piece in pieces:
+        if piece["kind"] == "fold":
+            live[int(piece["part"])].clear()
+        live[int(piece["part"])].append(piece[0])
+    return live
+
+
+def _superseded(pieces: list[re.Match]) -> list[str]:
+    live = {path for paths in _live(pieces).values() for path in paths}
+    return [piece[0] for piece in pieces if piece[0] not in live]
