@@ -58,6 +58,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and any of its parents that are missing, unless it exists."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
+
+
 class OwnFolder:
     """A folder that did not exist until this object made it, and that it may therefore remove."""
 

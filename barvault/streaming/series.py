@@ -1,12 +1,11 @@
 """Derived series that stay current as versions arrive, and are restated by late ones.
 
 Their daily tables are split by year and by a hash of the symbol, and their other tables by that
-hash alone. A batch reads and writes only the parts that its own stocks and days reach.
+hash alone. A batch reads and writes only the parts that its own stocks and days reach. For the
+number of `buckets`, see `SymbolBuckets`.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,11 +15,9 @@ from barvault.operators.joins import splittable_join
 from barvault.operators.versions import latest
 from barvault.scratch import materialized
 from barvault.streaming.base import KeyedTable, StreamJob
+from barvault.streaming.buckets import SymbolBuckets
 from barvault.tables import BARS, FACTORS
 
-# Part of the stored layout: a job's folder can only be read with the number it was written with.
-_BUCKETS = 4
-
 _VERSION = [*BARS.key, "ingested_at"]
 _VERSION_SCHEMA = "symbol string, event_date date, ingested_at timestamp_ntz"
 
@@ -34,15 +31,17 @@ class AdjustedCloses(StreamJob):
 
     inputs = (BARS, FACTORS)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
+        self.buckets = SymbolBuckets(self, buckets)
+        by_symbol, by_day = self.buckets.of_symbol(), self.buckets.of_day()
         factor = f"{_VERSION_SCHEMA}, back_adj_factor double"
         close = (
             f"{_VERSION_SCHEMA}, close_price double, factor_date date, "
             "back_adj_factor double, close_hfq double"
         )
-        self.factors = KeyedTable(self, "factors", factor, BARS.key, ["ingested_at"], _bucket())
-        self.closes = KeyedTable(self, "closes", close, BARS.key, ["ingested_at"], _yearly_bucket())
+        self.factors = KeyedTable(self, "factors", factor, BARS.key, ["ingested_at"], by_symbol)
+        self.closes = KeyedTable(self, "closes", close, BARS.key, ["ingested_at"], by_day)
 
     def writer(self, bars: DataFrame, factors: DataFrame) -> DataStreamWriter:
         bar_rows = bars.select(*_VERSION, "close_price", F.lit(False).alias("is_factor"))
@@ -57,14 +56,14 @@ class AdjustedCloses(StreamJob):
         """Apply one batch of both streams."""
         first_ex_date = F.min(F.when(F.col("is_factor"), F.col("event_date"))).alias("since")
         with materialized(batch.groupBy("symbol").agg(first_ex_date)) as stocks:
-            first_years = _first_years(stocks)
+            first_years = self.buckets.first_years(stocks)
             if any(year is not None for year in first_years.values()):
                 new_factors = batch.where("is_factor").select(*_VERSION, "back_adj_factor")
                 self.factors.update(latest(new_factors, BARS.key), batch_id)
             nearby = self.factors.updates(first_years.__contains__)
             factors = self.factors.current(splittable_join(nearby, stocks, ["symbol"], "semi"))
 
-            affected = _since(self.closes.updates(_reached(first_years)), stocks)
+            affected = _since(self.closes.updates(self.buckets.reached(first_years)), stocks)
             new_bars = batch.where(~F.col("is_factor")).select(*_VERSION, "close_price")
             bars = latest(new_bars.union(affected.select(*new_bars.columns)), BARS.key)
             self.closes.update(back_adjusted(bars, factors), batch_id)
@@ -80,13 +79,15 @@ class StPeriods(StreamJob):
 
     inputs = (BARS,)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
+        self.buckets = SymbolBuckets(self, buckets)
+        by_symbol, by_day = self.buckets.of_symbol(), self.buckets.of_day()
         flag = f"{_VERSION_SCHEMA}, is_st boolean"
         period = "struct<start_date date, end_date date, n_days bigint>"
         periods = f"symbol string, periods array<{period}>"
-        self.flags = KeyedTable(self, "flags", flag, BARS.key, ["ingested_at"], _yearly_bucket())
-        self.stocks = KeyedTable(self, "periods", periods, ["symbol"], part=_bucket())
+        self.flags = KeyedTable(self, "flags", flag, BARS.key, ["ingested_at"], by_day)
+        self.stocks = KeyedTable(self, "periods", periods, ["symbol"], part=by_symbol)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return bars.select(*_VERSION, "is_st").writeStream.foreachBatch(self.restate)
@@ -98,7 +99,7 @@ class StPeriods(StreamJob):
         """Apply one batch."""
         self.flags.update(latest(batch, BARS.key), batch_id)
         with materialized(self._affected(batch)) as affected:
-            reached = self.flags.updates(_reached(_first_years(affected)))
+            reached = self.flags.updates(self.buckets.reached(self.buckets.first_years(affected)))
             flags = self.flags.current(_since(reached, affected))
             # A stock has fewer periods than the calendar has days.
             as_list = F.collect_list(F.struct("start_date", "end_date", "n_days")).alias("found")
@@ -109,7 +110,8 @@ class StPeriods(StreamJob):
 
     def _affected(self, batch: DataFrame) -> DataFrame:
         """The stocks to restate, from the day `since`, and their `settled` periods before it."""
-        buckets = {bucket for (bucket,) in batch.select(_bucket()).distinct().collect()}
+        touched = batch.select(self.buckets.of_symbol()).distinct()
+        buckets = {bucket for (bucket,) in touched.collect()}
         stored = self.stocks.current(self.stocks.updates(buckets.__contains__))
         news = batch.groupBy("symbol").agg(
             F.bool_or("is_st").alias("has_warning"), F.min("event_date").alias("first_day")
@@ -125,27 +127,6 @@ class StPeriods(StreamJob):
         )
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash("symbol"), F.lit(_BUCKETS))
-
-
-def _yearly_bucket() -> Column:
-    return F.year("event_date") * _BUCKETS + _bucket()
-
-
-def _first_years(stocks: DataFrame) -> dict[int, int | None]:
-    """For each bucket that has one of the stocks, the year of their earliest `since`."""
-    return dict(stocks.groupBy(_bucket()).agg(F.year(F.min("since"))).collect())
-
-
-def _reached(first_years: Mapping[int, int | None]) -> Callable[[int], bool]:
-    def is_reached(part: int) -> bool:
-        year, bucket = divmod(part, _BUCKETS)
-        return first_years.get(bucket) is not None and year >= first_years[bucket]
-
-    return is_reached
-
-
 def _since(daily: DataFrame, stocks: DataFrame) -> DataFrame:
     """The daily rows of the stocks, each from its day `since`."""
     return splittable_join(daily, stocks, ["symbol"], "semi", F.expr("event_date >= since"))

@@ -159,6 +159,21 @@ def test_corrections_split_merge_and_remove_risk_warning_periods(spark, folder,
     assert periods(4, dict.fromkeys([1, 2, 3, 4], False)) == []
 
 
+def test_a_resumed_job_keeps_the_buckets_that_it_began_with(spark, folder, deliver):
+    symbols = [f"60000{n}.SH" for n in range(8)]
+    bars = [bar("2024-01-02", symbol=symbol) for symbol in symbols]
+    deliver(AdjustedCloses(spark, folder, buckets=1000), {BARS: bars, FACTORS: []})
+    assert len(list(folder.glob("closes/*/part=*"))) == len(symbols)
+
+    split = factor("2024-01-01", 2.0, symbols[3])
+    closes = deliver(AdjustedCloses(spark, folder), {FACTORS: [split]})
+    assert listed(closes, "symbol", "close_hfq") == [
+        (symbol, 20.0 if symbol == symbols[3] else 10.0) for symbol in symbols
+    ]
+    with pytest.raises(ValueError, match="1000 buckets, not 8"):
+        AdjustedCloses(spark, folder, buckets=8)
+
+
 def test_a_ledger_row_counts_once_however_often_it_arrives(spark, folder, deliver):
     def state(*rows):
         result = deliver(CoverageMonitor(spark, folder), {LEDGER: rows})
