@@ -10,6 +10,12 @@ GAP = -1
 _UNIT = 1 << 32
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: a match for each word of `item` that `passage` has."""
+    present = set(passage.tolist())
+    return MATCH * sum(word in present for word in item.tolist())
+
+
 def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score of any part of `item` in `passage`, and where in `passage` it starts and ends.
 

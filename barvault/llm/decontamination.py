@@ -3,7 +3,8 @@
 Each item's rare three-word sequences are its *seeds*. They join the item to the passages that
 contain them, and wherever two seeds of an item lie close together, Smith-Waterman alignment scores
 the passage. A sequence is rare if its words are rare in the corpus, not if it is seldom seen
-itself, so an item cannot hide by being copied very often.
+itself, so an item cannot hide by being copied very often. Nor does it matter how many items share
+it: only the score tells a shared passage from a short template.
 
 The benchmark goes to the corpus, in blocks of bounded size, so the corpus is never shuffled.
 """
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.alignment import MATCH, best_alignment
+from barvault.llm.alignment import MATCH, best_alignment, score_bound
 from barvault.llm.batches import offsets, ranges, run_starts, text_chunks
 from barvault.llm.documents import row_key, without_rows
 from barvault.llm.prefix_sums import with_prefix_sums
@@ -35,9 +36,9 @@ _SEPARATORS = WHITESPACE + string.punctuation.encode()
 # Spaces and punctuation outside ASCII: the Latin-1, general and CJK blocks.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _RARE_FREQUENCY = 1e-7
-_TEMPLATE_ITEMS = 20
 _MIN_SEEDS = 8
 _FILTER_SLOTS = 1 << 24
+_HITS_AT_ONCE = 1 << 20
 _MATCH_COLUMNS = ["item_id", "item_words", "score", "first_word", "end_word"]
 
 
@@ -134,39 +135,53 @@ class _SeedIndex:
         pairs = np.stack([words.fingerprints(first, SEED_WORDS), words.text_of(first)])
         (seeds, items), at = np.unique(pairs, axis=1, return_index=True)
         expected = np.prod([frequencies[first[at] + k] for k in range(SEED_WORDS)], axis=0)
-        chosen = self._rare(seeds, items, expected)
+        chosen = self._rare(items, expected)
         self.seeds, self.items = seeds[chosen], items[chosen]
 
     @staticmethod
-    def _rare(seeds: np.ndarray, items: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """Rare sequences and each item's rarer half, unless they are a template of many items."""
-        sharing = np.diff(run_starts(seeds), append=len(seeds))
-        is_template = np.repeat(sharing > _TEMPLATE_ITEMS, sharing)
+    def _rare(items: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """Rare sequences and each item's rarer half, however many other items have them."""
         per_item = np.bincount(items)
-        order = np.lexsort([expected, is_template, items])
-        rank = np.argsort(order) - offsets(per_item)[items]
-        is_rare = (expected < _RARE_FREQUENCY) | (2 * rank < per_item[items])
-        return is_rare & ~is_template | (rank < _MIN_SEEDS)
+        rank = np.argsort(np.lexsort([expected, items])) - offsets(per_item)[items]
+        return (expected < _RARE_FREQUENCY) | (2 * rank < per_item[items]) | (rank < _MIN_SEEDS)
 
     def passages(self, words: Words, may_be_seed: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Text, item, first and end word of each stretch around two or more seeds of one item."""
+        for item, at in self._hits(words, may_be_seed):
+            text = words.text_of(at)
+            is_far = np.diff(at, prepend=0) > self.lengths[item]
+            is_new = is_far | (np.diff(item, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
+            for hit, stop in pairwise([*np.flatnonzero(is_new).tolist(), len(at)]):
+                if stop - hit > 1:
+                    margin = 2 * self.lengths[item[hit]]
+                    start = max(at[hit] - margin, words.bounds[text[hit]])
+                    end = min(at[stop - 1] + margin, words.bounds[text[hit] + 1])
+                    yield text[hit], item[hit], start, end
+
+    def _hits(self, words: Words, may_be_seed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Item and position of every seed among `words`, sorted, for some whole items at a time.
+
+        A seed that many items and many texts share has too many hits to hold them all at once.
+        """
         first, _ = words.windows(SEED_WORDS)
         sequences = words.fingerprints(first, SEED_WORDS)
         likely = np.flatnonzero(may_be_seed[sequences & _FILTER_SLOTS - 1])
-        low = np.searchsorted(self.seeds, sequences[likely], side="left")
-        n_hits = np.searchsorted(self.seeds, sequences[likely], side="right") - low
-        item, at = self.items[ranges(low, n_hits)], np.repeat(first[likely], n_hits)
-        order = np.lexsort([at, item])
-        item, at = item[order], at[order]
-        text = words.text_of(at)
-        is_far = np.diff(at, prepend=0) > self.lengths[item]
-        is_new = is_far | (np.diff(item, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
-        for hit, stop in pairwise([*np.flatnonzero(is_new).tolist(), len(at)]):
-            if stop - hit > 1:
-                margin = 2 * self.lengths[item[hit]]
-                start = max(at[hit] - margin, words.bounds[text[hit]])
-                end = min(at[stop - 1] + margin, words.bounds[text[hit] + 1])
-                yield text[hit], item[hit], start, end
+        likely = likely[np.argsort(sequences[likely])]
+        starts = run_starts(sequences[likely])
+        distinct, n_places = sequences[likely[starts]], np.diff(starts, append=len(likely))
+        low = np.searchsorted(self.seeds, distinct, side="left")
+        n_items = np.searchsorted(self.seeds, distinct, side="right") - low
+        items = self.items[ranges(low, n_items)]
+        by_item = np.argsort(items)
+        items, seeds = items[by_item], np.repeat(np.arange(len(distinct)), n_items)[by_item]
+        item_starts = run_starts(items)
+        cuts = item_starts[run_starts(offsets(n_places[seeds])[item_starts] // _HITS_AT_ONCE)]
+        for cut, stop in pairwise([*cuts, len(items)]):
+            seed = seeds[cut:stop]
+            item = np.repeat(items[cut:stop], n_places[seed])
+            at = first[likely[ranges(starts[seed], n_places[seed])]]
+            order = np.lexsort([at, item])
+            yield item[order], at[order]
 
 
 def _search(
@@ -178,6 +193,8 @@ def _search(
         words, best = _plain_words(chunk["text"]), {}
         for text, item, start, end in index.passages(words, may_be_seed):
             wanted = index.hashes[index.bounds[item] : index.bounds[item + 1]]
+            if score_bound(wanted, words.hashes[start:end]) < required[item]:
+                continue
             score, first, stop = best_alignment(wanted, words.hashes[start:end])
             if score >= required[item] and score > best.get((text, item), (0,))[0]:
                 shift = start - words.bounds[text]

@@ -1,9 +1,10 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barvault.llm.alignment import best_alignment
-from barvault.llm.decontamination import drop_contaminated, find_contamination
+from barvault.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
 from tests.llm.corpora import assert_columns_survive, documents, frame, prose, split, unordered
 
 TEMPLATE = "Which one of the following is true?"
@@ -63,6 +64,17 @@ def test_an_item_that_most_documents_copy_is_still_found(spark):
     assert_columns_survive(kept, docs)
 
 
+@pytest.mark.parametrize(("n_items", "block_bytes"), [(21, BLOCK_BYTES), (60, 13_000)])
+def test_a_passage_that_many_items_share_is_found_for_each(spark, n_items, block_bytes):
+    passage = prose(7000, 59)
+    items = benchmark(spark, [(n, f"{passage} {prose(8000 + n, 10)}") for n in range(n_items)])
+    docs = documents(spark, [hiding(0, split(passage)), hiding(1, split(passage)[:12])])
+    found = find_contamination(docs, items, block_bytes=block_bytes)
+    expected = [(0, n, 100) for n in range(n_items)]
+    assert unordered(found.select("doc_id", "item_id", "first_word")) == unordered(expected)
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [1]
+
+
 def test_odd_rows(spark):
     a, b = prose(1, 20), prose(2, 20)
     items = benchmark(spark, [(1, a), (1, a), (None, b), (2, None), (3, ""), (4, "the of")])
