@@ -19,8 +19,6 @@ from barvault.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Shares vary more in a short text. Below this length, distances are scaled down to match.
-_STEADY_WORDS = 150
 
 
 def judge_quality(
@@ -93,9 +91,8 @@ def _verdicts(
         points = rows.where("NOT base_failed").select(F.explode("groups").alias("group"), "point")
         estimates = fit_mcd(scratch.table(points.distinct()), len(coordinates), support, min_peers)
 
-    steadiness = F.least(n_words / _STEADY_WORDS, F.lit(1.0))
     can_judge = ~F.col("base_failed") & F.col("centre").isNotNull()
-    distance = F.when(can_judge, F.sqrt(squared_distance(len(coordinates)) * steadiness))
+    distance = F.when(can_judge, F.sqrt(squared_distance(len(coordinates))))
     is_far = F.col("distance") ** 2 > chi_square_quantile(1 - tail, len(coordinates))
     return (
         _with_closest_estimate(rows, estimates)

@@ -85,6 +85,14 @@ def test_documents_are_judged_against_their_own_language_and_source(spark):
     assert_columns_survive(kept, docs)
 
 
+def test_short_texts_are_held_to_the_same_distance_as_long_ones(spark):
+    clean = [(n, prose(n, 25 + 3 * n)) for n in range(200)]
+    # Made up for the test: a short text that ends in the remains of a navigation bar.
+    junk = (-1, " ".join(split(prose(9, 24)) + ["|"] * 6))
+    verdicts = judge_quality(documents(spark, [*clean, junk]))
+    assert unordered(verdicts.where("NOT kept").select("doc_id", "base_failed")) == [(-1, False)]
+
+
 def test_without_enough_peers_the_base_rules_decide(spark):
     def repeating(n_repeated, n_words):
         twice = numbered("r", n_repeated)
