@@ -2,44 +2,37 @@
 
 Each item's rare three-word sequences are its *seeds*. They join the item to the passages that
 contain them, and wherever two seeds of an item lie close together, Smith-Waterman alignment scores
-the passage. A sequence is rare if its words are rare in the corpus, not if it is seldom seen
-itself, so an item cannot hide by being copied very often. Nor does it matter how many items share
-it: only the score tells a shared passage from a short template.
+the passage. Only that score tells a copy from a short template that many items share.
 
-The benchmark goes to the corpus, in blocks of bounded size, so the corpus is never shuffled.
+A small benchmark is broadcast, so the corpus is not shuffled. A larger one stays a table, and its
+seeds are joined to the sequences of the corpus. Both ways give the same rows.
 """
 
-import string
+import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barvault.llm.alignment import MATCH, best_alignment, score_bound
-from barvault.llm.batches import offsets, ranges, run_starts, text_chunks
+from barvault.llm.batches import flat, list_lengths, offsets, ranges, run_starts, text_chunks
 from barvault.llm.documents import row_key, without_rows
-from barvault.llm.prefix_sums import with_prefix_sums
-from barvault.llm.tokens import WHITESPACE, Words
+from barvault.llm.seeds import FILTER_SLOTS, SEED_WORDS, plain_words, seed_hits, seeded_items
+from barvault.llm.tokens import Words
 from barvault.llm.workspace import workspace
+from barvault.operators.joins import splittable_join
 from barvault.scratch import Scratch, materialize
 
-SEED_WORDS = 3
 MIN_ITEM_WORDS = 6
 BLOCK_BYTES = 8 << 20
 
-_SEPARATORS = WHITESPACE + string.punctuation.encode()
-# Spaces and punctuation outside ASCII: the Latin-1, general and CJK blocks.
-_WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_RARE_FREQUENCY = 1e-7
-_MIN_SEEDS = 8
-_FILTER_SLOTS = 1 << 24
 _HITS_AT_ONCE = 1 << 20
 _MATCH_COLUMNS = ["item_id", "item_words", "score", "first_word", "end_word"]
+_MATCH_SCHEMA = ", ".join(["doc_id long, row_key binary", *(f"{x} long" for x in _MATCH_COLUMNS)])
 
 
 def find_contamination(
@@ -59,7 +52,8 @@ def find_contamination(
     Null, empty and shorter texts or items match nothing, and long ones are searched whole. Of
     equally good passages the first is given. A repeated document is reported each time, a repeated
     item once, and null ids are passed on. Other columns are ignored. If either table is empty, so
-    is the result. The corpus is read twice for every `block_bytes` of benchmark text.
+    is the result. A benchmark of up to `block_bytes` of text is broadcast, and the corpus is read
+    twice. A larger one is joined, in blocks of about that size, and the corpus is read three times.
     """
     matches = _matches(docs, benchmark, min_similarity, enough_words, block_bytes)
     similarity = (F.col("score") / (MATCH * F.col("item_words"))).alias("similarity")
@@ -78,72 +72,62 @@ def _matches(
     docs: DataFrame, benchmark: DataFrame, min_similarity: float, enough: int, block_bytes: int
 ) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
-    schema = ", ".join(["doc_id long, row_key binary", *(f"{x} long" for x in _MATCH_COLUMNS)])
-    found = []
+    n_required = F.greatest(min_similarity * F.size("words"), F.lit(MIN_ITEM_WORDS))
+    required = MATCH * F.least(n_required, F.lit(enough))
     with workspace(docs.sparkSession) as scratch:
-        for items in _blocks(benchmark, block_bytes, scratch):
-            words = _plain_words(items["text"].combine_chunks())
-            index = _SeedIndex(words, _word_frequencies(texts, words.hashes))
-            required = np.clip(min_similarity * words.counts, MIN_ITEM_WORDS, enough) * MATCH
-            ids = items["item_id"].combine_chunks()
-            search = partial(_search, index=index, item_ids=ids, required=required)
-            found.append(materialize(texts.mapInArrow(search, schema)))
-    return reduce(DataFrame.union, found)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int, scratch: Scratch) -> Iterator[pa.Table]:
-    """The distinct items, in blocks that exceed `block_bytes` by less than one item."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
-    sized = items.withColumn("size", F.octet_length("text"))
-    summed = with_prefix_sums(sized, ["item_id", "text"], scratch.table)
-    block = F.floor(F.col("size_before") / block_bytes)
-    for (number,) in sorted(summed.select(block).distinct().collect()) or [(0,)]:
-        yield summed.where(block == number).select("item_id", "text").toArrow()
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    spaced = pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")
-    return Words(pc.utf8_lower(spaced), _SEPARATORS)
-
-
-def _word_frequencies(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
-    """The share that each of these words has of all words in the corpus, smoothed above 0."""
-    vocabulary, entry = np.unique(hashes, return_inverse=True)
-    others = len(vocabulary)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(others + 1, dtype=np.int64)
-        for chunk in text_chunks(batches):
-            entries = pc.index_in(_plain_words(chunk["text"]).hashes, pa.array(vocabulary))
-            counts += np.bincount(entries.fill_null(others), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"entry": seen, "n": counts[seen]})
-
-    partial_counts = texts.select("text").mapInArrow(count, "entry long, n long")
-    totals = partial_counts.groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.ones(others + 1)
-    counts[totals["entry"].to_numpy()] += totals["n"].to_numpy()
-    return counts[entry] / counts.sum()
+        items = seeded_items(benchmark, texts, scratch)
+        items = scratch.table(items.withColumn("required", required))
+        n_blocks = _block_count(items, block_bytes)
+        if n_blocks > 1:
+            return materialize(_joined_matches(texts, items, n_blocks, block_bytes, scratch))
+        search = partial(_search, index=_SeedIndex(items.toArrow()))
+        return materialize(texts.mapInArrow(search, _MATCH_SCHEMA))
+
+
+def _block_count(rows: DataFrame, block_bytes: int) -> int:
+    return math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / block_bytes)
+
+
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, n_blocks: int, block_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """Search where a block of texts meets a block of items, with only those that share seeds."""
+
+    def search(some_texts: pa.Table, some_items: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_search(some_texts.to_batches(), _SeedIndex(some_items)))
+
+    hits = seed_hits(texts, items).groupBy("row_key", "item_key").count()
+    pairs = scratch.table(hits.where("count > 1"))
+    suspects = splittable_join(texts, pairs.select("row_key").distinct(), ["row_key"], "left_semi")
+    suspects = scratch.table(suspects.withColumn("size", F.octet_length("text")))
+    n_text_blocks = _block_count(suspects, block_bytes)
+    text_block = F.pmod(F.xxhash64("row_key"), F.lit(n_text_blocks)).alias("text_block")
+    item_block = F.pmod(F.xxhash64("item_key"), F.lit(n_blocks)).alias("item_block")
+
+    def dealt(rows: DataFrame, key: str, own_block: Column, other_block: Column) -> GroupedData:
+        needed = splittable_join(pairs.select(key, other_block).distinct(), rows, [key])
+        return needed.select("*", own_block).groupBy("text_block", "item_block")
+
+    found = (
+        dealt(suspects.distinct(), "row_key", text_block, item_block)
+        .cogroup(dealt(items, "item_key", item_block, text_block))
+        .applyInArrow(search, _MATCH_SCHEMA)
+    )
+    return splittable_join(suspects.select("row_key"), scratch.table(found), ["row_key"])
 
 
 class _SeedIndex:
     """The words and the sorted seeds of one block of items."""
 
-    def __init__(self, words: Words, frequencies: np.ndarray):
-        self.hashes, self.bounds, self.lengths = words.hashes, words.bounds, words.counts
-        first, _ = words.windows(SEED_WORDS)
-        pairs = np.stack([words.fingerprints(first, SEED_WORDS), words.text_of(first)])
-        (seeds, items), at = np.unique(pairs, axis=1, return_index=True)
-        expected = np.prod([frequencies[first[at] + k] for k in range(SEED_WORDS)], axis=0)
-        chosen = self._rare(items, expected)
-        self.seeds, self.items = seeds[chosen], items[chosen]
-
-    @staticmethod
-    def _rare(items: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """Rare sequences and each item's rarer half, however many other items have them."""
-        per_item = np.bincount(items)
-        rank = np.argsort(np.lexsort([expected, items])) - offsets(per_item)[items]
-        return (expected < _RARE_FREQUENCY) | (2 * rank < per_item[items]) | (rank < _MIN_SEEDS)
+    def __init__(self, items: pa.Table):
+        self.ids, self.required = items["item_id"].combine_chunks(), items["required"].to_numpy()
+        self.hashes = flat(items["words"]).view(np.uint64)
+        self.lengths = list_lengths(items["words"]).astype(np.int64)
+        self.bounds = offsets(self.lengths)
+        seeds = flat(items["seeds"])
+        owners = np.repeat(np.arange(len(items)), list_lengths(items["seeds"]))
+        order = np.argsort(seeds)
+        self.seeds, self.items = seeds[order], owners[order]
 
     def passages(self, words: Words, may_be_seed: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Text, item, first and end word of each stretch around two or more seeds of one item."""
@@ -165,7 +149,7 @@ class _SeedIndex:
         """
         first, _ = words.windows(SEED_WORDS)
         sequences = words.fingerprints(first, SEED_WORDS)
-        likely = np.flatnonzero(may_be_seed[sequences & _FILTER_SLOTS - 1])
+        likely = np.flatnonzero(may_be_seed[sequences & FILTER_SLOTS - 1])
         likely = likely[np.argsort(sequences[likely])]
         starts = run_starts(sequences[likely])
         distinct, n_places = sequences[likely[starts]], np.diff(starts, append=len(likely))
@@ -184,24 +168,22 @@ class _SeedIndex:
             yield item[order], at[order]
 
 
-def _search(
-    batches: Iterable[pa.RecordBatch], index: _SeedIndex, item_ids: pa.Array, required: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    may_be_seed = np.zeros(_FILTER_SLOTS, dtype=bool)
-    may_be_seed[index.seeds & _FILTER_SLOTS - 1] = True
+def _search(batches: Iterable[pa.RecordBatch], index: _SeedIndex) -> Iterator[pa.RecordBatch]:
+    may_be_seed = np.zeros(FILTER_SLOTS, dtype=bool)
+    may_be_seed[index.seeds & FILTER_SLOTS - 1] = True
     for chunk in text_chunks(batches):
-        words, best = _plain_words(chunk["text"]), {}
+        words, best = plain_words(chunk["text"]), {}
         for text, item, start, end in index.passages(words, may_be_seed):
             wanted = index.hashes[index.bounds[item] : index.bounds[item + 1]]
-            if score_bound(wanted, words.hashes[start:end]) < required[item]:
+            if score_bound(wanted, words.hashes[start:end]) < index.required[item]:
                 continue
             score, first, stop = best_alignment(wanted, words.hashes[start:end])
-            if score >= required[item] and score > best.get((text, item), (0,))[0]:
+            if score >= index.required[item] and score > best.get((text, item), (0,))[0]:
                 shift = start - words.bounds[text]
                 best[text, item] = (score, shift + first, shift + stop)
         rows = [(*pair, *alignment) for pair, alignment in best.items()]
         text, item, *alignment = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-        columns = [item_ids.take(item), index.lengths[item], *alignment]
+        columns = [index.ids.take(item), index.lengths[item], *alignment]
         yield pa.record_batch(
             [chunk["doc_id"].take(text), chunk["row_key"].take(text), *columns],
             names=["doc_id", "row_key", *_MATCH_COLUMNS],

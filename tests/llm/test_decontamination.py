@@ -75,6 +75,28 @@ def test_a_passage_that_many_items_share_is_found_for_each(spark, n_items, block
     assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [1]
 
 
+def test_a_large_benchmark_is_never_collected_and_gives_the_same_rows(spark, monkeypatch):
+    items = benchmark(spark, [*ITEMS, ITEMS[0], (None, prose(77, 20)), (50, None), (51, "?!")])
+    rows = [hiding(n, split(ITEMS[n][1])) for n in (0, 0, 1, 2, 3)]
+    docs = documents(spark, [*rows, (None, prose(77, 20)), (5, None), hiding(6, [TEMPLATE])])
+    expected, collected_types = unordered(find_contamination(docs, items)), set()
+
+    def watched(fetch):
+        def fetch_and_note(table, *args):
+            collected_types.update(kind for _, kind in table.dtypes)
+            return fetch(table, *args)
+
+        return fetch_and_note
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), name, watched(getattr(type(docs), name)))
+    found = find_contamination(docs, items, block_bytes=3000)
+    assert collected_types == {"bigint"}
+    assert unordered(found) == expected
+    assert [row[:2] for row in expected] == [(n, n) for n in (0, 0, 1, 2, 3, None)]
+    assert find_contamination(documents(spark, []), items, block_bytes=3000).collect() == []
+
+
 def test_odd_rows(spark):
     a, b = prose(1, 20), prose(2, 20)
     items = benchmark(spark, [(1, a), (1, a), (None, b), (2, None), (3, ""), (4, "the of")])
