@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barvault.session import in_session
 from barvault.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,17 +22,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives Spark the true size on which to base later joins.
     """
-    return _written(rows, new_folder(rows.sparkSession, "table"))
+    return Scratch().result(rows)
 
 
 class Scratch(ExitStack):
-    """Intermediate tables that are removed at the end of a `with` block, or when Spark exits."""
+    """Intermediate tables that are removed at the end of a `with` block, or when Spark exits.
+
+    Given a `session`, tables are computed with its settings, and read back in their own session.
+    """
+
+    def __init__(self, session: SparkSession | None = None):
+        super().__init__()
+        self._session = session
 
     def table(self, rows: DataFrame) -> DataFrame:
         """`materialize` for the length of the block."""
         folder = _temporary_folder(rows.sparkSession, "table")
         self.callback(folder.remove)
-        return _written(rows, folder.path)
+        return self._written(rows, folder.path)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """`materialize` a table that is still needed after the block."""
+        return self._written(rows, new_folder(rows.sparkSession, "table"))
+
+    def _written(self, rows: DataFrame, path: str) -> DataFrame:
+        computed = in_session(rows, self._session) if self._session else rows
+        computed.write.mode("append").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -41,11 +58,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield scratch.table(rows)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_folder(spark), f"barvault-{purpose}")
 

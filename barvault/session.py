@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "barvault") -> SparkSession:
@@ -28,6 +28,13 @@ def own_session(spark: SparkSession, settings: Mapping[str, str | int]) -> Spark
     return session
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run with the settings of another session of this application."""
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    plan = rows._jdf.queryExecution().analyzed()
+    return DataFrame(datasets.ofRows(session._jsparkSession, plan), session)
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 
