@@ -14,7 +14,6 @@ from barvault.llm.documents import digest, whole_text
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
 from barvault.operators.ranking import with_rank
-from barvault.scratch import materialize
 
 PART_TURNS = 10_000
 _LAST = (1 << 63) - 1
@@ -63,9 +62,9 @@ def format_conversations(
     with workspace(turns.sparkSession) as scratch:
         numbered = scratch.table(_numbered(cleaned, part_turns))
         maximal = _maximal(scratch.table(_prefix_hashes(numbered)))
-        kept = materialize(numbered.select(_PART).distinct().join(maximal, "conv_id"))
+        kept = scratch.result(numbered.select(_PART).distinct().join(maximal, "conv_id"))
         # This is usually empty, so that the texts are shuffled only to be gathered.
-        later = materialize(numbered.where("part > 0").select(*_TURN, "part"))
+        later = scratch.result(numbered.where("part > 0").select(*_TURN, "part"))
     in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "role", "text")))
     placed = splittable_join(cleaned, later, _TURN, "left").fillna({"part": 0})
     parts = placed.groupBy(_PART).agg(in_order.alias("turns")).join(kept, _PART)

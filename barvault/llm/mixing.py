@@ -12,14 +12,13 @@ from barvault.llm.documents import whole_text, words
 from barvault.llm.prefix_sums import with_prefix_sums
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
-from barvault.scratch import Scratch, materialize
+from barvault.scratch import Scratch
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights in `cycle` to the sources in turn, by code point and with null last."""
     sources = docs.select("source").distinct().withColumn("size", F.lit(1))
-    with workspace(docs.sparkSession):
-        ranked = with_prefix_sums(sources, [F.asc_nulls_last("source")])
+    ranked = with_prefix_sums(sources, [F.asc_nulls_last("source")])
     weights = F.lit([float(weight) for weight in cycle])
     turn = (F.col("rows_before") % len(cycle)).cast("int")
     return ranked.select("source", F.get(weights, turn).alias("weight"))
@@ -52,10 +51,10 @@ class Mix:
         self._draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
         size = F.size(words(whole_text())).cast("long").alias("size")
         with workspace(docs.sparkSession) as scratch:
-            self._sizes = materialize(docs.select("doc_id", _origin(), self._draw, size))
+            self._sizes = scratch.result(docs.select("doc_id", _origin(), self._draw, size))
             sources = scratch.table(_sources(self._sizes, weights))
             targets = _with_targets(sources, share, max_epochs)
-            self._plans = materialize(_with_cutoffs(targets, self._sizes, scratch))
+            self._plans = scratch.result(_with_cutoffs(targets, self._sizes, scratch))
 
     def report(self) -> DataFrame:
         """Per row: `doc_id`, `size`, `source_size`, `target`, the words `taken`, and `copies`."""

@@ -24,7 +24,6 @@ from barvault.llm.documents import text_key
 from barvault.llm.tokens import Words, scramble
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -47,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         anchored = scratch.table(_anchored(ordered, window))
         suspects = scratch.table(_suspect_anchors(anchored.where(~F.col("is_copy"))))
         copies = anchored.where("is_copy").groupBy("doc_id")
-        findings = materialize(
+        findings = scratch.result(
             suspects.join(_first_occurrences(ordered, suspects, window), "doc_id", "left").join(
                 copies.agg(F.collect_set("text_key").alias("copied")), "doc_id", "full"
             )

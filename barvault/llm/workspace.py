@@ -1,27 +1,18 @@
 """Working space for operators that pass over a corpus several times."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 from barvault.scratch import Scratch
+from barvault.session import own_session
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Scratch]:
+def workspace(spark: SparkSession) -> Scratch:
     """Scratch tables in the shared checkpoint folder, for the length of a `with` block.
 
     Once a step is written there, nothing needs its shuffle files again, even after the loss of an
-    executor. So within the block Spark frees them at once instead of at some later garbage
-    collection, and an operator needs the disk of its largest step, not that of all its steps.
+    executor. So steps run in a session of their own that frees those at once, and an operator needs
+    the disk of its largest step, not that of all its steps. The settings of `spark` do not change.
     """
-    previous = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
-    try:
-        with Scratch() as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, previous)
+    return Scratch(own_session(spark, _FREE_SHUFFLE_FILES))
