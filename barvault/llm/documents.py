@@ -45,12 +45,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without_rows(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
     """`docs` with all its columns, less the rows whose `row_key` is in the written `unwanted`.
 
-    Texts are shuffled only if the keys are too many to broadcast.
+    Another `digest` may serve as the `key`. Texts are shuffled only if the keys are too many to
+    broadcast.
     """
-    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    key = row_key() if key is None else key
+    keyed = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
     keys = unwanted.select("row_key")
     if keys.count() <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)

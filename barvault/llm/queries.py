@@ -1,14 +1,19 @@
 """Each corpus operator applied, with its production settings, to the tables in a folder.
 
-The folder holds `documents`, `benchmark`, `labels`, `conversations` and `pages` as Parquet. Results
-are compact: they give counts and digests where the operators give texts, spans or files.
+The folder holds `documents`, `benchmark`, `labels`, `conversations`, `embeddings` and `pages` as
+Parquet. Results are compact: they give counts and digests where the operators give texts, spans,
+vectors or files.
 """
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.llm import pii, warc
 from barvault.llm.chat import format_conversations
+from barvault.llm.clustering import cluster_embeddings
 from barvault.llm.decontamination import find_contamination
 from barvault.llm.documents import WHITESPACE, whole_text
 from barvault.llm.jaccard_join import jaccard_classes
@@ -18,11 +23,20 @@ from barvault.llm.quality_classifier import fit_quality_model, score_quality
 from barvault.llm.quality_rules import judge_quality
 from barvault.llm.sharding import shard_manifest
 from barvault.llm.substring_dedup import remove_repeated_passages
+from barvault.llm.url_filters import ALLOW, BLOCK, judge_urls
 from barvault.scratch import new_folder
 
 N_SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 MIN_QUALITY_SCORE = 0.3
+# Host, path and verdict of each rule on which pages may be used.
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,6 +118,37 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archive_index(warc.read_archives(spark, folder)).drop("url")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40, with its distance and how tight the clusters are.
+
+    An inertia too large for a long is null.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = cluster_embeddings(embeddings, dimensions=64, n_clusters=40, rounds=5, seed=2)
+    inertias, cluster = found.inertias(), F.col("cluster")
+    centroids = [",".join(map(str, centroid)).encode() for centroid in found.centroids]
+    digests = _texts(hashlib.sha256(centroid).hexdigest() for centroid in centroids)
+    return found.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(_texts(inertias), cluster).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(inertias))).try_cast("long").alias("inertia"),
+        F.get(digests, cluster).alias("centroid_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, and whether `URL_RULES` allow it, as they do if none fits."""
+    rules = spark.range(1, numPartitions=1).select(F.explode(F.lit([*map(list, URL_RULES)])))
+    rules = rules.selectExpr("col[0] AS host", "col[1] AS path", "col[2] AS verdict")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def _texts(values: Iterable) -> Column:
+    return F.lit([str(value) for value in values]).cast("array<string>")
+
+
 def _of_kind(spans: str, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 

@@ -67,3 +67,54 @@ CHAT_TRANSCRIPTS = """
             || replace(text, '<|im_', '<| im_') || '<|im_end|>' || chr(10),
             '' ORDER BY turn NULLS LAST, content) AS text
     FROM keyed JOIN maximal USING (conv_id) GROUP BY conv_id, part, n_logged"""
+
+_ASSIGNED = """
+    members{round} AS MATERIALIZED (
+        SELECT place, vec_id, vector, cluster, centroid,
+            list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2])
+                FOR pair IN list_zip(vector, centroid)])::BIGINT AS distance
+        FROM points, centroids{round}
+        QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1)"""
+
+_MOVED = """
+    means{round} AS (
+        SELECT cluster, list((total - (total % n + n) % n) // n ORDER BY axis)::BIGINT[] AS mean
+        FROM (SELECT cluster, axis, sum(vector[axis]) AS total, count(*) AS n
+            FROM members{round}, range(1, 65) axes(axis) GROUP BY ALL)
+        GROUP BY cluster),
+    centroids{next} AS MATERIALIZED (SELECT cluster, coalesce(mean, centroid) AS centroid
+        FROM centroids{round} LEFT JOIN means{round} USING (cluster))"""
+
+_ROUNDS = ",".join(f"{_ASSIGNED},{_MOVED}".format(round=n, next=n + 1) for n in range(5))
+
+EMBEDDING_CLUSTERS = f"""
+    WITH points AS MATERIALIZED (
+        SELECT row_number() OVER () AS place, vec_id,
+            [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+    centroids0 AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY sha256('2:' || vec_id) NULLS LAST, vector) - 1
+            AS cluster, vector AS centroid
+        FROM points QUALIFY cluster < 40),
+    {_ROUNDS}, {_ASSIGNED.format(round=5)}
+    SELECT vec_id, cluster::INTEGER AS cluster, distance,
+        (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+        (sum(distance) OVER ())::BIGINT AS inertia,
+        sha256(array_to_string(centroid, ',')) AS centroid_sha256
+    FROM members5"""
+
+URL_VERDICTS = """
+    WITH rules(domain, prefix, verdict) AS (VALUES
+        ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
+        ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')),
+    addresses AS (
+        SELECT row_number() OVER () AS place, page_id,
+            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages)
+    SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM addresses LEFT JOIN rules
+        ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(domain || prefix) DESC) = 1"""

@@ -13,6 +13,14 @@ from tests.llm.corpora import split
 from tests.llm.test_pii import base_spans
 from tests.llm.test_quality_rules import brute_force
 
+EXACT_QUERIES = [
+    "repeated_passages",
+    "near_duplicates",
+    "chat_transcripts",
+    "embedding_clusters",
+    "url_verdicts",
+]
+
 
 @pytest.fixture
 def data_dir(data_root):
@@ -25,7 +33,7 @@ def column(data_dir, table, name):
     return dict(zip(rows[0].to_pylist(), rows[name].to_pylist(), strict=True))
 
 
-@pytest.mark.parametrize("name", ["repeated_passages", "near_duplicates", "chat_transcripts"])
+@pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_exact_queries_match_their_sql(spark, data_dir, name):
     result = getattr(queries, name)(spark, data_dir)
     assert_matches_sql(result, getattr(queries_sql, name.upper()), data_dir)
