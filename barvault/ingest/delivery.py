@@ -8,16 +8,20 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barvault.functions.times import instant, utc_now
 from barvault.ingest.run import Run
 from barvault.scratch import materialize, materialized
+from barvault.session import side_by_side
 from barvault.sources import files, layout
 from barvault.sources.feeds import RAW_INDEX_MEMBERS, Feed
+from barvault.sources.file_sets import FileSet, list_files, paths_in_batches
 from barvault.sources.landing import LandingZone, read_feed
 from barvault.sources.pull_index import PullIndex
 
 FAILURES_SCHEMA = "log_key string, error_text string"
+FOOTERS_AT_ONCE = 10_000
 _RECEIPT_SCHEMA = "path string, length bigint, modificationTime timestamp"
 
 # Takes a feed's name, a key and two dates; gives the vendor's rows as text by landed column name.
@@ -74,15 +78,21 @@ class Extracts(Source):
         A receipt is kept for each file, which is then not opened again unless it changes. If any
         new file lacks a column, none of them is landed.
         """
-        receipts = landing.side_path("receipts", feed)
+        receipts, folder = landing.side_path("receipts", feed), self.path(feed)
         received = files.read_or_empty(self.spark, receipts, _RECEIPT_SCHEMA)
-        listing = self.spark.read.format("binaryFile").load(self.path(feed))
-        new = listing.select(received.columns).join(received, received.columns, "anti")
-        if paths := [files.literally(row.path) for row in new.collect()]:
-            marked = self.spark.read.schema(layout.marking_schema(feed)).parquet(*paths)
-            layout.require_in_every_file(marked, feed)
-            landing.land(feed, self.spark.read.parquet(*paths, mergeSchema=True))
-            files.append(new.write, receipts)
+        name = F.col("_metadata.file_path")
+        listing = list_files(self.spark, folder).select(*received.columns, name.alias("file"))
+        with materialized(listing.join(received, received.columns, "anti")) as unreceived:
+            if new := FileSet(unreceived, name):
+                marked = layout.marked_scan(self.spark, feed, folder)
+                _, schema = side_by_side(
+                    self.spark,
+                    lambda: layout.require_in_every_file(new.narrow(marked), feed),
+                    lambda: self._merged_schema(unreceived),
+                )
+                scan = self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+                landing.land(feed, new.rows_of(scan))
+                files.append(unreceived.drop("file").write, receipts)
 
     def deliver(self, feed: Feed, wanted: DataFrame, landing: LandingZone, run: Run) -> DataFrame:
         self.land(feed, landing)
@@ -92,6 +102,15 @@ class Extracts(Source):
         self.land(RAW_INDEX_MEMBERS, landing)
         return AlreadyLanded().index_codes(landing)
 
+    def _merged_schema(self, chosen: DataFrame) -> StructType:
+        """Every column that any of the files has, from their footers."""
+        fields = {}
+        for paths in paths_in_batches(chosen, FOOTERS_AT_ONCE):
+            some = self.spark.read.parquet(*map(files.literally, paths), mergeSchema=True)
+            for field in some.schema:
+                fields.setdefault(field.name.lower(), field)
+        return StructType(list(fields.values()))
+
 
 class VendorApi(Source):
     """A vendor that answers one key and date range at a time, called from the executors.

@@ -269,7 +269,7 @@ class Loader:
         return work, *received
 
     def _landed(self, index: PullIndex, wanted: DataFrame) -> Answer:
-        found = index.answer(wanted)
+        found = index.answer(wanted, self._scratch.table)
         if self.landed_by is None:
             return found
         return Answer(found.rows.where(F.col("fetched_at") <= instant(self.landed_by)), found.years)

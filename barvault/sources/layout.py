@@ -8,7 +8,7 @@ that no data has, so the files in question give themselves away on the executors
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -35,6 +35,11 @@ def marking_schema(table: Table) -> StructType:
     return StructType([marked(field) for field in StructType.fromDDL(table.schema)])
 
 
+def marked_scan(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """All files below a folder, read with the `marking_schema`."""
+    return spark.read.schema(marking_schema(table)).parquet(folder, recursiveFileLookup=True)
+
+
 def faulty_files(rows: DataFrame, table: Table) -> DataFrame:
     """The `file_path` of each row, read with the `marking_schema`, whose file lacks a column.
 

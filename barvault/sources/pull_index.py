@@ -1,16 +1,17 @@
 """What each landed file holds, so that a load opens only the files that can answer it."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.operators.joins import splittable_join
-from barvault.scratch import Scratch
+from barvault.scratch import Scratch, materialize
 from barvault.session import side_by_side
 from barvault.sources import feeds, files, layout
 from barvault.sources.feeds import Feed
+from barvault.sources.file_sets import FileSet, list_files
 from barvault.sources.landing import LandingZone
 
 _SPAN = "struct<log_key string, first_day date, last_day date>"
@@ -38,7 +39,7 @@ class PullIndex:
     """One row per landed file of a feed, with the first and last day of each key in each year.
 
     A file is examined once, when it is first seen, whoever landed it and however it is dated.
-    An instance sees the files that had landed when it was made.
+    Files are found and chosen by joins, so their names stay in tables, however many there are.
     """
 
     def __init__(self, landing: LandingZone, feed: Feed):
@@ -46,56 +47,65 @@ class PullIndex:
         self.landing = landing
         self.feed = feed
         self.path = landing.side_path("index", feed)
-        self._folder = f"/feed={feed.name}/"
-        self._landed = None
-        if files.exists(self.spark, landing.path(feed)):
-            reader = self.spark.read.schema(layout.marking_schema(feed))
-            self._landed = reader.parquet(landing.path(feed), recursiveFileLookup=True)
+        # Names are relative, so that the index stays valid when the store is moved.
+        self._name = F.substring_index("_metadata.file_path", f"/feed={feed.name}/", -1)
 
     def catch_up(self) -> None:
         """Check the columns of the new files, set their rejects aside, and only then index them."""
-        paths = [] if self._landed is None else self._landed.inputFiles()
-        indexed = {row.file for row in self._entries().select("file").collect()}
-        new = {path.rpartition(self._folder)[2] for path in paths} - indexed
-        if not new:
+        if not files.exists(self.spark, self.landing.path(self.feed)):
             return
+        listing = list_files(self.spark, self.landing.path(self.feed))
+        unindexed = listing.select(self._name.alias("file")).join(self._entries(), "file", "anti")
         with Scratch() as scratch:
-            _, findings = side_by_side(
-                self.spark,
-                lambda: layout.require_in_every_file(self._read(new), self.feed),
-                lambda: scratch.table(self._examine(new)),
-            )
-            rejected = findings.dropna(subset="rejected").select("rejected.*")
-            self.landing.file_rejects(self.feed, rejected)
-            span = F.expr("if(log_key IS NULL, NULL, struct(log_key, first_day, last_day))")
-            entries = findings.groupBy("file").agg(
-                F.max("last_day").alias("last_day"), F.collect_set(span).alias("spans")
-            )
-            files.append(entries.write, self.path)
+            if new := FileSet(scratch.table(unindexed), self._name):
+                self._index(new, scratch)
 
     def keys(self) -> DataFrame:
         """The `log_key` of everything indexed, with repeats."""
         return self._entries().select(F.explode("spans.log_key").alias("log_key"))
 
-    def answer(self, wanted: DataFrame) -> Answer:
-        """What has landed for the ranges `(log_key, start_date, end_date)`, however long ago."""
+    def answer(
+        self, wanted: DataFrame, write_down: Callable[[DataFrame], DataFrame] = materialize
+    ) -> Answer:
+        """What is indexed for the ranges `(log_key, start_date, end_date)`, however long ago.
+
+        The answer can be read for as long as the table of its files from `write_down` lasts.
+        """
         earliest = wanted.agg(F.min("start_date")).scalar()
         recent = self._entries().where(F.col("last_day") >= earliest)
         spans = recent.select("file", F.inline("spans"))
         overlaps = F.expr("first_day <= end_date AND last_day >= start_date")
         useful = splittable_join(spans, wanted, ["log_key"], "semi", overlaps)
-        names, years = useful.agg(F.collect_set("file"), F.collect_set(F.year("first_day"))).first()
-        if not names:
+        useful = write_down(useful.select("file", F.year("first_day").alias("year")).distinct())
+        chosen, (years,) = side_by_side(
+            self.spark, lambda: FileSet(useful, self._name), useful.agg(F.collect_set("year")).first
+        )
+        if not chosen:
             return Answer(files.no_rows(self.spark, self.feed.schema), [])
-        return Answer(layout.unmarked(self._read(names)), years)
+        return Answer(layout.unmarked(chosen.rows_of(self._landed())), years)
+
+    def _index(self, new: FileSet, scratch: Scratch) -> None:
+        landed = self._landed().withColumn("file", self._name)
+        _, findings = side_by_side(
+            self.spark,
+            lambda: layout.require_in_every_file(new.narrow(landed), self.feed),
+            lambda: scratch.table(self._examine(layout.unmarked(new.rows_of(landed)))),
+        )
+        rejected = findings.dropna(subset="rejected").select("rejected.*")
+        self.landing.file_rejects(self.feed, rejected)
+        span = F.expr("if(log_key IS NULL, NULL, struct(log_key, first_day, last_day))")
+        # A file without rows gets an entry too, or it would be new for ever.
+        by_file = findings.unionByName(new.names, allowMissingColumns=True).groupBy("file")
+        entries = by_file.agg(
+            F.max("last_day").alias("last_day"), F.collect_set(span).alias("spans")
+        )
+        files.append(entries.write, self.path)
 
-    def _examine(self, names: Collection[str]) -> DataFrame:
+    def _examine(self, rows: DataFrame) -> DataFrame:
         """Parse the keys once: good rows shrink to spans, and rejected rows stay whole."""
         key, day = map(F.expr, _ASKED_BY[self.feed])
-        rows = layout.unmarked(self._read(names).withColumn("file", F.expr(self._file_name())))
-        keyed = self.feed.keyed(rows)
         rejected = F.when(self._is_reject(), F.struct(*self.feed.columns, "reject_reason"))
-        groups = keyed.groupBy(
+        groups = self.feed.keyed(rows).groupBy(
             "file", key.alias("log_key"), F.year(day).alias("year"), rejected.alias("rejected")
         )
         return groups.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
@@ -107,9 +117,5 @@ class PullIndex:
     def _entries(self) -> DataFrame:
         return files.read_or_empty(self.spark, self.path, _SCHEMA)
 
-    def _file_name(self) -> str:
-        return f"substring_index(_metadata.file_path, '{self._folder}', -1)"
-
-    def _read(self, names: Collection[str]) -> DataFrame:
-        """Spark applies a filter on file names as it plans, so no other file is opened."""
-        return self._landed.where(f"{self._file_name()} IN ({', '.join(map(repr, names))})")
+    def _landed(self) -> DataFrame:
+        return layout.marked_scan(self.spark, self.feed, self.landing.path(self.feed))
