@@ -10,17 +10,17 @@ GAP = -1
 _UNIT = 1 << 32
 
 
-def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
-    """A score that no alignment exceeds: a match for each word of `item` that `passage` has."""
-    present = set(passage.tolist())
-    return MATCH * sum(word in present for word in item.tolist())
+def longest_stretch(item_words: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """The most words of a passage that an alignment with at least this score can cover."""
+    return item_words + (MATCH * item_words - score) // -GAP
 
 
 def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score of any part of `item` in `passage`, and where in `passage` it starts and ends.
 
-    Only one row of the matrix is held. Gaps along a row are a running maximum, so each row is a
-    few vector operations.
+    Of equally good alignments, the one that ends first is given, and of those the shortest. Only
+    one row of the matrix is held. Gaps along a row are a running maximum, so each row is a few
+    vector operations.
     """
     fresh = np.arange(len(passage) + 1)
     slope = fresh * (GAP * _UNIT)
@@ -32,6 +32,11 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
         row = np.maximum.accumulate(row - slope) + slope
         end = int((row // _UNIT).argmax())
         score, start = divmod(int(row[end]), _UNIT)
-        if score > best[0]:
-            best = (score, start, end)
+        best = max(best, (score, start, end), key=preference)
     return best
+
+
+def preference(alignment: tuple[int, int, int]) -> tuple[int, int, int]:
+    """The sort key by which `best_alignment` chooses."""
+    score, start, end = alignment
+    return score, -end, start

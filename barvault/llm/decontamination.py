@@ -1,38 +1,38 @@
 """Finding benchmark items in a corpus, also where they were edited or paraphrased.
 
-Each item's rare three-word sequences are its *seeds*. They join the item to the passages that
-contain them, and wherever two seeds of an item lie close together, Smith-Waterman alignment scores
-the passage. Only that score tells a copy from a short template that many items share.
+Each item's rare word pairs are its `seeds`. They join the item to the passages that contain them,
+and where enough of them lie close together, Smith-Waterman alignment scores the passage. Seeds are
+derived from the score that a copy must reach, so the result is that of aligning every document with
+every item.
 
 A small benchmark is broadcast, so the corpus is not shuffled. A larger one stays a table, and its
-seeds are joined to the sequences of the corpus. Both ways give the same rows.
+seeds are joined to the word pairs of the corpus. Both ways give the same rows.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.alignment import MATCH, best_alignment, score_bound
-from barvault.llm.batches import flat, list_lengths, offsets, ranges, run_starts, text_chunks
+from barvault.llm.alignment import MATCH, best_alignment, preference
+from barvault.llm.batches import text_chunks
 from barvault.llm.documents import row_key, without_rows
-from barvault.llm.seeds import FILTER_SLOTS, SEED_WORDS, plain_words, seed_hits, seeded_items
-from barvault.llm.tokens import Words
+from barvault.llm.seed_index import SeedIndex
+from barvault.llm.seeds import plain_words, seeded_items, seeds_in
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
-from barvault.scratch import Scratch, materialize
+from barvault.scratch import Scratch
 
-MIN_ITEM_WORDS = 6
+MIN_COPY_WORDS = 6
 BLOCK_BYTES = 8 << 20
 
-_HITS_AT_ONCE = 1 << 20
 _MATCH_COLUMNS = ["item_id", "item_words", "score", "first_word", "end_word"]
 _MATCH_SCHEMA = ", ".join(["doc_id long, row_key binary", *(f"{x} long" for x in _MATCH_COLUMNS)])
+_TILE = ["item_block", "text_block"]
 
 
 def find_contamination(
@@ -44,143 +44,101 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item of `benchmark` (`item_id`, `text`) that the document copies.
 
-    Case and punctuation are ignored. A matching word scores 2, and a changed, added or missing one
-    -1. `similarity` is the best `score` as a share of an exact copy's. A copy reaches
-    `min_similarity` or the score of `enough_words` matches, and at least that of `MIN_ITEM_WORDS`.
-    `first_word` and `end_word`, exclusive, place it among the document's words.
+    Case and punctuation are ignored, and in scripts without spaces each character is a word. A
+    matching word scores 2, and a changed, added or missing one -1. `similarity` is the best `score`
+    as a share of an exact copy's. A copy reaches `min_similarity` or the score of `enough_words`
+    matches, and at least that of `MIN_COPY_WORDS`; a shorter item must be copied exactly.
+    `first_word` and `end_word`, exclusive, place the copy among the document's words.
 
-    Null, empty and shorter texts or items match nothing, and long ones are searched whole. Of
-    equally good passages the first is given. A repeated document is reported each time, a repeated
-    item once, and null ids are passed on. Other columns are ignored. If either table is empty, so
-    is the result. A benchmark of up to `block_bytes` of text is broadcast, and the corpus is read
+    Null and wordless texts or items match nothing, and long ones are searched whole. Of equally
+    good passages the first is given. A repeated document is reported each time, a repeated item
+    once, and null ids are passed on. Other columns are ignored. If either table is empty, so is
+    the result. A benchmark of up to `block_bytes` of text is broadcast, and the corpus is read
     twice. A larger one is joined, in blocks of about that size, and the corpus is read three times.
     """
-    matches = _matches(docs, benchmark, min_similarity, enough_words, block_bytes)
+    required = _required_score(min_similarity, enough_words)
+    matches = _matches(docs, benchmark, required, block_bytes, _search)
     similarity = (F.col("score") / (MATCH * F.col("item_words"))).alias("similarity")
     return matches.select("doc_id", "item_id", "score", similarity, "first_word", "end_word")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, enough_words: int = 40
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_similarity: float = 0.5,
+    enough_words: int = 40,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    matches = _matches(docs, benchmark, min_similarity, enough_words, BLOCK_BYTES)
-    return without_rows(docs, materialize(matches.select("row_key").distinct()))
+    required, search = _required_score(min_similarity, enough_words), partial(_search, any_item=True)
+    return without_rows(docs, _matches(docs, benchmark, required, block_bytes, search))
+
+
+def _required_score(min_similarity: float, enough_words: int) -> Column:
+    if enough_words < 2:
+        raise ValueError("enough_words must be at least 2")
+    n_words = F.size("words")
+    by_share = F.greatest(min_similarity * n_words, F.lit(MIN_COPY_WORDS))
+    return F.ceil(MATCH * F.least(by_share, F.lit(enough_words), n_words))
 
 
 def _matches(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float, enough: int, block_bytes: int
+    docs: DataFrame, benchmark: DataFrame, required: Column, block_bytes: int, search: Callable
 ) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
-    n_required = F.greatest(min_similarity * F.size("words"), F.lit(MIN_ITEM_WORDS))
-    required = MATCH * F.least(n_required, F.lit(enough))
     with workspace(docs.sparkSession) as scratch:
-        items = seeded_items(benchmark, texts, scratch)
-        items = scratch.table(items.withColumn("required", required))
-        n_blocks = _block_count(items, block_bytes)
+        items = scratch.table(seeded_items(benchmark, texts, required, scratch))
+        n_blocks = math.ceil((items.agg(F.sum("size")).first()[0] or 1) / block_bytes)
         if n_blocks > 1:
-            return materialize(_joined_matches(texts, items, n_blocks, block_bytes, scratch))
-        search = partial(_search, index=_SeedIndex(items.toArrow()))
-        return materialize(texts.mapInArrow(search, _MATCH_SCHEMA))
-
-
-def _block_count(rows: DataFrame, block_bytes: int) -> int:
-    return math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / block_bytes)
+            items = items.withColumn("item_block", F.pmod(F.xxhash64("item_key"), F.lit(n_blocks)))
+            return scratch.result(_joined_matches(texts, items, block_bytes, search, scratch))
+        search = partial(search, index=SeedIndex(items.toArrow()))
+        return scratch.result(texts.mapInArrow(search, _MATCH_SCHEMA))
 
 
 def _joined_matches(
-    texts: DataFrame, items: DataFrame, n_blocks: int, block_bytes: int, scratch: Scratch
+    texts: DataFrame, items: DataFrame, block_bytes: int, search: Callable, scratch: Scratch
 ) -> DataFrame:
-    """Search where a block of texts meets a block of items, with only those that share seeds."""
-
-    def search(some_texts: pa.Table, some_items: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search(some_texts.to_batches(), _SeedIndex(some_items)))
-
-    hits = seed_hits(texts, items).groupBy("row_key", "item_key").count()
-    pairs = scratch.table(hits.where("count > 1"))
-    suspects = splittable_join(texts, pairs.select("row_key").distinct(), ["row_key"], "left_semi")
-    suspects = scratch.table(suspects.withColumn("size", F.octet_length("text")))
-    n_text_blocks = _block_count(suspects, block_bytes)
-    text_block = F.pmod(F.xxhash64("row_key"), F.lit(n_text_blocks)).alias("text_block")
-    item_block = F.pmod(F.xxhash64("item_key"), F.lit(n_blocks)).alias("item_block")
-
-    def dealt(rows: DataFrame, key: str, own_block: Column, other_block: Column) -> GroupedData:
-        needed = splittable_join(pairs.select(key, other_block).distinct(), rows, [key])
-        return needed.select("*", own_block).groupBy("text_block", "item_block")
-
-    found = (
-        dealt(suspects.distinct(), "row_key", text_block, item_block)
-        .cogroup(dealt(items, "item_key", item_block, text_block))
-        .applyInArrow(search, _MATCH_SCHEMA)
-    )
-    return splittable_join(suspects.select("row_key"), scratch.table(found), ["row_key"])
-
-
-class _SeedIndex:
-    """The words and the sorted seeds of one block of items."""
-
-    def __init__(self, items: pa.Table):
-        self.ids, self.required = items["item_id"].combine_chunks(), items["required"].to_numpy()
-        self.hashes = flat(items["words"]).view(np.uint64)
-        self.lengths = list_lengths(items["words"]).astype(np.int64)
-        self.bounds = offsets(self.lengths)
-        seeds = flat(items["seeds"])
-        owners = np.repeat(np.arange(len(items)), list_lengths(items["seeds"]))
-        order = np.argsort(seeds)
-        self.seeds, self.items = seeds[order], owners[order]
-
-    def passages(self, words: Words, may_be_seed: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, item, first and end word of each stretch around two or more seeds of one item."""
-        for item, at in self._hits(words, may_be_seed):
-            text = words.text_of(at)
-            is_far = np.diff(at, prepend=0) > self.lengths[item]
-            is_new = is_far | (np.diff(item, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
-            for hit, stop in pairwise([*np.flatnonzero(is_new).tolist(), len(at)]):
-                if stop - hit > 1:
-                    margin = 2 * self.lengths[item[hit]]
-                    start = max(at[hit] - margin, words.bounds[text[hit]])
-                    end = min(at[stop - 1] + margin, words.bounds[text[hit] + 1])
-                    yield text[hit], item[hit], start, end
-
-    def _hits(self, words: Words, may_be_seed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Item and position of every seed among `words`, sorted, for some whole items at a time.
-
-        A seed that many items and many texts share has too many hits to hold them all at once.
-        """
-        first, _ = words.windows(SEED_WORDS)
-        sequences = words.fingerprints(first, SEED_WORDS)
-        likely = np.flatnonzero(may_be_seed[sequences & FILTER_SLOTS - 1])
-        likely = likely[np.argsort(sequences[likely])]
-        starts = run_starts(sequences[likely])
-        distinct, n_places = sequences[likely[starts]], np.diff(starts, append=len(likely))
-        low = np.searchsorted(self.seeds, distinct, side="left")
-        n_items = np.searchsorted(self.seeds, distinct, side="right") - low
-        items = self.items[ranges(low, n_items)]
-        by_item = np.argsort(items)
-        items, seeds = items[by_item], np.repeat(np.arange(len(distinct)), n_items)[by_item]
-        item_starts = run_starts(items)
-        cuts = item_starts[run_starts(offsets(n_places[seeds])[item_starts] // _HITS_AT_ONCE)]
-        for cut, stop in pairwise([*cuts, len(items)]):
-            seed = seeds[cut:stop]
-            item = np.repeat(items[cut:stop], n_places[seed])
-            at = first[likely[ranges(starts[seed], n_places[seed])]]
-            order = np.lexsort([at, item])
-            yield item[order], at[order]
-
-
-def _search(batches: Iterable[pa.RecordBatch], index: _SeedIndex) -> Iterator[pa.RecordBatch]:
-    may_be_seed = np.zeros(FILTER_SLOTS, dtype=bool)
-    may_be_seed[index.seeds & FILTER_SLOTS - 1] = True
+    """Send each text to the blocks of items whose seeds it has enough of, and search it there.
+
+    Seeds are joined to blocks, not to items, so it does not matter how many items share one.
+    """
+
+    def search_tile(some_texts: pa.Table, some_items: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(search(some_texts.to_batches(), SeedIndex(some_items)))
+
+    postings = items.select("item_block", "need", F.explode(F.concat("near", "far")).alias("seed"))
+    seeds = scratch.table(postings.groupBy("seed", "item_block").agg(F.min("need").alias("need")))
+    visits = seeds_in(texts, seeds).groupBy("row_key", "item_block")
+    visits = visits.agg((F.sum("gain") >= F.min("need")).alias("is_met")).where("is_met")
+    suspects = scratch.table(splittable_join(texts, scratch.table(visits), ["row_key"]))
+
+    n_tiles = F.ceil(F.sum(F.octet_length("text")) / block_bytes).alias("n_tiles")
+    layouts = scratch.table(suspects.groupBy("item_block").agg(n_tiles))
+    # By their places in the written table, so that repeated rows too are spread over the tiles.
+    draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    dealt = splittable_join(suspects.withColumn("draw", draw), layouts, ["item_block"])
+    dealt = dealt.withColumn("text_block", F.pmod("draw", "n_tiles"))
+    tiles = scratch.table(dealt.select(_TILE).distinct())
+    copied = splittable_join(items, tiles, ["item_block"]).groupBy(_TILE)
+    return dealt.groupBy(_TILE).cogroup(copied).applyInArrow(search_tile, _MATCH_SCHEMA)
+
+
+def _search(
+    batches: Iterable[pa.RecordBatch], index: SeedIndex, any_item: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """The best alignment of each text with each item that it copies, or with `any_item`."""
     for chunk in text_chunks(batches):
-        words, best = plain_words(chunk["text"]), {}
-        for text, item, start, end in index.passages(words, may_be_seed):
-            wanted = index.hashes[index.bounds[item] : index.bounds[item + 1]]
-            if score_bound(wanted, words.hashes[start:end]) < index.required[item]:
+        words, best, copying = plain_words(chunk["text"]), {}, set()
+        for text, item, start, end in index.passages(words):
+            if any_item and text in copying:
                 continue
-            score, first, stop = best_alignment(wanted, words.hashes[start:end])
-            if score >= index.required[item] and score > best.get((text, item), (0,))[0]:
+            score, first, stop = best_alignment(index.words_of(item), words.hashes[start:end])
+            if score >= index.required[item]:
                 shift = start - words.bounds[text]
-                best[text, item] = (score, shift + first, shift + stop)
+                found = (score, shift + first, shift + stop)
+                best[text, item] = max(best.get((text, item), found), found, key=preference)
+                copying.add(text)
         rows = [(*pair, *alignment) for pair, alignment in best.items()]
         text, item, *alignment = np.array(rows, dtype=np.int64).reshape(-1, 5).T
         columns = [index.ids.take(item), index.lengths[item], *alignment]

@@ -1,107 +1,154 @@
-"""The rare three-word sequences of benchmark items, as a table.
+"""The rare word pairs of benchmark items, chosen so that no copy can avoid them.
 
-A sequence is rare if its words are rare in the corpus, not if it is seldom seen itself, so an item
-cannot hide by being copied very often. Nor does it matter how many items share it.
+Call two successive matches of an alignment a *link*. It adds 2 to the score if its words are
+neighbours on both sides, 1 if a single word is changed, added or missing between them, and nothing
+otherwise. So all but the first 2 points of a copy come from *pairs*, words one or two places apart
+in both item and passage, and each place in the item starts at most one link.
+
+Leaving k places without seeds thus hides at most 2k points. The rest of the required score is the
+item's `need`: what every copy must show in seeds. Places are left out only while that is positive.
 """
 
-import math
 import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barvault.llm.alignment import GAP, MATCH
 from barvault.llm.batches import offsets, text_chunks
 from barvault.llm.documents import row_key
 from barvault.llm.tokens import WHITESPACE, Words
 from barvault.operators.joins import splittable_join
 from barvault.scratch import Scratch
 
-SEED_WORDS = 3
+# The most that a link can add, by how far apart its words are. An item of one word has no pair,
+# and its seed is the word itself.
+GAINS = {0: MATCH, 1: MATCH, 2: MATCH + GAP}
+# A pair is *shared* if more items than this have it. That affects only the cost of a search.
+FEW_ITEMS = 8
 FILTER_SLOTS = 1 << 24
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
-# Spaces and punctuation outside ASCII: the Latin-1, general and CJK blocks.
-_WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_RARE_FREQUENCY = 1e-7
-_MIN_SEEDS = 8
+# Spaces and punctuation outside ASCII: the Latin-1, general, CJK and full-width blocks.
+_WIDE_SEPARATORS = (
+    r"\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}"
+)
+# Scripts that are written without spaces.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_PAIR_MULTIPLIER = 0x9E3779B97F4A7C15
+_RARE_FREQUENCY = 1e-8
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words of `texts` without case and punctuation."""
-    spaced = pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")
+    """The words of `texts` without case and punctuation. In unspaced scripts, each character."""
+    spaced = pc.replace_substring_regex(texts, f"[{_WIDE_SEPARATORS}]|([{_UNSPACED}])", r" \1 ")
     return Words(pc.utf8_lower(spaced), _SEPARATORS)
 
 
-def seeded_items(benchmark: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """`item_key`, `item_id`, `size` in bytes, and hashes of the `words` and `seeds` of each item.
+def pair_hashes(words: np.ndarray, apart: int) -> np.ndarray:
+    """A hash of each word with the one `apart` places on. The last ones wrap around."""
+    if not apart:
+        return words.view(np.int64)
+    return (words * _PAIR_MULTIPLIER + np.roll(words, -apart)).view(np.int64)
+
 
-    Seeds are the sequences that are rare in `texts`, and in any case the rarer half of an item's.
-    A repeated item is given once, and one too short for a sequence is left out.
+def seeded_items(
+    benchmark: DataFrame, texts: DataFrame, required: Column, scratch: Scratch
+) -> DataFrame:
+    """Each distinct item with words, and the seeds that every copy with a `required` score meets.
+
+    Returns `item_key`, `item_id`, `size` in bytes, `required`, `need`, and hashes of the `words`
+    and of the seeds whose words are `near` and `far` in the item.
     """
-    items = scratch.table(_hashed_items(benchmark))
-    places = items.select("item_key", F.posexplode(F.arrays_zip("words", "sequences"))).select(
-        "item_key", "pos", F.col("col.words").alias("word"), F.col("col.sequences").alias("seed")
-    )
+    items = scratch.table(_hashed_items(benchmark).withColumn("required", required))
+    places = items.select("item_key", "required", F.posexplode(F.arrays_zip("words", "near", "far")))
+    places = places.select("*", "col.*").drop("col").withColumnRenamed("words", "word")
     frequencies = _word_frequencies(texts, places.select("word"), scratch)
-    item = Window.partitionBy("item_key")
-    factors = [F.lead("frequency", k).over(item.orderBy("pos")) for k in range(SEED_WORDS)]
-    rank = F.row_number().over(item.orderBy("expected", "seed")) - 1
-    is_rarer = (2 * rank < F.count("*").over(item)) | (rank < _MIN_SEEDS)
+    shared = places.groupBy("near").agg((F.count("*") > FEW_ITEMS).alias("is_shared"))
+    places = splittable_join(places, frequencies, ["word"])
+    places = splittable_join(places, shared.where("is_shared"), ["near"], "left")
     seeds = (
-        splittable_join(places, frequencies, ["word"])
-        .select("item_key", "seed", math.prod(factors).alias("expected"))
-        .where("seed IS NOT NULL")
-        .distinct()
-        .withColumn("is_seed", (F.col("expected") < _RARE_FREQUENCY) | is_rarer)
-        .where("is_seed")
+        _with_choice(places)
         .groupBy("item_key")
-        .agg(F.collect_list("seed").alias("seeds"))
+        .agg(
+            *[F.collect_set(F.when(F.col("is_seed"), F.col(x))).alias(x) for x in ("near", "far")],
+            F.count_if(~F.col("is_seed")).alias("n_hidden"),
+        )
     )
-    return items.drop("sequences").join(seeds, "item_key")
+    chosen = items.drop("near", "far").join(seeds, "item_key")
+    near = F.when(F.size("words") > 1, F.col("near")).otherwise(F.col("words"))
+    need = F.col("required") - MATCH * (1 + F.col("n_hidden"))
+    return chosen.withColumns({"near": near, "need": need}).drop("n_hidden")
 
 
-def seed_hits(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """`row_key` and `item_key`, once for each place where a text has a seed of an item."""
-    seeds = items.select("item_key", F.explode("seeds").alias("seed"))
+def seeds_in(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The rows of `seeds` for each `row_key` whose text has the `seed`, with its greatest `gain`."""
     seed_filter = _HashFilter(seeds, "seed")
 
     def likely_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = plain_words(chunk["text"])
-            first, _ = words.windows(SEED_WORDS)
-            sequences = words.fingerprints(first, SEED_WORDS)
-            likely = seed_filter.may_hold(sequences)
-            keys = chunk["row_key"].take(words.text_of(first[likely]))
-            yield pa.record_batch({"row_key": keys, "seed": sequences[likely]})
-
-    sequences = texts.mapInArrow(likely_seeds, "row_key binary, seed long")
-    return splittable_join(sequences, seeds, ["seed"]).drop("seed")
+            words, hits = plain_words(chunk["text"]), []
+            for apart, gain in GAINS.items():
+                pairs = pair_hashes(words.hashes, apart)
+                at = np.flatnonzero(seed_filter.may_hold(pairs))
+                columns = [words.text_of(at), pairs[at], np.full(len(at), gain)]
+                hits.append(pa.table(columns, names=["text", "seed", "gain"]))
+            by_seed = pa.concat_tables(hits).group_by(["text", "seed"], use_threads=False)
+            for some in by_seed.aggregate([("gain", "sum")]).to_batches():
+                columns = [chunk["row_key"].take(some["text"]), some["seed"], some["gain_sum"]]
+                yield pa.record_batch(columns, names=["row_key", "seed", "gain"])
+
+    found = texts.mapInArrow(likely_seeds, "row_key binary, seed long, gain long")
+    return splittable_join(found, seeds, ["seed"])
+
+
+def _with_choice(places: DataFrame) -> DataFrame:
+    """Add `is_seed`, which is false for the places whose pairs would cost most to look for.
+
+    Those are all shared places, if together they are too few to make a copy, as a question's
+    template is. Then come the places with the commonest words, up to half the score that is left.
+    """
+    item, from_links = Window.partitionBy("item_key"), F.col("required") - MATCH
+    following = [F.lead("frequency", apart).over(item.orderBy("pos")) for apart in (1, 2)]
+    from_shared = MATCH * F.count("is_shared").over(item)
+    judged = places.withColumns(
+        {
+            "expected": F.col("frequency") * F.greatest(*following, F.lit(0)),
+            "from_template": F.when(from_shared < from_links, from_shared).otherwise(0),
+        }
+    )
+    is_template = F.col("is_shared").isNotNull() & (F.col("from_template") > 0)
+    hidden = MATCH * F.row_number().over(item.orderBy(~is_template, F.desc("expected"), "pos"))
+    is_affordable = 2 * hidden <= from_links + F.col("from_template")
+    is_common = is_affordable & (F.col("expected") > _RARE_FREQUENCY)
+    return judged.withColumn("is_seed", ~is_template & ~is_common)
 
 
 def _hashed_items(benchmark: DataFrame) -> DataFrame:
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = plain_words(chunk["text"])
-            first, per_item = words.windows(SEED_WORDS)
-            sequences = words.fingerprints(first, SEED_WORDS)
             columns = {name: chunk[name] for name in ("item_key", "item_id", "size")}
-            columns["words"] = pa.ListArray.from_arrays(words.bounds, words.hashes.view(np.int64))
-            columns["sequences"] = pa.ListArray.from_arrays(offsets(per_item), sequences)
-            yield pa.record_batch(columns)
+            for apart, name in enumerate(["words", "near", "far"]):
+                first, per_item = words.windows(apart + 1)
+                pairs = pair_hashes(words.hashes, apart)[first]
+                columns[name] = pa.ListArray.from_arrays(offsets(per_item), pairs)
+            yield pa.record_batch(columns).filter(words.counts > 0)
 
     rows = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text")
-    items = rows.where("text != ''").distinct().select(
+    items = rows.distinct().select(
         row_key().alias("item_key"),
         F.col("doc_id").alias("item_id"),
         F.octet_length("text").alias("size"),
         "text",
     )
-    schema = "item_key binary, item_id long, size int, words array<long>, sequences array<long>"
-    return items.mapInArrow(hashed, schema)
+    hashes = "words array<long>, near array<long>, far array<long>"
+    return items.mapInArrow(hashed, f"item_key binary, item_id long, size int, {hashes}")
 
 
 def _word_frequencies(texts: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:

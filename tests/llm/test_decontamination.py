@@ -1,10 +1,16 @@
+import random
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barvault.llm import decontamination, seed_index
 from barvault.llm.alignment import best_alignment
 from barvault.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
+from barvault.llm.seeds import plain_words
 from tests.llm.corpora import assert_columns_survive, documents, frame, prose, split, unordered
 
 TEMPLATE = "Which one of the following is true?"
@@ -19,20 +25,123 @@ def hiding(doc_id, words):
     return doc_id, f"{prose(doc_id, 100)} {' '.join(words)} {prose(-doc_id - 500, 100)}"
 
 
-def plain_score(item, passage):
-    cells = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+def plain_alignment(item, passage):
+    """Score, start and end from the full matrix, whose cells are a score and its latest start."""
+    cells = [[(0, j) for j in range(len(passage) + 1)] for _ in range(len(item) + 1)]
     for i, a in enumerate(item):
         for j, b in enumerate(passage):
-            paired = cells[i][j] + (2 if a == b else -1)
-            cells[i + 1][j + 1] = max(0, paired, cells[i][j + 1] - 1, cells[i + 1][j] - 1)
-    return max(map(max, cells))
+            ways = [(cells[i][j], 2 if a == b else -1), (cells[i][j + 1], -1), (cells[i + 1][j], -1)]
+            cells[i + 1][j + 1] = max((0, j + 1), *[(x + gain, start) for (x, start), gain in ways])
+    score, end, start = max((x, -j, start) for row in cells for j, (x, start) in enumerate(row))
+    return score, start, -end
+
+
+def all_pairs(rows, items):
+    """The result of aligning every document with every item."""
+
+    def words(text):
+        return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+
+    for doc_id, text in rows:
+        passage = np.array([hash(word) for word in words(text)])
+        present = set(passage)
+        for item_id, item in items:
+            item = np.array([hash(word) for word in words(item)])
+            required = 2 * min(max(len(item) / 2, 6), 40, len(item))
+            if 2 * sum(word in present for word in item) >= required > 0:
+                score, start, end = best_alignment(item, passage)
+                if score >= required:
+                    yield doc_id, item_id, score, score / (2 * len(item)), start, end
+
+
+# Ways to edit the word at a place in a copy, given a random number and a period.
+EDITS = {
+    "random substitutions": lambda word, n, luck, period: ["x"] if luck < 1 / period else [word],
+    "random deletions": lambda word, n, luck, period: [] if luck < 1 / period else [word],
+    "random insertions": lambda word, n, luck, period: [word, *"x" * (luck < 2 / period)],
+    "regular substitutions": lambda word, n, luck, period: [word] if n % period else ["x"],
+    "regular deletions": lambda word, n, luck, period: [word] if n % period else [],
+    "regular insertions": lambda word, n, luck, period: [word, *"x" * (n % (period - 2) == 0)],
+    "regular double insertions": lambda word, n, luck, period: [word, *"xy" * (n % period < 1)],
+}
+
+
+def edited_copies(items, edit, dice, per_item=1):
+    for _, text in items * per_item:
+        period = dice.randint(3, 7)
+        yield [x for n, word in enumerate(split(text)) for x in edit(word, n, dice.random(), period)]
 
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=15), st.lists(st.integers(0, 4), max_size=30))
 def test_alignments_are_those_of_the_full_matrix(item, passage):
-    score, start, end = best_alignment(np.array(item), np.array(passage))
-    assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
+    score, start, end = found = best_alignment(np.array(item), np.array(passage))
+    assert found == plain_alignment(item, passage)
+    assert score == plain_alignment(item, passage[start:end])[0]
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 6000])
+def test_every_kind_of_copy_is_found_as_by_aligning_all_pairs(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(seed_index, "_HITS_AT_ONCE", 5000)
+    dice, context = random.Random(0), prose(5000, 30)
+    texts = [prose(3000 + n, dice.choice([7, 12, 25, 40, 110])) for n in range(14)]
+    texts += [f"{(context, TEMPLATE)[n % 2]} {prose(4000 + n, 4 + n)}" for n in range(24)]
+    items = list(enumerate(texts))
+    copies = [words for edit in EDITS.values() for words in edited_copies(items, edit, dice)]
+    rows = [hiding(n, words) for n, words in enumerate(copies)]
+    expected = list(all_pairs(rows, items))
+    assert len({doc_id for doc_id, *_ in expected}) > 0.7 * len(rows)
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    assert unordered(find_contamination(docs, items, block_bytes=block_bytes)) == unordered(expected)
+
+
+def test_chance_copies_in_a_tiny_vocabulary_are_found_as_by_aligning_all_pairs(spark):
+    dice = random.Random(0)
+    items, rows = (
+        [(n, " ".join(dice.choices("abcdefghi", k=dice.randrange(longest)))) for n in range(count)]
+        for count, longest in ((50, 22), (150, 120))
+    )
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert unordered(found) == unordered(all_pairs(rows, items))
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 60])
+def test_short_and_unspaced_items_are_found(spark, block_bytes):
+    # Made-up questions.
+    texts = ["Photosynthesis?", "Define entropy.", "Name three primes", "What is a quark?"]
+    texts += ["Who painted the Mona Lisa?", "中国最长的河流是哪一条？", "水"]
+    rows = [hiding(n, [text]) for n, text in enumerate(texts)]
+    rows += [(7, "请问，中国最长的河是哪一条呢"), (8, "Who painted the Mona"), (9, "Define"), (10, "entropy")]
+    docs, items = documents(spark, rows), benchmark(spark, enumerate(texts))
+    found = find_contamination(docs, items, block_bytes=block_bytes).collect()
+    assert sorted(row[:2] for row in found) == [*[(n, n) for n in range(7)], (7, 5)]
+    assert unordered(found) == unordered(all_pairs(rows, list(enumerate(texts))))
+
+
+@pytest.mark.parametrize(("n_shared", "n_own", "n_quoted"), [(7, 20, 7), (59, 10, 14)])
+def test_a_shared_phrase_does_not_pair_every_document_with_every_item(
+    spark, monkeypatch, n_shared, n_own, n_quoted
+):
+    n_hits, indexes, phrase = [], [], split(prose(7000, n_shared))
+
+    def remembered(items):
+        indexes.append(seed_index.SeedIndex(items))
+        return indexes[-1]
+
+    def joined_hits(rows):
+        n_hits.clear()
+        assert len(list(indexes[0].passages(plain_words(pa.array(dict(rows).values()))))) < 300
+        return sum(n_hits)
+
+    monkeypatch.setattr(decontamination, "SeedIndex", remembered)
+    items = [(n, f"{' '.join(phrase)} {prose(8000 + n, n_own)}") for n in range(300)]
+    rows = [hiding(n, phrase[n % (n_shared - n_quoted + 1) :][:n_quoted]) for n in range(300)]
+    assert find_contamination(documents(spark, rows), benchmark(spark, items)).collect() == []
+
+    stretches = indexes[0]._stretches
+    indexes[0]._stretches = lambda *hits: n_hits.append(len(hits[1])) or stretches(*hits)
+    by_chance = joined_hits(hiding(n, split(prose(9000 + n, n_quoted))) for n in range(300))
+    assert joined_hits(rows) < by_chance + 10 * (len(rows) + len(items))
 
 
 def test_copies_are_found_however_they_were_edited(spark):
@@ -99,11 +208,11 @@ def test_a_large_benchmark_is_never_collected_and_gives_the_same_rows(spark, mon
 
 def test_odd_rows(spark):
     a, b = prose(1, 20), prose(2, 20)
-    items = benchmark(spark, [(1, a), (1, a), (None, b), (2, None), (3, ""), (4, "the of")])
-    rows = [(1, None), (2, ""), (None, a), *[(3, f"{b} {b}")] * 2, (3, "the of and")]
+    items = benchmark(spark, [(1, a), (1, a), (None, b), (2, None), (3, ""), (4, "so far")])
+    rows = [(1, None), (2, ""), (None, a), *[(3, f"{b} {b}")] * 2, (3, "the of and"), (5, "So far")]
     docs = documents(spark, [*rows, (4, f"{prose(3, 100_000)} {a}")])
     found = find_contamination(docs, items).select("doc_id", "item_id", "first_word")
-    assert unordered(found) == [(3, None, 0), (3, None, 0), (4, 1, 100_000), (None, 1, 0)]
+    assert unordered(found) == [*[(3, None, 0)] * 2, (4, 1, 100_000), (5, 4, 0), (None, 1, 0)]
     kept = drop_contaminated(docs, items).select("doc_id", "text")
     assert unordered(kept) == [(1, None), (2, ""), (3, "the of and")]
 

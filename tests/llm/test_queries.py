@@ -9,7 +9,8 @@ import pytest
 from barvault.llm import queries, queries_sql
 from barvault.llm.pii_candidates import KINDS
 from tests.comparing import assert_matches_sql
-from tests.llm.corpora import split
+from tests.llm.corpora import split, unordered
+from tests.llm.test_decontamination import all_pairs
 from tests.llm.test_pii import base_spans
 from tests.llm.test_quality_rules import brute_force
 
@@ -68,8 +69,9 @@ def test_quality_scores_predict_held_out_labels(spark, data_dir):
 def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, data_dir):
     texts, items = (column(data_dir, table, "text") for table in ("documents", "benchmark"))
     quoted = {(n, m) for n, text in texts.items() for m, item in items.items() if item in text}
-    found = {row[:2] for row in queries.benchmark_leaks(spark, data_dir).collect()}
-    assert quoted and quoted <= found and len(found) < 1.5 * len(quoted)
+    found = queries.benchmark_leaks(spark, data_dir).collect()
+    assert quoted and quoted <= {row[:2] for row in found}
+    assert unordered(found) == unordered(all_pairs(texts.items(), items.items()))
 
 
 def test_the_source_mix_meets_its_targets(spark, data_dir):
