@@ -79,16 +79,17 @@ def parcels(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 
 def shard_count(rows: DataFrame, entries: float, per_shard: int) -> int:
     """Enough shards to keep each near `per_shard` entries and every shuffle partition busy."""
-    return max(_shuffle_partitions(rows), math.ceil(entries / per_shard))
+    return max(shuffle_partitions(rows), math.ceil(entries / per_shard))
 
 
 def merge_parcels(
     rows: DataFrame, merge: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Merge the `parcels` of each shard. Shards are dealt to tasks in turn, so evenly."""
-    shards = rows.repartitionById(_shuffle_partitions(rows), "shard").groupBy("shard")
+    shards = rows.repartitionById(shuffle_partitions(rows), "shard").groupBy("shard")
     return shards.applyInArrow(lambda shard: pa.table(merge(shard)), schema)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks into which the session divides a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -28,10 +28,13 @@ def fit_trees(
     features: np.ndarray, labels: np.ndarray, n_trees: int = 24, depth: int = 4
 ) -> list[Split | float]:
     """Boost trees on the logistic loss, by Newton steps. Features are small integers from 0."""
+    rows, repeats = np.unique(np.column_stack([labels, features]), axis=0, return_counts=True)
+    labels, features = rows[:, 0], rows[:, 1:]
     margins, trees = np.zeros(len(labels)), []
     for _ in range(n_trees):
         predicted = sigmoid(margins)
-        tree, steps = _grow(features, labels - predicted, predicted * (1 - predicted), depth)
+        residuals, curvatures = labels - predicted, predicted * (1 - predicted)
+        tree, steps = _grow(features, repeats * residuals, repeats * curvatures, depth)
         margins += steps
         trees.append(tree)
     return trees
@@ -40,13 +43,14 @@ def fit_trees(
 def margin(trees: list[Split | float], features: Column) -> Column:
     """The log-odds that the trees give to an array of features."""
 
-    def value(tree: Split | float) -> Column:
+    def value(tree: Split | float) -> str:
         if not isinstance(tree, Split):
-            return F.lit(tree)
-        goes_low = features[tree.feature] <= tree.limit
-        return F.when(goes_low, value(tree.low)).otherwise(value(tree.high))
+            return f"{tree!r}d"
+        return f"if(measured[{tree.feature}] <= {tree.limit}, {value(tree.low)}, {value(tree.high)})"
 
-    return sum(map(value, trees), F.lit(0.0))
+    # As text, hundreds of nodes reach the JVM in one call.
+    total = F.expr(f"measured -> {' + '.join(['0d', *map(value, trees)])}")
+    return F.call_function("transform", F.array(features), total)[0]
 
 
 def _grow(

@@ -16,13 +16,14 @@ from barvault.llm import boosting
 from barvault.llm.arrays import let, running
 from barvault.llm.calibration import fit_temperature, sigmoid
 from barvault.llm.documents import bounded_sample, whole_text
-from barvault.llm.pii_candidates import KINDS, candidates, features, is_announced, is_well_formed
+from barvault.llm.pii_candidates import KINDS, candidates, features, is_well_formed
+from barvault.llm.pii_examples import planted_examples
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
 
 _HELD_OUT_EVERY = 3
+_TREE_DEPTH = 6
 _MARGIN_STEP = 0.05
-_LEAST_THRESHOLD, _GREATEST_THRESHOLD = 0.02, 0.5
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -69,30 +70,32 @@ class SpanModel:
 def fit_span_model(
     docs: DataFrame,
     marked: DataFrame | None = None,
-    recall: float = 0.99,
+    miss_cost: float = 2.0,
     max_examples: int = 50_000,
 ) -> SpanModel:
-    """Learn which candidate spans in `docs` are personal data.
+    """Learn which candidate spans in texts like those of `docs` are personal data.
 
     `marked` holds the true spans of these documents: `doc_id`, `kind`, `start` and `end`. Without
-    it, a candidate counts as true if it is well formed or a word before it names its kind. The
-    trees then add spans like those: numbers that run into their neighbours, or other spellings.
+    it, the model learns from the `planted_examples` of `docs`, whose truth is known because it
+    was put there, not because some pattern says so.
 
     The trees are fitted on at most `max_examples` distinct candidates. A third of all values is
-    held out, and over all of those each kind's threshold is set to keep the share `recall` of the
-    true ones. Without any candidate, as in an empty table, the model adds nothing to base spans.
+    held out, and over all of those each kind gets the threshold with the least errors, a missed
+    span counting as `miss_cost` false ones. Without any candidate, as in an empty table, the
+    model adds nothing to base spans.
     """
     with workspace(docs.sparkSession) as scratch:
+        if marked is None:
+            docs = marked = scratch.table(planted_examples(docs))
         examples = scratch.table(_examples(docs, marked))
         fitting = examples.where(~F.col("held_out"))
         draw = F.xxhash64("value_hash", "features", "label")
-        sample = bounded_sample(fitting, draw, max_examples, fitting.count()).collect()
+        sample = bounded_sample(fitting, draw, max_examples, fitting.count())
+        sample = sample.select("features", "label").collect()
         if not sample:
             return SpanModel([], 1.0, dict.fromkeys(KINDS, 1.0))
-        trees = boosting.fit_trees(
-            np.array([row.features for row in sample]), np.array([row.label for row in sample])
-        )
-        return _calibrated(trees, examples.where("held_out"), recall)
+        trees = boosting.fit_trees(*map(np.array, zip(*sample, strict=True)), depth=_TREE_DEPTH)
+        return _calibrated(trees, examples.where("held_out"), miss_cost)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -107,7 +110,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """`docs` with a tag such as `<EMAIL>` for each span in `text`. Other columns stay as they are.
 
-    Overlapping spans become one tag, that of the first. A null text stays null.
+    Overlapping spans become one tag, that of the first. A null or empty text stays as it is, and a
+    very long one is rewritten whole. Each row is treated alone, and an empty table stays empty.
     """
     text = F.col("text")
 
@@ -117,44 +121,39 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     return docs.withColumn("text", let(model.spans(text), rewritten))
 
 
-def _examples(docs: DataFrame, marked: DataFrame | None) -> DataFrame:
+def _examples(docs: DataFrame, marked: DataFrame) -> DataFrame:
     """The distinct candidates, with `features` and `label`."""
-    spans = docs.select("doc_id", F.explode(candidates(whole_text())).alias("span"))
-    span = F.col("span")
-    if marked is None:
-        label = is_well_formed(span) | is_announced(span)
-    else:
-        key = ["doc_id", "kind", "start", "end"]
-        located = spans.withColumns(
-            {"kind": F.lit(list(KINDS))[span["kind"]], "start": span["start"], "end": span["end"]}
-        )
-        truth = marked.select(*key, F.lit(True).alias("is_marked")).distinct()
-        spans, label = splittable_join(located, truth, key, "left"), F.col("is_marked").isNotNull()
+    span, key = F.col("span"), ["doc_id", "kind", "start", "end"]
+    located = docs.select("doc_id", F.explode(candidates(whole_text())).alias("span")).withColumns(
+        {"kind": F.lit(list(KINDS))[span["kind"]], "start": span["start"], "end": span["end"]}
+    )
+    truth = marked.select(*key, F.lit(True).alias("is_marked")).hint("merge")
     value_hash = F.xxhash64(span["value"])
-    return spans.select(
+    examples = splittable_join(located, truth, key, "left").select(
         span["kind"].alias("kind"),
         features(span).alias("features"),
-        label.alias("label"),
+        F.col("is_marked").isNotNull().alias("label"),
         value_hash.alias("value_hash"),
         (F.pmod(value_hash, F.lit(_HELD_OUT_EVERY)) == 0).alias("held_out"),
-    ).distinct()
+    )
+    return examples.distinct()
 
 
-def _calibrated(trees: list, held_out: DataFrame, recall: float) -> SpanModel:
+def _calibrated(trees: list, held_out: DataFrame, miss_cost: float) -> SpanModel:
     """Set temperature and thresholds from a histogram of margins, which has a bounded range."""
-    step = F.floor(boosting.margin(trees, F.col("features")) / _MARGIN_STEP).alias("step")
+    step = F.round(boosting.margin(trees, F.col("features")) / _MARGIN_STEP).alias("step")
     bins = held_out.groupBy("kind", step).agg(F.count_if("label"), F.count_if(~F.col("label")))
     kinds, steps, true, false = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 4).T
     margins = steps * _MARGIN_STEP
-    temperature = fit_temperature(margins, true, false)
-    thresholds = dict.fromkeys(KINDS, _GREATEST_THRESHOLD)
-    for number, kind in enumerate(KINDS):
-        own = (kinds == number) & (true > 0)
-        if own.any():
-            needed = np.cumsum(true[own]) > (1 - recall) * true[own].sum()
-            least = sigmoid(margins[own][needed.argmax()] / temperature)
-            thresholds[kind] = float(np.clip(least, _LEAST_THRESHOLD, _GREATEST_THRESHOLD))
-    return SpanModel(trees, temperature, thresholds)
+    temperature, beyond = fit_temperature(margins, true, false), np.abs(margins).max(initial=0) + 1
+
+    def threshold(own: np.ndarray) -> float:
+        """The middle of the gap between margins at which the errors cost least."""
+        costs = np.cumsum([0, *(miss_cost * true[own] - false[own])])
+        gap = np.array([-beyond, *margins[own], beyond])[costs.argmin() :][:2]
+        return float(sigmoid(gap.mean() / temperature))
+
+    return SpanModel(trees, temperature, {x: threshold(kinds == n) for n, x in enumerate(KINDS)})
 
 
 def _outermost(ordered: Column) -> Column:

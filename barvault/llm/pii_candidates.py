@@ -13,8 +13,10 @@ KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
-_AT = r"(?: ?[\[(](?i:at)[\])] ?| @ )"
-_DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
+_AT = r"(?: ?[\[({](?i:at)[\])}] ?| @ )"
+_SPELLED_DOT = r"(?: ?[\[({](?i:dot|\.)[\])}] ?| (?:dot|DOT) )"
+_DOT = rf"(?:\.|{_SPELLED_DOT})"
+_GROUP = r"\p{XDigit}{1,4}+"
 
 # Leftmost matches of these, if they are well formed, are personal data whatever the model says.
 _BASE_PATTERNS = {
@@ -26,30 +28,50 @@ _BASE_PATTERNS = {
 
 # These find other spellings, and numbers that run into their neighbours.
 _WIDER_PATTERNS = [
-    ("email", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
-    ("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])"),
-    ("card", "(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])"),
+    (
+        "email",
+        rf"(?<!{_LOCAL}){_LOCAL}++(?:{_AT}|(?:@| at | AT )(?={_LABEL}{_SPELLED_DOT}))"
+        rf"{_LABEL}(?:{_DOT}{_LABEL})++",
+    ),
+    (
+        "ip",
+        rf"(?<![\w:]){_GROUP}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,5}}+:(?::{_GROUP}){{1,6}}+)"
+        r"(?!\w|:\w)",
+    ),
+    ("ip", r"(?<![0-9])(?=[0-9.]{1,11}+\[)[0-9]{1,3}+(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])"),
+    (
+        "card",
+        "(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{4,5})"
+        "(?![0-9])",
+    ),
     ("phone", r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9]{2,4}){1,3}[0-9](?![0-9])"),
     ("phone", r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
-    ("phone", r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])"),
+    (
+        "phone",
+        r"(?<![0-9])(?:(?:1[ .-])?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
+        r"|0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}|[0-9]{3}-[0-9]{4}|[0-9]{10,11})(?![0-9])",
+    ),
 ]
 
 # A text without a kind's sign has no candidate of that kind, and is spared its patterns.
 _SIGNS = {
-    "email": r"[@\[(]",
-    "ip": r"[0-9]\.[0-9]|:\p{XDigit}",
+    "email": r"[@\[({]| dot | DOT ",
+    "ip": r"[0-9][.\[]|:\p{XDigit}",
     "card": "[0-9]",
     "phone": "[0-9]",
 }
 
 # Words that announce a span of each kind, and words that announce some other number.
-_CUES = {
-    "email": "e-?mail|mail|contact|write|courriel|correo",
-    "ip": "ip|ipv6|host|server|client|address",
-    "card": "card|visa|mastercard|amex|karte|carte|tarjeta",
-    "phone": "phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+CUES = {
+    "email": "email e-mail mail contact write courriel correo".split(),
+    "ip": "ip ipv6 host server client address".split(),
+    "card": "card visa mastercard amex karte carte tarjeta".split(),
+    "phone": "phone tel call dial text reach cell mobile fax telefon téléphone teléfono".split(),
 }
-_OTHER_CUES = "order|invoice|isbn|version|serial|tracking|ref|sku|build"
+OTHER_CUES = "order invoice isbn version serial tracking ref sku build part item ticket id".split()
+# The commonest endings of domain names, and the beginnings of the large issuers' card numbers.
+_DOMAIN_ENDINGS = "com|org|net|edu|gov|info|io|co|eu|us|uk|de|fr|es|nl|ch|ca|au|br|ru|cn|jp"
+_ISSUERS = "4|5[1-5]|3[47]|6011|65"
 _CONTEXT = 32
 
 
@@ -67,7 +89,8 @@ def candidates(text: Column) -> Column:
 
     signs = F.array(*[text.rlike(_SIGNS[kind]) for kind in KINDS])
     found = F.flatten(F.transform(let(signs, scans), _located))
-    return F.when(text.rlike(r"[0-9@\[(:]"), found).otherwise(F.array())
+    has_sign = text.rlike(r"[0-9@\[({:]") | text.contains(" dot ") | text.contains(" DOT ")
+    return F.when(has_sign, found).otherwise(F.array())
 
 
 def is_well_formed(span: Column) -> Column:
@@ -76,7 +99,7 @@ def is_well_formed(span: Column) -> Column:
     checks = {
         "email": F.lit(True),
         "ip": value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|\z)){4}"),
-        "card": F.length(digits).between(16, 19) & _passes_luhn(digits),
+        "card": F.length(digits).between(16, 19) & (luhn_sum(digits) == 0),
         "phone": F.length(digits).between(8, 15),
     }
     return _by_kind(
@@ -84,31 +107,49 @@ def is_well_formed(span: Column) -> Column:
     )
 
 
-def is_announced(span: Column) -> Column:
-    """Whether a word shortly before a span names its kind."""
-    return _by_kind(span, {kind: _mentions(span["before"], _CUES[kind]) for kind in KINDS})
-
-
 def features(span: Column) -> Column:
-    """An array of small integers on a span's format and context."""
-    value, before, after = span["value"], span["before"], span["after"]
+    """An array of small integers: the `_context_features`, and then those of the span's format."""
+    value, digits = span["value"], _digits(span["value"])
     counted = ["[0-9]", "[A-Za-z]", "[0-9]+", " ", r"\.", "-", ":", "[()]", "@"]
     measures = [
+        *_context_features(span),
         span["kind"],
         F.length(value),
         *[F.regexp_count(value, F.lit(pattern)) for pattern in counted],
-        _passes_luhn(_digits(value)),
+        *[F.length(F.regexp_extract(end, r"^\w*+", 0)) for end in (value, F.reverse(value))],
+        luhn_sum(digits) == 0,
+        digits.rlike(f"^(?:{_ISSUERS})"),
         value.startswith("+"),
+        *[digits.startswith(digit) for digit in "01"],
         value.rlike("25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}|[0-9]{4}"),
         value.rlike(r"([0-9])\1{5}"),
+        value.rlike(rf"\b(?:{_DOMAIN_ENDINGS})\z"),
+    ]
+    return F.array(*[F.least(measure.cast("int"), F.lit(255)) for measure in measures])
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The checksum of a card number, from 0 to 9. It is 0 if the last digit is right."""
+    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    terms = F.transform(
+        F.split(F.reverse(digits), "").try_cast("array<int>"),
+        lambda digit, at: F.when(at % 2 == 1, F.get(doubled, digit)).otherwise(digit),
+    )
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
+
+
+def _context_features(span: Column) -> list[Column]:
+    before, after = span["before"], span["after"]
+    return [
+        _by_kind(span, {kind: _mentions(before, CUES[kind]) for kind in KINDS}),
+        _mentions(before, OTHER_CUES),
         before.rlike(r"[\p{L}\p{N}]\z"),
-        before.rlike(r"[0-9][.,/-]\z"),
+        before.rlike(r"[0-9][.,/-]\z|\+[0-9 ]*\z"),
+        before.rlike(r"[0-9] \z"),
         after.rlike(r"^[\p{L}\p{N}]"),
         after.rlike("^[.,/-][0-9]"),
-        is_announced(span),
-        _mentions(before, _OTHER_CUES),
+        after.rlike("^ [0-9]"),
     ]
-    return F.array(*[F.least(measure.cast("int"), F.lit(255)) for measure in measures])
 
 
 def _scan(text: Column, signs: Column, kind: str, pattern: str, from_base: bool) -> Column:
@@ -153,17 +194,8 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _passes_luhn(digits: Column) -> Column:
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(
-        F.split(F.reverse(digits), "").try_cast("array<int>"),
-        lambda digit, at: F.when(at % 2 == 1, F.get(doubled, digit)).otherwise(digit),
-    )
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
-
-
-def _mentions(context: Column, cues: str) -> Column:
-    return context.rlike(rf"(?iu)\b(?:{cues})\b")
+def _mentions(context: Column, cues: list[str]) -> Column:
+    return context.rlike(rf"(?iu)\b(?:{'|'.join(cues)})\b")
 
 
 def _by_kind(span: Column, cases: dict[str, Column]) -> Column:

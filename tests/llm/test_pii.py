@@ -3,8 +3,12 @@
 import random
 import re
 
+import pytest
+
+from barvault.llm.boosting import Split
 from barvault.llm.pii import SpanModel, find_personal_data, fit_span_model, redact
 from barvault.llm.pii_candidates import KINDS
+from barvault.llm.pii_examples import planted_examples
 from tests.llm.corpora import (
     assert_columns_survive,
     assert_runs_no_python,
@@ -51,6 +55,12 @@ def filled(shape, dice):
     return "".join(dice.choice("0123456789") if sign == "#" else sign for sign in shape)
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    """Fitted on a corpus that has no personal data at all."""
+    return fit_span_model(documents(spark, [(n, prose(n, 60)) for n in range(300)] + [(None, None)]))
+
+
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     dice = random.Random(0)
     pieces = "a@b.c|_d@e.f|x|@|.|-| | |\n|😀|+|+# (###) ###-####|1#.#.0##.2##".split("|")
@@ -113,6 +123,61 @@ def test_without_marked_spans_the_model_adds_announced_and_run_together_numbers(
     assert found_spans(docs, fit_span_model(docs)) == expected
 
 
+def test_everyday_sentences_lose_their_personal_data_and_nothing_else(spark, model):
+    private = {
+        "call me at (415) 555-2671 today": "call me at <PHONE> today",
+        "reach me on 415-555-2671 today": "reach me on <PHONE> today",
+        "Front desk: 212.555.0147, open daily.": "Front desk: <PHONE>, open daily.",
+        "About your order, call 1-800-555-0199.": "About your order, call <PHONE>.",
+        "Joignable au 01 99 00 12 34 le soir": "Joignable au <PHONE> le soir",
+        "My mobile is 2025550143": "My mobile is <PHONE>",
+        "ask jo.doe [at] example [dot] org first": "ask <EMAIL> first",
+        "it is sam at example dot com now": "it is <EMAIL> now",
+        "seen from 2001:db8:85a3::8a2e:370:7334 twice": "seen from <IP> twice",
+        "it beacons to 203.0.113[.]7 hourly": "it beacons to <IP> hourly",
+        "paid with 3782 822463 10005 online": "paid with <CARD> online",
+    }
+    harmless = [
+        "the train leaves at 12:30:45 today",
+        "the score was 10:2:3 then",
+        "ISBN 978-3-16-148410-0 is out",
+        "invoice 415-555-2671 is overdue",
+        "logged at 1700000000123 or 1700000000",
+        "born on 01.02.1990 at 09.30",
+        "it cost 12 500 000 in 1998-2004",
+        "take values[1::2] and look at the dot product",
+        "12 eggs @ 0.35 each",
+    ]
+    expected = private | {text: text for text in harmless}
+    redacted = dict(redact(documents(spark, enumerate(expected)), model)["doc_id", "text"].collect())
+    assert [redacted[n] for n in range(len(expected))] == list(expected.values())
+
+
+def test_each_kind_is_precise_and_complete_in_contexts_not_used_in_fitting(spark, model):
+    others = documents(spark, [(n, prose(n, 60)) for n in range(1000, 1400)])
+    examples = planted_examples(others, min_examples=4000, seed=1)
+    truth = set(map(tuple, examples.dropna().select("doc_id", "kind", "start", "end").collect()))
+    base = {(x.doc_id, *span) for x in examples.collect() for span in base_spans(x.text)}
+    found = found_spans(examples, model)
+    for kind in KINDS:
+        added, wanted = ({x for x in spans - base if x[1] == kind} for spans in (found, truth))
+        assert len(added & wanted) >= 0.95 * max(len(added), len(wanted), 100)
+
+
+def test_the_trees_use_context_and_each_kind_has_its_own_threshold(model):
+    def used(tree):
+        return {tree.feature} | used(tree.low) | used(tree.high) if isinstance(tree, Split) else set()
+
+    own_cue, other_cue = 0, 1
+    assert {own_cue, other_cue} <= set().union(*map(used, model.trees))
+    assert len(set(model.thresholds.values())) > 1
+
+
+def test_a_very_long_text_is_redacted_whole(spark):
+    docs = documents(spark, [(1, "é me@example.org " * 20_000)])
+    assert redact(docs, BASE_ONLY).first().text == "é <EMAIL> " * 20_000
+
+
 def test_redaction_and_odd_rows(spark):
     cases = [
         (1, "﻿😀 me@example.org, é 10.0.0.1", "﻿😀 <EMAIL>, é <IP>"),
@@ -134,3 +199,4 @@ def test_an_empty_table_gives_a_model_that_adds_nothing_and_an_empty_result(spar
     docs = documents(spark, [])
     assert fit_span_model(docs) == BASE_ONLY
     assert find_personal_data(docs, BASE_ONLY).collect() == []
+    assert redact(docs, BASE_ONLY).collect() == []
