@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.llm.documents import row_key, without_rows
-from barvault.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from barvault.llm.robust_covariance import chi_square_quantile, fit_mcd, shrink, squared_distance
 from barvault.llm.text_statistics import text_statistics
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
@@ -26,23 +26,24 @@ def judge_quality(
     peers: Sequence[str] = ("lang", "source"),
     support: float = 0.6,
     tail: float = 1e-6,
-    min_peers: int = 100,
+    trusted_peers: float = 30,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `text_statistics`, `base_failed`, `distance` and `kept`.
 
     `base_failed` marks texts under `MIN_WORDS` words or with over `MAX_REPEAT_PERCENT` percent of
     them in repeats. The others are compared with the tightest `support` share of the texts that
     agree with them in the `peers` columns, and are kept unless only the share `tail` of a normal
-    population would lie further out. With fewer than `min_peers` such texts, the last of these
-    columns is left out, and so on. If even the whole table is too small, `distance` is null and
-    the base rules alone decide.
+    population would lie further out. Every such group has an estimate of its own, which is shrunk
+    towards that of the group without the last of these columns, and so on up to the whole table. A
+    group of `trusted_peers` texts gives its own estimate half the weight, and no size is special.
+    `distance` is null only where the base rules failed.
 
     Estimates use all documents, with copies counted once so that no flood of them can define what
     is normal. Null is a language or source like any other. Null and empty texts fail the base
     rules, long ones are counted whole, and equal rows get equal verdicts. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    return _verdicts(docs, peers, support, tail, min_peers).drop("row_key")
+    return _verdicts(docs, peers, support, tail, trusted_peers).drop("row_key")
 
 
 def drop_low_quality(
@@ -50,10 +51,10 @@ def drop_low_quality(
     peers: Sequence[str] = ("lang", "source"),
     support: float = 0.6,
     tail: float = 1e-6,
-    min_peers: int = 100,
+    trusted_peers: float = 30,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
-    rejected = _verdicts(docs, peers, support, tail, min_peers).where(~F.col("kept"))
+    rejected = _verdicts(docs, peers, support, tail, trusted_peers).where(~F.col("kept"))
     return without_rows(docs, materialize(rejected.select("row_key")))
 
 
@@ -74,42 +75,31 @@ def _coordinates() -> list[Column]:
 
 
 def _verdicts(
-    docs: DataFrame, peers: Sequence[str], support: float, tail: float, min_peers: int
+    docs: DataFrame, peers: Sequence[str], support: float, tail: float, trusted_peers: float
 ) -> DataFrame:
     coordinates = _coordinates()
     labels = F.array(*[F.col(name).cast("string") for name in peers]).cast("array<string>")
-    groups = [F.to_json(F.slice(labels, 1, depth)) for depth in range(len(peers), -1, -1)]
+    groups = [F.to_json(F.slice(labels, 1, depth)) for depth in range(len(peers) + 1)]
     statistics = text_statistics(
         docs, "doc_id", row_key().alias("row_key"), F.array(*groups).alias("groups")
     )
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     with workspace(docs.sparkSession) as scratch:
-        rows = materialize(statistics).withColumns(
+        rows = scratch.result(statistics).withColumns(
             {"base_failed": (n_words < MIN_WORDS) | too_repetitive, "point": F.array(*coordinates)}
         )
-        points = rows.where("NOT base_failed").select(F.explode("groups").alias("group"), "point")
-        estimates = fit_mcd(scratch.table(points.distinct()), len(coordinates), support, min_peers)
-
-    can_judge = ~F.col("base_failed") & F.col("centre").isNotNull()
-    distance = F.when(can_judge, F.sqrt(squared_distance(len(coordinates))))
-    is_far = F.col("distance") ** 2 > chi_square_quantile(1 - tail, len(coordinates))
+        passed = rows.where("NOT base_failed")
+        points = passed.select(F.explode("groups").alias("group"), "point")
+        estimates = fit_mcd(scratch.table(points.distinct()), len(coordinates), support)
+        nestings = passed.select("groups").distinct()
+        estimates = scratch.result(shrink(nestings, estimates, trusted_peers))
+
+    distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(len(coordinates))))
+    is_near = F.col("distance") ** 2 <= chi_square_quantile(1 - tail, len(coordinates))
     return (
-        _with_closest_estimate(rows, estimates)
+        splittable_join(rows, estimates, ["groups"], "left")
         .withColumn("distance", distance)
-        .withColumn("kept", ~F.col("base_failed") & ~is_far.eqNullSafe(True))
+        .withColumn("kept", ~F.col("base_failed") & is_near)
         .drop("groups", "point", "centre", "precision")
     )
-
-
-def _with_closest_estimate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add the estimate of the first of each row's `groups` that has one."""
-    choices = rows.select("groups").distinct().select(
-        "groups", F.posexplode("groups").alias("rank", "group")
-    )
-    closest = (
-        splittable_join(choices, estimates, ["group"])
-        .groupBy("groups")
-        .agg(*[F.min_by(name, "rank").alias(name) for name in ("centre", "precision")])
-    )
-    return splittable_join(rows, materialize(closest), ["groups"], "left")

@@ -4,39 +4,67 @@ This is the concentration step of Rousseeuw and Van Driessen, "A Fast Algorithm
 Covariance Determinant Estimator" (1999), from a robust start and with a ridge, as in Boudt et al.,
 "The Minimum Regularized Covariance Determinant Estimator" (2020).
 
-Points have a `group` and an array `point`. An estimate has the `group`, its `centre`, and its
-`precision`, the inverse of its scatter matrix, row by row. Estimates never leave the executors.
+Points have a `group` and an array `point`. An estimate has the `group`, its `n_points`, its
+`centre`, and its `precision`, the inverse of its scatter matrix, row by row. Estimates never leave
+the executors.
 """
 
 import math
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.operators.joins import splittable_join
-from barvault.scratch import Scratch, materialize
+from barvault.scratch import Scratch
 
 _NORMAL_INTERQUARTILE_RANGE = 1.349
+_BINS_PER_UNIT = 8
 _SHELLS_PER_DOUBLING = 8
 _SETTLED_LOG_DETERMINANT = 0.003
 
 
-def fit_mcd(
-    points: DataFrame, dimensions: int, support: float, min_points: int, max_steps: int = 20
-) -> DataFrame:
-    """Estimate, for each group of `min_points` or more, the shape of its tightest `support` share.
+def fit_mcd(points: DataFrame, dimensions: int, support: float) -> DataFrame:
+    """Estimate, for every group, the shape of its tightest `support` share.
 
     One is added to every variance, so scale each coordinate to make a difference of one
-    unremarkable. A coordinate that is constant in most of a group is then no special case.
+    unremarkable. A constant coordinate, or a group of one point, is then no special case.
+
+    Each group is concentrated until its determinant stops falling. That always happens, because
+    the ridge keeps the determinant above one.
     """
     with Scratch() as scratch:
-        estimates = scratch.table(_start(points, dimensions, min_points))
-        for _ in range(max_steps):
-            estimates = scratch.table(_concentrate(points, estimates, dimensions, support))
-            if estimates.where(~F.col("is_settled")).isEmpty():
-                break
-        return materialize(estimates.select("group", "centre", "precision"))
+        moving, settled = scratch.table(_start(points, dimensions)), []
+        while not (settled and moving.isEmpty()):
+            estimates = scratch.table(_concentrate(points, moving, dimensions, support))
+            settled.append(estimates.where("is_settled"))
+            moving = estimates.where("NOT is_settled")
+        estimates = reduce(DataFrame.union, settled)
+        return scratch.result(estimates.select("group", "n_points", "centre", "precision"))
+
+
+def shrink(nestings: DataFrame, estimates: DataFrame, half_weight_points: float) -> DataFrame:
+    """The `centre` and `precision` of the last of each array of nested `groups`, widest first.
+
+    Each estimate is blended with the blended one of the group around it. Its own weight is
+    n² / (n² + `half_weight_points`²), so a handful of points, which may all be outliers, count for
+    next to nothing, and a large group stands on its own. Precisions are blended, not scatters:
+    they are bounded by the ridge, so a wild small group cannot widen the result.
+    """
+
+    def blend(outer: Column, inner: Column) -> Column:
+        weight = 1 / (1 + (half_weight_points / inner["n_points"]) ** 2)
+        for name in ("centre", "precision"):
+            blended = F.zip_with(outer[name], inner[name], lambda a, b: a + weight * (b - a))
+            inner = inner.withField(name, blended)
+        return inner
+
+    members = nestings.select("groups", F.posexplode("groups").alias("depth", "group"))
+    chain = F.sort_array(F.collect_list(F.struct("depth", "n_points", "centre", "precision")))
+    chains = splittable_join(members, estimates, ["group"]).groupBy("groups").agg(chain.alias("all"))
+    blended = chains.select("groups", F.aggregate("all", F.col("all")[0], blend).alias("last"))
+    return blended.select("groups", "last.centre", "last.precision")
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -64,21 +92,28 @@ def _chi_square(value: float, degrees: int) -> float:
     return sum(math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in shapes)
 
 
-def _start(points: DataFrame, dimensions: int, min_points: int) -> DataFrame:
-    """Medians, and variances from the quartiles, coordinate by coordinate."""
-    axes = range(dimensions)
-    quartiles = [
-        F.percentile_approx(F.col("point")[i], [0.25, 0.5, 0.75], 500).alias(f"q{i}") for i in axes
-    ]
-    groups = points.groupBy("group").agg(F.count("*").alias("n"), *quartiles)
-    precision = [
-        f"1 / (1 + pow((q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}, 2))" if i == j else "0d"
-        for i, j in product(axes, axes)
-    ]
-    return groups.where(F.col("n") >= min_points).select(
+def _start(points: DataFrame, dimensions: int) -> DataFrame:
+    """Medians, and variances from the quartiles, read off a summed histogram of each coordinate."""
+    middle = ((F.floor(_BINS_PER_UNIT * F.col("value")) + 0.5) / _BINS_PER_UNIT).alias("middle")
+    values = points.select("group", F.posexplode("point").alias("axis", "value"))
+    axis = Window.partitionBy("group", "axis")
+    share = F.sum("count").over(axis.orderBy("middle")) / F.sum("count").over(axis)
+    low, median, high = (F.expr(f"min(if(share >= {q}d, middle, NULL))") for q in (0.25, 0.5, 0.75))
+    weight = 1 / (1 + ((high - low) / _NORMAL_INTERQUARTILE_RANGE) ** 2)
+    groups = (
+        values.groupBy("group", "axis", middle)
+        .count()
+        .withColumn("share", share)
+        .groupBy("group", "axis")
+        .agg(median.alias("median"), weight.alias("weight"))
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "median", "weight"))).alias("axes"))
+    )
+    cells = product(range(dimensions), repeat=2)
+    return groups.select(
         "group",
-        _array(f"q{i}[1]" for i in axes).alias("centre"),
-        _array(precision).alias("precision"),
+        F.col("axes.median").alias("centre"),
+        _array(f"axes[{i}].weight" if i == j else "0d" for i, j in cells).alias("precision"),
         F.lit(math.inf).alias("log_determinant"),
     )
 
@@ -103,10 +138,11 @@ def _concentrate(
     )
     group = Window.partitionBy("group")
     room = support * F.sum("n").over(group) - F.sum("n").over(group.orderBy("shell")) + F.col("n")
+    part = F.least(room / F.col("n"), F.lit(1.0))
     means = (
-        shells.withColumn("part", F.least(room / F.col("n"), F.lit(1.0)))
+        shells.withColumns({"part": part, "n_points": F.sum("n").over(group)})
         .where("part > 0")
-        .groupBy("group", "before")
+        .groupBy("group", "before", "n_points")
         .agg(*[F.expr(f"sum(part * {m}) / sum(part * n) AS {m}") for m in moments])
     )
     # The nearest points of a normal population are tighter than all of it, by this factor.
@@ -119,6 +155,7 @@ def _concentrate(
     gain = F.col("before") - F.col("inverse.log_determinant")
     return inverted.select(
         "group",
+        "n_points",
         _array(f"m{i}" for i in axes).alias("centre"),
         F.col("inverse.cells").alias("precision"),
         "inverse.log_determinant",

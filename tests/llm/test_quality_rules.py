@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     unordered,
 )
 
+UNITS = [0.05, 0.03, 0.08, 0.05, 0.02, 0.2]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -31,6 +32,41 @@ def brute_force(text):
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def plain_point(text):
+    words, lines = split(text), [line for line in text.split("\n") if split(line)]
+    characters = "".join(words)
+    shares = [
+        sum(map(str.isalpha, characters)) / len(characters),
+        sum(map(str.isupper, characters)) / len(characters),
+        sum(character in "#*$%&|<>" for character in characters) / len(characters),
+        1 - len(set(lines)) / len(lines),
+    ]
+    lengths = [np.log(len(characters) / len(words)), np.log(len(set(words))) / np.log(len(words))]
+    return tuple(np.array([*lengths, *np.arcsin(np.sqrt(shares))]) / UNITS)
+
+
+def plain_distances(points, centre, precision):
+    return np.einsum("ij,jk,ik->i", points - centre, precision, points - centre)
+
+
+def plain_mcd(points, support=0.6, widening=1.59420553):
+    """Concentration steps on one array. `widening` is the consistency factor for this support."""
+    bins = (np.floor(8 * points) + 0.5) / 8
+    low, centre, high = np.quantile(bins, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    precision, before = np.diag(1 / (1 + ((high - low) / 1.349) ** 2)), np.inf
+    while True:
+        shells = np.floor(8 * np.log2(1 + plain_distances(points, centre, precision)))
+        nearer, alike = (shells < shells[:, None]).sum(1), (shells == shells[:, None]).sum(1)
+        weights = np.clip((support * len(points) - nearer) / alike, 0, 1)
+        centre = np.average(points, axis=0, weights=weights)
+        spread = (weights * (points - centre).T) @ (points - centre) / weights.sum()
+        scatter = widening * spread + np.eye(len(centre))
+        precision, now = np.linalg.inv(scatter), np.linalg.slogdet(scatter)[1]
+        if before - now < 0.003:
+            return centre, precision
+        before = now
+
+
 def menu(seed):
     """Prose deliberately corrupted for the tests, to look like a navigation bar."""
     return " | ".join(split(prose(seed, 200)))
@@ -58,9 +94,9 @@ def test_estimates_recover_a_normal_population_and_ignore_a_cluster_of_outliers(
     groups = {"clean": clean, "dirty": dirty, "constant": np.ones((20, 2)), "few": clean[:5]}
     rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
     points = frame(spark, rows, group="string", point=pa.list_(pa.float64()))
-    found = {row.group: row for row in fit_mcd(points, 2, support=0.6, min_points=10).collect()}
+    found = {row.group: row for row in fit_mcd(points, 2, support=0.6).collect()}
     scatters = {name: np.linalg.inv(np.reshape(x.precision, (2, 2))) for name, x in found.items()}
-    assert found.keys() == {"clean", "dirty", "constant"}
+    assert {name: row.n_points for name, row in found.items()} == Counter(x for x, _ in rows)
     assert found["dirty"].centre == pytest.approx([50, -20], abs=2)
     assert scatters["clean"] == pytest.approx(scatter, rel=0.15)
     assert scatters["dirty"] / scatters["dirty"][0, 0] == pytest.approx(scatter / 400, rel=0.15)
@@ -93,15 +129,46 @@ def test_short_texts_are_held_to_the_same_distance_as_long_ones(spark):
     assert unordered(verdicts.where("NOT kept").select("doc_id", "base_failed")) == [(-1, False)]
 
 
-def test_without_enough_peers_the_base_rules_decide(spark):
+def test_distances_and_verdicts_match_a_plain_version_for_groups_of_any_size(spark):
+    sizes = {("en", "a"): 150, ("en", "b"): 30, ("en", None): 1, ("de", "a"): 9, (None, None): 2}
+    groups = [group for group, size in sizes.items() for _ in range(size)]
+    rows = [(n, prose(n, 30 + n) if n % 9 else menu(n), *group) for n, group in enumerate(groups)]
+    expected = {}
+    for group in sizes:
+        for depth in range(3):
+            own = [row for row in rows if row[2 : 2 + depth] == group[:depth]]
+            points = np.array([plain_point(row[1]) for row in own])
+            fitted, weight = plain_mcd(points), len(own) ** 2 / (len(own) ** 2 + 30**2)
+            if not depth:
+                estimate = fitted
+            estimate = [a + weight * (b - a) for a, b in zip(estimate, fitted, strict=True)]
+        distances = np.sqrt(plain_distances(points, *estimate))
+        expected |= {row[0]: distance for row, distance in zip(own, distances, strict=True)}
+    found = judge_quality(documents(spark, rows + rows[:20])).collect()
+    assert {row.doc_id: row.distance for row in found} == pytest.approx(expected, rel=1e-5)
+    assert all(row.kept == (expected[row.doc_id] ** 2 <= 38.258) for row in found)
+
+
+def test_the_same_junk_is_rejected_among_any_number_of_peers(spark):
+    rows = [
+        (n, prose(1000 * size + n, 200) if n else menu(size), "en", str(size))
+        for size in (1, 2, 5, 29, 30, 31, 99, 100)
+        for n in range(size)
+    ]
+    for some, n_junk in ((rows, 8), (rows[-199:-100], 1)):
+        verdicts = judge_quality(documents(spark, some))
+        assert unordered(verdicts.where("NOT kept").select("doc_id")) == [(0,)] * n_junk
+
+
+def test_the_base_rules_come_first_and_even_three_texts_are_compared(spark):
     def repeating(n_repeated, n_words):
         twice = numbered("r", n_repeated)
         return " ".join(twice + numbered("w", n_words - 2 * n_repeated) + twice)
 
     texts = [None, "", prose(1, 19), repeating(15, 99), prose(1, 20), repeating(15, 100), menu(1)]
     verdicts = judge_quality(documents(spark, enumerate(texts)))
-    found = unordered(verdicts.select("doc_id", "base_failed", "distance", "kept"))
-    assert found == [(n, n < 4, None, n >= 4) for n in range(7)]
+    found = unordered(verdicts.selectExpr("doc_id", "base_failed", "distance IS NULL", "kept"))
+    assert found == [(n, n < 4, n < 4, n in (4, 5)) for n in range(7)]
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
