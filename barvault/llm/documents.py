@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barvault.operators.bloom import BloomFilter
 from barvault.operators.joins import splittable_join
 
 WHITESPACE = r"\x20\x09-\x0D"
 # Row keys have 16 bytes, so a broadcast of this many takes under 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_FILTER_BYTES = 4 << 20
 _DRAWS = 1 << 40
 
 
@@ -59,6 +61,14 @@ def without_rows(docs: DataFrame, unwanted: DataFrame, key: Column | None = None
     return splittable_join(keyed, keys, ["row_key"], "left_anti").select("row.*")
 
 
+def key_filter(wanted: DataFrame, key: Column) -> BloomFilter:
+    """A filter that spares most texts the shuffle of a join with the written table `wanted`.
+
+    It has two bytes per key, up to `MAX_FILTER_BYTES`. With more keys it just lets more through.
+    """
+    return BloomFilter(wanted, key, min(1024 + 2 * wanted.count(), MAX_FILTER_BYTES))
+
+
 def bounded_sample(rows: DataFrame, draw: Column, size: int, population: int) -> DataFrame:
     """At most `size` of about `population` rows, chosen by the hash `draw`.
 

@@ -8,9 +8,8 @@
    DivideSkip for the nodes of another. It returns link counts and a spanning forest, never pairs.
 4. Connected components join the forests into classes.
 
-Two kinds of nodes in a large crowd need no search among themselves. Jaccard distance is a metric,
-so those within half the allowed distance of the crowd's consensus, its *core*, are all linked. And
-*remote* nodes, which share too little to link with any node as large as they are, never are.
+Very many variants of one text would make a group of which all blocks have to meet. They are left
+to `crowds`, which compares them by their short differences from that text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.llm.batches import flat, list_lengths, offsets, text_chunks
+from barvault.llm.crowds import crowd_links, crowd_variants
 from barvault.llm.divide_skip import InvertedIndex
-from barvault.llm.documents import row_key, text_key, whole_text, without_rows
+from barvault.llm.documents import key_filter, row_key, text_key, whole_text, without_rows
+from barvault.llm.links import LINKS_SCHEMA, tally_links
 from barvault.llm.unique_shingles import count_unique, shingle_sets
 from barvault.llm.workspace import workspace
 from barvault.operators.components import connected_components
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialize
 
 BLOCK_NODES = 128
 BLOCK_SHINGLES = 1_000_000
@@ -58,12 +58,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     repeated rows one stays, unless they have no words: those are duplicates of nothing.
     """
     linked = _classified(docs, width, percent).where("n_links > 0")
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession) as scratch:
         rows = linked.groupBy("class_key", "doc_id", "row_key").agg(F.count("*").alias("repeats"))
-        rows = materialize(rows)
+        rows = scratch.table(rows)
         best = _first_of(rows, "class_key", F.asc_nulls_last("doc_id"), F.col("row_key"))
-        best = materialize(best)
-        unwanted = materialize(rows.join(best.where("repeats = 1"), "row_key", "left_anti"))
+        best = scratch.result(best)
+        unwanted = scratch.result(rows.join(best.where("repeats = 1"), "row_key", "left_anti"))
     kept, repeated = without_rows(docs, unwanted), best.where("repeats > 1").select("row_key")
     if repeated.isEmpty():
         return kept
@@ -93,19 +93,19 @@ def _classified(docs: DataFrame, width: int, percent: int) -> DataFrame:
             partial(_with_sizes, width=width),
             "doc_id long, row_key binary, text_key binary, tag long, size long",
         )
-        members = materialize(sized)
+        members = scratch.result(sized)
         nodes = scratch.table(_nodes(members, texts, width, percent))
         sets = scratch.table(_shingled(nodes.where("is_candidate"), texts, width))
         signatures = scratch.table(_signatures(sets, percent))
-        cores = scratch.table(_cores(scratch.table(_in_crowds(signatures)), percent))
-        grouped = scratch.table(_grouped(signatures, cores, percent))
+        variants = scratch.table(crowd_variants(scratch.table(_in_crowds(signatures)), percent))
+        grouped = scratch.table(_grouped(signatures, variants, percent))
         searched = (
             _tiles(grouped)
             .groupBy("leader", "indexed_block", "query_block")
-            .applyInArrow(lambda tile: _search(tile, percent), "node long, other long, links long")
+            .applyInArrow(lambda tile: tally_links(tile, _search(tile, percent)), LINKS_SCHEMA)
         )
-        links = scratch.table(searched.unionByName(_core_links(cores)))
-        classes = materialize(_classes(nodes, links))
+        links = scratch.table(searched.union(crowd_links(variants, percent)))
+        classes = scratch.result(_classes(nodes, links))
     return splittable_join(members, classes, ["text_key"], "left").withColumns(
         {
             "component_id": F.coalesce("component_id", "doc_id"),
@@ -127,7 +127,7 @@ def _nodes(members: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
         .agg(
             F.count("*").alias("copies"),
             F.min("doc_id").alias("first_id"),
-            F.min("row_key").alias("row_key"),
+            F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id")).alias("row_key"),
         )
     )
     n_shingles = members.agg(F.sum("size")).first()[0] or 0
@@ -144,7 +144,9 @@ def _nodes(members: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def _shingled(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     wanted = nodes.select("row_key", "node", "size", "copies")
-    distinct = _first_of(texts.select("row_key", "text"), "row_key", F.col("row_key"))
+    firsts = key_filter(nodes, F.xxhash64("tag", "first_id"))
+    likely = texts.where(firsts.may_hold(F.xxhash64("tag", "doc_id")))
+    distinct = _first_of(likely.select("row_key", "text"), "row_key", F.col("row_key"))
     fetched = distinct.join(wanted, "row_key").select("node", "size", "copies", "text")
     return fetched.mapInArrow(
         partial(_with_sets, width=width), "node long, size long, copies long, shingles array<long>"
@@ -194,48 +196,18 @@ def _in_crowds(signatures: DataFrame) -> DataFrame:
     return splittable_join(signatures, pivots.where(F.col("followers") > BLOCK_NODES), ["pivot"])
 
 
-def _cores(crowded: DataFrame, percent: int) -> DataFrame:
-    """The nodes within half the allowed distance of the shingles that most of their crowd has."""
-    votes = crowded.select("pivot", "followers", "shingles").mapInArrow(
-        _count_votes, "pivot long, followers long, shingle long, votes long"
-    )
-    totals = votes.groupBy("pivot", "followers", "shingle").agg(F.sum("votes").alias("votes"))
-    majority = totals.where("2 * votes > followers")
-    centres = majority.groupBy("pivot").agg(F.collect_list("shingle").alias("consensus"))
-    overlap = F.size(F.array_intersect("shingles", "consensus")).cast("long")
-    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("consensus"))
-    close = splittable_join(crowded, centres, ["pivot"]).where(is_close)
-    return close.select("node", "copies", F.col("pivot").alias("core"))
-
-
-def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A crowd has few distinct shingles, so they are counted up before they become rows."""
-    for batch in batches:
-        voters = batch.drop_columns("shingles").take(batch["shingles"].value_parent_indices())
-        ballots = pa.table(voters.append_column("shingle", batch["shingles"].flatten()))
-        counted = ballots.group_by(ballots.column_names, use_threads=False).aggregate(
-            [([], "count_all")]
-        )
-        yield from counted.rename_columns({"count_all": "votes"}).to_batches()
-
-
-def _core_links(cores: DataFrame) -> DataFrame:
-    totals = cores.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
-    linked = splittable_join(cores, totals, ["core"])
-    return linked.selectExpr("node", "other", "total - copies AS links")
-
-
-def _grouped(signatures: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
+def _grouped(signatures: DataFrame, variants: DataFrame, percent: int) -> DataFrame:
     """One row per node and leader, with the `places` where its pairs are counted instead.
 
-    Those are its core, as a negative number, or nowhere if it is remote, and its lesser leaders.
-    Two nodes with a place in common are not compared here, so every link is counted exactly once.
+    Those are its crowd, as a negative number; nowhere, if it shares too little to link with any
+    node as large as itself; and its lesser leaders. Two nodes with a place in common are not
+    compared here, so every link is counted exactly once.
     """
-    rows = signatures.join(cores.select("node", "core"), "node", "left").select(
+    rows = signatures.join(variants.select("node", "crowd"), "node", "left").select(
         "*", F.posexplode("leaders").alias("n_lesser", "leader")
     )
     is_remote = (100 + percent) * F.size("shingles").cast("long") < 2 * percent * F.col("size")
-    own = F.array_compact(F.array(F.bitwise_not("core"), F.when(is_remote, _NOWHERE)))
+    own = F.array_compact(F.array(F.bitwise_not("crowd"), F.when(is_remote, _NOWHERE)))
     places = F.concat(own, F.slice("leaders", 1, F.col("n_lesser")))
     return rows.select("leader", "node", "size", "copies", "shingles", places.alias("places"))
 
@@ -278,15 +250,15 @@ def _tiles(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _search(tile: pa.Table, percent: int) -> pa.Table:
-    """For each node with links in a tile, their number and one node of its connected part."""
-    size, copies, block = (tile[name].to_numpy() for name in ("size", "copies", "block"))
+def _search(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the query block, with the rows of the indexed block that it links to."""
+    size, block = (tile[name].to_numpy() for name in ("size", "block"))
     n_shared, n_places = list_lengths(tile["shingles"]), list_lengths(tile["places"])
     sets = np.split(flat(tile["shingles"]), offsets(n_shared)[1:-1])
     places, place_holder = flat(tile["places"]), np.repeat(np.arange(len(tile)), n_places)
     indexed = np.flatnonzero(block == tile["indexed_block"][0].as_py())
     queries = np.flatnonzero(block == tile["query_block"][0].as_py())
-    part, links, index = np.arange(len(tile)), np.zeros(len(tile), dtype=np.int64), None
+    index = None
     for query in queries:
         required = -(-percent * (size[query] + size[indexed]) // (100 + percent))
         wanted = required <= np.minimum(n_shared[query], n_shared[indexed])
@@ -297,12 +269,7 @@ def _search(tile: pa.Table, percent: int) -> pa.Table:
         if not wanted.any():
             continue
         index = index or InvertedIndex([sets[row] for row in indexed])
-        partners = indexed[index.search(sets[query], np.flatnonzero(wanted), required)]
-        links[query] += copies[partners].sum()
-        links[partners] += copies[query]
-        part[np.isin(part, part[partners])] = part[query]
-    found = pa.table({"node": tile["node"], "other": tile["node"].take(part), "links": links})
-    return found.filter(links > 0)
+        yield query, indexed[index.search(sets[query], np.flatnonzero(wanted), required)]
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barvault.llm import jaccard_join
+from barvault.llm import crowds, jaccard_join
 from barvault.llm.divide_skip import InvertedIndex
 from barvault.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import assert_columns_survive, documents, numbered, prose, split, unordered
@@ -75,6 +75,7 @@ def test_threshold_chains_and_odd_rows(spark):
 
 def test_crowds_that_span_many_blocks_count_every_link_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 12)
+    monkeypatch.setattr(crowds, "BLOCK_VARIANTS", 16)
     dice, footer = random.Random(0), " ".join(numbered("footer", 60))
     texts = [edited(numbered("w", 200), dice, dice.choice([0, 1, 1, 2, 3, 5])) for _ in range(150)]
     texts += [f"{prose(n, dice.randint(1, 14))} {footer}" for n in range(60)]
@@ -94,6 +95,36 @@ def test_crowds_of_close_variants_or_of_one_template_need_no_search(spark, monke
     assert searched[0] < len(texts)
 
 
+def test_a_loose_crowd_is_searched_by_its_changes_alone(spark, monkeypatch):
+    tile_rows = {}
+
+    def count_tiles(module):
+        def counted(rows, tiles=module._tiles):
+            tile_rows[module] = tiles(rows).count()
+            return tiles(rows)
+
+        monkeypatch.setattr(module, "_tiles", counted)
+
+    count_tiles(jaccard_join)
+    count_tiles(crowds)
+    dice = random.Random(0)
+    texts = [edited(numbered("w", 200), dice, 3) for _ in range(400)]
+    assert_matches_brute_force(spark, list(enumerate(texts)))
+    assert tile_rows[jaccard_join] < len(texts) and 0 < tile_rows[crowds] < 10
+
+
+def test_crowds_with_shared_edits_and_unequal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 20)
+    monkeypatch.setattr(crowds, "BLOCK_VARIANTS", 32)
+    dice, texts = random.Random(2), []
+    for number in range(260):
+        words = numbered("ab"[number % 2], 60)[dice.randrange(12) : 60 - dice.randrange(25)]
+        for _ in range(dice.randrange(4)):
+            words[dice.randrange(0, len(words), 5)] = dice.choice(["x", "y", f"own{number}"])
+        texts += [" ".join(words + numbered("tail", dice.choice([0, 0, 9])))] * dice.choice([1, 1, 2])
+    assert_matches_brute_force(spark, list(enumerate(texts)), width=3, percent=70)
+
+
 def test_other_widths_and_thresholds(spark):
     dice = random.Random(1)
     rows = [(n, " ".join(dice.choices("abcdef", k=dice.randint(0, 14)))) for n in range(200)]
