@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.scratch import materialize
@@ -12,6 +12,12 @@ from barvault.scratch import materialize
 _ROW_BITS = 33
 
 
+def first_of(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """The first row of each key, which Spark picks on both sides of the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, into: str) -> DataFrame:
     """The `count` rows that are least in `order`, numbered from 1 in a new first column.
 

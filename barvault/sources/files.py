@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -21,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, for clients that do not know Spark's default file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def literally(path: str) -> str:
     """The glob pattern that matches only `path`."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
@@ -32,15 +40,17 @@ def append(writer: DataFrameWriter, path: str) -> None:
     A killed application leaves uncommitted files behind, which Hadoop would commit along with the
     next write of the same attempt number. So each write takes a number of its own.
     """
-    options = {
-        "mapreduce.job.application.attempt.id": secrets.randbits(31),
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    }
+    options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), **_MARK_SUCCESS}
     writer.options(**options).mode("append").parquet(path)
 
 
+def create(writer: DataFrameWriter, path: str) -> None:
+    """Write Parquet files to a folder that must not exist yet, and mark it as `finished`."""
+    writer.options(**_MARK_SUCCESS).mode("error").parquet(path)
+
+
 def finished(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob pattern and in which an `append` has succeeded, sorted."""
+    """The folders that match a glob pattern and in which a write has succeeded, sorted."""
     return [path.removesuffix("/_SUCCESS") for path in matching(spark, f"{pattern}/_SUCCESS")]
 
 
