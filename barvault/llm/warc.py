@@ -3,8 +3,14 @@
 Every record is a Zstandard frame of its own, so it can be read without those before it. That would
 compress badly, so all frames share a dictionary, which is built from the records being archived
 and stands in a skippable frame at the start of each file.
+
+Tasks write their archives under their final names, through PyArrow's file systems. What makes the
+folder complete is its manifest, a table of the files of every task's one successful attempt, which
+Spark commits last.
 """
 
+import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -12,23 +18,28 @@ from itertools import batched
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.llm import warc_records
-from barvault.llm.documents import bounded_sample
+from barvault.llm.documents import bounded_sample, digest, without_rows
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
 from barvault.scratch import materialize
 from barvault.sources import files
+from barvault.sources.file_sets import list_files
 
 SUFFIX = ".warc.zst"
+MANIFEST = "manifest.parquet"
 ARCHIVE_BYTES = 64 << 20
 DICTIONARY_BYTES = 110 << 10
-# A dictionary helps where a frame has little history of its own, so it is trained on beginnings.
-_SAMPLE_BYTES = 16 << 10
+# Zstandard refuses to train on fewer records, or to train a smaller dictionary.
+_MIN_TRAINING_RECORDS = 8
+_MIN_TRAINED_BYTES = 1024
 _RECORDS_AT_A_TIME = 256
-_PIECES_PER_ARCHIVE = 64
+_MANIFEST_SCHEMA = "file string, length long, n_records long"
 _RECORD_SCHEMA = pa.schema(
     [("page_id", pa.int64())]
     + [(name, pa.string()) for name in ("url", "record_type", "record_id", "original_id")]
@@ -36,6 +47,10 @@ _RECORD_SCHEMA = pa.schema(
 )
 
 
+class IncompleteArchives(OSError):
+    """A folder's writing did not finish, or a file has been lost or cut short since."""
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -44,14 +59,17 @@ def write_archives(
     dictionary_records: int = 2000,
     level: int = 3,
     archive_bytes: int = ARCHIVE_BYTES,
+    sample_bytes: int = 16 << 10,
 ) -> None:
     """Write one record per row of `pages` (`page_id`, `url`, `html`) into a new folder.
 
     Of pages with the same payload of `min_revisit_bytes` or more, the one with the greatest id is
-    a response, and the others are revisits that refer to it. The dictionary is trained on at most
-    `dictionary_records` records; if there are too few to train on, the archives have none. A file
-    ends with the record that brings it to `archive_bytes`, however large the partitions are, so
-    that a reader can hold it in memory.
+    a response, and the others are revisits that refer to it. A file ends with the record that
+    brings it to `archive_bytes`, however large the partitions are, so that a reader can hold it.
+
+    Every file has the dictionary. It is trained on at most `dictionary_records` records, and on the
+    first `sample_bytes` of each payload, where a frame has little history of its own. If those are
+    too few to train on, they are themselves the dictionary.
 
     Null html is an empty payload, and a long one is stored whole. A null URL is `about:invalid`,
     and a null id is the least. Rows that tie for the greatest id are all responses, and a repeated
@@ -70,23 +88,36 @@ def write_archives(
     with workspace(spark) as scratch:
         size = F.length("payload").alias("size")
         catalog = scratch.table(records.select("page_id", "url", "record_id", "content", size))
-        dictionary = _train_dictionary(records, catalog, dictionary_records, date, level)
+        examples = _examples(records, catalog.count(), dictionary_records, sample_bytes, date)
         originals = scratch.table(_originals(catalog.where(F.col("size") >= min_revisit_bytes)))
         is_later = ~F.col("page_id").eqNullSafe(F.col("original_page"))
         marked = splittable_join(records, originals, ["content"], "left", is_later)
-        pack = partial(_frames, dictionary=dictionary, date=date, level=level, limit=archive_bytes)
-        frames = marked.drop("content", "original_page").mapInArrow(pack, "frames binary")
-        _write_frames(frames, folder)
+        store = partial(
+            _store,
+            uri=files.as_uri(spark, folder),
+            dictionary=_dictionary(examples, level),
+            date=date,
+            level=level,
+            limit=archive_bytes,
+        )
+        stored = marked.drop("content", "original_page").mapInArrow(store, _MANIFEST_SCHEMA)
+        files.create(stored.write, f"{folder}/{MANIFEST}")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, has_manifest: bool = True) -> DataFrame:
     """The responses and revisits in a folder of archives. A damaged record is an error.
 
     Returns `page_id`, `url`, `record_type`, `record_id` and `payload`. A revisit has an empty
     payload, and the id of the record that holds it in `original_id`.
+
+    `IncompleteArchives` is raised unless the manifest and all its files are there. Files that it
+    does not list, left by failed attempts, are skipped. Archives of other writers have no manifest.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    return reader.load(files.literally(folder)).select("content").mapInArrow(
+    archives = reader.load(files.literally(folder)).select("_metadata.file_name", "content")
+    if has_manifest:
+        archives = without_rows(archives, _unlisted(spark, folder), digest(F.col("file_name")))
+    return archives.select("content").mapInArrow(
         _parse,
         "page_id long, url string, record_type string, record_id string, original_id string,"
         " payload binary",
@@ -137,69 +168,77 @@ def _originals(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _train_dictionary(
-    records: DataFrame, catalog: DataFrame, n_records: int, date: str, level: int
-) -> bytes:
-    beginnings = records.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
+def _examples(
+    records: DataFrame, n_pages: int, n_records: int, n_bytes: int, date: str
+) -> list[bytes]:
+    """Some records for the dictionary to learn from, after one that stands for an empty page."""
+    beginnings = records.withColumn("payload", F.substring("payload", 1, n_bytes))
     draw = F.xxhash64("page_id", "url", "payload")
-    sample = bounded_sample(beginnings, draw, n_records, catalog.count()).collect()
-    examples = [warc_records.page_record(row.asDict(), date) for row in sample]
+    sample = bounded_sample(beginnings, draw, n_records, n_pages).collect()
+    empty = {"page_id": None, "url": None, "record_id": "", "payload": b""}
+    return [warc_records.page_record(x, date) for x in [empty, *(row.asDict() for row in sample)]]
+
+
+def _dictionary(examples: list[bytes], level: int) -> bytes:
     size = min(DICTIONARY_BYTES, sum(map(len, examples)) // 20)
-    try:
-        return zstandard.train_dictionary(size, examples, k=512, d=8, level=level).as_bytes()
-    except zstandard.ZstdError:
-        return b""
+    if len(examples) < _MIN_TRAINING_RECORDS or size < _MIN_TRAINED_BYTES:
+        return b"".join(examples)[:DICTIONARY_BYTES]
+    return zstandard.train_dictionary(size, examples, k=512, d=8, level=level).as_bytes()
 
 
-def _frames(
-    batches: Iterable[pa.RecordBatch], dictionary: bytes, date: str, level: int, limit: int
+def _store(
+    batches: Iterable[pa.RecordBatch], uri: str, dictionary: bytes, date: str, level: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's archives, as one row for each of their `_pieces`."""
-    trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    compressor = zstandard.ZstdCompressor(level=level, dict_data=trained, write_checksum=True)
-    lead = warc_records.dictionary_frame(dictionary) if dictionary else b""
+    """Write a partition's archives, and give their rows of the manifest.
+
+    A name ends in a hash of the content, so no attempt can replace a file with another one.
+    """
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(level=level, dict_data=shared, write_checksum=True)
     frames = (
         compressor.compress(warc_records.page_record(page, date))
         for batch in batches
         for first in range(0, len(batch), _RECORDS_AT_A_TIME)
         for page in batch.slice(first, _RECORDS_AT_A_TIME).to_pylist()
     )
-    for piece in _pieces(frames, lead, limit):
-        yield pa.record_batch({"frames": [piece]})
+    task, lead = TaskContext.get(), warc_records.dictionary_frame(dictionary)
+    system, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    for number, some in enumerate(_up_to(frames, limit - len(lead))):
+        archive = b"".join([lead, *some])
+        name = f"part-{task.partitionId():05}-{number:05}-{hashlib.sha1(archive).hexdigest()[:16]}"
+        pending = f"{folder}/.{name}-{task.taskAttemptId()}"
+        with system.open_output_stream(pending) as output:
+            output.write(archive)
+        system.move(pending, f"{folder}/{name}{SUFFIX}")
+        entry = {"file": name + SUFFIX, "length": len(archive), "n_records": len(some)}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
-def _pieces(frames: Iterable[bytes], lead: bytes, limit: int) -> Iterator[bytes]:
-    """Lay frames out as archives that begin with `lead` and end once they have `limit` bytes.
-
-    Spark starts a new file after a number of rows, not of bytes, so every full archive comes in
-    the same number of pieces. After a large frame, some of them are empty.
-    """
-    pending, size, n_pieces = [], 0, 0
+def _up_to(frames: Iterable[bytes], limit: int) -> Iterator[list[bytes]]:
+    """Runs of frames, each of which ends with the frame that brings it to `limit` bytes."""
+    run, size = [], 0
     for frame in frames:
-        pending.append(frame if size else lead + frame)
-        size += len(pending[-1])
-        while n_pieces < _PIECES_PER_ARCHIVE * min(size, limit) // limit:
-            yield b"".join(pending)
-            pending, n_pieces = [], n_pieces + 1
+        run.append(frame)
+        size += len(frame)
         if size >= limit:
-            size, n_pieces = 0, 0
-    if pending:
-        yield b"".join(pending)
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
-def _write_frames(frames: DataFrame, folder: str) -> None:
-    """Write through Spark, which reaches any file system and commits each task's file only once.
-
-    Its text writer copies bytes as they are, but ends each row with a separator. An empty
-    skippable frame serves as that, since the format allows such frames between records.
-    """
-    spark = frames.sparkSession
-    writer = frames.select(F.col("frames").cast("string")).write
-    writer.option("maxRecordsPerFile", _PIECES_PER_ARCHIVE).text(
-        folder, compression="none", lineSep=warc_records.EMPTY_FRAME.decode("ascii")
-    )
-    for path in files.matching(spark, f"{files.literally(folder)}/part-*.txt"):
-        files.move(spark, path, path.removesuffix(".txt") + SUFFIX)
+def _unlisted(spark: SparkSession, folder: str) -> DataFrame:
+    """Check a folder against its manifest, and give digests of the names that are not in that."""
+    manifest = f"{files.literally(folder)}/{MANIFEST}"
+    if not files.finished(spark, manifest):
+        raise IncompleteArchives(f"the writing of {folder} did not finish")
+    listed = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
+    present = list_files(spark, files.literally(folder))
+    present = present.select(F.col("_metadata.file_name").alias("file"), "length")
+    for lost in listed.join(present, ["file", "length"], "anti").take(1):
+        raise IncompleteArchives(f"{lost.file} is missing from {folder}, or has another size")
+    strays = present.where(F.col("file").endswith(SUFFIX)).join(listed, "file", "anti")
+    return materialize(strays.select(digest(F.col("file")).alias("row_key")))
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,10 +8,8 @@ from urllib.parse import quote
 
 import zstandard
 
-# Magic numbers: of the skippable frame that holds an archive's dictionary, of another skippable
-# frame, which readers ignore, and of a compressed frame.
+# Magic numbers of the skippable frame that holds an archive's dictionary, and of a compressed one.
 _DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
-EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 _FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 
 NO_URL = "about:invalid"

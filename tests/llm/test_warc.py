@@ -1,15 +1,18 @@
 """All pages here are made up for the tests."""
 
 import hashlib
+import random
+import shutil
 import struct
 from datetime import UTC, datetime
 
 import pytest
 import zstandard
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
-from barvault.llm.warc import archive_index, read_archives, write_archives
-from barvault.llm.warc_records import EMPTY_FRAME, page_record, read_records
+from barvault.llm import warc
+from barvault.llm.warc import IncompleteArchives, archive_index, read_archives, write_archives
+from barvault.llm.warc_records import page_record, read_records
 from tests.llm.corpora import frame, prose, unordered, with_clashes
 
 
@@ -23,10 +26,6 @@ def frames_of(archive: bytes):
     assert magic == 0x184D2A5D
     dictionary, rest = zstandard.ZstdCompressionDict(archive[8 : 8 + length]), archive[8 + length :]
     while rest:
-        magic, length = struct.unpack_from("<II", rest)
-        if magic == 0x184D2A50:
-            rest = rest[8 + length :]
-            continue
         header = zstandard.get_frame_parameters(rest)
         assert header.dict_id == dictionary.dict_id() and header.has_checksum
         reader = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
@@ -61,7 +60,7 @@ def test_a_large_partition_is_cut_into_archives_that_stand_alone(spark, tmp_path
     assert len(archives) > 2
     for archive in archives:
         *_, (_, last_frame) = frames_of(archive)
-        size = len(archive.replace(EMPTY_FRAME, b""))
+        size = len(archive)
         assert size - last_frame < archive_bytes or len(list(frames_of(archive))) == 1
         assert size >= archive_bytes or archive is archives[-1]
     read = read_archives(spark, str(folder)).collect()
@@ -92,11 +91,49 @@ def test_revisits_and_odd_rows(spark, tmp_path):
     assert unordered(index.drop("url")) == unordered(expected)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "http://example.org", "<p>")]])
-def test_too_few_pages_for_a_dictionary_are_still_archived(spark, tmp_path, rows):
-    folder = str(tmp_path / "archives")
+def test_revisits_match_a_plain_version(spark, tmp_path):
+    dice, folder = random.Random(0), str(tmp_path / "100% of [the] páges")
+    payloads = [letter * size for letter in "abcdefgh" for size in (999, 1000, 1001, 3000)]
+    rows = [(n, None, dice.choice(payloads)) for n in dice.sample(range(1000), 120)]
+    expected = []
+    for page_id, _, html in rows:
+        last = max(other for other, _, same in rows if same == html)
+        kind = ("revisit", last) if len(html) >= 1000 and page_id != last else ("response", None)
+        expected.append((page_id, len(html), hashlib.sha1(html.encode()).hexdigest(), *kind))
     write_archives(pages(spark, rows), folder)
-    assert archive_index(read_archives(spark, folder)).count() == len(rows)
+    assert unordered(archive_index(read_archives(spark, folder)).drop("url")) == unordered(expected)
+
+
+@pytest.mark.parametrize(("n_pages", "n_words"), [(0, 0), (1, 0), (6, 900), (7, 900)])
+def test_even_the_fewest_pages_get_a_dictionary(spark, tmp_path, n_pages, n_words):
+    rows = [(n, "http://example.org", prose(n, n_words)) for n in range(n_pages)]
+    write_archives(pages(spark, rows), str(tmp_path))
+    records = [x for path in tmp_path.glob("*.warc.zst") for x in frames_of(path.read_bytes())]
+    assert archive_index(read_archives(spark, str(tmp_path))).count() == len(records) == n_pages
+
+
+def test_only_the_files_of_the_manifest_are_read_and_all_must_be_there(spark, tmp_path):
+    write_archives(pages(spark, [(n, None, "<p>") for n in range(6)]), str(tmp_path))
+    archive = min(tmp_path.glob("*.warc.zst"))
+    shutil.copy(archive, tmp_path / "from-a-failed-attempt.warc.zst")
+    assert read_archives(spark, str(tmp_path)).count() == 6
+    assert read_archives(spark, str(tmp_path), has_manifest=False).count() > 6
+    archive.write_bytes(archive.read_bytes()[:-1])
+    with pytest.raises(IncompleteArchives, match=archive.name):
+        read_archives(spark, str(tmp_path))
+
+
+def test_a_folder_whose_writing_failed_is_refused(spark, tmp_path, monkeypatch):
+    def failing(frames, limit):
+        yield [next(frames)]
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(warc, "_up_to", failing)
+    with pytest.raises(PythonException, match="the disk is full"):
+        write_archives(pages(spark, [(n, None, "<p>") for n in range(6)]), str(tmp_path))
+    assert list(tmp_path.glob("*.warc.zst"))
+    with pytest.raises(IncompleteArchives, match="did not finish"):
+        read_archives(spark, str(tmp_path))
 
 
 def test_a_record_that_is_cut_short_is_an_error():
