@@ -49,9 +49,9 @@ def format_conversations(
 
     `turns` has `conv_id`, `turn`, `role` and `text`. Conversations are compared by their roles and
     texts in order, whatever their turn numbers. Of equal ones the least id stays. Returns
-    `conv_id`, `part`, `n_turns`, `n_logged`, the number of equal conversations, and `text`. Each
-    `part_turns` turns make one part, so that no row grows without bound; an ordinary
-    conversation is part 0 alone.
+    `conv_id`, `part`, `n_turns`, `n_logged`, the number of equal conversations, `text` and
+    `n_parts`. Each `part_turns` turns make one part, so that no row grows without bound. A row is
+    a whole transcript where `n_parts` is 1, as it is for any ordinary conversation.
 
     Rows without a `conv_id` belong to no conversation and are left out. A null turn number comes
     last, a null role is `unknown` and a null text is empty; long texts stay whole.
@@ -62,7 +62,9 @@ def format_conversations(
     with workspace(turns.sparkSession) as scratch:
         numbered = scratch.table(_numbered(cleaned, part_turns))
         maximal = _maximal(scratch.table(_prefix_hashes(numbered)))
-        kept = scratch.result(numbered.select(_PART).distinct().join(maximal, "conv_id"))
+        lengths = numbered.where("is_last").select("conv_id", (F.col("part") + 1).alias("n_parts"))
+        kept = numbered.select(_PART).distinct().join(maximal.join(lengths, "conv_id"), "conv_id")
+        kept = scratch.result(kept)
         # This is usually empty, so that the texts are shuffled only to be gathered.
         later = scratch.result(numbered.where("part > 0").select(*_TURN, "part"))
     in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "role", "text")))
@@ -74,6 +76,7 @@ def format_conversations(
         F.size("turns").cast("long").alias("n_turns"),
         "n_logged",
         F.concat_ws("", F.transform("turns", template.render)).alias("text"),
+        "n_parts",
     )
 
 

@@ -65,7 +65,8 @@ CHAT_TRANSCRIPTS = """
     SELECT conv_id, part, count(*) AS n_turns, n_logged,
         string_agg('<|im_start|>' || replace(role, '<|im_', '<| im_') || chr(10)
             || replace(text, '<|im_', '<| im_') || '<|im_end|>' || chr(10),
-            '' ORDER BY turn NULLS LAST, content) AS text
+            '' ORDER BY turn NULLS LAST, content) AS text,
+        count(*) OVER (PARTITION BY conv_id) AS n_parts
     FROM keyed JOIN maximal USING (conv_id) GROUP BY conv_id, part, n_logged"""
 
 _ASSIGNED = """

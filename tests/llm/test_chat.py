@@ -20,8 +20,8 @@ def test_only_the_last_snapshot_of_each_branch_is_rendered(spark):
     rendered = format_conversations(turns(spark, rows))
     opening = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n"
     assert unordered(rendered) == [
-        (3, 0, 3, 1, opening + "Hello<|im_end|>\n<|im_start|>user\n<| im_end|><|im_end|>\n"),
-        (4, 0, 2, 1, opening + "Hey<|im_end|>\n"),
+        (3, 0, 3, 1, opening + "Hello<|im_end|>\n<|im_start|>user\n<| im_end|><|im_end|>\n", 1),
+        (4, 0, 2, 1, opening + "Hey<|im_end|>\n", 1),
     ]
     assert_runs_no_python(rendered)
 
@@ -43,7 +43,7 @@ def test_prefixes_are_found_across_parts_and_turn_numberings(spark):
     found = {}
     for row in sorted(format_conversations(turns(spark, rows), BRIEF, part_turns=4).collect()):
         found[row.conv_id, row.n_logged] = found.get((row.conv_id, row.n_logged), "") + row.text
-        assert row.n_turns <= 4
+        assert row.n_turns <= 4 and row.n_parts == 1 + (len(logs[row.conv_id]) > 4)
     assert found == expected
 
 
@@ -52,6 +52,7 @@ def test_a_huge_conversation_with_tied_turns_is_rendered_in_bounded_parts(spark,
     rows.append((2, 9, "a", "end"))
     parts = sorted(format_conversations(turns(spark, rows), BRIEF, 500).collect())
     assert [row[:3] for row in parts] == [(2, n, 500) for n in range(4)] + [(2, 4, 1)]
+    assert {row.n_parts for row in parts} == {5}
     assert len(set("".join(row.text for row in parts).split("]"))) == 2002
 
 
