@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barvault.llm.batches import distinct_lists, flat, list_lengths, text_chunks
 from barvault.llm.count_min import estimated_at_least
-from barvault.llm.documents import text_key
+from barvault.llm.documents import key_filter, text_key
 from barvault.llm.tokens import Words, scramble
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
@@ -52,8 +52,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             )
         )
     is_copy = F.coalesce(F.array_contains("copied", F.col("text_key")), F.lit(False))
+    may_change = key_filter(findings, F.col("doc_id")).may_hold(F.col("doc_id"))
     return (
-        splittable_join(texts, findings, ["doc_id"], "left")
+        splittable_join(texts.where(may_change), findings, ["doc_id"], "left")
+        .unionByName(texts.where(~may_change), allowMissingColumns=True)
         .select("doc_id", "text", "suspects", "firsts", is_copy.alias("is_copy"))
         .mapInArrow(
             partial(_cut, window=window), "doc_id long, n_words long, n_removed long, text string"
@@ -93,7 +95,8 @@ def _first_occurrences(texts: DataFrame, suspects: DataFrame, window: int) -> Da
     A window is reported to its first document only. A passage that very many documents share is
     thus reduced on each partition and never joined back.
     """
-    windows = splittable_join(texts.select("doc_id", "text"), suspects, ["doc_id"]).mapInArrow(
+    likely = texts.where(key_filter(suspects, F.col("doc_id")).may_hold(F.col("doc_id")))
+    windows = splittable_join(likely.select("doc_id", "text"), suspects, ["doc_id"]).mapInArrow(
         partial(_suspect_fingerprints, window=window), "doc_id long, low long, high long"
     )
     firsts = windows.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"))
