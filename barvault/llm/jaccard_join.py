@@ -29,6 +29,7 @@ from barvault.llm.unique_shingles import count_unique, shingle_sets
 from barvault.llm.workspace import workspace
 from barvault.operators.components import connected_components
 from barvault.operators.joins import splittable_join
+from barvault.operators.ranking import first_of
 
 BLOCK_NODES = 128
 BLOCK_SHINGLES = 1_000_000
@@ -61,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     with workspace(docs.sparkSession) as scratch:
         rows = linked.groupBy("class_key", "doc_id", "row_key").agg(F.count("*").alias("repeats"))
         rows = scratch.table(rows)
-        best = _first_of(rows, "class_key", F.asc_nulls_last("doc_id"), F.col("row_key"))
+        best = first_of(rows, "class_key", F.asc_nulls_last("doc_id"), F.col("row_key"))
         best = scratch.result(best)
         unwanted = scratch.result(rows.join(best.where("repeats = 1"), "row_key", "left_anti"))
     kept, repeated = without_rows(docs, unwanted), best.where("repeats > 1").select("row_key")
@@ -69,13 +70,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         return kept
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     twins = splittable_join(keyed, repeated, ["row_key"], "left_semi")
-    return kept.union(_first_of(twins, "row_key", F.xxhash64(F.to_json("row"))).select("row.*"))
-
-
-def _first_of(rows: DataFrame, key: str, *order: Column) -> DataFrame:
-    """The first row of each key, which Spark picks on both sides of the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return kept.union(first_of(twins, "row_key", F.xxhash64(F.to_json("row"))).select("row.*"))
 
 
 def _classified(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -146,7 +141,7 @@ def _shingled(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     wanted = nodes.select("row_key", "node", "size", "copies")
     firsts = key_filter(nodes, F.xxhash64("tag", "first_id"))
     likely = texts.where(firsts.may_hold(F.xxhash64("tag", "doc_id")))
-    distinct = _first_of(likely.select("row_key", "text"), "row_key", F.col("row_key"))
+    distinct = first_of(likely.select("row_key", "text"), "row_key", F.col("row_key"))
     fetched = distinct.join(wanted, "row_key").select("node", "size", "copies", "text")
     return fetched.mapInArrow(
         partial(_with_sets, width=width), "node long, size long, copies long, shingles array<long>"

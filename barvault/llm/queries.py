@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.llm import pii, warc
+from barvault.llm import pii
 from barvault.llm.chat import format_conversations
 from barvault.llm.clustering import cluster_embeddings
 from barvault.llm.decontamination import find_contamination
@@ -82,7 +82,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so none is planned to grow."""
     manifest = shard_manifest(read_table(spark, data_dir, "documents"), N_SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    placement = ["shard", "slot", grown_shard, "is_split"]
+    return manifest.select("doc_id", "size", "text_crc32", law, *placement)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in a scratch folder, and list what is read back from it."""
+    # Only archives need the `zstandard` package.
+    from barvault.llm import warc
+
     folder = f"{new_folder(spark, 'archives')}/pages"
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.archive_index(warc.read_archives(spark, folder)).drop("url")

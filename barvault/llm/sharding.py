@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.documents import text_key, unused_name, whole_text
+from barvault.llm.documents import digest, text_key, unused_name, whole_text
 from barvault.llm.prefix_sums import with_prefix_sums
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialize
+from barvault.operators.ranking import first_of, with_rank
+
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def stored_size() -> Column:
@@ -15,86 +20,113 @@ def stored_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
-def assign_shards(
-    rows: DataFrame,
-    n_shards: int,
-    size: Column,
-    group: Column,
-    within: Column,
-    max_group_share: float = 0.1,
-) -> DataFrame:
-    """Add `shard`, from 0, and `slot`, the row's place in its shard, gapless from 0.
+def shard_manifest(docs: DataFrame, n_shards: int) -> DataFrame:
+    """A plan that moves no text: `doc_id`, `size`, `text_crc32`, `shard`, `slot` and `is_split`.
+
+    Documents are laid end to end in the order of their ids, except that copies follow the first
+    document with their text. The line is cut into `n_shards` equal lengths, and each group of
+    copies goes whole to the shard that holds its middle, so a shard can be held out without leaking
+    copies. Only a group that is larger than a shard is cut between its rows, and `is_split`. Each
+    end of a shard is thus off by at most half a group. `slot` counts a shard's rows from 0.
+
+    A null text counts as empty, and a null id comes first. Tied and repeated rows get consecutive
+    slots. A shard is empty if there are too few rows or one text is longer than a shard. Other
+    columns are ignored, and an empty table gives an empty result.
+    """
+    entries = docs.select(
+        "doc_id",
+        stored_size().alias("size"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+        text_key().alias("text_key"),
+    )
+    with workspace(docs.sparkSession) as scratch:
+        entries = scratch.table(entries)
+        firsts = entries.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
+        grouped = splittable_join(entries, firsts, ["text_key"])
+        group = F.struct("first_id", "text_key")
+        placed = _placed(grouped, n_shards, F.col("size"), group, F.col("doc_id"))
+    return placed.select("row.doc_id", "row.size", "row.text_crc32", "shard", "slot", "is_split")
 
-    Rows are laid end to end by `group` and then `within`, nulls first, and the line is cut into
-    `n_shards` equal lengths. A row goes to the shard that holds its middle. A group that lies
-    across a cut moves to one side of it, unless it is larger than `max_group_share` of a shard.
-    So each end of a shard is off by at most half a row or half such a group.
 
-    A null or negative `size` counts as 0. Tied and repeated rows get consecutive slots. A shard is
-    empty if there are too few rows or one row is larger than a shard. All columns are kept, but
-    for an old `shard` or `slot`, which is replaced. An empty table gives an empty result.
+def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
+    """Add `shard` and `slot` to whole documents, in the order of their ids.
+
+    Cuts and odd cases are as in `shard_manifest`, with the rows of one id as a group. All columns
+    are kept, but for an old `shard` or `slot`, which is replaced.
     """
+    placed = _placed(docs, n_shards, stored_size(), F.col("doc_id"), F.xxhash64("text"))
+    return _unpacked(placed, docs)
+
+
+def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+    """`shard_documents` in a random order, in which each repeat of a row has a place of its own.
+
+    A trainer that reads the slots in turn then meets the epochs of a document far apart. The same
+    rows and `seed` give the same order, however they are partitioned. It is planned on keys and
+    sizes, and each distinct row is shuffled only to be joined to its places.
+    """
+    key = digest(F.to_json(F.struct("*"), _EXACT_TIMES)).alias("key")
+    entries = docs.select(key, stored_size().alias("size"), F.spark_partition_id().alias("part"))
+    with workspace(docs.sparkSession) as scratch:
+        # Equal rows have consecutive ranks, so a rank stands for a row and the number of its copy.
+        ranked = with_rank(scratch.table(entries), [F.col("key"), F.col("part")], "rank")
+    draw = F.xxhash64(F.lit(seed), "rank")
+    places = _placed(ranked, n_shards, F.col("size"), draw, F.col("rank"))
+    distinct = first_of(docs.select(key, F.struct("*").alias("row")), "key", F.col("key"))
+    # Both sides grow with the corpus, so neither is worth a broadcast.
+    places = places.select("row.key", "shard", "slot").hint("merge")
+    return _unpacked(splittable_join(places, distinct, ["key"]), docs)
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new folder with a subfolder per shard, whose files, by name, follow the slots."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
+def _placed(
+    rows: DataFrame, n_shards: int, size: Column, group: Column, within: Column
+) -> DataFrame:
+    """Each `row` with its `shard`, `slot` and `is_split`, lined up by `group` and then `within`."""
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     lined_up = rows.select(
         F.struct("*").alias("row"),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        size.alias("size"),
         F.struct(group.alias("key")).alias("group"),
         within.alias("within"),
     )
-    with workspace(rows.sparkSession):
-        summed = with_prefix_sums(lined_up, ["group", "within"])
+    with workspace(rows.sparkSession) as scratch:
+        summed = with_prefix_sums(lined_up, ["group", "within"], scratch.result)
         shard_size = max(summed.agg(F.sum("size")).first()[0] or 0, 1) / n_shards
         middle = F.col("size_before") + F.col("size") / 2
         shard = F.least(F.floor(middle / shard_size), F.lit(n_shards - 1)).cast("int")
         # Both of these tables have at most one row per shard.
-        moved = materialize(_straddling(summed, shard, max_group_share * shard_size))
-        placed = summed.join(F.broadcast(moved), "group", "left").withColumn(
-            "shard", F.coalesce("group_shard", shard)
+        straddling = scratch.result(_straddling(summed, shard, shard_size))
+        placed = summed.join(F.broadcast(straddling), "group", "left").withColumn(
+            "shard", F.when(~F.col("is_split"), F.col("group_shard")).otherwise(shard)
         )
-        firsts = materialize(placed.groupBy("shard").agg(F.min("rows_before").alias("first")))
-    names = {name: unused_name(rows, f"new_{name}") for name in ("shard", "slot")}
-    numbered = placed.join(F.broadcast(firsts), "shard").select(
-        "row.*",
-        F.col("shard").alias(names["shard"]),
-        (F.col("rows_before") - F.col("first")).alias(names["slot"]),
-    )
-    return numbered.drop(*names).withColumnsRenamed({new: name for name, new in names.items()})
-
-
-def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
-    """`assign_shards` for whole documents in the order of their ids, by `stored_size`."""
-    return assign_shards(docs, n_shards, stored_size(), F.col("doc_id"), F.xxhash64("text"))
-
-
-def shard_manifest(docs: DataFrame, n_shards: int) -> DataFrame:
-    """A plan that moves no text: `doc_id`, `size`, `text_crc32`, `shard` and `slot` of every row.
-
-    Documents are in the order of their ids, except that copies follow the first document with
-    their text and share its shard. A shard can then be held out without leaking copies. A null
-    text counts as empty; for other odd cases and for very large groups, see `assign_shards`.
-    """
-    entries = docs.select(
-        "doc_id",
-        stored_size().alias("size"),
-        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
-        text_key().alias("text_key"),
+        firsts = scratch.result(placed.groupBy("shard").agg(F.min("rows_before").alias("first")))
+    return placed.join(F.broadcast(firsts), "shard").select(
+        "row",
+        "shard",
+        (F.col("rows_before") - F.col("first")).alias("slot"),
+        F.col("is_split").eqNullSafe(True).alias("is_split"),
     )
-    with workspace(docs.sparkSession) as scratch:
-        entries = scratch.table(entries)
-        firsts = entries.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-        grouped = splittable_join(entries, firsts, ["text_key"])
-        group = F.struct("first_id", "text_key")
-        assigned = assign_shards(grouped, n_shards, F.col("size"), group, F.col("doc_id"))
-    return assigned.drop("first_id", "text_key")
 
 
-def _straddling(summed: DataFrame, shard: Column, max_size: float) -> DataFrame:
-    """The groups up to `max_size` that lie across a cut, with the shard of their own middle."""
+def _straddling(summed: DataFrame, shard: Column, shard_size: float) -> DataFrame:
+    """The groups that lie across a cut, with the shard of their own middle."""
     groups = summed.groupBy("group").agg(
         (F.min(shard) != F.max(shard)).alias("is_cut"),
         F.min("size_before").alias("size_before"),
         F.sum("size").alias("size"),
     )
-    movable = groups.where(F.col("is_cut") & (F.col("size") <= max_size))
-    return movable.select("group", shard.alias("group_shard"))
+    is_split = (F.col("size") > shard_size).alias("is_split")
+    return groups.where("is_cut").select("group", shard.alias("group_shard"), is_split)
+
+
+def _unpacked(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    names = {name: unused_name(docs, f"new_{name}") for name in ("shard", "slot")}
+    numbered = placed.select("row.*", *[F.col(name).alias(new) for name, new in names.items()])
+    return numbered.drop(*names).withColumnsRenamed({new: name for name, new in names.items()})

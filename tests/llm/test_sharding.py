@@ -1,8 +1,12 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import pairwise
 
-from barvault.llm.sharding import shard_documents, shard_manifest
+import pyarrow.parquet as pq
+import pytest
+
+from barvault.llm.sharding import shard_documents, shard_manifest, shuffle_into_shards, write_shards
 from tests.llm.corpora import assert_columns_survive, documents, unordered
 
 
@@ -14,6 +18,53 @@ def by_shard(rows):
     return shards
 
 
+def sequential_manifest(rows, n_shards):
+    groups, slots, before = defaultdict(list), Counter(), 0
+    for doc_id, text in sorted(rows):
+        groups[text.encode()].append(doc_id)
+    total = sum(len(text.encode()) + 1 for _, text in rows)
+    for text, ids in groups.items():
+        size = len(text) + 1
+        middles = [2 * before + size * len(ids)] * len(ids)
+        if size * len(ids) * n_shards > total:
+            middles = [2 * before + size * (2 * n + 1) for n in range(len(ids))]
+        shards = [middle * n_shards // (2 * total) for middle in middles]
+        for doc_id, shard in zip(ids, shards, strict=True):
+            yield doc_id, size, zlib.crc32(text), shard, slots[shard], len(set(shards)) > 1
+            slots[shard] += 1
+        before += size * len(ids)
+
+
+@pytest.mark.parametrize(("n_copies", "n_homes"), [(12, 1), (100, 1), (101, 2)])
+def test_a_group_across_a_cut_stays_whole_if_it_fits(spark, many_partitions, n_copies, n_homes):
+    rows = [(n, "same" if 94 <= n < 94 + n_copies else f"{n % 770:04}") for n in range(800)]
+    manifest = shard_manifest(documents(spark, rows), 8).collect()
+    assert unordered(manifest) == unordered(sequential_manifest(rows, 8))
+    homes = {(row.shard, row.is_split) for row in manifest if row.text_crc32 == zlib.crc32(b"same")}
+    assert [is_split for _, is_split in homes] == [n_homes > 1] * n_homes
+
+
+def test_repeats_are_spread_by_the_seed_and_files_follow_the_slots(spark, many_partitions, tmp_path):
+    rows = [(n, f"text {n:03}", "en", None) for n in range(200) for _ in range(3)]
+    rows += [(0, "text 000", "de", None), *[(None, None, None, None)] * 2]
+    docs = documents(spark, rows)
+    sharded = shuffle_into_shards(docs, 4)
+    placed = sharded.collect()
+    assert unordered(row[:4] for row in placed) == unordered(rows)
+    assert_columns_survive(sharded, docs)
+    for members in by_shard(placed).values():
+        assert 148 <= len(members) <= 154
+        assert sum(a.doc_id == b.doc_id for a, b in pairwise(members)) < 5
+    assert unordered(shuffle_into_shards(docs.repartition(5), 4)) == unordered(placed)
+    assert unordered(shuffle_into_shards(docs, 4, seed=1)) != unordered(placed)
+
+    write_shards(sharded.select("doc_id", "shard", "slot"), str(tmp_path / "shards"))
+    for shard, members in by_shard(placed).items():
+        paths = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for path in paths for slot in pq.ParquetFile(path).read()["slot"].to_pylist()]
+        assert slots == list(range(len(members)))
+
+
 def test_shards_are_those_of_one_sequential_prefix_sum(spark, many_partitions):
     dice = random.Random(0)
     rows = [(n, "é" * dice.randrange(300)) for n in dice.sample(range(500), 500)]
