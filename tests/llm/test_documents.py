@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barvault.llm import documents as helpers
+from barvault.llm.workspace import workspace
 from tests.llm.corpora import documents, unordered
 
 
@@ -24,3 +25,11 @@ def test_a_sample_is_bounded_and_independent_of_partitions(spark, population, ex
         return helpers.bounded_sample(rows, F.xxhash64("id"), 500, population).collect()
 
     assert len(sample(1)) == expected and sample(1) == sample(7)
+
+
+def test_a_workspace_leaves_the_callers_settings_alone(spark):
+    settings = spark.conf.getAll
+    with workspace(spark) as scratch:
+        table = scratch.table(spark.range(5).distinct())
+        assert table.sparkSession is spark and table.count() == 5
+        assert spark.conf.getAll == settings

@@ -1,16 +1,25 @@
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import assert_columns_survive, documents, frame, prose, split
+from tests.llm.corpora import assert_columns_survive, documents, frame, prose, split, unordered
 
 ITEM = prose(10**6, 40)
 
 
+def write_benchmark(spark, folder):
+    benchmark = frame(spark, [(1, ITEM)], item_id="int64", text="string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+
+
 def run_on(spark, folder, rows):
     docs = documents(spark, rows)
     docs.write.parquet(f"{folder}/documents.parquet")
-    benchmark = frame(spark, [(1, ITEM)], item_id="int64", text="string")
-    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    write_benchmark(spark, folder)
     result = corpus_pipeline.run(spark, str(folder))
     assert_columns_survive(result, docs)
     return result.collect()
@@ -38,6 +47,43 @@ def test_every_stage_takes_effect(spark, tmp_path):
     for shard in range(8):
         slots = sorted(row.slot for row in rows if row.shard == shard)
         assert 20 <= len(slots) <= 25 and slots == list(range(len(slots)))
+    places = {(row.doc_id, row.shard, row.slot) for row in rows}
+    assert sum((doc_id, shard, slot + 1) in places for doc_id, shard, slot in places) < 4
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", [0, 1, 2]),
+        ("jaccard_join", [4]),
+        ("decontamination", [7]),
+        ("source_mixing", []),
+        ("sharding", []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, dropped):
+    rows = [
+        (None, None),
+        (1, None),
+        (1, ""),
+        *[(2, prose(2, 200))] * 2,
+        (None, prose(3, 200)),
+        (2, prose(4, 40_000)),
+        (2, f"{prose(5, 200)} {ITEM}"),
+    ]
+    write_benchmark(spark, tmp_path)
+    docs, settings = documents(spark, rows), spark.conf.getAll
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    expected = [row for number, row in enumerate(rows) if number not in dropped]
+    assert unordered(result.select("doc_id", "text")) == unordered(expected)
+    assert_columns_survive(result, docs)
+    assert spark.conf.getAll == settings
+
+
+def test_only_archives_need_the_compression_package():
+    program = "import sys; sys.modules['zstandard'] = None; import corpus_pipeline"
+    folder = Path(corpus_pipeline.__file__).parent
+    subprocess.run([sys.executable, "-c", program], cwd=folder, check=True)
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):

@@ -1,3 +1,7 @@
+import string
+from collections import defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,6 +10,7 @@ from barvault.llm.calibration import fit_temperature, sigmoid
 from barvault.llm.network import fit_network
 from barvault.llm.quality_classifier import fit_quality_model, score_quality
 from barvault.llm.random_indexing import DIMENSIONS, learn_word_vectors, pool
+from barvault.llm.tokens import Words, scramble
 from tests.llm.corpora import documents, frame, prose, split
 
 
@@ -20,6 +25,49 @@ def text_of(doc_id):
     return " ".join(words) if doc_id % 4 else junk[doc_id % 3]
 
 
+def hash_of(word):
+    return Words(pa.array([word])).hashes
+
+
+def plain_rows(word):
+    """What a word shares its two vectors by: part of its hash, and its form."""
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?"]
+    classes += [string.punctuation, string.whitespace, "".join(map(chr, range(256)))]
+    data = f"{word} ".encode()
+    form = [[chr(data[at]) in some for some in classes].index(True) for at in (0, 1, -2)]
+    return int(hash_of(word)[0] % 2**15), (min((len(data) - 1) // 2, 7), *form)
+
+
+def plain_features(texts):
+    """Random indexing and pooling, one word at a time."""
+    sums = defaultdict(lambda: np.zeros(DIMENSIONS))
+    for left, right in (pair for text in texts for pair in pairwise(split(text))):
+        for word, neighbour, side in ((left, right, slice(4)), (right, left, slice(4, 8))):
+            places = scramble(hash_of(neighbour)).view(np.uint8)[side] % DIMENSIONS
+            for row in plain_rows(word):
+                np.add.at(sums[row], places, [1, -1, 1, -1])
+    for text in texts:
+        features, n_words = [], len(split(text))
+        for rows in zip(*map(plain_rows, split(text)), strict=True):
+            damped = [np.sign(sums[row]) * np.sqrt(np.abs(sums[row])) for row in rows]
+            mean = np.mean([vector / max(np.linalg.norm(vector), 1) for vector in damped], axis=0)
+            features += [*mean, 1 - mean @ mean, np.log1p(len(set(rows))) / np.log(n_words + 2)]
+        yield [*features, np.log1p(n_words)]
+
+
+def test_scores_match_a_plain_version_of_vectors_pooling_and_network(spark):
+    texts = [*map(text_of, range(40)), "Alone"]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, labels(spark, [(n, int(n % 4 > 0)) for n in range(30)]))
+    features, network = np.array(list(plain_features(texts))), model.network
+    assert pool(pa.array(texts), model.vectors) == pytest.approx(features, abs=1e-5)
+    inputs = (features - network.mean) / network.scale
+    hidden = np.maximum(inputs @ network.hidden_weights + network.hidden_bias, 0)
+    margins = (hidden @ network.output_weights + network.output_bias) / model.temperature
+    expected = dict(enumerate(1 / (1 + np.exp(-margins))))
+    assert dict(score_quality(docs, model).collect()) == pytest.approx(expected, abs=1e-4)
+
+
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     texts = [f"{a} {pet} {b}" for pet in ("cat", "dog") for a in "mnop" for b in "qrst"]
     docs = documents(spark, enumerate(texts + [f"{a} tax {b}" for a in "uvw" for b in "xyz"]))
