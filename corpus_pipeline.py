@@ -15,35 +15,59 @@ from barvault.llm.jaccard_join import drop_near_duplicates
 from barvault.llm.mixing import Mix, cyclic_weights
 from barvault.llm.quality_rules import drop_low_quality
 from barvault.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_table
-from barvault.llm.sharding import shard_documents
+from barvault.llm.sharding import shuffle_into_shards, write_shards
 from barvault.llm.workspace import workspace
-from barvault.scratch import materialize
 from barvault.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and outliers among their language and source."""
+    """Drop short and repetitive texts, and outliers among their language and source.
+
+    Null and empty texts go, and very long ones are judged whole. A null id, language or source is
+    a value like any other. Tied and repeated rows get the same verdict. Extra columns pass through,
+    whatever their names, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near duplicates or repeated rows."""
+    """Keep the row with the least id of each group of near duplicates.
+
+    Null and empty texts are duplicates of nothing and all stay, and very long ones are compared
+    whole. A null id comes last. Of tied or repeated rows one stays, chosen by hash. Extra columns
+    pass through, whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that copy an item of the folder's `benchmark`. Null and empty texts stay."""
+    """Drop the rows that copy an item of the folder's `benchmark`, edited or not.
+
+    Null and empty texts stay, and very long ones are searched whole. Each row is judged by its own
+    text, so null and tied ids and repeated rows are no special cases. Extra columns pass through,
+    whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row zero to three times, so that the sources, null included, meet their weights."""
+    """Give each row zero to three times, so that the words of the sources meet their weights.
+
+    Null is a source like any other. Null and empty texts weigh nothing and are repeated with their
+    source, and very long ones count in full. Null and tied ids play no part, and repeated rows are
+    drawn together. Extra columns pass through, whatever their names, and an empty table stays so.
+    """
     return Mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace `shard` and `slot`. Every row gets a slot of its own, repeated or not."""
-    return shard_documents(docs, N_SHARDS)
+    """Add `shard` and `slot`, in a seeded random order that keeps a document's repeats apart.
+
+    Null and empty texts take one byte, and a very long one stays whole in one shard. Every row gets
+    a slot of its own, be its id null, tied or repeated. Extra columns pass through, but for an old
+    `shard` or `slot`, which is replaced. An empty table stays empty.
+    """
+    return shuffle_into_shards(docs, N_SHARDS)
 
 
 STAGES = [
@@ -66,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.table(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return scratch.result(last(spark, docs, sf_dir))
 
 
 def main() -> None:
@@ -74,8 +98,7 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
     options = parser.parse_args()
-    shards = run(build_session("corpus-pipeline"), options.tables)
-    shards.write.partitionBy("shard").parquet(options.output)
+    write_shards(run(build_session("corpus-pipeline"), options.tables), options.output)
 
 
 if __name__ == "__main__":
