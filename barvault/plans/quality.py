@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.ingest.run import Run
-from barvault.quality import bars, completeness, master_data, profile
+from barvault.quality import bars, completeness, defects, master_data, profile
 from barvault.quality.report import TABLE_MISSING, save_report
 from barvault.sources.store import Store
 from barvault.tables import (
@@ -32,6 +32,12 @@ def quality_report(
     return save_report(Store(spark, data_dir).branch(), run or Run(), reports_dir).metrics()
 
 
+def defect_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many gaps and faulty bars each run brought in, cleared and left open."""
+    histories = map(Store(spark, data_dir).read, (BARS, LEDGER, SECURITIES, CALENDAR))
+    return defects.defect_history(*histories)
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stored versions and date range of every table."""
     figures = _on_every_table(spark, data_dir, profile.statistics)

@@ -223,3 +223,68 @@ QUALITY_REPORT = f"""
         FROM profile LEFT JOIN ({EXACT_DUPLICATES}) USING (table_name) GROUP BY table_name
     UNION ALL SELECT table_name, 'nulls', column_name, n_nulls, NULL FROM ({NULL_COUNTS})
     UNION ALL {" UNION ALL ".join(_TABLE_METRICS)}"""
+
+
+def _at_every_run(table: str, condition: str = "true") -> str:
+    """The versions that meet a condition, once for each run after which they were the latest."""
+    return f"""(
+        SELECT * FROM runs JOIN (
+            SELECT *, lead(ingested_at, 1, TIMESTAMP 'infinity')
+                OVER (PARTITION BY {KEYS[table]} ORDER BY ingested_at) AS replaced_at
+            FROM {table} QUALIFY {condition})
+        ON ingested_at <= run_at AND run_at < replaced_at)"""
+
+
+_BAR_FAULTS = {
+    "ohlc_inconsistent": """high_price < greatest(open_price, low_price, close_price)
+        OR low_price > least(open_price, high_price, close_price)
+        OR least(open_price, high_price, low_price, close_price) <= 0""",
+    "pct_chg_mismatch": """preclose > 0
+        AND abs(pct_chg - 100 * (close_price / preclose - 1)) > 0.01""",
+    "trading_with_zero_volume": "coalesce(volume, 0) = 0",
+}
+
+_FAULTY_BARS = " UNION ALL ".join(
+    f"""
+    SELECT run_no, '{name}', symbol, event_date
+    FROM {_at_every_run("daily_bars", f"is_trading AND ({fault})")}"""
+    for name, fault in _BAR_FAULTS.items()
+)
+
+DEFECT_HISTORY = f"""
+    WITH runs AS MATERIALIZED (
+        SELECT ingested_at AS run_at, row_number() OVER (ORDER BY ingested_at) AS run_no FROM (
+            SELECT ingested_at FROM daily_bars UNION SELECT ingested_at FROM trading_calendar
+            UNION SELECT ingested_at FROM securities UNION SELECT ingested_at FROM ingest_log)),
+    debuts AS (SELECT symbol, event_date, min(ingested_at) AS stored_at FROM daily_bars
+        GROUP BY ALL),
+    spans AS (
+        SELECT run_no, log_key AS symbol, min(start_date) AS first_day, max(end_date) AS last_day
+        FROM runs JOIN ingest_log ON ingested_at <= run_at
+        WHERE dataset = 'daily_bars' AND status = 'ok' GROUP BY ALL),
+    barless AS MATERIALIZED (
+        SELECT run_no, symbol, event_date FROM (
+            SELECT run_no, run_at, symbol, first_day + unnest(range(last_day - first_day + 1))::INT
+                AS event_date, delist_date
+            FROM spans JOIN {_at_every_run("securities")} USING (run_no, symbol))
+        LEFT JOIN debuts USING (symbol, event_date)
+        WHERE coalesce(stored_at > run_at, true) AND coalesce(event_date < delist_date, true)),
+    defects AS (
+        SELECT run_no, 'missing_days' AS check_name, symbol, event_date FROM barless
+        JOIN {_at_every_run("trading_calendar", "is_trading_day")} USING (run_no, event_date)
+        UNION ALL SELECT run_no, 'non_trading_day_bars', symbol, event_date FROM debuts
+        JOIN {_at_every_run("trading_calendar", "NOT is_trading_day")} USING (event_date)
+        WHERE stored_at <= run_at
+        UNION ALL {_FAULTY_BARS}),
+    counts AS (
+        SELECT run_no, check_name, count(*) AS n, count(*) FILTER (is_new) AS n_new FROM (
+            SELECT *, run_no - 1 IS DISTINCT FROM lag(run_no)
+                OVER (PARTITION BY check_name, symbol, event_date ORDER BY run_no) AS is_new
+            FROM defects)
+        GROUP BY ALL)
+    SELECT run_at, check_name, coalesce(n, 0) AS n_open, coalesce(n_new, 0) AS n_opened,
+        lag(n_open, 1, 0) OVER (PARTITION BY check_name ORDER BY run_no) + n_opened - n_open
+            AS n_cleared
+    FROM (FROM runs, unnest({["missing_days", "non_trading_day_bars", *_BAR_FAULTS]})
+        AS checks(check_name))
+    LEFT JOIN counts USING (run_no, check_name)"""

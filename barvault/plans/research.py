@@ -5,9 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barvault.market.prices import back_adjusted, returns
 from barvault.plans.defaults import MODEL_SPLIT
 from barvault.plans.series import daily_bars_adj
-from barvault.research import anomalies, momentum, outliers, peers, st_risk, statistics
+from barvault.research import (
+    anomalies,
+    events,
+    momentum,
+    outliers,
+    peers,
+    signals,
+    st_risk,
+    statistics,
+)
 from barvault.research.evaluation import area_under_roc, with_areas
 from barvault.scratch import materialized
 from barvault.sources.store import Store
@@ -30,6 +40,29 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signal_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well momentum, volatility and turnover ranked each day's coming returns.
+
+    Horizons of 1, 5 and 20 trading days are judged once the store has bars up to their end.
+    """
+    store = Store(spark, data_dir)
+    adjusted = returns(back_adjusted(store.latest(BARS), store.latest(FACTORS, missing_ok=True)))
+    judged = signals.rank_correlations(
+        statistics.trailing_stats(adjusted, keep=["close_hfq", "turnover_pct"]),
+        store.latest(CALENDAR),
+        signals=["momentum_20", "volatility_20", "turnover_pct"],
+        horizons=[1, 5, 20],
+    )
+    return judged.where(F.col("end_date") <= store.read(BARS).agg(F.max("event_date")).scalar())
+
+
+def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns against the market around risk warnings, resumptions and corporate actions."""
+    store = Store(spark, data_dir)
+    found = events.status_events(store.latest(BARS), store.latest(FACTORS, missing_ok=True))
+    return events.event_study(found, store.latest(BARS), store.latest(CALENDAR))
+
+
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's sensitivity to the equal-weight market."""
     return statistics.market_betas(Store(spark, data_dir).latest(BARS))

@@ -1,6 +1,6 @@
 """DuckDB statements of the research results that have an exact answer."""
 
-from barvault.plans.common_sql import CALENDAR, RETURNS
+from barvault.plans.common_sql import BARS, CALENDAR, RETURNS
 from barvault.plans.limits_sql import LIMIT_PRICES
 from barvault.plans.series_sql import DAILY_BARS_ADJ
 
@@ -39,6 +39,56 @@ MOMENTUM_BACKTEST = f"""
     SELECT *, product(1 + mean_ret) OVER (PARTITION BY quintile ORDER BY start_date) AS net_value
     FROM quintiles"""
 
+_TRADING_DAYS = f"""(
+    SELECT event_date, row_number() OVER (ORDER BY event_date) AS day_no
+    FROM {CALENDAR} WHERE is_trading_day)"""
+
+SIGNAL_RANK_IC = f"""
+    WITH stats AS MATERIALIZED (
+        SELECT symbol, event_date, close_hfq, momentum_20, volatility_20, turnover_pct
+        FROM ({TRAILING_RETURN_STATS}) JOIN ({DAILY_BARS_ADJ}) USING (symbol, event_date)
+        JOIN {BARS} USING (symbol, event_date)),
+    periods AS MATERIALIZED (
+        SELECT a.event_date, horizon, b.event_date AS end_date
+        FROM {_TRADING_DAYS} AS a, unnest([1, 5, 20]) AS horizons(horizon), {_TRADING_DAYS} AS b
+        WHERE b.day_no = a.day_no + horizon
+            AND b.event_date <= (SELECT max(event_date) FROM daily_bars)),
+    observed AS MATERIALIZED (
+        FROM stats UNPIVOT (signal FOR signal_name IN (momentum_20, volatility_20, turnover_pct))
+        JOIN periods USING (event_date)),
+    outcomes AS (
+        SELECT o.*, later.close_hfq / o.close_hfq - 1 AS ret FROM observed AS o
+        ASOF JOIN stats AS later ON o.symbol = later.symbol AND o.end_date >= later.event_date),
+    ranked AS (
+        SELECT *, rank() OVER (day ORDER BY signal) - rank() OVER (day ORDER BY signal DESC) AS x,
+            rank() OVER (day ORDER BY ret) - rank() OVER (day ORDER BY ret DESC) AS y
+        FROM outcomes WINDOW day AS (PARTITION BY signal_name, horizon, event_date))
+    SELECT signal_name, horizon, event_date, end_date, count(*) AS n_stocks,
+        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_ic
+    FROM ranked GROUP BY ALL"""
+
+EVENT_STUDY = f"""
+    WITH changes AS (
+        SELECT symbol, event_date, is_st > lag(is_st) OVER stock AS st_start,
+            is_st < lag(is_st) OVER stock AS st_end,
+            is_trading > lag(is_trading) OVER stock AS resumption,
+            back_adj_factor <> lag(back_adj_factor) OVER stock AS factor_change
+        FROM ({DAILY_BARS_ADJ}) WINDOW stock AS (PARTITION BY symbol ORDER BY event_date)),
+    happenings AS (
+        FROM changes
+        UNPIVOT (happened FOR event_kind IN (st_start, st_end, resumption, factor_change))
+        JOIN {_TRADING_DAYS} USING (event_date) WHERE happened),
+    moves AS (
+        SELECT symbol, day_no, ret - avg(ret) OVER (PARTITION BY event_date) AS abnormal
+        FROM {RETURNS} JOIN {_TRADING_DAYS} USING (event_date)),
+    profile AS (
+        SELECT event_kind, (m.day_no - h.day_no)::INT AS day_offset, count(*) AS n_events,
+            avg(abnormal) AS mean_abnormal, stddev_samp(abnormal) AS std_abnormal
+        FROM happenings AS h JOIN moves AS m USING (symbol)
+        WHERE m.day_no - h.day_no BETWEEN -10 AND 20 GROUP BY ALL)
+    SELECT *, sum(mean_abnormal) OVER (PARTITION BY event_kind ORDER BY day_offset) AS cum_abnormal
+    FROM profile"""
+
 MARKET_BETA = f"""
     SELECT symbol, count(*) AS n_days,
         CASE WHEN count(DISTINCT market) > 1 THEN covar_pop(ret, market) / var_pop(market) END
