@@ -9,6 +9,9 @@
 | `jaccard_join` | Group near duplicates |
 | `decontamination` | Find copies of benchmark items |
 | `chat` | Collapse logged conversations and render them |
+| `conversation_repair` | Bring the turns of damaged conversations back into order |
+| `url_filters` | Allow or block pages by rules on hosts and paths |
+| `clustering` | Group embeddings around centroids |
 | `mixing` | Repeat or thin out sources to meet target weights |
 | `sharding` | Cut a corpus into shards of equal size |
 | `warc` | Write and read web archives |

@@ -46,7 +46,8 @@ def margin(trees: list[Split | float], features: Column) -> Column:
     def value(tree: Split | float) -> str:
         if not isinstance(tree, Split):
             return f"{tree!r}d"
-        return f"if(measured[{tree.feature}] <= {tree.limit}, {value(tree.low)}, {value(tree.high)})"
+        goes_low = f"measured[{tree.feature}] <= {tree.limit}"
+        return f"if({goes_low}, {value(tree.low)}, {value(tree.high)})"
 
     # As text, hundreds of nodes reach the JVM in one call.
     total = F.expr(f"measured -> {' + '.join(['0d', *map(value, trees)])}")

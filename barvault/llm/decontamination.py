@@ -70,7 +70,8 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
-    required, search = _required_score(min_similarity, enough_words), partial(_search, any_item=True)
+    required = _required_score(min_similarity, enough_words)
+    search = partial(_search, any_item=True)
     return without_rows(docs, _matches(docs, benchmark, required, block_bytes, search))
 
 

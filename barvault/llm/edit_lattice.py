@@ -91,7 +91,7 @@ def _moves(turn: str, state: int) -> Iterator[tuple[str, int, int, int]]:
 
 
 def _tables() -> tuple[dict, dict]:
-    """All `_moves`, by turn and the state they leave, and by turn, step and the state they enter."""
+    """All `_moves`, by turn and the state left, and by turn, step and the state entered."""
     out_of, into = defaultdict(list), defaultdict(list)
     turns = map("".join, product(["s", "u", "a", OTHER_ROLE], [SOUND, BLANK, DUPLICATE, TRUNCATED]))
     for turn, state in product([*turns, _END], OPEN_STATES):

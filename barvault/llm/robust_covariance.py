@@ -62,7 +62,8 @@ def shrink(nestings: DataFrame, estimates: DataFrame, half_weight_points: float)
 
     members = nestings.select("groups", F.posexplode("groups").alias("depth", "group"))
     chain = F.sort_array(F.collect_list(F.struct("depth", "n_points", "centre", "precision")))
-    chains = splittable_join(members, estimates, ["group"]).groupBy("groups").agg(chain.alias("all"))
+    estimated = splittable_join(members, estimates, ["group"])
+    chains = estimated.groupBy("groups").agg(chain.alias("all"))
     blended = chains.select("groups", F.aggregate("all", F.col("all")[0], blend).alias("last"))
     return blended.select("groups", "last.centre", "last.precision")
 

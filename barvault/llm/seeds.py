@@ -66,8 +66,8 @@ def seeded_items(
     and of the seeds whose words are `near` and `far` in the item.
     """
     items = scratch.table(_hashed_items(benchmark).withColumn("required", required))
-    places = items.select("item_key", "required", F.posexplode(F.arrays_zip("words", "near", "far")))
-    places = places.select("*", "col.*").drop("col").withColumnRenamed("words", "word")
+    place = F.posexplode(F.arrays_zip(F.col("words").alias("word"), "near", "far"))
+    places = items.select("item_key", "required", place).select("*", "col.*").drop("col")
     frequencies = _word_frequencies(texts, places.select("word"), scratch)
     shared = places.groupBy("near").agg((F.count("*") > FEW_ITEMS).alias("is_shared"))
     places = splittable_join(places, frequencies, ["word"])
@@ -87,7 +87,7 @@ def seeded_items(
 
 
 def seeds_in(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The rows of `seeds` for each `row_key` whose text has the `seed`, with its greatest `gain`."""
+    """The rows of `seeds` for each `row_key` whose text has the `seed`, with its total `gain`."""
     seed_filter = _HashFilter(seeds, "seed")
 
     def likely_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

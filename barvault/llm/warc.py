@@ -187,7 +187,7 @@ def _dictionary(examples: list[bytes], level: int) -> bytes:
 
 
 def _store(
-    batches: Iterable[pa.RecordBatch], uri: str, dictionary: bytes, date: str, level: int, limit: int
+    pages: Iterable[pa.RecordBatch], uri: str, dictionary: bytes, date: str, level: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition's archives, and give their rows of the manifest.
 
@@ -197,7 +197,7 @@ def _store(
     compressor = zstandard.ZstdCompressor(level=level, dict_data=shared, write_checksum=True)
     frames = (
         compressor.compress(warc_records.page_record(page, date))
-        for batch in batches
+        for batch in pages
         for first in range(0, len(batch), _RECORDS_AT_A_TIME)
         for page in batch.slice(first, _RECORDS_AT_A_TIME).to_pylist()
     )

@@ -30,7 +30,8 @@ def plain_alignment(item, passage):
     cells = [[(0, j) for j in range(len(passage) + 1)] for _ in range(len(item) + 1)]
     for i, a in enumerate(item):
         for j, b in enumerate(passage):
-            ways = [(cells[i][j], 2 if a == b else -1), (cells[i][j + 1], -1), (cells[i + 1][j], -1)]
+            paired = (cells[i][j], 2 if a == b else -1)
+            ways = [paired, (cells[i][j + 1], -1), (cells[i + 1][j], -1)]
             cells[i + 1][j + 1] = max((0, j + 1), *[(x + gain, start) for (x, start), gain in ways])
     score, end, start = max((x, -j, start) for row in cells for j, (x, start) in enumerate(row))
     return score, start, -end
@@ -66,10 +67,10 @@ EDITS = {
 }
 
 
-def edited_copies(items, edit, dice, per_item=1):
-    for _, text in items * per_item:
-        period = dice.randint(3, 7)
-        yield [x for n, word in enumerate(split(text)) for x in edit(word, n, dice.random(), period)]
+def edited_copies(items, edit, dice):
+    for _, text in items:
+        words, period = split(text), dice.randint(3, 7)
+        yield [x for n, word in enumerate(words) for x in edit(word, n, dice.random(), period)]
 
 
 @settings(database=None, deadline=None)
@@ -92,7 +93,8 @@ def test_every_kind_of_copy_is_found_as_by_aligning_all_pairs(spark, monkeypatch
     expected = list(all_pairs(rows, items))
     assert len({doc_id for doc_id, *_ in expected}) > 0.7 * len(rows)
     docs, items = documents(spark, rows), benchmark(spark, items)
-    assert unordered(find_contamination(docs, items, block_bytes=block_bytes)) == unordered(expected)
+    found = find_contamination(docs, items, block_bytes=block_bytes)
+    assert unordered(found) == unordered(expected)
 
 
 def test_chance_copies_in_a_tiny_vocabulary_are_found_as_by_aligning_all_pairs(spark):

@@ -121,7 +121,8 @@ def test_crowds_with_shared_edits_and_unequal_lengths(spark, monkeypatch):
         words = numbered("ab"[number % 2], 60)[dice.randrange(12) : 60 - dice.randrange(25)]
         for _ in range(dice.randrange(4)):
             words[dice.randrange(0, len(words), 5)] = dice.choice(["x", "y", f"own{number}"])
-        texts += [" ".join(words + numbered("tail", dice.choice([0, 0, 9])))] * dice.choice([1, 1, 2])
+        words += numbered("tail", dice.choice([0, 0, 9]))
+        texts += [" ".join(words)] * dice.choice([1, 1, 2])
     assert_matches_brute_force(spark, list(enumerate(texts)), width=3, percent=70)
 
 

@@ -58,7 +58,8 @@ def filled(shape, dice):
 @pytest.fixture(scope="module")
 def model(spark):
     """Fitted on a corpus that has no personal data at all."""
-    return fit_span_model(documents(spark, [(n, prose(n, 60)) for n in range(300)] + [(None, None)]))
+    rows = [(n, prose(n, 60)) for n in range(300)]
+    return fit_span_model(documents(spark, [*rows, (None, None)]))
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
@@ -149,7 +150,8 @@ def test_everyday_sentences_lose_their_personal_data_and_nothing_else(spark, mod
         "12 eggs @ 0.35 each",
     ]
     expected = private | {text: text for text in harmless}
-    redacted = dict(redact(documents(spark, enumerate(expected)), model)["doc_id", "text"].collect())
+    docs = documents(spark, enumerate(expected))
+    redacted = dict(redact(docs, model).select("doc_id", "text").collect())
     assert [redacted[n] for n in range(len(expected))] == list(expected.values())
 
 
@@ -166,7 +168,9 @@ def test_each_kind_is_precise_and_complete_in_contexts_not_used_in_fitting(spark
 
 def test_the_trees_use_context_and_each_kind_has_its_own_threshold(model):
     def used(tree):
-        return {tree.feature} | used(tree.low) | used(tree.high) if isinstance(tree, Split) else set()
+        if not isinstance(tree, Split):
+            return set()
+        return {tree.feature} | used(tree.low) | used(tree.high)
 
     own_cue, other_cue = 0, 1
     assert {own_cue, other_cue} <= set().union(*map(used, model.trees))

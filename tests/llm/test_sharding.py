@@ -44,7 +44,7 @@ def test_a_group_across_a_cut_stays_whole_if_it_fits(spark, many_partitions, n_c
     assert [is_split for _, is_split in homes] == [n_homes > 1] * n_homes
 
 
-def test_repeats_are_spread_by_the_seed_and_files_follow_the_slots(spark, many_partitions, tmp_path):
+def test_repeats_are_spread_by_a_seed_and_files_follow_slots(spark, many_partitions, tmp_path):
     rows = [(n, f"text {n:03}", "en", None) for n in range(200) for _ in range(3)]
     rows += [(0, "text 000", "de", None), *[(None, None, None, None)] * 2]
     docs = documents(spark, rows)

@@ -49,7 +49,8 @@ def test_the_prefix_join_matches_brute_force(spark, longest_only):
 def test_a_crowded_interval_is_spread_over_tasks(spark, many_partitions):
     keys = spark.range(8000).selectExpr("concat('com.example.?/', id) AS key")
     joined = prefix_join(keys, frame(spark, [("com.",)], prefix="string"))
-    sizes = dict(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    tasks = joined.selectExpr("spark_partition_id() AS task")
+    sizes = dict(tasks.groupBy("task").count().collect())
     assert sum(sizes.values()) == 8000 and max(sizes.values()) < 1600
 
 
