@@ -205,8 +205,10 @@ def look_up(requests: DataFrame, history: DataFrame) -> DataFrame:
         asked_day.alias("event_date"),
         F.col("requested_at").alias("ingested_at"),
     )
+    # Both tables are used several times, and the history should be read only once.
+    lookups = materialize(lookups)
     questions = lookups.select(*_BAR_VERSION).distinct()
-    versions = (
+    versions = materialize(
         splittable_join(history, lookups.select(*_BAR_KEY).distinct(), _BAR_KEY, "semi")
         .select(*_BAR_VERSION, "close_price", "turnover_pct")
         .dropDuplicates(_BAR_VERSION)
