@@ -67,7 +67,7 @@ def defect_changes(
 
 
 def _spells(history: DataFrame, key: str, value: str) -> DataFrame:
-    """The times `[since, until)` for which a key kept each `value`; `until` is null for the last."""
+    """The times `[since, until)` for which a key kept each `value`. The last has no end."""
     versions = history.select(key, "ingested_at", F.struct(value).alias("state")).distinct()
     compared = with_previous(versions, [key], "ingested_at", "state")
     until = F.lead("ingested_at").over(Window.partitionBy(key).orderBy("ingested_at"))
@@ -79,9 +79,11 @@ def _spells(history: DataFrame, key: str, value: str) -> DataFrame:
 def _during(defects: DataFrame, spells: DataFrame, key: str) -> DataFrame:
     """Cut the spells of defects down to their overlaps with the `_spells` of their key."""
     lasts = "cleared_at IS NULL OR opened_at < cleared_at"
-    overlaps = splittable_join(defects.where(lasts), spells, [key]).withColumns(
-        {"opened_at": F.greatest("opened_at", "since"), "cleared_at": F.least("cleared_at", "until")}
-    )
+    ends = {
+        "opened_at": F.greatest("opened_at", "since"),
+        "cleared_at": F.least("cleared_at", "until"),
+    }
+    overlaps = splittable_join(defects.where(lasts), spells, [key]).withColumns(ends)
     return overlaps.where(lasts).drop("since", "until")
 
 
@@ -137,7 +139,8 @@ def _value_changes(bars: DataFrame) -> DataFrame:
 
     compared = with_previous(versions.distinct(), _BAR, "ingested_at", "faults")
     changes = F.inline(F.array(*map(change, faults)))
-    return compared.select(*_BAR, F.col("ingested_at").alias("run_at"), changes).where("change != 0")
+    steps = compared.select(*_BAR, F.col("ingested_at").alias("run_at"), changes)
+    return steps.where("change != 0")
 
 
 def _with_open_count(runs: DataFrame) -> DataFrame:

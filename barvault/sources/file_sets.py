@@ -16,7 +16,7 @@ _ONE_TASK_PER_CORE = {"spark.sql.files.maxPartitionBytes": 1 << 60}
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `length`, `modificationTime` and `_metadata` of the files below a folder, unopened."""
+    """`path`, `length`, `modificationTime` and `_metadata` of each file in a tree, unopened."""
     reader = own_session(spark, _ONE_TASK_PER_CORE).read.format("binaryFile")
     return in_session(reader.load(folder, recursiveFileLookup=True), spark).drop("content")
 
