@@ -127,7 +127,7 @@ def _examples(docs: DataFrame, marked: DataFrame) -> DataFrame:
     located = docs.select("doc_id", F.explode(candidates(whole_text())).alias("span")).withColumns(
         {"kind": F.lit(list(KINDS))[span["kind"]], "start": span["start"], "end": span["end"]}
     )
-    truth = marked.select(*key, F.lit(True).alias("is_marked")).hint("merge")
+    truth = marked.select(*key, F.lit(True).alias("is_marked")).distinct().hint("merge")
     value_hash = F.xxhash64(span["value"])
     examples = splittable_join(located, truth, key, "left").select(
         span["kind"].alias("kind"),

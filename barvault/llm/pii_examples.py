@@ -87,19 +87,20 @@ _SEPARATOR = "|"
 
 
 def planted_examples(docs: DataFrame, min_examples: int = 12_000, seed: int = 0) -> DataFrame:
-    """A short `text` around a made-up value for every document, each with a `doc_id` of its own.
+    """A short `text` around a made-up value for every document, under a new `doc_id`.
 
     If the value is personal, `kind`, `start` and exclusive `end` mark it; otherwise they are null.
     A small corpus gives several examples per document, to reach `min_examples`. Digits and address
     signs are taken out of the excerpts, so no real personal data is learned as harmless. A null or
-    empty text gives a value without context, and an empty table gives no examples.
+    empty text gives a value without context, repeated rows give the same examples, and an empty
+    table gives none.
     """
     n_each = math.ceil(min_examples / max(docs.count(), 1))
-    text, number = whole_text(), F.explode(F.sequence(F.lit(1), F.lit(n_each))).alias("number")
-    drawn = docs.select(F.xxhash64("doc_id", "text").alias("origin"), "text", number).select(
-        "text", F.xxhash64("origin", "number", F.lit(seed)).alias("doc_id")
-    )
-    excerpt = F.substring(text, 1 + _draw("place", F.length(text) + 1), 2 * _CONTEXT_CHARS)
+    origin, length = F.xxhash64("doc_id", "text"), F.length(whole_text())
+    texts = docs.select(origin.alias("origin"), whole_text().alias("text"), length.alias("length"))
+    drawn = texts.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(n_each))))
+    drawn = drawn.withColumn("doc_id", F.xxhash64("origin", "number", F.lit(seed)))
+    excerpt = F.substring("text", 1 + _draw("place", F.col("length") + 1), 2 * _CONTEXT_CHARS)
     excerpts = drawn.select("doc_id", F.regexp_replace(excerpt, "[0-9@:<>]", "").alias("excerpt"))
 
     kinds, shapes, leads = zip(*_cases(), strict=True)
@@ -115,7 +116,7 @@ def planted_examples(docs: DataFrame, min_examples: int = 12_000, seed: int = 0)
         F.substring("excerpt", _CONTEXT_CHARS + 1, _CONTEXT_CHARS),
     ]
     marked = (
-        excerpts.repartition(shuffle_partitions(docs), "doc_id")
+        excerpts.repartition(shuffle_partitions(docs))
         .withColumn("value", _filled(_listed(shapes)[case]))
         .withColumn("value", _with_check_digit("!", 0))
         .withColumn("value", _with_check_digit("?", 1))
