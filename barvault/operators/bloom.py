@@ -18,10 +18,11 @@ class BloomFilter:
     def __init__(self, rows: DataFrame, value: Column, n_bytes: int):
         self._n_cells = n_bytes // _CELL_BYTES
         cell, bits = self._place(value)
-        used = rows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
+        by_cell = rows.groupBy(cell.alias("cell"))
+        used = by_cell.agg(F.bit_or(bits).alias("bits"), F.count("*").alias("n")).toArrow()
         cells = np.zeros(self._n_cells, dtype=f">u{_CELL_BYTES}")
         cells[used["cell"].to_numpy()] = used["bits"].to_numpy()
-        self._cells, self.is_empty = cells.tobytes(), len(used) == 0
+        self._cells, self.n_values = cells.tobytes(), int(used["n"].to_numpy().sum())
 
     def may_hold(self, value: Column) -> Column:
         """False only for a value that the table does not have. It must be of the same type."""

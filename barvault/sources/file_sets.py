@@ -11,6 +11,8 @@ from barvault.operators.bloom import BloomFilter
 from barvault.session import in_session, own_session
 
 FILTER_BYTES = 128 << 10
+# Names are joined by 8-byte hashes, so a broadcast of this many takes about 200 MB.
+MAX_BROADCAST_FILES = 4_000_000
 # Nothing is read for a listing, so a task can take files of any size.
 _ONE_TASK_PER_CORE = {"spark.sql.files.maxPartitionBytes": 1 << 60}
 
@@ -34,16 +36,19 @@ class FileSet:
         self._filter = BloomFilter(chosen, F.col("file"), FILTER_BYTES)
 
     def __bool__(self) -> bool:
-        return not self._filter.is_empty
+        return self._filter.n_values > 0
 
     def narrow(self, scan: DataFrame) -> DataFrame:
         """A scan of these files, and by chance of a few others."""
         return scan.where(self._filter.may_hold(self._name))
 
     def rows_of(self, scan: DataFrame) -> DataFrame:
-        """The rows that a scan has from exactly these files."""
-        named = self.narrow(scan).withColumn("_file", self._name)
-        return named.join(self.names.toDF("_file"), "_file", "semi").drop("_file")
+        """The rows of just these files. They are shuffled only beyond `MAX_BROADCAST_FILES`."""
+        hashes = self.names.select(F.xxhash64("file").alias("_file"))
+        if self._filter.n_values <= MAX_BROADCAST_FILES:
+            hashes = F.broadcast(hashes)
+        hashed = self.narrow(scan).withColumn("_file", F.xxhash64(self._name))
+        return hashed.join(hashes, "_file", "semi").drop("_file")
 
 
 def paths_in_batches(chosen: DataFrame, size: int) -> Iterator[tuple[str, ...]]:

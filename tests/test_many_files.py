@@ -130,8 +130,9 @@ def test_the_plan_has_the_same_size_for_any_number_of_files(spark, tmp_path):
     assert plan_size(100_000) == pytest.approx(plan_size(1), abs=100)
 
 
-def test_files_that_slip_through_the_filter_change_nothing(spark, store, tmp_path, monkeypatch):
+def test_files_that_slip_through_the_filter_change_nothing(spark, store, monkeypatch):
     monkeypatch.setattr(file_sets, "FILTER_BYTES", 4)
+    monkeypatch.setattr(file_sets, "MAX_BROADCAST_FILES", 1)
     index = PullIndex(store.landing, RAW_BARS)
     for text in (FIRST, SECOND):
         for number in range(60):
@@ -167,4 +168,4 @@ def test_a_bloom_filter_holds_its_values_and_few_others(spark, n_values, most_st
     passed = spark.range(-50_000, n_values).where(bloom.may_hold(F.col("id")))
     assert passed.where("id >= 0").count() == n_values
     assert passed.where("id < 0").count() <= most_strangers
-    assert bloom.is_empty == (n_values == 0)
+    assert bloom.n_values == n_values
