@@ -40,7 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         decided = scratch.result(_decided(pages, rules, scratch))
     keyed = addresses.withColumn("key", _key(F.col("host"), F.col("path")))
     verdict = F.coalesce("verdict", F.lit(_checked(default))).alias("verdict")
-    judged = splittable_join(keyed, decided, ["key"], "left")
+    # Both sides grow with the crawl, so neither is worth a broadcast.
+    judged = splittable_join(keyed, decided.hint("merge"), ["key"], "left")
     return judged.select("page_id", "host", "path", "rule", verdict)
 
 
