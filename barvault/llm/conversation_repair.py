@@ -24,9 +24,10 @@ from barvault.llm import edit_lattice as lattice
 from barvault.llm.documents import WHITESPACE, digest, whole_text
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
-from barvault.operators.ranking import with_rank
+from barvault.operators.ranking import first_of, with_rank
 
 BLOCK_TURNS = 2048
+_SORTED_CHARS = 32
 _ROWS_AT_ONCE = 4096
 _REMEMBERED_SEARCHES = 4096
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
@@ -44,17 +45,18 @@ class ConversationRepair:
     Blank and duplicate turns must be deleted, and a truncated one that stays costs 5 more. Roles
     are known by their first letters. Of equally cheap repairs, that whose letters sort first wins.
 
-    Turns are taken by number, nulls first, and ties by role and text, so a repeated row is a
-    duplicate. A null role or text is empty, and a long text stays whole. Rows without a `conv_id`
-    are one conversation. Other columns are ignored, and an empty table gives empty results.
-    `block_turns` bounds the work of one search, and changes no result.
+    Turns are taken by number, nulls first, and ties by role and by how their texts begin, so a
+    repeated row is a duplicate. A null role or text is empty, and a long text stays whole. Rows
+    without a `conv_id` are one conversation. Other columns are ignored, and an empty table gives
+    empty results. `block_turns` bounds the work of one search, and changes no result.
     """
 
     def __init__(self, turns: DataFrame, block_turns: int = BLOCK_TURNS):
         if block_turns < 1:
             raise ValueError("block_turns must be positive")
-        self._ranked = _ranked(turns)
+        self._turns = _cleaned(turns)
         with workspace(turns.sparkSession) as scratch:
+            self._ranked = _ranked(scratch.table(_outlined(self._turns)))
             self._conversations = scratch.result(_conversations(self._ranked))
             self._blocks = scratch.result(_blocks(self._ranked, self._conversations, block_turns))
             searched = self._blocks.select(*_BLOCK, "is_last", "turns")
@@ -86,7 +88,10 @@ class ConversationRepair:
             _repaired_turns,
             "rank long, new_turn long, new_role string, edit string",
         )
-        return edits.join(self._ranked, "rank").select(
+        placed = edits.join(self._ranked.select("rank", "conv_id", "content"), "rank").hint("merge")
+        contents = self._turns.select("content", "role", "text")
+        contents = first_of(contents, "content", F.col("content"))
+        return placed.join(contents, "content").select(
             "conv_id",
             F.col("new_turn").alias("turn"),
             F.coalesce("new_role", "role").alias("role"),
@@ -95,27 +100,39 @@ class ConversationRepair:
         )
 
 
-def _ranked(turns: DataFrame) -> DataFrame:
-    """All turns in one order, sorted by ranges, so that no task has to sort a conversation."""
-    role, text = F.coalesce("role", F.lit("")), whole_text()
-    initial = F.substring(role, 1, 1)
+def _cleaned(turns: DataFrame) -> DataFrame:
+    """The turns, each with a digest of its `content`: its conversation, role and text."""
+    role, text = F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
+    speaker = F.to_json(F.struct("conv_id", role))
+    content = digest(F.concat(speaker, text)).alias("content")
+    return turns.select("conv_id", F.col("turn").cast("long"), role, text, content)
+
+
+def _outlined(turns: DataFrame) -> DataFrame:
+    """All that is needed to order and judge the turns, without their texts."""
+    initial, text = F.substring("role", 1, 1), F.col("text")
     fault = (
         F.when(~text.rlike(f"[^{WHITESPACE}]"), lattice.BLANK)
         .when(~text.rlike(rf"[.!?][{WHITESPACE}]*+\z"), lattice.TRUNCATED)
         .otherwise(lattice.SOUND)
     )
-    rows = turns.select(
+    beginnings = [F.substring(name, 1, _SORTED_CHARS).alias(name) for name in ("role", "text")]
+    return turns.select(
         "conv_id",
-        F.col("turn").cast("long"),
-        role.alias("role"),
-        text.alias("text"),
-        # The input partition splits a flood of equal rows, and is the same on a retry.
+        "turn",
+        F.struct(*beginnings, F.octet_length(text).alias("length")).alias("tie_break"),
+        "content",
+        # The input partition splits a flood of equal rows.
         F.spark_partition_id().alias("part"),
         F.when(initial.isin("s", "u", "a"), initial).otherwise(lattice.OTHER_ROLE).alias("initial"),
         fault.alias("fault"),
-        digest(F.concat_ws(":", F.length(role), role, text)).alias("content"),
     )
-    return with_rank(rows, [F.col(name) for name in rows.columns[:5]], "rank")
+
+
+def _ranked(outlined: DataFrame) -> DataFrame:
+    """All turns in one order, sorted by ranges, so that no task has to sort a conversation."""
+    order = ["conv_id", "turn", "tie_break", "content", "part"]
+    return with_rank(outlined, [F.col(name) for name in order], "rank")
 
 
 def _key() -> Column:
@@ -136,9 +153,9 @@ def _blocks(ranked: DataFrame, conversations: DataFrame, block_turns: int) -> Da
     """Per block: the rank of its `start`, its `turns` for the lattice, and its counts."""
     rows = ranked.select(_key(), "rank", "initial", "fault", "content")
     rows = splittable_join(rows, conversations.drop("gaps"), ["key"])
-    originals = ranked.groupBy(_key(), "content").agg(F.min("rank").alias("original"))
+    originals = ranked.groupBy("content").agg(F.min("rank").alias("original"))
     earlier = ranked.selectExpr("rank + 1 AS rank", "initial AS previous")
-    rows = splittable_join(rows, originals, ["key", "content"]).join(earlier, "rank", "left")
+    rows = splittable_join(rows, originals, ["content"]).join(earlier, "rank", "left")
     is_duplicate = (F.col("rank") > F.col("original")) & (F.col("fault") != lattice.BLANK)
     fault = F.when(is_duplicate, lattice.DUPLICATE).otherwise(F.col("fault"))
     is_legal = F.concat("previous", "initial").isin(*_LEGAL_NEIGHBOURS)
