@@ -1,6 +1,11 @@
 """Cutting a corpus into contiguous shards of near-equal size, by global prefix sums."""
 
-from pyspark.sql import Column, DataFrame
+import heapq
+from collections.abc import Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.llm.documents import digest, text_key, unused_name, whole_text
@@ -9,6 +14,8 @@ from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
 from barvault.operators.ranking import first_of, with_rank
 
+# A cut gives way to a group of rows of up to this share of a shard.
+SLACK = 0.02
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -24,10 +31,12 @@ def shard_manifest(docs: DataFrame, n_shards: int) -> DataFrame:
     """A plan that moves no text: `doc_id`, `size`, `text_crc32`, `shard`, `slot` and `is_split`.
 
     Documents are laid end to end in the order of their ids, except that copies follow the first
-    document with their text. The line is cut into `n_shards` equal lengths, and each group of
-    copies goes whole to the shard that holds its middle, so a shard can be held out without leaking
-    copies. Only a group that is larger than a shard is cut between its rows, and `is_split`. Each
-    end of a shard is thus off by at most half a group. `slot` counts a shard's rows from 0.
+    document with their text, and the line is cut between such groups into `n_shards` equal sizes.
+    A shard can then be held out without leaking copies. `slot` counts a shard's rows from 0.
+
+    Groups of over `SLACK` of a shard would push the cuts far off. They open the shards instead, the
+    largest first and each in the emptiest, and the line fills the room that is left. Only a group
+    that fits no shard is cut between its rows, and `is_split`.
 
     A null text counts as empty, and a null id comes first. Tied and repeated rows get consecutive
     slots. A shard is empty if there are too few rows or one text is longer than a shard. Other
@@ -41,21 +50,27 @@ def shard_manifest(docs: DataFrame, n_shards: int) -> DataFrame:
     )
     with workspace(docs.sparkSession) as scratch:
         entries = scratch.table(entries)
-        firsts = entries.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-        grouped = splittable_join(entries, firsts, ["text_key"])
-        group = F.struct("first_id", "text_key")
-        placed = _placed(grouped, n_shards, F.col("size"), group, F.col("doc_id"))
+        groups = entries.groupBy("text_key").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.sum("size").alias("total")
+        )
+        groups = scratch.table(groups.where("n > 1"))
+        homes, loads = _homes(groups, entries.agg(F.sum("size")).first()[0] or 0, n_shards)
+        grouped = splittable_join(entries, groups.hint("merge"), ["text_key"], "left")
+        grouped = grouped.join(F.broadcast(homes), "text_key", "left")
+        group = F.struct(F.coalesce("first_id", "doc_id").alias("first_id"), "text_key")
+        lined_up = _lined_up(grouped, F.col("size"), group, F.col("doc_id"))
+        placed = _placed(lined_up.withColumn("home", F.col("row.home")), loads)
     return placed.select("row.doc_id", "row.size", "row.text_crc32", "shard", "slot", "is_split")
 
 
 def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
     """Add `shard` and `slot` to whole documents, in the order of their ids.
 
-    Cuts and odd cases are as in `shard_manifest`, with the rows of one id as a group. All columns
-    are kept, but for an old `shard` or `slot`, which is replaced.
+    Cuts give way to the rows of one id, up to `SLACK`. Odd cases are as in `shard_manifest`. All
+    columns are kept, but for an old `shard` or `slot`, which is replaced.
     """
-    placed = _placed(docs, n_shards, stored_size(), F.col("doc_id"), F.xxhash64("text"))
-    return _unpacked(placed, docs)
+    lined_up = _lined_up(docs, stored_size(), F.col("doc_id"), F.xxhash64("text"))
+    return _unpacked(_placed(lined_up, _empty_shards(n_shards)), docs)
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -71,7 +86,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         # Equal rows have consecutive ranks, so a rank stands for a row and the number of its copy.
         ranked = with_rank(scratch.table(entries), [F.col("key"), F.col("part")], "rank")
     draw = F.xxhash64(F.lit(seed), "rank")
-    places = _placed(ranked, n_shards, F.col("size"), draw, F.col("rank"))
+    places = _placed(_lined_up(ranked, F.col("size"), draw, F.col("rank")), _empty_shards(n_shards))
     distinct = first_of(docs.select(key, F.struct("*").alias("row")), "key", F.col("key"))
     # Both sides grow with the corpus, so neither is worth a broadcast.
     places = places.select("row.key", "shard", "slot").hint("merge")
@@ -84,46 +99,96 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
-def _placed(
-    rows: DataFrame, n_shards: int, size: Column, group: Column, within: Column
-) -> DataFrame:
-    """Each `row` with its `shard`, `slot` and `is_split`, lined up by `group` and then `within`."""
+def _empty_shards(n_shards: int) -> list[int]:
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    lined_up = rows.select(
+    return [0] * n_shards
+
+
+def _homes(groups: DataFrame, total: int, n_shards: int) -> tuple[DataFrame, list[int]]:
+    """The `home` shard of each large group that fits one, and the bytes that each shard so gets.
+
+    There are fewer than 1 / `SLACK` such groups per shard, however large the corpus.
+    """
+    loads, homes = _empty_shards(n_shards), {}
+    emptiest = [(0, shard) for shard in range(n_shards)]
+    large = groups.where(F.col("total") > SLACK * total / n_shards).collect()
+    for group in sorted(large, key=lambda group: (-group.total, group.text_key)):
+        load, shard = emptiest[0]
+        if (load + group.total) * n_shards <= total:
+            homes[bytes(group.text_key)], loads[shard] = shard, load + group.total
+            heapq.heapreplace(emptiest, (loads[shard], shard))
+    columns = [pa.array(list(homes), pa.binary()), pa.array(list(homes.values()), pa.int32())]
+    return groups.sparkSession.createDataFrame(pa.table(columns, ["text_key", "home"])), loads
+
+
+def _lined_up(rows: DataFrame, size: Column, group: Column, within: Column) -> DataFrame:
+    return rows.select(
         F.struct("*").alias("row"),
         size.alias("size"),
+        F.lit(None).cast("int").alias("home"),
         F.struct(group.alias("key")).alias("group"),
         within.alias("within"),
     )
-    with workspace(rows.sparkSession) as scratch:
-        summed = with_prefix_sums(lined_up, ["group", "within"], scratch.result)
-        shard_size = max(summed.agg(F.sum("size")).first()[0] or 0, 1) / n_shards
-        middle = F.col("size_before") + F.col("size") / 2
-        shard = F.least(F.floor(middle / shard_size), F.lit(n_shards - 1)).cast("int")
-        # Both of these tables have at most one row per shard.
-        straddling = scratch.result(_straddling(summed, shard, shard_size))
-        placed = summed.join(F.broadcast(straddling), "group", "left").withColumn(
-            "shard", F.when(~F.col("is_split"), F.col("group_shard")).otherwise(shard)
+
+
+def _placed(lined_up: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """Each `row` with its `shard`, `slot` and `is_split`, in the order of `group` and `within`.
+
+    Rows with a `home` go there, and `loads` are their bytes. The others are cut to fill the rest.
+    """
+    with workspace(lined_up.sparkSession) as scratch:
+        order = [F.asc_nulls_last("home"), "group", "within"]
+        summed = with_prefix_sums(lined_up, order, scratch.result)
+        total, n_shards = summed.agg(F.sum("size")).first()[0] or 0, len(loads)
+        homed_from = list(accumulate(reversed(loads)))[::-1]
+        cuts = [total * shard / n_shards + homed_from[shard] for shard in range(n_shards)]
+        shard = _last_reached(cuts, F.col("size_before") + F.col("size") / 2)
+        # Both of these tables have at most two rows per shard.
+        straddling = _straddling(summed.where("home IS NULL"), shard, SLACK * total / n_shards)
+        placed = summed.join(F.broadcast(scratch.result(straddling)), "group", "left").withColumns(
+            {"shard": F.coalesce("home", "group_shard", shard), "is_filling": F.isnull("home")}
         )
-        firsts = scratch.result(placed.groupBy("shard").agg(F.min("rows_before").alias("first")))
-    return placed.join(F.broadcast(firsts), "shard").select(
+        runs = scratch.result(_slot_shifts(placed))
+    return placed.join(F.broadcast(runs), ["shard", "is_filling"]).select(
         "row",
         "shard",
-        (F.col("rows_before") - F.col("first")).alias("slot"),
+        (F.col("rows_before") + F.col("shift")).alias("slot"),
         F.col("is_split").eqNullSafe(True).alias("is_split"),
     )
 
 
-def _straddling(summed: DataFrame, shard: Column, shard_size: float) -> DataFrame:
-    """The groups that lie across a cut, with the shard of their own middle."""
-    groups = summed.groupBy("group").agg(
-        (F.min(shard) != F.max(shard)).alias("is_cut"),
+def _last_reached(cuts: Sequence[float], position: Column) -> Column:
+    """The number of the last of the ascending `cuts` at or before a position, by bisection."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(F.lit(cuts), found + step) <= position, found + step).otherwise(found)
+
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _straddling(summed: DataFrame, shard: Column, max_size: float) -> DataFrame:
+    """The groups that lie across a cut. Those up to `max_size` go to the shard of their middle."""
+    groups = summed.withColumn("shard", shard).groupBy("group")
+    extents = groups.agg(
+        (F.min("shard") != F.max("shard")).alias("is_cut"),
         F.min("size_before").alias("size_before"),
         F.sum("size").alias("size"),
     )
-    is_split = (F.col("size") > shard_size).alias("is_split")
-    return groups.where("is_cut").select("group", shard.alias("group_shard"), is_split)
+    is_split = F.col("size") > max_size
+    return extents.where("is_cut").select(
+        "group", F.when(~is_split, shard).alias("group_shard"), is_split.alias("is_split")
+    )
+
+
+def _slot_shifts(placed: DataFrame) -> DataFrame:
+    """What turns a place in the line into a slot, for the opening and the filling of each shard."""
+    runs = placed.groupBy("shard", "is_filling").agg(
+        F.min("rows_before").alias("first"), F.count("*").alias("n")
+    )
+    so_far = F.sum("n").over(Window.partitionBy("shard").orderBy("is_filling"))
+    return runs.select("shard", "is_filling", (so_far - F.col("n") - F.col("first")).alias("shift"))
 
 
 def _unpacked(placed: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
+import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,31 +20,55 @@ def by_shard(rows):
 
 
 def sequential_manifest(rows, n_shards):
-    groups, slots, before = defaultdict(list), Counter(), 0
+    groups, shards = defaultdict(list), [[] for _ in range(n_shards)]
     for doc_id, text in sorted(rows):
-        groups[text.encode()].append(doc_id)
-    total = sum(len(text.encode()) + 1 for _, text in rows)
-    for text, ids in groups.items():
-        size = len(text) + 1
-        middles = [2 * before + size * len(ids)] * len(ids)
-        if size * len(ids) * n_shards > total:
-            middles = [2 * before + size * (2 * n + 1) for n in range(len(ids))]
-        shards = [middle * n_shards // (2 * total) for middle in middles]
-        for doc_id, shard in zip(ids, shards, strict=True):
-            yield doc_id, size, zlib.crc32(text), shard, slots[shard], len(set(shards)) > 1
-            slots[shard] += 1
-        before += size * len(ids)
-
-
-@pytest.mark.parametrize(("n_copies", "n_homes"), [(12, 1), (100, 1), (101, 2)])
+        groups[text.encode()].append((doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())))
+
+    def size(members):
+        return sum(member[1] for member in members)
+
+    target = sum(map(size, groups.values())) / n_shards
+    first_ids = {members[0][2]: members[0][0] for members in groups.values()}
+    for text in sorted(groups, key=lambda x: (-size(groups[x]), hashlib.sha256(x).digest())):
+        emptiest = min(shards, key=size)
+        if len(groups[text]) > 1 and 0.02 * target < size(groups[text]) <= target - size(emptiest):
+            emptiest += [(*member, False) for member in groups.pop(text)]
+    for shard in shards:
+        shard.sort(key=lambda member: first_ids[member[2]])
+
+    ends, before = list(accumulate(target - size(shard) for shard in shards)), 0
+    for members in groups.values():
+        middles = [before + (n + 0.5) * member[1] for n, member in enumerate(members)]
+        if size(members) <= 0.02 * target:
+            middles = [before + size(members) / 2] * len(members)
+        homes = [sum(end <= middle for end in ends) for middle in middles]
+        for member, home in zip(members, homes, strict=True):
+            shards[home].append((*member, len(set(homes)) > 1))
+        before += size(members)
+    for shard, members in enumerate(shards):
+        yield from [(*member[:3], shard, slot, member[3]) for slot, member in enumerate(members)]
+
+
+@pytest.mark.parametrize(("n_copies", "n_homes"), [(2, 1), (12, 1), (100, 1), (101, 2)])
 def test_a_group_across_a_cut_stays_whole_if_it_fits(spark, many_partitions, n_copies, n_homes):
-    rows = [(n, "same" if 94 <= n < 94 + n_copies else f"{n % 770:04}") for n in range(800)]
+    rows = [(n, "same" if 99 <= n < 99 + n_copies else f"{n:04}") for n in range(800)]
     manifest = shard_manifest(documents(spark, rows), 8).collect()
     assert unordered(manifest) == unordered(sequential_manifest(rows, 8))
+    assert all(99 <= len(members) <= 101 for members in by_shard(manifest).values())
     homes = {(row.shard, row.is_split) for row in manifest if row.text_crc32 == zlib.crc32(b"same")}
     assert [is_split for _, is_split in homes] == [n_homes > 1] * n_homes
 
 
+def test_groups_of_all_sizes_match_a_sequential_version(spark, many_partitions):
+    dice = random.Random(0)
+    numbers = [int(dice.paretovariate(0.3)) for _ in range(3000)]
+    rows = [(n, f"{number}{'é' * (number % 7)}") for n, number in enumerate(numbers)]
+    manifest = shard_manifest(documents(spark, rows), 16).collect()
+    assert unordered(manifest) == unordered(sequential_manifest(rows, 16))
+    sizes = [sum(row.size for row in members) for members in by_shard(manifest).values()]
+    assert len(sizes) == 16 and max(sizes) < 1.05 * min(sizes)
+
+
 def test_repeats_are_spread_by_a_seed_and_files_follow_slots(spark, many_partitions, tmp_path):
     rows = [(n, f"text {n:03}", "en", None) for n in range(200) for _ in range(3)]
     rows += [(0, "text 000", "de", None), *[(None, None, None, None)] * 2]
