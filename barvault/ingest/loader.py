@@ -2,8 +2,9 @@
 
 Each plans what is missing, has its source deliver, indexes the new files of the landing zone, reads
 the files and stored years that its ranges touch, appends what changed, and only then writes the
-ledger. A load that stops at any point can simply be run again: ranges that were not logged are
-planned anew, and rows that were already stored compare as unchanged.
+ledger. If nothing is missing, neither the source nor the landing zone is touched. A load that stops
+at any point can simply be run again: ranges that were not logged are planned anew, and rows that
+were already stored compare as unchanged.
 """
 
 import logging
@@ -16,14 +17,13 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import day_literal, instant
 from barvault.ingest import changes, ledger, worklist
-from barvault.ingest.delivery import AlreadyLanded, Source
+from barvault.ingest.delivery import FAILURES_SCHEMA, AlreadyLanded, Source
 from barvault.ingest.run import DEFAULT_START, MARKET_OPENED, Run
 from barvault.market.calendar import weekly_samples_of
 from barvault.operators import versions
 from barvault.operators.joins import splittable_join
 from barvault.quality import completeness
 from barvault.scratch import Scratch
-from barvault.session import side_by_side
 from barvault.sources import feeds, files
 from barvault.sources.feeds import Feed
 from barvault.sources.pull_index import Answer, PullIndex
@@ -91,10 +91,11 @@ class Loader:
         """Load the calendar days that the ledger does not cover."""
         feed = feeds.RAW_CALENDAR
         plan = self._key_ranges(ledger.CALENDAR, self._whole_dataset(), start, end, refetch)
-        work, index, failures = self._fetch(feed, plan, plan)
+        work = self._scratch.table(plan)
+        landed, failures = self._fetch(feed, work)
         ranges = work.join(failures, "log_key", "anti")
         days = ranges.select(F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
-        accepted = feed.accepted(self._landed(index, ranges).rows)
+        accepted = feed.accepted(landed.rows)
         # At most two rows for each day of the request.
         taken = accepted.join(F.broadcast(days), "event_date", "semi")
         history = self.store.read(CALENDAR, missing_ok=True)
@@ -167,12 +168,13 @@ class Loader:
         calendar = self._required(CALENDAR, dataset)
         offered = self.source.index_codes(self.store.landing).dropna(subset="index_code")
         indexes = offered.select(F.col("index_code").alias("log_key")).distinct()
-        plan = self._key_ranges(dataset, indexes, start, end, refetch)
-        work, index, failures = self._fetch(feed, plan, _sample_days(plan, calendar))
+        work = self._scratch.table(self._key_ranges(dataset, indexes, start, end, refetch))
+        days = self._scratch.table(_sample_days(work, calendar))
+        landed, failures = self._fetch(feed, days)
 
-        days = self._scratch.table(_sample_days(work.join(failures, "log_key", "anti"), calendar))
+        days = days.join(failures, "log_key", "anti")
         samples = days.selectExpr("log_key AS index_code", "end_date AS query_date")
-        accepted = feed.accepted(self._landed(index, days).rows, "query_date")
+        accepted = feed.accepted(landed.rows, "query_date")
         taken = splittable_join(accepted, samples, ["index_code", "query_date"], "semi")
         taken = self._scratch.table(taken)
         snapshot = ["index_code", "event_date"]
@@ -207,10 +209,10 @@ class Loader:
         """Fetch and store any ranges of bars or factors. They count as loaded only after `log`."""
         feed = SYMBOL_FEEDS[dataset]
         plan = plan.select(F.col("symbol").alias("log_key"), "start_date", "end_date")
-        work, index, failures = self._fetch(feed, plan, plan)
+        work = self._scratch.table(plan)
+        landed, failures = self._fetch(feed, work)
 
         wanted = work.join(failures, "log_key", "anti")
-        landed = self._landed(index, wanted)
         stored = self.store.read(feed.target, missing_ok=True, years=landed.years)
         ranges = wanted.withColumnRenamed("log_key", "symbol")
         inside = F.col("event_date").between(F.col("start_date"), F.col("end_date"))
@@ -259,14 +261,13 @@ class Loader:
         index.catch_up()
         return index, failures
 
-    def _fetch(
-        self, feed: Feed, plan: DataFrame, wanted: DataFrame
-    ) -> tuple[DataFrame, PullIndex, DataFrame]:
-        """Write down the work list while the source delivers."""
-        work, received = side_by_side(
-            self.spark, lambda: self._scratch.table(plan), lambda: self._receive(feed, wanted)
-        )
-        return work, *received
+    def _fetch(self, feed: Feed, wanted: DataFrame) -> tuple[Answer, DataFrame]:
+        """What has landed for the written ranges `wanted`, and the keys that could not be had."""
+        if wanted.isEmpty():
+            nothing = files.no_rows(self.spark, feed.schema)
+            return Answer(nothing, []), files.no_rows(self.spark, FAILURES_SCHEMA)
+        index, failures = self._receive(feed, wanted)
+        return self._landed(index, wanted.join(failures, "log_key", "anti")), failures
 
     def _landed(self, index: PullIndex, wanted: DataFrame) -> Answer:
         found = index.answer(wanted, self._scratch.table)

@@ -102,20 +102,29 @@ def test_a_late_old_pull_is_loaded_and_no_file_name_is_collected(spark, store, m
     assert listed(store.read(LEDGER), "rows_fetched", "rows_inserted") == [(1, 1), (n_files, 1)]
 
 
-def test_a_covered_request_opens_writes_and_collects_nothing(spark, store, tmp_path, monkeypatch):
-    def load() -> int:
+def test_a_load_with_no_new_file_opens_and_collects_none(spark, store, tmp_path, monkeypatch):
+    def load(end: str) -> int:
         loader = Loader(store, Extracts(spark, tmp_path), Run(at("2025-02-01"), "run"))
-        return loader.daily_bars(end=day(FIRST)).appended.count()
+        return loader.daily_bars(end=day(end)).appended.count()
 
     write(store.root, SECURITIES, [security()])
     write(tmp_path, RAW_BARS, pulled([raw_bar(FIRST)]))
     land(store, RAW_BARS, [])
-    assert load() == 1
+    assert load(FIRST) == 1
     spoil(Path(store.landing.path(RAW_BARS)).rglob("*.parquet"))
-    before = set(Path(store.root).rglob("*"))
+    before = set(Path(store.landing.root).rglob("*"))
     with fetched_by_python(spark, monkeypatch) as seen:
-        assert load() == 0
+        assert load(SECOND) == 0
     assert not any(".parquet" in each for each in seen)
+    assert set(Path(store.landing.root).rglob("*")) == before
+
+
+def test_a_covered_request_does_not_turn_to_its_source(spark, store, tmp_path):
+    write(store.root, SECURITIES, [security()])
+    write(store.root, LEDGER, [attempt("2015-01-01", SECOND)])
+    before = set(Path(store.root).rglob("*"))
+    load = Loader(store, Extracts(spark, tmp_path / "absent")).daily_bars(end=day(FIRST))
+    assert load.work.isEmpty() and load.appended.isEmpty()
     assert set(Path(store.root).rglob("*")) == before
 
 
