@@ -21,19 +21,21 @@ def text_statistics(docs: DataFrame, *keep: Column | str) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
     pieces = (
         docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
-        .select("kept", words(F.col("text")).alias("words"), lines.alias("lines"))
+        .select("kept", "text", words(F.col("text")).alias("words"))
         .select(
             "kept",
-            "lines",
-            F.concat_ws("", "words").alias("characters"),
+            lines.alias("lines"),
+            F.length(F.concat_ws("", "words")).alias("word_chars"),
+            # One pass takes out the bulk of a text, so that each count has little left to search.
+            F.regexp_replace("text", f"[a-z{WHITESPACE}]++", "").alias("unusual"),
             F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
         )
     )
     counts = {
         "n_words": F.size("hashes"),
         "n_distinct_words": F.size(F.array_distinct("hashes")),
-        "word_chars": F.length("characters"),
-        "n_letters": F.length("characters") - _n_characters(r"[^\p{L}\p{M}]"),
+        "word_chars": F.col("word_chars"),
+        "n_letters": F.col("word_chars") - _n_characters(r"[^\p{L}\p{M}]"),
         "n_capitals": _n_characters(r"\p{Lu}"),
         "n_symbols": _n_characters("[#*$%&|<>]"),
         "n_lines": F.size("lines"),
@@ -44,17 +46,21 @@ def text_statistics(docs: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def _n_characters(pattern: str) -> Column:
-    return F.regexp_count("characters", F.lit(pattern))
+    return F.regexp_count("unusual", F.lit(pattern))
 
 
 def _window_hashes(hashes: Column) -> Column:
-    """A hash for every window, from those of words, of pairs and of runs of four."""
+    """A hash for every window, from those of words, of pairs and of runs of four.
+
+    It is the exclusive or of the words' hashes, each shifted by its place in the window. That
+    leaves 57 good bits, and costs far less than hashing again.
+    """
 
     def paired(runs: Column, reach: int) -> Column:
         def pair_up(items: Column) -> Column:
             count = F.greatest(F.size(items) - reach, F.lit(0))
             left, right = F.slice(items, 1, count), F.slice(items, 1 + reach, count)
-            return F.zip_with(left, right, lambda first, second: F.xxhash64(first, second))
+            return F.zip_with(left, right, lambda a, b: a.bitwiseXOR(F.shiftleft(b, reach)))
 
         return let(runs, pair_up)
 
