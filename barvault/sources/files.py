@@ -17,6 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether `path`, which must exist, is a single file of at most `max_bytes`."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.isFile() and status.getLen() <= max_bytes
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
