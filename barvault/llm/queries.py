@@ -25,6 +25,7 @@ from barvault.llm.sharding import shard_manifest
 from barvault.llm.substring_dedup import remove_repeated_passages
 from barvault.llm.url_filters import ALLOW, BLOCK, judge_urls
 from barvault.scratch import new_folder
+from barvault.sources import files
 
 N_SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -37,6 +38,7 @@ URL_RULES = [
     ("net", "/es/", BLOCK),
     ("net", "/fr/", BLOCK),
 ]
+_ONE_ROW_GROUP_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,9 +46,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. One small file, which a scan cannot split, is dealt to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    if files.is_small_file(spark, f"{data_dir}/documents.parquet", _ONE_ROW_GROUP_BYTES):
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of its base spans, and all spans to be redacted."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = pii.find_personal_data(docs, pii.fit_span_model(docs))
     found = found.withColumn("base", F.filter("spans", lambda span: span["is_base"]))
     return found.select(
@@ -60,14 +70,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its statistics and whether it is close enough to its peers to be kept."""
-    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    verdicts = judge_quality(read_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier document, and a digest of the others."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
     single_spaced = F.regexp_replace(whole_text(), rf"[{WHITESPACE}]{{2,}}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
@@ -80,7 +90,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so none is planned to grow."""
-    manifest = shard_manifest(read_table(spark, data_dir, "documents"), N_SHARDS)
+    manifest = shard_manifest(read_documents(spark, data_dir), N_SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     placement = ["shard", "slot", grown_shard, "is_split"]
     return manifest.select("doc_id", "size", "text_crc32", law, *placement)
@@ -88,18 +98,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is linked with."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"))
+    return jaccard_classes(read_documents(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix of the corpus's own size takes."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return Mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).report()
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality score. The labels of a fifth of the ids are held out."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scores = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
@@ -108,7 +118,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that copies a benchmark item, with the item and the alignment."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark)
 
 
