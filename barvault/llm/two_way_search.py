@@ -4,15 +4,16 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from heapq import heappop, heappush
+from typing import Any
 
 Node = tuple[int, int]
 # A node's edges, each as its label, its cost, which is not negative, and the node at its other end.
-type Edges[Label] = Callable[[Node], Iterable[tuple[Label, int, Node]]]
+Edges = Callable[[Node], Iterable[tuple[Any, int, Node]]]
 
 
-def cheapest_path[Label](
-    start: Node, goal: Node, leaving: Edges[Label], entering: Edges[Label]
-) -> tuple[int, list[Label]] | None:
+def cheapest_path(
+    start: Node, goal: Node, leaving: Edges, entering: Edges
+) -> tuple[int, list] | None:
     """The cost and the labels of the cheapest path, or None if there is no path.
 
     Of equally cheap paths, that with the least sequence of labels is given. The edges that leave a

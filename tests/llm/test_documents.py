@@ -1,6 +1,14 @@
+import importlib
+import inspect
+import pkgutil
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from barvault import llm
 from barvault.llm import documents as helpers
 from barvault.llm.workspace import workspace
 from tests.llm.corpora import documents, unordered
@@ -33,3 +41,17 @@ def test_a_workspace_leaves_the_callers_settings_alone(spark):
         table = scratch.table(spark.range(5).distinct())
         assert table.sparkSession is spark and table.count() == 5
         assert spark.conf.getAll == settings
+
+
+def test_the_code_of_tasks_loads_where_the_library_is_not_installed(tmp_path):
+    names = [found.name for found in pkgutil.iter_modules(llm.__path__, f"{llm.__name__}.")]
+    tasks = [
+        function
+        for module in map(importlib.import_module, names)
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if inspect.isgeneratorfunction(function) and function.__module__ in names
+    ]
+    program = "import pickle, sys; sys.modules['barvault'] = None; pickle.load(sys.stdin.buffer)"
+    assert len(tasks) > 20
+    command = [sys.executable, "-c", program]
+    subprocess.run(command, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
