@@ -45,19 +45,22 @@ _ALWAYS = {
         "<###############!> %#",
     ],
     "phone": [
-        "+1 (###) ###-####", "+44 20 #### ####", "(%##) ###-####", "(%##)###-####",
+        "+1 (###) ###-####", "+44 20 #### ####", "(###) ###-####", "(%##)###-####",
         "(0##) #### ####", "1-8##-###-####", "1 (%##) ###-####", "0# ## ## ## ##",
         "0#.##.##.##.##", "<+1 (###) ###-####> ###############?",
     ],
 }
 # Shapes that are personal unless a word before them announces some other number.
 _UNLESS_EXPLAINED = {
-    "phone": ["%##-###-####", "%##.###.####", "%## ### ####", "0%# #### ####", "0%### ######"],
+    "phone": [
+        "###-###-####", "1##-###-####", "###.###.####", "%## ### ####", "0%# #### ####",
+        "0%### ######", "0%# ########", "01##-#######",
+    ],
 }
 # Shapes that are personal only after a word that names their kind.
 _IF_ANNOUNCED = {
     "card": ["4##############?", "5### #### #### ###?", "4###-####-####-###?"],
-    "phone": ["%#########", "0##########", "%##-####", "%## ### ###", "1##-###-####"],
+    "phone": ["%#########", "0##########", "%##-####", "%## ### ###"],
 }
 # Shapes that are never personal: prices, versions, code, key prints, book numbers, times and dates.
 _NEVER = {
@@ -76,7 +79,8 @@ _NEVER = {
     ],
     "phone": [
         "0%.0%.19##", "0%/1#/20##", "0%-2#-20##", "0%.^#", "1#########", "%# ### ###",
-        "%#.###.###", "+%.##", "+% ###", "+%#.#", "20##-0%-1#", "%.##########",
+        "%#.###.###", "+%.##", "+% ###", "+%#.#", "20##-0%-1#", "%.##########", "0####-####",
+        "20## 20## 20##", "%### %### %###", "%#.### 1##.###", "20##-0%-1# 1#:^#",
     ],
 }
 
