@@ -75,7 +75,8 @@ _NEVER = {
     "card": [
         "978-#-##-######-#", "978##########", "1############", "1##############?",
         "9##############?", "35############!", "20##0%1#1#^#^#", "19## 19## 20## 20#?",
-        "%# %# %# %# %# %# %#", "0.##############", "####################",
+        "%# %# %# %# %# %# %#", "0.##############", "###################!",
+        "#### #### #### #### #### ###!", "# # # # # # # # # # # # # # # # # # # # # # # !",
     ],
     "phone": [
         "0%.0%.19##", "0%/1#/20##", "0%-2#-20##", "0%.^#", "1#########", "%# ### ###",
