@@ -91,7 +91,7 @@ class Extracts(Source):
                     lambda: self._merged_schema(unreceived),
                 )
                 scan = self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
-                landing.land(feed, new.rows_of(scan))
+                landing.land(feed, new.read(scan))
                 files.append(unreceived.drop("file").write, receipts)
 
     def deliver(self, feed: Feed, wanted: DataFrame, landing: LandingZone, run: Run) -> DataFrame:

@@ -2,15 +2,20 @@
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.operators.bloom import BloomFilter
 from barvault.session import in_session, own_session
+from barvault.sources import files
 
 FILTER_BYTES = 128 << 10
+# Up to this many folders are listed by name. Beyond that, the tree that holds them is.
+MAX_FOLDERS = 64
 # Names are joined by 8-byte hashes, so a broadcast of this many takes about 200 MB.
 MAX_BROADCAST_FILES = 4_000_000
 # Nothing is read for a listing, so a task can take files of any size.
@@ -28,28 +33,50 @@ class FileSet:
 
     Spark applies a filter on file names as it plans a scan, and never opens a file that fails it.
     Here that is a Bloom filter, so the plan has the same size for ten files as for a million.
+    Spark tests it again on every row, so a scan that has no other files is left without it.
     """
 
     def __init__(self, chosen: DataFrame, name: Column):
         self.names = chosen.select("file")
         self._name = name
-        self._filter = BloomFilter(chosen, F.col("file"), FILTER_BYTES)
+        by_folder = self.names.rollup(F.regexp_extract("file", "^([^/]*)/", 1).alias("folder"))
+        counts = by_folder.agg(F.count_distinct("file")).orderBy(F.asc_nulls_first("folder"))
+        # The total, and one folder more than may be listed by name.
+        found = dict(counts.take(MAX_FOLDERS + 2))
+        self._n_files, self._folders = found.pop(None, 0), [unquote(folder) for folder in found]
 
     def __bool__(self) -> bool:
-        return self._filter.n_values > 0
+        return self._n_files > 0
+
+    def folders_in(self, root: str) -> list[str]:
+        """What has to be listed to find these files, whose names are relative to `root`."""
+        if len(self._folders) > MAX_FOLDERS or "" in self._folders:
+            return [root]
+        return files.children(self.names.sparkSession, root, self._folders) or [root]
 
     def narrow(self, scan: DataFrame) -> DataFrame:
-        """A scan of these files, and by chance of a few others."""
-        return scan.where(self._filter.may_hold(self._name))
+        """A scan that has all these files, cut down to them and by chance a few others."""
+        return scan if self._fills(scan) else scan.where(self._may_be_chosen)
+
+    def read(self, scan: DataFrame) -> DataFrame:
+        """`rows_of` a scan that has all these files. If it has no others, that costs nothing."""
+        return scan if self._fills(scan) else self.rows_of(scan)
 
     def rows_of(self, scan: DataFrame) -> DataFrame:
         """The rows of just these files. They are shuffled only beyond `MAX_BROADCAST_FILES`."""
         hashes = self.names.select(F.xxhash64("file").alias("_file"))
-        if self._filter.n_values <= MAX_BROADCAST_FILES:
+        if self._n_files <= MAX_BROADCAST_FILES:
             hashes = F.broadcast(hashes)
-        hashed = self.narrow(scan).withColumn("_file", F.xxhash64(self._name))
+        hashed = scan.where(self._may_be_chosen).withColumn("_file", F.xxhash64(self._name))
         return hashed.join(hashes, "_file", "semi").drop("_file")
 
+    @cached_property
+    def _may_be_chosen(self) -> Column:
+        return BloomFilter(self.names, F.col("file"), FILTER_BYTES).may_hold(self._name)
+
+    def _fills(self, scan: DataFrame) -> bool:
+        return files.count_scanned(scan) == self._n_files
+
 
 def paths_in_batches(chosen: DataFrame, size: int) -> Iterator[tuple[str, ...]]:
     """Every `path` of a written table, at most `size` at a time, for readers that need a list."""

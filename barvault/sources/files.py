@@ -30,6 +30,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def children(spark: SparkSession, parent: str, names: Iterable[str]) -> list[str]:
+    """For each of the `names` that exists in `parent`, the path by which a reader finds it."""
+    return [f"{parent}/{literally(name)}" for name in names if exists(spark, f"{parent}/{name}")]
+
+
+def count_scanned(scan: DataFrame) -> int:
+    """How many files were listed for a scan. Their names are not fetched."""
+    return len(scan._jdf.inputFiles())
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The full address of a path, for clients that do not know Spark's default file system."""
     system, location = _resolve(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barvault.functions.times import instant
 from barvault.sources import files, layout
 from barvault.sources.feeds import ROW_IDENTITY, Feed
+from barvault.sources.file_sets import MAX_FOLDERS
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
@@ -42,8 +43,8 @@ class LandingZone:
         feed.require_layout(pull)
         dated = pull.withColumn("fetch_date", F.col("fetched_at").cast("date"))
         if files.exists(self.spark, self.path(feed)):
-            first_day = dated.agg(F.min("fetch_date")).scalar()
-            landed = self._scan(feed).where(F.col("fetch_date") >= first_day)
+            (days,) = dated.agg(F.collect_set("fetch_date")).first()
+            landed = self._landed_on(feed, days)
             dated = dated.join(landed, list(ROW_IDENTITY), "anti").select(*dated.columns)
         elif pull.isEmpty():
             return
@@ -93,5 +94,12 @@ class LandingZone:
             F.sum(nulls).alias("null_values"),
         )
 
+    def _landed_on(self, feed: Feed, days: list[date]) -> DataFrame:
+        """The rows of some days, so that a late pull does not open all that has landed since."""
+        if len(days) > MAX_FOLDERS:
+            return self._scan(feed).where(F.col("fetch_date").isin(days))
+        folders = files.children(self.spark, self.path(feed), [f"fetch_date={day}" for day in days])
+        return files.read_all(self.spark, folders, feed.schema)
+
     def _scan(self, feed: Feed) -> DataFrame:
         return files.read_or_empty(self.spark, self.path(feed), f"{feed.schema}, fetch_date date")

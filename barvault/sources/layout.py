@@ -35,9 +35,9 @@ def marking_schema(table: Table) -> StructType:
     return StructType([marked(field) for field in StructType.fromDDL(table.schema)])
 
 
-def marked_scan(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """All files below a folder, read with the `marking_schema`."""
-    return spark.read.schema(marking_schema(table)).parquet(folder, recursiveFileLookup=True)
+def marked_scan(spark: SparkSession, table: Table, *folders: str) -> DataFrame:
+    """All files below some folders, read with the `marking_schema`."""
+    return spark.read.schema(marking_schema(table)).parquet(*folders, recursiveFileLookup=True)
 
 
 def faulty_files(rows: DataFrame, table: Table) -> DataFrame:

@@ -40,6 +40,7 @@ class PullIndex:
 
     A file is examined once, when it is first seen, whoever landed it and however it is dated.
     Files are found and chosen by joins, so their names stay in tables, however many there are.
+    The whole feed is listed only to find new files. Reading lists just the folders concerned.
     """
 
     def __init__(self, landing: LandingZone, feed: Feed):
@@ -82,14 +83,14 @@ class PullIndex:
         )
         if not chosen:
             return Answer(files.no_rows(self.spark, self.feed.schema), [])
-        return Answer(layout.unmarked(chosen.rows_of(self._landed())), years)
+        return Answer(layout.unmarked(chosen.read(self._landed(chosen))), years)
 
     def _index(self, new: FileSet, scratch: Scratch) -> None:
-        landed = self._landed().withColumn("file", self._name)
+        landed = self._landed(new).withColumn("file", self._name)
         _, findings = side_by_side(
             self.spark,
             lambda: layout.require_in_every_file(new.narrow(landed), self.feed),
-            lambda: scratch.table(self._examine(layout.unmarked(new.rows_of(landed)))),
+            lambda: scratch.table(self._examine(layout.unmarked(new.read(landed)))),
         )
         rejected = findings.dropna(subset="rejected").select("rejected.*")
         self.landing.file_rejects(self.feed, rejected)
@@ -117,5 +118,6 @@ class PullIndex:
     def _entries(self) -> DataFrame:
         return files.read_or_empty(self.spark, self.path, _SCHEMA)
 
-    def _landed(self) -> DataFrame:
-        return layout.marked_scan(self.spark, self.feed, self.landing.path(self.feed))
+    def _landed(self, chosen: FileSet) -> DataFrame:
+        folders = chosen.folders_in(self.landing.path(self.feed))
+        return layout.marked_scan(self.spark, self.feed, *folders)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barvault import Extracts, Loader, Run
 from barvault.ingest import delivery
 from barvault.operators.bloom import BloomFilter
-from barvault.sources import feeds, file_sets
+from barvault.sources import feeds, file_sets, landing
 from barvault.sources.feeds import RAW_BARS
 from barvault.sources.file_sets import FileSet, list_files, paths_in_batches
 from barvault.sources.pull_index import PullIndex
@@ -153,6 +153,43 @@ def test_files_that_slip_through_the_filter_change_nothing(spark, store, monkeyp
     assert listed(rows, "trade_date") == [SECOND] * 60
 
 
+@pytest.mark.parametrize(
+    ("folders", "max_folders", "n_listed"),
+    [
+        (["fetch_date=2024-01-12", "by hand [100%]/again"], 2, 2),
+        (["fetch_date=2024-01-12", "fetch_date=2024-01-13"], 1, 3),
+        (["fetch_date=2024-01-12", "."], 2, 3),
+    ],
+)
+def test_reading_lists_just_the_folders_of_its_files_if_they_are_few(
+    spark, store, monkeypatch, folders, max_folders, n_listed
+):
+    monkeypatch.setattr(file_sets, "MAX_FOLDERS", max_folders)
+    root, index = store.landing.path(RAW_BARS), PullIndex(store.landing, RAW_BARS)
+    write_file(f"{root}/fetch_date={FIRST}", RAW_BARS, pulled([raw_bar(FIRST)]))
+    for folder in folders:
+        write_file(f"{root}/{folder}", RAW_BARS, pulled([raw_bar(SECOND)]))
+    index.catch_up()
+    rows = index.answer(frame(spark, LEDGER, [attempt(SECOND, SECOND)])).rows
+    assert listed(rows, "trade_date") == [SECOND] * 2
+    assert sum("/feed=raw_bars/" in path for path in rows.inputFiles()) == n_listed
+    is_filtered = "xxhash64" in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert is_filtered == (n_listed > len(folders))
+
+
+@pytest.mark.parametrize("max_folders", [1, 2])
+def test_landing_a_late_pull_opens_only_its_own_days(spark, store, monkeypatch, max_folders):
+    monkeypatch.setattr(landing, "MAX_FOLDERS", max_folders)
+    root = Path(store.landing.path(RAW_BARS))
+    known, late = pulled([raw_bar(FIRST)], FIRST), pulled([raw_bar(SECOND)], SECOND)
+    write_file(root / f"fetch_date={FIRST}", RAW_BARS, known)
+    for other_day in ("2024-01-08", "2024-06-01"):
+        spoil([write_file(root / f"fetch_date={other_day}", RAW_BARS, [])])
+    store.landing.land(RAW_BARS, frame(spark, RAW_BARS, [*known, *late]))
+    landed = spark.read.parquet(*[f"{root}/fetch_date={text}" for text in (FIRST, SECOND)])
+    assert listed(landed, "trade_date") == [FIRST, SECOND]
+
+
 def test_extra_columns_are_landed_from_every_batch_of_extracts(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(delivery, "FOOTERS_AT_ONCE", 2)
     extras = ["file", "note", "note", "remark", "path"]
