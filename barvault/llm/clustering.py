@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from barvault.llm.batches import flat
 from barvault.llm.va_file import CentroidSearch, Grid, component_limit, fit_grid
 from barvault.scratch import Scratch
-from barvault.session import side_by_side
 from barvault.sources import files
 
-# Every task holds the lookup tables: two 8-byte bounds per centroid, dimension and cell.
+# Every task holds the lookup tables: four 8-byte bounds per centroid, dimension and cell.
 MAX_TABLE_BYTES = 128 << 20
 _BOUNDS_AT_ONCE = 1 << 16
 _MEMBER_SCHEMA = "vec_id long, cluster int, distance long, n_contenders int"
@@ -69,19 +68,16 @@ def cluster_embeddings(
     """
     if n_clusters < 1 or dimensions < 1 or not 1 <= bits <= 8:
         raise ValueError("n_clusters and dimensions must be positive, and bits from 1 to 8")
-    if 16 * n_clusters * dimensions << bits > MAX_TABLE_BYTES:
+    if 32 * n_clusters * dimensions << bits > MAX_TABLE_BYTES:
         raise ValueError("the lookup tables would not fit a task: use fewer bits or clusters")
     spark, points = embeddings.sparkSession, _points(embeddings, dimensions, scale)
-    if points.isEmpty():
+    centroids = _first_centroids(points, n_clusters, seed)
+    if not len(centroids):
         return Clustering(np.empty((0, dimensions), np.int64), files.no_rows(spark, _MEMBER_SCHEMA))
-    centroids, grid = side_by_side(
-        spark,
-        lambda: _first_centroids(points, n_clusters, seed),
-        lambda: fit_grid(points, dimensions, bits),
-    )
+    grid = fit_grid(points, dimensions, bits, np.median(centroids, axis=0).astype(np.int64))
     with Scratch() as scratch:
         encode = partial(_with_cells, grid=grid)
-        filed = points.mapInArrow(encode, "vec_id long, vector array<int>, cells binary")
+        filed = points.mapInArrow(encode, "vec_id long, vector array<int>, cells binary, norm long")
         filed = scratch.table(filed)
         for _ in range(rounds):
             centroids = _moved(filed, grid, centroids)
@@ -127,7 +123,9 @@ def _vectors(rows: pa.RecordBatch, grid: Grid, chosen: np.ndarray | None = None)
 
 def _with_cells(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("cells", grid.encode(_vectors(batch, grid)))
+        vectors = _vectors(batch, grid)
+        with_cells = batch.append_column("cells", grid.encode(vectors))
+        yield with_cells.append_column("norm", pa.array(grid.norms(vectors)))
 
 
 def _assigned(
@@ -138,7 +136,8 @@ def _assigned(
     for batch in batches:
         for first in range(0, len(batch), step):
             rows = batch.slice(first, step)
-            yield rows, *search.nearest(grid.decode(rows["cells"]), partial(_vectors, rows, grid))
+            cells, norms = grid.decode(rows["cells"]), rows["norm"].to_numpy()
+            yield rows, *search.nearest(cells, norms, partial(_vectors, rows, grid))
 
 
 def _cluster_sums(

@@ -4,6 +4,11 @@ The method is from Weber, Schek and Blott, "A Quantitative Analysis and Performa
 Similarity-Search Methods in High-Dimensional Spaces" (1998). Each dimension is cut into a few
 cells, and a vector is approximated by the numbers of its cells. That places its distance from any
 centroid in an interval, and the full vector is needed only where the nearest intervals overlap.
+
+In many dimensions, most of an interval's width is doubt about the vector's own length, which is the
+same for all centroids. So an approximation also has the vector's exact *norm*, its squared distance
+from the middle of the grid, and a second pair of tables bounds what each centroid adds to that.
+These are tight for centroids near the middle, and the plain ones for centroids near the vector.
 """
 
 import math
@@ -34,6 +39,15 @@ class Grid:
     edges: np.ndarray
     bits: int
 
+    @property
+    def middle(self) -> np.ndarray:
+        """The point from which norms are measured: where each dimension's middle cell begins."""
+        return self.edges[:, 1 << self.bits - 1]
+
+    def norms(self, vectors: np.ndarray) -> np.ndarray:
+        """The squared distance of each vector from the `middle`."""
+        return np.square(vectors - self.middle).sum(axis=1)
+
     def encode(self, vectors: np.ndarray) -> pa.Array:
         """The cells of each vector, packed into `bits` bits per dimension."""
         cells = np.empty(vectors.shape, dtype=np.uint8)
@@ -51,19 +65,22 @@ class Grid:
         return np.packbits(by_axis, axis=2, bitorder="little")[:, :, 0]
 
 
-def fit_grid(points: DataFrame, dimensions: int, bits: int) -> Grid:
+def fit_grid(points: DataFrame, dimensions: int, bits: int, origin: np.ndarray | int = 0) -> Grid:
     """Cut each dimension by a histogram of every integer `vector` of `points`, which has some.
 
     Cells get equal shares of the square root of the density. Equal shares of the vectors would
-    leave the outer cells, which weigh most in a squared distance, far too wide.
+    leave the outer cells, which weigh most in a squared distance, far too wide. The histogram is
+    finest around `origin`, which should lie among the points.
     """
-    bins = _bin_edges(component_limit(dimensions))
+    limit = component_limit(dimensions)
+    bins = _bin_edges(2 * limit)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(dimensions * len(bins), dtype=np.int64)
         for batch in batches:
-            own_bin = np.searchsorted(bins, flat(batch["vector"]), side="right") - 1
-            slots = own_bin.reshape(-1, dimensions) + np.arange(dimensions) * len(bins)
+            offsets = flat(batch["vector"]).reshape(-1, dimensions).astype(np.int64) - origin
+            own_bin = np.searchsorted(bins, offsets, side="right") - 1
+            slots = own_bin + np.arange(dimensions) * len(bins)
             counts += np.bincount(slots.ravel(), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used, "n": counts[used]})
@@ -77,7 +94,7 @@ def fit_grid(points: DataFrame, dimensions: int, bits: int) -> Grid:
         used, total = used_bins[axes == axis], np.cumsum(weights[axes == axis])
         shares = np.linspace(0, total[-1], 1 << bits, endpoint=False)
         edges[axis] = bins[np.append(used[np.searchsorted(total, shares, "right")], used[-1] + 1)]
-    return Grid(edges, bits)
+    return Grid(np.clip(edges.T + origin, -limit, limit + 1).T, bits)
 
 
 class CentroidSearch:
@@ -90,23 +107,33 @@ class CentroidSearch:
         below, above = (ends[:, :, None] - centroids.T[:, None, :] for ends in (lowest, highest))
         least = np.maximum(np.maximum(below, -above), 0)
         greatest = np.maximum(np.abs(below), np.abs(above))
-        self._tables = np.concatenate([least, greatest], axis=2) ** 2
-
-    def intervals(self, cells: np.ndarray) -> list[np.ndarray]:
+        # A distance less the norm is linear in each component, so a cell's ends are its extremes.
+        added = [
+            offsets**2 - np.square(ends - grid.middle[:, None])[:, :, None]
+            for offsets, ends in ((below, lowest), (above, highest))
+        ]
+        tables = np.dstack([least**2, greatest**2, np.minimum(*added), np.maximum(*added)])
+        sums_fit_an_int = np.abs(tables).max(axis=(1, 2)).sum() <= np.iinfo(np.int32).max
+        self._tables = tables.astype(np.int32) if sums_fit_an_int else tables
+
+    def intervals(self, cells: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds of the squared distances, by vector and centroid."""
-        bounds = np.zeros((len(cells), 2 * len(self._centroids)), dtype=np.int64)
+        sums = np.zeros((len(cells), self._tables.shape[2]), dtype=self._tables.dtype)
         for table, cell in zip(self._tables, cells.T, strict=True):
-            bounds += table[cell]
-        return np.split(bounds, 2, axis=1)
+            sums += table[cell]
+        (least, greatest, least_added, most_added), norms = np.hsplit(sums, 4), norms[:, None]
+        # Compared without the norm, since adding it to a loose bound could overflow.
+        lower = norms + np.maximum(least - norms, least_added)
+        return lower, norms + np.minimum(greatest - norms, most_added)
 
     def nearest(
-        self, cells: np.ndarray, fetch: Callable[[np.ndarray], np.ndarray]
+        self, cells: np.ndarray, norms: np.ndarray, fetch: Callable[[np.ndarray], np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest centroid, the least on ties, and how many intervals contended.
 
         `fetch` gives the full vectors of some rows. It is asked only for those with rivals.
         """
-        lower, upper = self.intervals(cells)
+        lower, upper = self.intervals(cells, norms)
         contends = lower <= upper.min(axis=1, keepdims=True)
         winners, n_contenders = contends.argmax(axis=1), contends.sum(axis=1)
         undecided = np.flatnonzero(n_contenders > 1)

@@ -4,9 +4,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from barvault.llm.clustering import cluster_embeddings
-from barvault.llm.va_file import CentroidSearch, component_limit, fit_grid
+from barvault.llm.va_file import CentroidSearch, Grid, component_limit, fit_grid
 from tests.llm.corpora import frame, unordered, with_clashes
 
 
@@ -65,13 +67,39 @@ def test_intervals_hold_the_distances_and_only_overlaps_are_fetched(spark):
 
     search, cells = CentroidSearch(grid, vectors[:9]), grid.decode(packed)
     distances = np.square(vectors[:, None] - vectors[:9]).sum(axis=2)
-    lower, upper = search.intervals(cells)
+    lower, upper = search.intervals(cells, grid.norms(vectors))
     assert (lower <= distances).all() and (distances <= upper).all()
-    winners, n_contenders = search.nearest(cells, fetch)
+    winners, n_contenders = search.nearest(cells, grid.norms(vectors), fetch)
     assert winners.tolist() == distances.argmin(axis=1).tolist()
     assert fetched == np.flatnonzero(n_contenders > 1).tolist() and 0 < len(fetched) < 250
 
 
+def test_most_vectors_are_not_fetched_even_without_any_cluster_structure(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(3, 0.125, (3000, 64)).tolist()))
+    found = cluster_embeddings(embeddings(spark, rows), 64, 10, rounds=1)
+    assert found.members.where("n_contenders > 1").count() < 0.5 * len(rows)
+
+
+@settings(database=None, deadline=None)
+@given(st.data(), st.sampled_from([3, 13_000, 30_000, component_limit(3)]), st.integers(1, 3))
+def test_intervals_hold_for_any_grid_up_to_the_largest_components(data, limit, bits):
+    def points(count):
+        component = st.integers(-limit, limit) | st.sampled_from([-limit, limit])
+        vectors = st.lists(st.tuples(*[component] * 3), min_size=count, max_size=count)
+        return np.array(data.draw(vectors), dtype=np.int64)
+
+    vectors, centroids = points(6), points(4)
+    edges = np.vstack([[-limit] * 3, np.sort(points((1 << bits) - 1), axis=0), [limit + 1] * 3])
+    grid = Grid(edges.T, bits)
+    search = CentroidSearch(grid, centroids)
+    approximations = grid.decode(grid.encode(vectors)), grid.norms(vectors)
+    distances = np.square((vectors[:, None] - centroids).astype(object)).sum(axis=2)
+    lower, upper = search.intervals(*approximations)
+    assert (lower <= distances).all() and (distances <= upper).all()
+    winners, _ = search.nearest(*approximations, vectors.__getitem__)
+    assert winners.tolist() == distances.argmin(axis=1).tolist()
+
+
 def test_ties_and_odd_rows(spark):
     on_a_line = [(n, [n % 5 / 256, -1 / 256]) for n in range(30)]
     usable = [*on_a_line, *[(7, [0.0, 0.0])] * 2, (None, [-0.001, 1.0]), (99, [1e300, -1e300])]
