@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import MAXYEAR, MINYEAR, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from barvault.functions.times import instant
 from barvault.operators import versions
 from barvault.operators.asof import asof_time
 from barvault.operators.joins import splittable_join
-from barvault.scratch import materialize
+from barvault.scratch import materialize, materialized
 from barvault.sources.feeds import Feed
 from barvault.sources.store import Store
 from barvault.tables import VersionedTable
@@ -27,24 +27,22 @@ def append_changes(
     This works for any versioned table, including one of your own. The batch must have the table's
     content columns, which are cast to their types. Rows with a null key are dropped, and of a
     repeated key the row with the greatest `order` columns counts; a warning gives both numbers.
-    Returns the versions stored.
+    Returns the versions stored. The batch is computed once, and of a table that is keyed by date
+    only the years of the batch are read.
 
     Nothing is stored, and `ValueError` is raised, if a key comes with different contents and there
     is no `order` to tell which came last, or if `time` is not after a version that it would revise.
     """
     typed = table.conform(batch.withColumn("ingested_at", instant(time)), *order)
-    rows = typed.drop("ingested_at").dropna(subset=list(table.key))
-    keys = rows.select(*table.key).distinct()
-    if not order and not rows.distinct().groupBy(*table.key).count().where("count > 1").isEmpty():
-        raise ValueError(f"a key of {table.name} comes with different contents; give an order")
-    history = splittable_join(store.read(table, missing_ok=True), keys, table.key, "semi")
-    staged = materialize(stage(table, rows, history, time, order))
+    with materialized(typed.drop("ingested_at")) as given:
+        n_given = given.count()
+        staged = _stage_batch(store, table, given.dropna(subset=list(table.key)), time, order)
     n_keys, n_keyed, n_backdated = staged.agg(
         F.count("*"), F.coalesce(F.sum("n_rows"), F.lit(0)), F.count_if("is_backdated")
     ).first()
     if n_backdated:
         raise ValueError(backdating_error(table, time))
-    warn_of_unused_rows(table.name, batch.count() - n_keyed, n_keyed - n_keys)
+    warn_of_unused_rows(table.name, n_given - n_keyed, n_keyed - n_keys)
     return append_staged(store, table, staged)
 
 
@@ -116,3 +114,22 @@ def contradictions(table: VersionedTable, compared: DataFrame, history: DataFram
     matched = asof_time(older, stored, table.key, "ingested_at", into="then")
     then = F.struct(*[F.col("then")[name].alias(name) for name in table.values])
     return matched.where(F.col("then").isNull() | (F.struct(*table.values) != then)).drop("then")
+
+
+def _stage_batch(
+    store: Store, table: VersionedTable, rows: DataFrame, time: datetime, order: Sequence[str]
+) -> DataFrame:
+    """`stage` the written `rows` against the stored versions of their own keys, into a table."""
+    if not order and not rows.distinct().groupBy(*table.key).count().where("count > 1").isEmpty():
+        raise ValueError(f"a key of {table.name} comes with different contents; give an order")
+    stored = store.read(table, missing_ok=True, years=_key_years(table, rows))
+    history = splittable_join(stored, rows.select(*table.key).distinct(), table.key, "semi")
+    return materialize(stage(table, rows, history, time, order))
+
+
+def _key_years(table: VersionedTable, rows: DataFrame) -> list[int] | None:
+    """The years in which stored versions of these rows lie, or None if their keys do not tell."""
+    if "event_date" not in table.key or table.columns["event_date"] != "date":
+        return None
+    (years,) = rows.agg(F.collect_set(F.year("event_date"))).first()
+    return years if all(MINYEAR <= year <= MAXYEAR for year in years) else None

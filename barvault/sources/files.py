@@ -30,6 +30,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern. The matches are not fetched."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def children(spark: SparkSession, parent: str, names: Iterable[str]) -> list[str]:
     """For each of the `names` that exists in `parent`, the path by which a reader finds it."""
     return [f"{parent}/{literally(name)}" for name in names if exists(spark, f"{parent}/{name}")]

@@ -54,7 +54,7 @@ class LandingZone:
         self, feed: Feed, since: date | None = None, until: datetime | None = None
     ) -> DataFrame:
         """A feed's rows and their `fetch_date`. Days outside `since` and `until` are not read."""
-        has_pulls = files.matching(self.spark, f"{self.path(feed)}/fetch_date=*")
+        has_pulls = files.any_match(self.spark, f"{self.path(feed)}/fetch_date=*")
         rows = read_feed(self.spark, feed, self.path(feed)) if has_pulls else self._scan(feed)
         if since is not None:
             rows = rows.where(F.col("fetch_date") >= since)

@@ -64,10 +64,11 @@ class Store:
     ) -> DataFrame:
         """Every stored row, old versions included.
 
-        `since`, `until` and `years` keep only such event dates, and skip the other years' folders.
+        `since`, `until` and `years` keep only such event dates; other years are not even listed.
         An absent table raises `MissingTable`, or has no rows if `missing_ok`.
         """
-        scans = map(self.spark.read.schema(table.schema).parquet, self._existing_paths(table))
+        wanted = _wanted_years(since, until, years) if _is_yearly(table) else None
+        scans = [self._scan(table, path, wanted) for path in self._existing_paths(table)]
         layers = [_dated(rows, since, until, years) for rows in scans]
         if layers:
             return reduce(DataFrame.union, layers)
@@ -101,11 +102,21 @@ class Store:
         with self._append_locks[table.name]:
             files.append(self._writer(table, table.conform(rows)), self.path(table))
 
+    def _scan(self, table: Table, path: str, years: Collection[int] | None) -> DataFrame:
+        """The files at `path`, or just the folders of some `years` if it is arranged by year."""
+        reader = self.spark.read.schema(table.schema)
+        folders = [] if years is None else files.matching(self.spark, f"{path}/event_year=[0-9]*")
+        if not folders:
+            return reader.parquet(path)
+        needed = [folder for folder in folders if int(folder.rpartition("=")[2]) in years]
+        if not needed:
+            return files.no_rows(self.spark, table.schema)
+        return reader.option("basePath", path).parquet(*map(files.literally, needed))
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         """A writer of evenly sized files. Those of a year hold ranges of keys, for skipping."""
-        is_yearly = isinstance(table, VersionedTable) and table.yearly
         # Spark cannot read year folders beside loose files, so a flat table stays flat.
-        if not is_yearly or files.matching(self.spark, f"{self.path(table)}/*.parquet"):
+        if not _is_yearly(table) or files.any_match(self.spark, f"{self.path(table)}/*.parquet"):
             return rows.hint("rebalance").write
         order = ["event_year", *table.key, "ingested_at"]
         years = rows.withColumn("event_year", F.year("event_date")).repartitionByRange(*order)
@@ -117,6 +128,20 @@ class Store:
         return [*inherited, own] if files.exists(self.spark, own) else inherited
 
 
+def _is_yearly(table: Table) -> bool:
+    return isinstance(table, VersionedTable) and table.yearly
+
+
+def _wanted_years(
+    since: date | None, until: date | None, years: Collection[int] | None
+) -> Collection[int] | None:
+    """The years that can have rows within all these limits, or None if there is no limit."""
+    if since is None and until is None:
+        return years
+    between = range((since or date.min).year, (until or date.max).year + 1)
+    return between if years is None else [year for year in years if year in between]
+
+
 def _dated(
     rows: DataFrame, since: date | None, until: date | None, years: Collection[int] | None
 ) -> DataFrame:

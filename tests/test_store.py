@@ -6,9 +6,11 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barvault import Store, append_changes, scratch
 from barvault.ingest import maintenance
+from barvault.sources import files
 from barvault.sources.current import CurrentBars
 from barvault.sources.deltas import DeltaFolder
 from barvault.sources.feeds import RAW_BARS
@@ -113,6 +115,48 @@ def test_bars_go_to_year_folders_unless_the_table_is_flat(spark, store, tmp_path
     assert folders(flat.path(BARS)) == [] and flat.read(BARS).count() == 4
 
 
+@pytest.mark.parametrize(
+    ("limits", "years"),
+    [
+        ({"years": [2021, 2024, 2030]}, [2021, 2024]),
+        ({"since": day("2023-01-01")}, [2023, 2024]),
+        ({"until": day("2023-12-31"), "years": [2023, 2024]}, [2023]),
+        ({"years": [2022]}, []),
+    ],
+)
+def test_other_years_are_not_listed(spark, store, limits, years):
+    store.append(BARS, frame(spark, BARS, [bar(f"{year}-06-01") for year in (2021, 2023, 2024)]))
+    rows = store.branch().read(BARS, **limits)
+    assert rows.dtypes == list(BARS.columns.items())
+    assert listed(rows, "event_date") == [f"{year}-06-01" for year in years]
+    assert files.count_scanned(rows) == len(years)
+
+
+def test_appending_to_a_flat_table_fetches_no_file_name(spark, store, monkeypatch):
+    write(store.root, BARS, [bar("2024-01-02")])
+    monkeypatch.delattr(files, "matching")
+    store.append(BARS, frame(spark, BARS, [bar("2024-01-03")]))
+    assert folders(store.path(BARS)) == [] and store.read(BARS).count() == 2
+
+
+def test_a_batch_is_computed_once_and_compared_with_its_own_years_only(spark, store):
+    store.append(BARS, frame(spark, BARS, [bar("2023-06-01"), bar("2024-12-31")]))
+    (other_year,) = Path(store.path(BARS)).glob("event_year=2023/*.parquet")
+    # Corrupted on purpose, so that opening it fails the test.
+    other_year.write_bytes(bytes(other_year.stat().st_size))
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    batch = frame(spark, BARS, [bar("2024-12-31", 11.0), bar("2022-01-04")])
+    stored = append_changes(store, BARS, batch.mapInArrow(counted, BARS.schema), at("2030-01-01"))
+    kinds = listed(stored.withColumn("year", F.year("event_date")), "year", "change_kind")
+    assert (kinds, n_computed.value) == ([(2022, "new"), (2024, "revised")], 2)
+
+
 def test_landing_keeps_values_and_earlier_pulls_and_never_repeats_a_row(spark, store):
     # The padded, blank and missing cells are made up for the test.
     first = pulled([raw_bar(" 2024-01-02", "", None), raw_bar("x", None)], "2025-01-01 23:59")
