@@ -14,8 +14,8 @@ from barvault.session import in_session, own_session
 from barvault.sources import files
 
 FILTER_BYTES = 128 << 10
-# Up to this many folders are listed by name. Beyond that, the tree that holds them is.
-MAX_FOLDERS = 64
+# Up to this many folders, some five years of days, are listed by name. Beyond that, their tree is.
+MAX_FOLDERS = 2000
 # Names are joined by 8-byte hashes, so a broadcast of this many takes about 200 MB.
 MAX_BROADCAST_FILES = 4_000_000
 # Nothing is read for a listing, so a task can take files of any size.

@@ -4,11 +4,14 @@ import re
 import secrets
 import uuid
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# Readers skip the files and folders whose names start with one of these.
+_HIDING_MARKS = "_."
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,15 +33,37 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern. The matches are not fetched."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern. The matches are not fetched."""
     system, location = _resolve(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or [])
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    return count_matches(spark, pattern) > 0
 
 
 def children(spark: SparkSession, parent: str, names: Iterable[str]) -> list[str]:
-    """For each of the `names` that exists in `parent`, the path by which a reader finds it."""
-    return [f"{parent}/{literally(name)}" for name in names if exists(spark, f"{parent}/{name}")]
+    """One glob pattern for those of the `names` that exist in `parent`, or none if none does."""
+    pattern = _named(parent, names)
+    return [pattern] if any_match(spark, pattern) else []
+
+
+def in_portions(spark: SparkSession, parent: str, prefix: str, size: int) -> list[str]:
+    """Glob patterns that between them match each visible entry of `parent` once.
+
+    Each has at most `size` of the folders whose names start with the plain `prefix`, in sorted
+    order. If that takes several, one more has all other entries, whose names are not fetched.
+    """
+    if count_matches(spark, f"{parent}/{prefix}*") <= size:
+        return [parent] if exists(spark, parent) else []
+    names = [path.rpartition("/")[2] for path in matching(spark, f"{parent}/{prefix}*")]
+    portions = [_named(parent, some) for some in batched(names, size)]
+    # Any other name departs from the prefix somewhere, or ends within it.
+    departures = [f"{prefix[:n]}{{,[!{prefix[n]}]*}}" for n in range(1, len(prefix))]
+    others = _any_of(parent, [f"[!{prefix[0]}{_HIDING_MARKS}]*", *departures])
+    return [*portions, others] if any_match(spark, others) else portions
 
 
 def count_scanned(scan: DataFrame) -> int:
@@ -143,6 +168,14 @@ def read_all(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFram
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
+def _any_of(parent: str, patterns: Iterable[str]) -> str:
+    return f"{parent}/{{{','.join(patterns)}}}"
+
+
+def _named(parent: str, names: Iterable[str]) -> str:
+    return _any_of(parent, [literally(name).replace(",", r"\,") for name in names])
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

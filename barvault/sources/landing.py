@@ -39,7 +39,11 @@ class LandingZone:
         return f"{self.root}/{name}/source={self.source}/feed={feed.name}"
 
     def land(self, feed: Feed, pull: DataFrame) -> None:
-        """Add the rows of `pull` that are not here yet. An empty pull writes nothing."""
+        """Add the rows of `pull` that are not here yet. An empty pull writes nothing.
+
+        Rows are regrouped by day, and a large day is split. Otherwise each task would leave a small
+        file in every day's folder, for all later loads to list.
+        """
         feed.require_layout(pull)
         dated = pull.withColumn("fetch_date", F.col("fetched_at").cast("date"))
         if files.exists(self.spark, self.path(feed)):
@@ -48,7 +52,8 @@ class LandingZone:
             dated = dated.join(landed, list(ROW_IDENTITY), "anti").select(*dated.columns)
         elif pull.isEmpty():
             return
-        files.append(dated.write.partitionBy("fetch_date"), self.path(feed))
+        by_day = dated.hint("rebalance", "fetch_date")
+        files.append(by_day.write.partitionBy("fetch_date"), self.path(feed))
 
     def read(
         self, feed: Feed, since: date | None = None, until: datetime | None = None

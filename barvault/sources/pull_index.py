@@ -14,6 +14,8 @@ from barvault.sources.feeds import Feed
 from barvault.sources.file_sets import FileSet, list_files
 from barvault.sources.landing import LandingZone
 
+DAYS_AT_ONCE = 128
+
 _SPAN = "struct<log_key string, first_day date, last_day date>"
 _SCHEMA = f"file string, last_day date, spans array<{_SPAN}>"
 
@@ -40,7 +42,7 @@ class PullIndex:
 
     A file is examined once, when it is first seen, whoever landed it and however it is dated.
     Files are found and chosen by joins, so their names stay in tables, however many there are.
-    The whole feed is listed only to find new files. Reading lists just the folders concerned.
+    New files are looked for in all folders, some at a time. Reading lists just those concerned.
     """
 
     def __init__(self, landing: LandingZone, feed: Feed):
@@ -52,14 +54,17 @@ class PullIndex:
         self._name = F.substring_index("_metadata.file_path", f"/feed={feed.name}/", -1)
 
     def catch_up(self) -> None:
-        """Check the columns of the new files, set their rejects aside, and only then index them."""
-        if not files.exists(self.spark, self.landing.path(self.feed)):
-            return
-        listing = list_files(self.spark, self.landing.path(self.feed))
-        unindexed = listing.select(self._name.alias("file")).join(self._entries(), "file", "anti")
-        with Scratch() as scratch:
-            if new := FileSet(scratch.table(unindexed), self._name):
-                self._index(new, scratch)
+        """Check the columns of the new files, set their rejects aside, and only then index them.
+
+        This takes `DAYS_AT_ONCE` fetch dates at a time, oldest first. So Spark never holds the
+        listing of a whole feed, and a backlog that is interrupted goes on where it stopped.
+        """
+        root, indexed = self.landing.path(self.feed), self._entries()
+        for portion in files.in_portions(self.spark, root, "fetch_date=", DAYS_AT_ONCE):
+            listing = list_files(self.spark, portion).select(self._name.alias("file"))
+            with Scratch() as scratch:
+                if new := FileSet(scratch.table(listing.join(indexed, "file", "anti")), self._name):
+                    self._index(new, scratch)
 
     def keys(self) -> DataFrame:
         """The `log_key` of everything indexed, with repeats."""

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from barvault import Extracts, Loader, Run
 from barvault.ingest import delivery
 from barvault.operators.bloom import BloomFilter
-from barvault.sources import feeds, file_sets, landing
+from barvault.sources import feeds, file_sets, files, landing, pull_index
 from barvault.sources.feeds import RAW_BARS
 from barvault.sources.file_sets import FileSet, list_files, paths_in_batches
 from barvault.sources.pull_index import PullIndex
-from barvault.tables import CALENDAR, LEDGER, SECURITIES
+from barvault.tables import CALENDAR, LEDGER, SECURITIES, MissingColumns
 from tests.building import (
     at,
     attempt,
@@ -157,6 +157,7 @@ def test_files_that_slip_through_the_filter_change_nothing(spark, store, monkeyp
     ("folders", "max_folders", "n_listed"),
     [
         (["fetch_date=2024-01-12", "by hand [100%]/again"], 2, 2),
+        (["{this,that}", "copy (2)+^$|"], 2, 2),
         (["fetch_date=2024-01-12", "fetch_date=2024-01-13"], 1, 3),
         (["fetch_date=2024-01-12", "."], 2, 3),
     ],
@@ -190,6 +191,52 @@ def test_landing_a_late_pull_opens_only_its_own_days(spark, store, monkeypatch,
     assert listed(landed, "trade_date") == [FIRST, SECOND]
 
 
+def test_portions_cover_every_visible_file_once(spark, tmp_path):
+    dated = [f"day={n}" for n in range(4)] + ["day={odd,one}"]
+    others = [".", "d", "day", "days", "dx", "by hand/again"]
+    paths = [write_file(tmp_path / folder, RAW_BARS, []) for folder in dated + others]
+    for hidden in ("_temporary/0", ".staging"):
+        write_file(tmp_path / hidden, RAW_BARS, [])
+    portions = files.in_portions(spark, str(tmp_path), "day=", 2)
+    found = [listed(list_files(spark, portion), "path") for portion in portions]
+    assert [len(some) for some in found] == [2, 2, 1, len(others)]
+    assert sorted(sum(found, [])) == sorted(f"file:{path}" for path in paths)
+    assert files.in_portions(spark, str(tmp_path), "day=", 5) == [str(tmp_path)]
+    assert files.in_portions(spark, str(tmp_path / "absent"), "day=", 5) == []
+
+
+def test_a_backlog_is_indexed_in_portions_and_goes_on_where_it_stopped(spark, store, monkeypatch):
+    monkeypatch.setattr(pull_index, "DAYS_AT_ONCE", 2)
+    root, index = store.landing.path(RAW_BARS), PullIndex(store.landing, RAW_BARS)
+    days = [f"2024-01-0{n}" for n in range(1, 6)]
+    folders = [*[f"{root}/fetch_date={text}" for text in days[:-1]], f"{root}/by hand"]
+    paths = [
+        write_file(folder, RAW_BARS, pulled([raw_bar(text), raw_bar("junk")], text))
+        for folder, text in zip(folders, days, strict=True)
+    ]
+    whole = pq.read_table(paths[3], partitioning=None)
+    pq.write_table(whole.drop_columns("close_price"), paths[3])
+    with pytest.raises(MissingColumns, match="close_price"):
+        index.catch_up()
+    assert index.keys().count() == 2 * 2
+
+    spoil(paths[:2])
+    pq.write_table(whole, paths[3])
+    with fetched_by_python(spark, monkeypatch) as seen:
+        index.catch_up()
+    assert not any(".parquet" in each for each in seen)
+    assert (index.keys().count(), store.landing.rejects(RAW_BARS).count()) == (2 * 5, 5)
+    rows = index.answer(frame(spark, LEDGER, [attempt(days[2], days[-1])])).rows
+    assert listed(rows, "trade_date") == [*days[2:], *["junk"] * 3]
+
+
+def test_a_scattered_pull_lands_as_one_file_a_day(spark, store):
+    rows = [row for text in (FIRST, SECOND) for row in pulled([raw_bar(text)] * 40, text)]
+    store.landing.land(RAW_BARS, frame(spark, RAW_BARS, rows).repartition(8))
+    assert len(list(Path(store.landing.path(RAW_BARS)).rglob("*.parquet"))) == 2
+    assert store.landing.read(RAW_BARS).count() == len(rows)
+
+
 def test_extra_columns_are_landed_from_every_batch_of_extracts(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(delivery, "FOOTERS_AT_ONCE", 2)
     extras = ["file", "note", "note", "remark", "path"]
