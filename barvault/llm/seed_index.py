@@ -6,9 +6,13 @@ Three upper bounds on the score stand in the way, each tighter and costlier than
    the items whose need this sum meets, so a quoted template costs texts plus items.
 2. An item's seeds must meet its need within the longest stretch that a copy of it can cover.
 3. All its pairs, seeds or not, must reach the required score within that passage.
+
+Items that share a long passage are one of the `item_families`. A copy of a member either owes much
+to the family's core, which goes through these steps once for all, or else has many of the member's
+own seeds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +20,9 @@ import pyarrow as pa
 
 from barvault.llm.alignment import MATCH, longest_stretch
 from barvault.llm.batches import flat, list_lengths, offsets, ranges, run_starts
+from barvault.llm.item_families import Family, distinct_pairs, find_families
 from barvault.llm.seeds import FEW_ITEMS, FILTER_SLOTS, GAINS, pair_hashes
-from barvault.llm.tokens import Words
+from barvault.llm.tokens import Words, scramble
 
 _HITS_AT_ONCE = 1 << 20
 _PASSAGE_SLOTS = 1 << 20
@@ -26,28 +31,41 @@ _PASSAGE_GRID = 64
 # Two numbers below this make one sort key.
 _KEY = 1 << 31
 _NEAR, _FAR = GAINS[1], GAINS[2]
+# Nearly every text would reach a lower score with a family's core.
+_MIN_CORE_SCORE = 3 * MATCH
+
+# The seed, item and gain of each posting.
+_Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class SeedIndex:
-    """One block of `seeded_items`. Each seed has its *postings*: its items, least need first."""
+    """One block of `seeded_items`. Each seed has its *postings*: its items, least need first.
+
+    The core of each family is searched for like an item, and numbered after the real ones.
+    """
 
     def __init__(self, items: pa.Table):
         self.ids = items["item_id"].combine_chunks()
-        self.required, self._need = (items[name].to_numpy() for name in ("required", "need"))
+        self.required, self._need = (items[name].to_numpy().copy() for name in ("required", "need"))
         self.lengths = list_lengths(items["words"]).astype(np.int64)
         self._words, self._bounds = flat(items["words"]).view(np.uint64), offsets(self.lengths)
         self._stretch = longest_stretch(self.lengths, self.required)
         self._distances = [apart for apart in GAINS if apart or (self.lengths == 1).any()]
+        families = find_families(self._words, self._bounds)
+        self._families = [family for family in families if self._is_worthwhile(family)]
 
         seeds = np.concatenate([flat(items["near"]), flat(items["far"])])
         counts = np.concatenate([list_lengths(items["near"]), list_lengths(items["far"])])
         is_far, owners = np.divmod(np.repeat(np.arange(len(counts)), counts), max(len(items), 1))
+        postings = seeds, owners, np.where(is_far, _FAR, _NEAR)
+        seeds, owners, gains = self._split_families(postings) if self._families else postings
         order = np.lexsort([self._need[owners], seeds])
         firsts = run_starts(seeds[order])
         self._seeds, self._first_posting = seeds[order[firsts]], firsts
         self._n_postings = np.diff(firsts, append=len(order))
-        self._owners = owners[order].astype(np.int32)
-        self._gains = np.where(is_far[order], _FAR, _NEAR).astype(np.int8)
+        self._owners, self._gains = owners[order].astype(np.int32), gains[order].astype(np.int8)
+        in_a_core = np.maximum.reduceat(self._owners, firsts) >= len(self.ids)
+        self._is_shared = (self._n_postings > FEW_ITEMS) | in_a_core
         self._best_gain = np.maximum.reduceat(self._gains, firsts)
         self._widest = np.maximum.reduceat(self._stretch[self._owners], firsts)
 
@@ -60,7 +78,65 @@ class SeedIndex:
         at, seed, gain = self._hits(words)
         shared_gain = self._shared_gain(words, at, seed, gain)
         for hits in self._item_hits(at, seed, gain, shared_gain[words.text_of(at)]):
-            yield from self._promising(words, *self._stretches(words, *hits, shared_gain))
+            stretches = self._stretches(words, *hits, shared_gain)
+            for text, item, start, end in self._promising(words, *stretches):
+                for each in self._items_behind(item, words.hashes[start:end]):
+                    yield text, each, start, end
+
+    def _core_score(self, family: Family) -> int:
+        """The score with the core from which a copy of a member is found through the core.
+
+        That is what every copy has, or else as much as leaves the members half their need.
+        """
+        unavoidable = (self.required[family.members] - MATCH * family.n_own).min()
+        return max(unavoidable, MATCH + 1 + self._need[family.members].min() // 2)
+
+    def _is_worthwhile(self, family: Family) -> bool:
+        """A core that is too short for a copy is a template, and has no seeds anyway."""
+        makes_a_copy = MATCH * len(family.core) >= self.required[family.members].min()
+        return makes_a_copy and self._core_score(family) >= _MIN_CORE_SCORE
+
+    def _split_families(self, postings: _Postings) -> _Postings:
+        """Add the cores as items, and leave to members the copies that a core would not find."""
+        seeds, owners, _ = postings
+        keys = np.sort(seeds ^ scramble(owners).view(np.int64))
+        scores = np.array([self._core_score(family) for family in self._families])
+        is_single = ~np.isin(owners, np.concatenate([each.members for each in self._families]))
+        parts = [tuple(column[is_single] for column in postings), *self._add_cores(scores)]
+        for family, score in zip(self._families, scores, strict=True):
+            may_evade = score + MATCH * family.n_own > self.required[family.members]
+            self._need[family.members[may_evade]] -= score - 1 - MATCH
+            members = family.members[family.owners]
+            own_keys = family.pairs ^ scramble(members).view(np.int64)
+            is_seed = keys.take(np.searchsorted(keys, own_keys), mode="clip") == own_keys
+            kept = is_seed & may_evade[family.owners]
+            parts.append((family.pairs[kept], members[kept], family.gains[kept]))
+        return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+    def _add_cores(self, scores: np.ndarray) -> list[_Postings]:
+        """Up to half of a core's score may hide in places with the benchmark's commonest words."""
+        vocabulary, counts = np.unique(self._words, return_counts=True)
+        cores, postings = [family.core for family in self._families], []
+        n_hidden = (scores - MATCH) // (2 * MATCH)
+        for number, core in enumerate(cores):
+            frequency = counts[np.searchsorted(vocabulary, core)]
+            commonest_first = np.argsort(-frequency[:-1] * frequency[1:], kind="stable")
+            pairs, gains = distinct_pairs(core, commonest_first[n_hidden[number] :])
+            postings.append((pairs, np.full(len(pairs), len(self.ids) + number), gains))
+        stretches = [self._stretch[family.members].max() for family in self._families]
+        self.required = np.append(self.required, scores)
+        self.lengths = np.append(self.lengths, [len(core) for core in cores])
+        self._need = np.append(self._need, scores - MATCH * (1 + n_hidden))
+        self._stretch = np.append(self._stretch, stretches)
+        self._words, self._bounds = np.concatenate([self._words, *cores]), offsets(self.lengths)
+        return postings
+
+    def _items_behind(self, item: int, passage: np.ndarray) -> Iterable[int]:
+        """The item itself, or for a core the members that `passage` could be a copy of."""
+        if item < len(self.ids):
+            return [item]
+        family = self._families[item - len(self.ids)]
+        return family.members[family.score_bounds(passage) >= self.required[family.members]]
 
     def _hits(self, words: Words) -> list[np.ndarray]:
         """Position, number and greatest gain of every seed among `words`."""
@@ -80,7 +156,7 @@ class SeedIndex:
         self, words: Words, at: np.ndarray, seed: np.ndarray, gain: np.ndarray
     ) -> np.ndarray:
         """For each text, the most that shared seeds can add to its alignment with any item."""
-        shared = np.flatnonzero(self._n_postings[seed] > FEW_ITEMS)
+        shared = np.flatnonzero(self._is_shared[seed])
         shared = shared[np.argsort(at[shared])]
         at, text = at[shared], words.text_of(at[shared])
         ends = np.minimum(at + self._widest[seed[shared]], words.bounds[text + 1])
@@ -92,7 +168,7 @@ class SeedIndex:
         self, at: np.ndarray, seed: np.ndarray, gain: np.ndarray, shared_gain: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Item, position and gain of the joined hits, sorted, for some whole items at a time."""
-        offer = np.where(self._n_postings[seed] > FEW_ITEMS, shared_gain, _KEY - 1)
+        offer = np.where(self._is_shared[seed], shared_gain, _KEY - 1)
         by_offer = np.argsort(keys := seed * _KEY + offer)
         keys = keys[by_offer]
         met = seed[by_offer[run_starts(keys // _KEY)]]

@@ -10,8 +10,17 @@ from hypothesis import strategies as st
 from barvault.llm import decontamination, seed_index
 from barvault.llm.alignment import best_alignment
 from barvault.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
+from barvault.llm.item_families import find_families
 from barvault.llm.seeds import plain_words
-from tests.llm.corpora import assert_columns_survive, documents, frame, prose, split, unordered
+from tests.llm.corpora import (
+    assert_columns_survive,
+    documents,
+    frame,
+    numbered,
+    prose,
+    split,
+    unordered,
+)
 
 TEMPLATE = "Which one of the following is true?"
 ITEMS = [(n, f"{TEMPLATE} {prose(1000 + n, 33)}") for n in range(30)] + [(99, prose(99, 600))]
@@ -107,6 +116,47 @@ def test_chance_copies_in_a_tiny_vocabulary_are_found_as_by_aligning_all_pairs(s
     assert unordered(found) == unordered(all_pairs(rows, items))
 
 
+@pytest.mark.parametrize("n_words", [12, 400])
+def test_copies_across_the_ends_of_a_shared_passage_are_found_as_by_aligning_all_pairs(
+    spark, n_words
+):
+    dice, vocabulary = random.Random(n_words), numbered("w", n_words)
+
+    def some(most):
+        return dice.choices(vocabulary, k=dice.randint(0, most))
+
+    texts = []
+    for n_shared, most_before, most_after in [(9, 2, 2), (20, 6, 6), (25, 0, 30), (45, 50, 50)]:
+        shared = dice.choices(vocabulary, k=n_shared)
+        texts += [[*some(most_before), *shared, *some(most_after)] for _ in range(12)]
+    rows = []
+    for words in texts * 4:
+        length = min(len(words) // 2, 40) + dice.randint(-1, 8)
+        part = [(0, " ".join(words[dice.randint(0, max(len(words) - length, 0)) :][:length]))]
+        edit = dice.choice([*EDITS.values(), *[lambda word, *_: [word]] * 7])
+        rows.append([*some(30), *next(edited_copies(part, edit, dice)), *some(30)])
+    items, rows = (list(enumerate(map(" ".join, table))) for table in (texts, rows))
+    expected = list(all_pairs(rows, items))
+    assert 0.3 * len(rows) < len({doc_id for doc_id, *_ in expected}) < 0.9 * len(rows)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert unordered(found) == unordered(expected)
+
+
+@settings(database=None, deadline=None)
+@given(st.data())
+def test_no_member_of_a_family_scores_above_its_bound(data):
+    def words(least, most):
+        return data.draw(st.lists(st.sampled_from("abcde"), min_size=least, max_size=most))
+
+    shared = words(4, 9)
+    items = plain_words(pa.array(" ".join(words(0, 4) + shared + words(0, 4)) for _ in range(10)))
+    passage = plain_words(pa.array([" ".join(words(1, 25))])).hashes
+    for family in find_families(items.hashes, items.bounds):
+        for member, bound in zip(family.members, family.score_bounds(passage), strict=True):
+            item = items.hashes[items.bounds[member] : items.bounds[member + 1]]
+            assert best_alignment(item, passage)[0] <= bound
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 60])
 def test_short_and_unspaced_items_are_found(spark, block_bytes):
     # Made-up questions.
@@ -146,6 +196,29 @@ def test_a_shared_phrase_does_not_pair_every_document_with_every_item(
     assert joined_hits(rows) < by_chance + 10 * (len(rows) + len(items))
 
 
+@pytest.mark.parametrize(("n_shared", "n_own"), [(59, 10), (90, 45)])
+def test_a_quotation_just_short_of_a_copy_costs_the_same_for_any_number_of_items(
+    spark, monkeypatch, n_shared, n_own
+):
+    passage, indexes = numbered("shared", n_shared), []
+    rows = [hiding(n, passage[n:][:34]) for n in range(26)]
+
+    def remembered(items):
+        indexes.append(seed_index.SeedIndex(items))
+        return indexes[-1]
+
+    def joined_hits(n_items):
+        items = [(n, " ".join(passage + numbered(f"item{n}word", n_own))) for n in range(n_items)]
+        assert find_contamination(documents(spark, rows), benchmark(spark, items)).collect() == []
+        n_hits, stretches = [], indexes[-1]._stretches
+        indexes[-1]._stretches = lambda *hits: n_hits.append(len(hits[1])) or stretches(*hits)
+        assert list(indexes[-1].passages(plain_words(pa.array(dict(rows).values())))) == []
+        return sum(n_hits)
+
+    monkeypatch.setattr(decontamination, "SeedIndex", remembered)
+    assert 0 < joined_hits(500) == joined_hits(10)
+
+
 def test_copies_are_found_however_they_were_edited(spark):
     item = {item_id: split(text) for item_id, text in ITEMS}
     rows = [
