@@ -7,21 +7,24 @@ Each round is one scan, from which only a sum per centroid and dimension comes b
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.batches import flat
-from barvault.llm.va_file import CentroidSearch, Grid, component_limit, fit_grid
+from barvault.llm.batches import flat, run_starts
+from barvault.llm.va_file import CentroidSearch, Grid, component_limit, fit_grid, nearest_among
 from barvault.scratch import Scratch
 from barvault.sources import files
 
-# Every task holds the lookup tables: four 8-byte bounds per centroid, dimension and cell.
+# Every task holds all centroids, and the lookup tables of as many as fit.
+MAX_CENTROID_BYTES = 64 << 20
 MAX_TABLE_BYTES = 128 << 20
 _BOUNDS_AT_ONCE = 1 << 16
+# Small blocks leave room for long slices, over which the building of their tables is spread.
+_REBUILT_CENTROIDS = 16
 _MEMBER_SCHEMA = "vec_id long, cluster int, distance long, n_contenders int"
 
 
@@ -66,21 +69,51 @@ def cluster_embeddings(
     equal ids in the order of their vectors. With too few vectors there are fewer centroids, and an
     empty table has none. Other columns are ignored.
     """
+    _check_sizes(n_clusters, dimensions, bits)
+    points = _points(embeddings, dimensions, scale)
+    return _refined(points, _first_centroids(points, n_clusters, dimensions, seed), rounds, bits)
+
+
+def assign_embeddings(
+    embeddings: DataFrame, centroids: np.ndarray, rounds: int = 0, scale: float = 256, bits: int = 6
+) -> Clustering:
+    """Give `embeddings` to the nearest of the `centroids` of an earlier `Clustering`.
+
+    This labels a new crawl with the clusters of the last one. With `rounds`, the centroids first
+    move on from where they are, as if the earlier run had been longer. `scale` must be as it was.
+    Odd rows are treated as by `cluster_embeddings`. Without vectors the centroids stay as they are.
+    """
+    centroids = np.asarray(centroids, dtype=np.int64)
+    n_clusters, dimensions = centroids.shape
+    _check_sizes(n_clusters, dimensions, bits)
+    if np.abs(centroids).max() > component_limit(dimensions):
+        raise ValueError("a centroid has a component beyond component_limit")
+    points = _points(embeddings, dimensions, scale)
+    if points.isEmpty():
+        return Clustering(centroids, files.no_rows(points.sparkSession, _MEMBER_SCHEMA))
+    return _refined(points, centroids, rounds, bits)
+
+
+def _check_sizes(n_clusters: int, dimensions: int, bits: int) -> None:
     if n_clusters < 1 or dimensions < 1 or not 1 <= bits <= 8:
         raise ValueError("n_clusters and dimensions must be positive, and bits from 1 to 8")
-    if 32 * n_clusters * dimensions << bits > MAX_TABLE_BYTES:
-        raise ValueError("the lookup tables would not fit a task: use fewer bits or clusters")
-    spark, points = embeddings.sparkSession, _points(embeddings, dimensions, scale)
-    centroids = _first_centroids(points, n_clusters, seed)
+    if 8 * n_clusters * dimensions > MAX_CENTROID_BYTES:
+        raise ValueError("so many centroids would not fit a task beside their lookup tables")
+
+
+def _refined(points: DataFrame, centroids: np.ndarray, rounds: int, bits: int) -> Clustering:
+    """Rounds after one that moved no centroid would change nothing, and are left out."""
     if not len(centroids):
-        return Clustering(np.empty((0, dimensions), np.int64), files.no_rows(spark, _MEMBER_SCHEMA))
-    grid = fit_grid(points, dimensions, bits, np.median(centroids, axis=0).astype(np.int64))
+        return Clustering(centroids, files.no_rows(points.sparkSession, _MEMBER_SCHEMA))
+    grid = fit_grid(points, centroids.shape[1], bits, np.median(centroids, axis=0).astype(np.int64))
     with Scratch() as scratch:
         encode = partial(_with_cells, grid=grid)
         filed = points.mapInArrow(encode, "vec_id long, vector array<int>, cells binary, norm long")
         filed = scratch.table(filed)
         for _ in range(rounds):
-            centroids = _moved(filed, grid, centroids)
+            before, centroids = centroids, _moved(filed, grid, centroids)
+            if np.array_equal(before, centroids):
+                break
         assign = partial(_members, grid=grid, centroids=centroids)
         return Clustering(centroids, scratch.result(filed.mapInArrow(assign, _MEMBER_SCHEMA)))
 
@@ -99,10 +132,10 @@ def _points(embeddings: DataFrame, dimensions: int, scale: float) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector)
 
 
-def _first_centroids(points: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
+def _first_centroids(points: DataFrame, n_clusters: int, dimensions: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = points.orderBy(draw.asc_nulls_last(), "vector").take(n_clusters)
-    return np.array([row.vector for row in drawn], dtype=np.int64)
+    drawn = points.orderBy(draw.asc_nulls_last(), "vector").limit(n_clusters).toArrow()
+    return flat(drawn["vector"]).reshape(-1, dimensions).astype(np.int64)
 
 
 def _moved(filed: DataFrame, grid: Grid, centroids: np.ndarray) -> np.ndarray:
@@ -131,13 +164,22 @@ def _with_cells(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[pa.Re
 def _assigned(
     batches: Iterable[pa.RecordBatch], grid: Grid, centroids: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a partition, each with its vectors' clusters and numbers of contenders."""
-    search, step = CentroidSearch(grid, centroids), max(_BOUNDS_AT_ONCE // len(centroids), 256)
+    """Slices of a partition, each with its vectors' clusters and numbers of contenders.
+
+    Tables that do not all fit a task are built anew for each slice, a block of centroids at a time.
+    """
+    if len(centroids) * grid.table_bytes <= MAX_TABLE_BYTES:
+        per_block = len(centroids)
+    else:
+        per_block = max(min(MAX_TABLE_BYTES // grid.table_bytes, _REBUILT_CENTROIDS), 1)
+    step = max(_BOUNDS_AT_ONCE // per_block, 256)
+    block_at = lru_cache(1)(lambda at: CentroidSearch(grid, centroids[at : at + per_block]))
     for batch in batches:
         for first in range(0, len(batch), step):
             rows = batch.slice(first, step)
             cells, norms = grid.decode(rows["cells"]), rows["norm"].to_numpy()
-            yield rows, *search.nearest(cells, norms, partial(_vectors, rows, grid))
+            blocks = map(block_at, range(0, len(centroids), per_block))
+            yield rows, *nearest_among(blocks, cells, norms, partial(_vectors, rows, grid))
 
 
 def _cluster_sums(
@@ -146,8 +188,10 @@ def _cluster_sums(
     """The cells of a matrix with a row per cluster: its summed vectors, and then their number."""
     totals = np.zeros((len(centroids), centroids.shape[1] + 1), dtype=np.int64)
     for rows, clusters, _ in _assigned(batches, grid, centroids):
-        np.add.at(totals[:, :-1], clusters, _vectors(rows, grid))
-        np.add.at(totals[:, -1], clusters, 1)
+        order = np.argsort(clusters)
+        firsts = run_starts(clusters[order])
+        totals[clusters[order[firsts]], :-1] += np.add.reduceat(_vectors(rows, grid, order), firsts)
+        totals[:, -1] += np.bincount(clusters, minlength=len(totals))
     used = np.flatnonzero(totals)
     yield pa.record_batch({"slot": used, "total": totals.ravel()[used]})
 

@@ -25,6 +25,10 @@ from barvault.llm.batches import flat
 # Histogram bins are single values up to this size, and then grow by a constant factor.
 _SINGLE_VALUES = 256
 _BINS_PER_DOUBLING = 32
+_FARTHEST = np.iinfo(np.int64).max
+
+# Gives the full vectors of some rows.
+Fetch = Callable[[np.ndarray], np.ndarray]
 
 
 def component_limit(dimensions: int) -> int:
@@ -44,6 +48,11 @@ class Grid:
         """The point from which norms are measured: where each dimension's middle cell begins."""
         return self.edges[:, 1 << self.bits - 1]
 
+    @property
+    def table_bytes(self) -> int:
+        """The size of one centroid's lookup tables: four 8-byte bounds per dimension and cell."""
+        return 32 * len(self.edges) << self.bits
+
     def norms(self, vectors: np.ndarray) -> np.ndarray:
         """The squared distance of each vector from the `middle`."""
         return np.square(vectors - self.middle).sum(axis=1)
@@ -101,7 +110,7 @@ class CentroidSearch:
     """Lookup tables of how near to each centroid, and how far from it, a cell's values can be."""
 
     def __init__(self, grid: Grid, centroids: np.ndarray):
-        self._centroids = centroids
+        self.centroids = centroids
         lowest = grid.edges[:, :-1]
         highest = np.maximum(grid.edges[:, 1:] - 1, lowest)
         below, above = (ends[:, :, None] - centroids.T[:, None, :] for ends in (lowest, highest))
@@ -127,23 +136,43 @@ class CentroidSearch:
         return lower, norms + np.minimum(greatest - norms, most_added)
 
     def nearest(
-        self, cells: np.ndarray, norms: np.ndarray, fetch: Callable[[np.ndarray], np.ndarray]
+        self, cells: np.ndarray, norms: np.ndarray, fetch: Fetch
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's nearest centroid, the least on ties, and how many intervals contended.
+        """`nearest_among` just these centroids."""
+        return nearest_among([self], cells, norms, fetch)
 
-        `fetch` gives the full vectors of some rows. It is asked only for those with rivals.
-        """
-        lower, upper = self.intervals(cells, norms)
+
+def nearest_among(
+    blocks: Iterable[CentroidSearch], cells: np.ndarray, norms: np.ndarray, fetch: Fetch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centroid, the least on ties, and how many intervals contended.
+
+    Centroids are numbered through all `blocks`, which are needed one at a time: each vector's
+    winner so far enters the next block as one more interval. `fetch` is asked only for the
+    vectors with rivals.
+    """
+    winners, n_contenders, n_seen = np.zeros(len(cells), int), np.ones(len(cells), int), 0
+    leaders = np.zeros(cells.shape, dtype=np.int64)
+    least = most = np.full(len(cells), _FARTHEST)
+    for block in blocks:
+        lower, upper = block.intervals(cells, norms)
+        lower, upper = np.column_stack([least, lower]), np.column_stack([most, upper])
         contends = lower <= upper.min(axis=1, keepdims=True)
-        winners, n_contenders = contends.argmax(axis=1), contends.sum(axis=1)
-        undecided = np.flatnonzero(n_contenders > 1)
+        n_rivals = contends.sum(axis=1) - 1
+        undecided = np.flatnonzero(n_rivals)
         vectors, contends = fetch(undecided), contends[undecided]
-        distances = np.full(contends.shape, np.iinfo(np.int64).max)
-        for number, centroid in enumerate(self._centroids):
+        distances = np.full(contends.shape, _FARTHEST)
+        for number in np.flatnonzero(contends.any(axis=0)):
             rows = np.flatnonzero(contends[:, number])
+            centroid = block.centroids[number - 1] if number else leaders[undecided[rows]]
             distances[rows, number] = np.square(vectors[rows] - centroid).sum(axis=1)
-        winners[undecided] = distances.argmin(axis=1)
-        return winners, n_contenders
+        lower[undecided] = upper[undecided] = distances
+        best, least, most = upper.argmin(axis=1), lower.min(axis=1), upper.min(axis=1)
+        taken = np.flatnonzero(best)
+        winners[taken], leaders[taken] = n_seen + best[taken] - 1, block.centroids[best[taken] - 1]
+        n_contenders += n_rivals
+        n_seen += len(block.centroids)
+    return winners, n_contenders
 
 
 def _bin_edges(limit: int) -> np.ndarray:

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barvault.llm.clustering import cluster_embeddings
-from barvault.llm.va_file import CentroidSearch, Grid, component_limit, fit_grid
+from barvault.llm import clustering
+from barvault.llm.clustering import assign_embeddings, cluster_embeddings
+from barvault.llm.va_file import CentroidSearch, Grid, component_limit, fit_grid, nearest_among
 from tests.llm.corpora import frame, unordered, with_clashes
 
 
@@ -98,6 +99,29 @@ def test_intervals_hold_for_any_grid_up_to_the_largest_components(data, limit, b
     assert (lower <= distances).all() and (distances <= upper).all()
     winners, _ = search.nearest(*approximations, vectors.__getitem__)
     assert winners.tolist() == distances.argmin(axis=1).tolist()
+    blocks = [CentroidSearch(grid, some) for some in np.split(centroids, [1, 3])]
+    winners, _ = nearest_among(blocks, *approximations, vectors.__getitem__)
+    assert winners.tolist() == distances.argmin(axis=1).tolist()
+
+
+def test_centroids_whose_tables_do_not_fit_a_task_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_TABLE_BYTES", 50_000)
+    rows = list(enumerate((np.random.default_rng(3).integers(6, size=(400, 3)) / 256).tolist()))
+    found = cluster_embeddings(embeddings(spark, rows), 3, 45, rounds=2)
+    assert_matches_brute_force(found, rows, 45, 2)
+
+
+def test_earlier_centroids_label_new_vectors_or_are_refined_further(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(200, 2)).tolist()))
+    begun = cluster_embeddings(embeddings(spark, rows), 2, 4, rounds=1)
+    continued = assign_embeddings(embeddings(spark, rows), begun.centroids, rounds=2)
+    assert_matches_brute_force(continued, rows, 4, 3)
+
+    centroids, new = [[0, 0], [512, 0], [512, 0]], [(1, [1.0, 0.0]), (2, [90.0, 0.0]), (3, None)]
+    labelled = assign_embeddings(embeddings(spark, new), centroids).members.drop("n_contenders")
+    assert unordered(labelled) == [(1, 0, 256**2), (2, 1, (88 * 256) ** 2)]
+    nothing = assign_embeddings(embeddings(spark, []), centroids, rounds=1)
+    assert (nothing.centroids.tolist(), nothing.inertias()) == (centroids, [0, 0, 0])
 
 
 def test_ties_and_odd_rows(spark):
