@@ -30,7 +30,7 @@ BLOCK_TURNS = 2048
 _SORTED_CHARS = 32
 _ROWS_AT_ONCE = 4096
 _REMEMBERED_SEARCHES = 4096
-_LEGAL_NEIGHBOURS = ("su", "ua", "au")
+_LEGAL = ("su", "ua", "au")
 _FAULTS = {"blank": lattice.BLANK, "duplicate": lattice.DUPLICATE, "truncated": lattice.TRUNCATED}
 _BLOCK = ["first", "block"]
 _WAY = "first long, block long, entry int, outcome int"
@@ -71,15 +71,24 @@ class ConversationRepair:
         `blank`, `duplicate` and `truncated`; `illegal`, the neighbours whose roles may not follow
         each other; and the `cost` and `audit`, the letters of the edits in order.
         """
-        counts = [*_FAULTS, "illegal", "cost"]
-        pieces = F.sort_array(F.collect_list(F.struct("block", "audit")))
+        counts = [*_FAULTS, "illegal", "cost", "n_numbers"]
+        pieces = F.sort_array(F.collect_list(F.struct("block", "audit", "opening", "closing")))
         totals = (
             self._chosen.join(self._blocks, _BLOCK)
             .groupBy("first")
             .agg(*[F.sum(name).alias(name) for name in counts], pieces.alias("pieces"))
         )
-        audit = F.concat_ws("", "pieces.audit").alias("audit")
-        return totals.join(self._conversations, "first").select("key.*", "gaps", *counts, audit)
+        numbered_alike = _count_seams(lambda a, b: a["turn"] == b["turn"])
+        misfits = _count_seams(lambda a, b: ~F.concat(a["initial"], b["initial"]).isin(*_LEGAL))
+        gaps = F.coalesce(F.col("span") - F.col("n_numbers") + numbered_alike, F.lit(0))
+        return totals.join(self._conversations, "first").select(
+            "key.*",
+            gaps.try_cast("long").alias("gaps"),
+            *_FAULTS,
+            (F.col("illegal") + misfits).alias("illegal"),
+            "cost",
+            F.concat_ws("", "pieces.audit").alias("audit"),
+        )
 
     def turns(self) -> DataFrame:
         """The repaired conversations: `conv_id`, `turn` from 0, `role`, `text` and `edit`."""
@@ -141,32 +150,47 @@ def _key() -> Column:
 
 
 def _conversations(ranked: DataFrame) -> DataFrame:
-    """The ranks of each conversation's `first` and `last` turn, and its `gaps`."""
+    """The ranks of each conversation's `first` and `last` turn, and the `span` of its numbers."""
     span = F.max("turn").cast("decimal(20, 0)") - F.min("turn") + 1
-    gaps = F.coalesce(span - F.count_distinct("turn"), F.lit(0)).try_cast("long")
     return ranked.groupBy(_key()).agg(
-        F.min("rank").alias("first"), F.max("rank").alias("last"), gaps.alias("gaps")
+        F.min("rank").alias("first"), F.max("rank").alias("last"), span.alias("span")
     )
 
 
 def _blocks(ranked: DataFrame, conversations: DataFrame, block_turns: int) -> DataFrame:
-    """Per block: the rank of its `start`, its `turns` for the lattice, and its counts."""
-    rows = ranked.select(_key(), "rank", "initial", "fault", "content")
-    rows = splittable_join(rows, conversations.drop("gaps"), ["key"])
-    originals = ranked.groupBy("content").agg(F.min("rank").alias("original"))
-    earlier = ranked.selectExpr("rank + 1 AS rank", "initial AS previous")
-    rows = splittable_join(rows, originals, ["content"]).join(earlier, "rank", "left")
+    """Per block: the rank of its `start`, its `turns` for the lattice, and its counts.
+
+    Neighbours are compared within a block. Its `opening` and `closing` turn serve for the seams.
+    """
+    copies = [F.min("rank").alias("original"), F.count("*").alias("n_copies")]
+    repeated = ranked.groupBy("content").agg(*copies).where("n_copies > 1").drop("n_copies")
+    rows = ranked.select(_key(), "rank", "turn", "initial", "fault", "content")
+    rows = splittable_join(rows, repeated, ["content"], "left")
+    rows = splittable_join(rows, conversations.drop("span"), ["key"])
     is_duplicate = (F.col("rank") > F.col("original")) & (F.col("fault") != lattice.BLANK)
     fault = F.when(is_duplicate, lattice.DUPLICATE).otherwise(F.col("fault"))
-    is_legal = F.concat("previous", "initial").isin(*_LEGAL_NEIGHBOURS)
     letters = F.struct("rank", F.concat("initial", fault).alias("letters"))
-    return rows.groupBy("first", F.expr(f"(rank - first) div {block_turns} AS block")).agg(
+    outline = F.struct("rank", "turn", "initial")
+    blocks = rows.groupBy("first", F.expr(f"(rank - first) div {block_turns} AS block")).agg(
         F.min("rank").alias("start"),
         F.bool_or(F.col("rank") == F.col("last")).alias("is_last"),
         F.concat_ws(" ", F.sort_array(F.collect_list(letters))["letters"]).alias("turns"),
         *[F.count_if(fault == letter).alias(name) for name, letter in _FAULTS.items()],
-        F.count_if((F.col("rank") > F.col("first")) & ~is_legal).alias("illegal"),
+        F.size(F.collect_set("turn")).alias("n_numbers"),
+        (F.count("*") - 1).alias("n_neighbours"),
+        F.min(outline).alias("opening"),
+        F.max(outline).alias("closing"),
     )
+    legal = "|".join(f"{before}. (?={after})" for before, after in _LEGAL)
+    n_legal = F.regexp_count("turns", F.lit(legal))
+    return blocks.withColumn("illegal", F.col("n_neighbours") - n_legal).drop("n_neighbours")
+
+
+def _count_seams(holds: Callable[[Column, Column], Column]) -> Column:
+    """How often something `holds` for one of the `pieces`' last turn and the next one's first."""
+    following = F.slice("pieces.opening", 2, F.size("pieces"))
+    seams = F.zip_with("pieces.closing", following, holds)
+    return F.size(F.filter(seams, lambda seam: seam))
 
 
 def _chosen(crossings: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def test_repairs_match_brute_force_however_they_are_cut(spark, many_partitions,
     assert_matches_brute_force(spark, rows, block_turns)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("block_turns", [1, BLOCK_TURNS])
+def test_odd_rows(spark, block_turns):
     rows = [
         (None, 1, "user", "Who?"),
         (None, None, "system", "Be brief."),
@@ -119,7 +120,7 @@ def test_odd_rows(spark):
         (2, -(2**62), "unnamed", "Not a space: .\xa0"),
         (3, 0, None, None),
     ]
-    assert_matches_brute_force(spark, rows)
+    assert_matches_brute_force(spark, rows, block_turns)
 
 
 def test_an_empty_table_gives_empty_results(spark):
