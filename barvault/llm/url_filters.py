@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barvault.llm.documents import digest, without_rows
 from barvault.llm.prefix_join import prefix_join
+from barvault.llm.url_spelling import normal_escapes, normal_host, normal_path, spelled
 from barvault.llm.workspace import workspace
 from barvault.operators.joins import splittable_join
 from barvault.scratch import Scratch
@@ -21,7 +22,9 @@ ALLOW, BLOCK = "allow", "block"
 _AFTER_SCHEME = "://([^/?#]*+)([^?#]*+)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, normalize: bool = False
+) -> DataFrame:
     """`page_id`, `host`, `path`, `rule` and `verdict` for every row of `pages` (`page_id`, `url`).
 
     The host follows the first `://`, up to `/`, `?` or `#`, with A to Z in lower case. The path is
@@ -30,27 +33,33 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     decides; of equally long ones, that with the longer host. Without any, `rule` is null and the
     verdict is the `default`.
 
+    With `normalize`, addresses and rules are compared and returned in their `url_spelling`, so a
+    port, a user name, an escape or a `..` gets no page past a rule. An empty path is then `/`.
+
     A null URL, or one without `://`, has an empty host and path, and a long one is used whole.
     Null ids and repeated pages are passed on. A rule with a null path fits all paths, and one with
     a null host none. Any verdict but `allow` blocks, and so does a rule that is given both ways.
     Other columns are ignored. Either table may be empty.
     """
-    addresses = pages.select("page_id", _host().alias("host"), _path().alias("path"))
-    with workspace(pages.sparkSession) as scratch:
-        decided = scratch.result(_decided(pages, rules, scratch))
-    keyed = addresses.withColumn("key", _key(F.col("host"), F.col("path")))
     verdict = F.coalesce("verdict", F.lit(_checked(default))).alias("verdict")
+    host, path = _address(normalize)
+    addresses = pages.select("page_id", host.alias("host"), path.alias("path"))
+    keyed = addresses.withColumn("key", _key(F.col("host"), F.col("path")))
+    with workspace(pages.sparkSession) as scratch:
+        decided = scratch.result(_decided(keyed, _canonical(rules, normalize), scratch))
     # Both sides grow with the crawl, so neither is worth a broadcast.
     judged = splittable_join(keyed, decided.hint("merge"), ["key"], "left")
     return judged.select("page_id", "host", "path", "rule", verdict)
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def drop_blocked(pages: DataFrame, rules: DataFrame, normalize: bool = False) -> DataFrame:
     """The rows of `pages`, with all their columns, that no rule blocks in `judge_urls`."""
+    key = _key(*_address(normalize))
     with workspace(pages.sparkSession) as scratch:
-        blocked = _decided(pages, rules, scratch).where(F.col("verdict") == BLOCK)
+        decided = _decided(pages.select(key.alias("key")), _canonical(rules, normalize), scratch)
+        blocked = decided.where(F.col("verdict") == BLOCK)
         unwanted = scratch.result(blocked.select(digest(F.col("key")).alias("row_key")))
-    return without_rows(pages, unwanted, digest(_key(_host(), _path())))
+    return without_rows(pages, unwanted, digest(key))
 
 
 def _checked(verdict: str) -> str:
@@ -63,12 +72,13 @@ def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _host() -> Column:
-    return _lower(F.regexp_extract(F.coalesce("url", F.lit("")), _AFTER_SCHEME, 1))
-
-
-def _path() -> Column:
-    return F.regexp_extract(F.coalesce("url", F.lit("")), _AFTER_SCHEME, 2)
+def _address(normalize: bool) -> tuple[Column, Column]:
+    """The host and the path of the `url`."""
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, _AFTER_SCHEME, part) for part in (1, 2))
+    if normalize:
+        return spelled(host, normal_host), spelled(path, normal_path)
+    return _lower(host), path
 
 
 def _key(host: Column, path: Column) -> Column:
@@ -84,22 +94,23 @@ def _path_of(key: Column | str) -> Column:
     return F.substring_index(key, "?", -1)
 
 
-def _canonical(rules: DataFrame) -> DataFrame:
+def _canonical(rules: DataFrame, normalize: bool) -> DataFrame:
     """One row per rule that can fit an address: its key as `prefix`, `rule` and `verdict`."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
-    rule = F.concat(host, path)
-    is_allowed = F.bool_and(F.col("verdict").eqNullSafe(ALLOW))
-    return (
-        rules.where(~rule.rlike("[?#]"))
-        .groupBy(_key(host, path).alias("prefix"), rule.alias("rule"))
-        .agg(F.when(is_allowed, ALLOW).otherwise(BLOCK).alias("verdict"))
+    usable = rules.where(~F.concat(host, path).rlike("[?#]"))
+    if normalize:
+        # A rule's path is only a beginning, so a final `.` may be that of `.git`.
+        host, path = spelled(host, normal_host), spelled(path, normal_escapes)
+    usable = usable.select(
+        _key(host, path).alias("prefix"), F.concat(host, path).alias("rule"), "verdict"
     )
+    verdict = F.when(F.bool_and(F.col("verdict").eqNullSafe(ALLOW)), ALLOW).otherwise(BLOCK)
+    return usable.groupBy("prefix", "rule").agg(verdict.alias("verdict"))
 
 
-def _decided(pages: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `key`, `rule` and `verdict` of each distinct address that some rule fits."""
-    rules = scratch.table(_canonical(rules))
-    keys = scratch.table(pages.select(_key(_host(), _path()).alias("key")).distinct())
+def _decided(addresses: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `rule` and `verdict` of each distinct `key` that one of the `_canonical` rules fits."""
+    rules, keys = scratch.table(rules), scratch.table(addresses.select("key").distinct())
     domains = scratch.table(rules.select(_domain_of("prefix").alias("prefix")).distinct())
     # An address is moved up to each ruled domain. Its own host goes behind the path, where it also
     # keeps the home pages of a million subdomains from being one key.

@@ -2,11 +2,15 @@
 
 import random
 import re
+from urllib.parse import urljoin
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from barvault.llm.prefix_join import prefix_join
 from barvault.llm.url_filters import drop_blocked, judge_urls
+from barvault.llm.url_spelling import normal_host, normal_path
 from tests.llm.corpora import assert_columns_survive, frame, unordered, with_clashes
 
 
@@ -106,3 +110,47 @@ def test_either_table_may_be_empty(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, [("com", "/", "block")])).collect() == []
     found = judge_urls(pages(spark, [(1, "http://a.com/")]), rule_table(spark, []))
     assert unordered(found) == [(1, "a.com", "/", None, "allow")]
+
+
+@pytest.mark.parametrize(
+    ("host", "expected"),
+    [
+        ("name:word@Example.COM.:8080", "example.com"),
+        ("%45xample。com", "example.com"),
+        ("BÜCHER.example", "xn--bcher-kva.example"),
+        ("[2001:DB8::1]:443", "[2001:db8::1]"),
+        ("a？b.example", "a？b.example"),
+        ("a%23b..example", "a%23b..example"),
+        ("", ""),
+    ],
+)
+def test_hosts_get_one_spelling(host, expected):
+    assert normal_host(host) == expected
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.sampled_from(["a", "b.", ".", ".."]), min_size=1), st.text("%/.26eEfF é"))
+def test_paths_resolve_as_links_do_and_then_stay(segments, text):
+    path = "/" + "/".join(segments)
+    assert f"http://h{normal_path(path)}" == urljoin("http://h/", f".{path}")
+    assert normal_path(normal_path(f"/{text}")) == normal_path(f"/{text}")
+
+
+def test_other_spellings_get_no_page_past_a_rule(spark):
+    rules = [("example.com", "/ads/", "block"), ("example.com", "/.", "block"), (None, "/", "block")]
+    rules += [("Bücher.example", "/é", "block"), ("example.net.", "/", "block")]
+    disguised = [
+        "http://user@www.EXAMPLE.com.:8080/ads/1",
+        "http://example.com/x/%2e%2E/%61ds/",
+        f"http://example.com{'/x' * 50_000}{'/..' * 50_000}/.git",
+        "http://xn--bcher-kva.example/%c3%a9t%C3%A9",
+        *["http://example.net?page=1"] * 2,
+    ]
+    clean = [None, "", "http://example.com@example.org/ads/", "http://example.com/ads%2F"]
+    table, rules = pages(spark, enumerate([*disguised, *clean])), rule_table(spark, rules)
+    assert drop_blocked(table, rules).count() == table.count()
+    kept = drop_blocked(table, rules, normalize=True)
+    assert unordered(kept.select("url")) == unordered(zip(clean))
+    assert_columns_survive(kept, table)
+    judged = unordered(judge_urls(table, rules, normalize=True))
+    assert judged[1] == (1, "example.com", "/ads/", "example.com/ads/", "block")
