@@ -137,8 +137,8 @@ def test_paths_resolve_as_links_do_and_then_stay(segments, text):
 
 
 def test_other_spellings_get_no_page_past_a_rule(spark):
-    rules = [("example.com", "/ads/", "block"), ("example.com", "/.", "block"), (None, "/", "block")]
-    rules += [("Bücher.example", "/é", "block"), ("example.net.", "/", "block")]
+    rules = [("example.com", "/ads/", "block"), ("example.com", "/.", "block")]
+    rules += [("Bücher.example", "/é", "block"), ("example.net.", "/", "block"), (None, "/", None)]
     disguised = [
         "http://user@www.EXAMPLE.com.:8080/ads/1",
         "http://example.com/x/%2e%2E/%61ds/",
