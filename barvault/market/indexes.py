@@ -85,7 +85,9 @@ def _spells(constituents: DataFrame) -> DataFrame:
         }
     )
     members = constituents.select("index_code", "event_date", "symbol").distinct()
-    sightings = splittable_join(members, numbered, ["index_code", "event_date"])
+    # Both sides grow with the table, and member lists compress so well that Spark, going by file
+    # sizes, would broadcast millions of rows.
+    sightings = splittable_join(members, numbered.hint("merge"), ["index_code", "event_date"])
     return consecutive(sightings, ["index_code", "symbol"], "snapshot_no").agg(
         F.min_by("prev_date", "event_date").alias("last_absent"),
         F.min("event_date").alias("first_seen"),

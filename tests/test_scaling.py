@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barvault import Extracts, Run, Store, register_views, save_report
 from barvault.market import prices, status
 from barvault.operators.joins import splittable_join
-from barvault.plans import feeds, history, limits, quality, series
+from barvault.plans import feeds, history, indexes, limits, quality, series
 from barvault.sources import files
 from barvault.sources.bucketed import bucketed_by_symbol
 from barvault.sources.feeds import RAW_BARS
@@ -157,3 +157,10 @@ def test_a_hot_key_is_split_even_between_two_aggregates(session, explained, join
     totals = join(rows, rows.groupBy("k").count(), ["k"]).groupBy("k").sum("id", "count")
     assert len(totals.collect()) == 10_000
     assert ("skew=true" in explained(totals)) == is_split
+
+
+@pytest.mark.parametrize("plan", [indexes.index_membership, indexes.index_changes])
+def test_index_spells_broadcast_neither_members_nor_snapshots(session, sample_dir, explained, plan):
+    spells = plan(session, sample_dir)
+    assert spells.collect()
+    assert "Broadcast" not in explained(spells)
