@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barvault.functions.times import instant, utc_now
 from barvault.operators import versions
-from barvault.operators.joins import splittable_join
+from barvault.operators.sieve import KeySieve
 from barvault.scratch import materialized
 from barvault.session import side_by_side
 from barvault.sources.feeds import ARRIVAL_ORDER, RAW_BARS
@@ -63,12 +63,14 @@ class BarIngest(StreamJob):
         rivals = self.arrivals.updates(years.__contains__).where(is_rival)
         newest = rivals.groupBy(*BARS.key).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("rival"))
         still_last = F.col("rival").isNull() | (F.struct(*ARRIVAL_ORDER) >= F.col("rival"))
-        return batch.join(newest, list(BARS.key), "left").where(still_last)
+        # Arrivals have no bound, and the comparison with the store shares this shuffle.
+        return batch.join(newest.hint("merge"), list(BARS.key), "left").where(still_last)
 
     def _changed(self, batch: DataFrame, keys: DataFrame, years: list[int]) -> DataFrame:
         stored = self.store.read(BARS, missing_ok=True, years=years)
-        history = splittable_join(stored, keys.select(*BARS.key), BARS.key, "semi")
-        current = versions.latest(history, BARS.key)
+        # A join with a large batch would shuffle the whole store. The few other keys that pass the
+        # sieve find no partner in the comparison.
+        current = versions.latest(KeySieve(keys, BARS.key).passed(stored), BARS.key)
         compared = versions.compare(batch, current, BARS.key, BARS.values)
         # A version must follow the one before it, even if the clock has not moved on.
         next_free = F.col("stored_at") + F.expr("INTERVAL 1 MICROSECOND")

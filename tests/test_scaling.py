@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from barvault import Extracts, Run, Store, register_views, save_report
 from barvault.market import prices, status
 from barvault.operators.joins import splittable_join
+from barvault.operators.sieve import KeySieve
 from barvault.plans import feeds, history, indexes, limits, quality, series
 from barvault.sources import files
 from barvault.sources.bucketed import bucketed_by_symbol
 from barvault.sources.feeds import RAW_BARS
+from barvault.streaming.bars import BarIngest
 from barvault.tables import BARS, FACTORS
-from tests.building import bar, day, factor, frame, listed
+from tests.building import bar, day, factor, frame, listed, pulled, raw_bar
 from tests.comparing import assert_same_rows
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
@@ -164,3 +166,38 @@ def test_index_spells_broadcast_neither_members_nor_snapshots(session, sample_di
     spells = plan(session, sample_dir)
     assert spells.collect()
     assert "Broadcast" not in explained(spells)
+
+
+@pytest.fixture
+def largest_shuffle(explained):
+    """The most rows in any one shuffle, for a query that has been collected."""
+
+    def count(rows: DataFrame) -> float:
+        sizes = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", explained(rows, "formatted"))
+        return max(map(float, sizes))
+
+    return count
+
+
+def test_a_streamed_batch_does_not_shuffle_the_stored_bars_of_other_keys(
+    session, tmp_path, monkeypatch, largest_shuffle
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store, appended = Store(session, tmp_path / "store"), []
+    stored = [bar("2024-01-02", symbol=f"{600000 + n}.SH") for n in range(2000)]
+    store.append(BARS, frame(session, BARS, stored))
+    monkeypatch.setattr(store, "append", lambda _, rows: appended.append((rows, rows.collect())))
+    pull = pulled([raw_bar("2024-01-02", "11"), raw_bar("2024-01-03")])
+    BarIngest(store, tmp_path / "job").load(frame(session, RAW_BARS, pull), 0)
+    ((changed, found),) = appended
+    assert sorted(row.change_kind for row in found) == ["new", "revised"]
+    assert largest_shuffle(changed) < 20
+
+
+@pytest.mark.parametrize("max_blocks, most_strangers", [(1000, 190), (1, 19_000)])
+def test_a_sieve_loses_no_key_even_when_it_is_full(spark, monkeypatch, max_blocks, most_strangers):
+    monkeypatch.setattr("barvault.operators.sieve.MAX_BLOCKS", max_blocks)
+    sieve, rows = KeySieve(spark.range(1000), ["id"]), spark.range(20_000)
+    passed, stopped = listed(sieve.passed(rows), "id"), listed(sieve.stopped(rows), "id")
+    assert passed[:1000] == list(range(1000)) and len(passed) <= 1000 + most_strangers
+    assert sorted(passed + stopped) == list(range(20_000))
