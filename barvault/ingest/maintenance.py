@@ -27,7 +27,7 @@ def compact(store: Store, table: VersionedTable, target: Store) -> None:
     Every version survives, so no answer changes. Readers stay on `store` until this returns.
     """
     _require_absent(target, table)
-    target.append(table, store.read(table).dropDuplicates([*table.key, "ingested_at"]))
+    target.append_without_copies(table, store.read(table))
 
 
 def compact_store(store: Store, target: Store) -> None:

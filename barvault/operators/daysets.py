@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def days_present(rows: DataFrame, key: Sequence[str], day: str, into: str) -> DataFrame:
-    """One row per key and `month`, with the mask of the days that have a row."""
+def days_present(
+    rows: DataFrame, key: Sequence[str], day: str, into: str, *extras: Column
+) -> DataFrame:
+    """One row per key and `month`, with the mask of the days that have a row, and `extras`."""
     month = F.trunc(day, "month").alias("month")
-    return rows.groupBy(*key, month).agg(F.bit_or(_bit(F.dayofmonth(day))).alias(into))
+    return rows.groupBy(*key, month).agg(F.bit_or(_bit(F.dayofmonth(day))).alias(into), *extras)
 
 
 def days_in_range(ranges: DataFrame, start: str, end: str, into: str) -> DataFrame:

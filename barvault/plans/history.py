@@ -11,6 +11,7 @@ from barvault import scratch
 from barvault.functions.times import instant
 from barvault.ingest import maintenance
 from barvault.market import history
+from barvault.operators.daysets import days_present
 from barvault.plans.defaults import KNOWN_AT, KNOWN_LATER, PANEL_FIRST_MONTH, PANEL_LAST_MONTH
 from barvault.sources.current import CurrentBars
 from barvault.sources.store import Store
@@ -112,10 +113,12 @@ def compact_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     year = F.year("event_date").alias("event_year")
     before = store.read(BARS).groupBy(year).agg(F.count("*").alias("rows_before"))
-    years = compacted.read(BARS).groupBy(year)
-    after = years.agg(
-        F.count("*").alias("rows_after"),
-        F.count_distinct(*BARS.key).alias("n_keys"),
+    totals = [F.count("*").alias("n_rows"), F.max("ingested_at").alias("ingested_at")]
+    months = days_present(compacted.read(BARS), ["symbol"], "event_date", "days", *totals)
+    n_keys = F.when(F.col("symbol").isNotNull(), F.bit_count("days")).otherwise(0)
+    after = months.groupBy(F.year("month").alias("event_year")).agg(
+        F.sum("n_rows").alias("rows_after"),
+        F.sum(n_keys).alias("n_keys"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
     return before.join(after, "event_year", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections import defaultdict
 from collections.abc import Collection
@@ -19,6 +20,9 @@ from barvault.sources import files
 from barvault.sources.landing import LandingZone
 from barvault.tables import Table, VersionedTable
 
+# When a whole history is rewritten, this many rows are sorted in one task.
+ROWS_PER_RANGE = 1_000_000
+
 
 class MissingTable(LookupError):
     """The store has no such table yet."""
@@ -102,6 +106,25 @@ class Store:
         with self._append_locks[table.name]:
             files.append(self._writer(table, table.conform(rows)), self.path(table))
 
+    def append_without_copies(self, table: VersionedTable, history: DataFrame) -> None:
+        """`append` each version in a stored `history` once, however long that history is.
+
+        Copies are neighbours in the order of the files, so the sort for writing also removes them.
+        A longer history is cut into more ranges, not into larger ones.
+        """
+        n_ranges = math.ceil(history.count() / ROWS_PER_RANGE)
+        with self._append_locks[table.name]:
+            folders = {"event_year": F.year("event_date")} if self._has_year_folders(table) else {}
+            order = [*folders, *table.key, "ingested_at"]
+            rows = table.conform(history).withColumns(folders)
+            if n_ranges > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+                ranges = rows.repartitionByRange(n_ranges, *order)
+            else:
+                # Without a fixed number, Spark merges small ranges.
+                ranges = rows.repartitionByRange(*order)
+            once = versions.latest(ranges, order).sortWithinPartitions(*order)
+            files.append(once.write.partitionBy(*folders), self.path(table))
+
     def _scan(self, table: Table, path: str, years: Collection[int] | None) -> DataFrame:
         """The files at `path`, or just the folders of some `years` if it is arranged by year."""
         reader = self.spark.read.schema(table.schema)
@@ -115,13 +138,17 @@ class Store:
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         """A writer of evenly sized files. Those of a year hold ranges of keys, for skipping."""
-        # Spark cannot read year folders beside loose files, so a flat table stays flat.
-        if not _is_yearly(table) or files.any_match(self.spark, f"{self.path(table)}/*.parquet"):
+        if not self._has_year_folders(table):
             return rows.hint("rebalance").write
         order = ["event_year", *table.key, "ingested_at"]
         years = rows.withColumn("event_year", F.year("event_date")).repartitionByRange(*order)
         return years.sortWithinPartitions(*order).write.partitionBy("event_year")
 
+    def _has_year_folders(self, table: Table) -> bool:
+        # Spark cannot read year folders beside loose files, so a flat table stays flat.
+        loose_files = f"{self.path(table)}/*.parquet"
+        return _is_yearly(table) and not files.any_match(self.spark, loose_files)
+
     def _existing_paths(self, table: Table) -> list[str]:
         inherited = self.base._existing_paths(table) if self.base else []
         own = self.path(table)

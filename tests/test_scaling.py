@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barvault import Extracts, Run, Store, register_views, save_report
+from barvault.ingest import maintenance
 from barvault.market import prices, status
 from barvault.operators.joins import splittable_join
 from barvault.operators.sieve import KeySieve
@@ -201,3 +203,23 @@ def test_a_sieve_loses_no_key_even_when_it_is_full(spark, monkeypatch, max_block
     passed, stopped = listed(sieve.passed(rows), "id"), listed(sieve.stopped(rows), "id")
     assert passed[:1000] == list(range(1000)) and len(passed) <= 1000 + most_strangers
     assert sorted(passed + stopped) == list(range(20_000))
+
+
+def test_compaction_shuffles_once_and_keeps_no_hash_entry_per_bar(
+    session, sample_dir, written_plans, explained
+):
+    counting = explained(history.compact_bar_history(session, sample_dir))
+    ((_, rewriting),) = written_plans
+    assert rewriting.count("Exchange") == 1 and "Aggregate" not in rewriting
+    assert not re.search(r"keys=\[[^]]*event_date", counting)
+
+
+def test_a_longer_history_is_compacted_in_more_ranges(session, tmp_path, monkeypatch):
+    monkeypatch.setattr("barvault.sources.store.ROWS_PER_RANGE", 200)
+    rows = [bar("2024-01-02", symbol=f"{600000 + n}.SH") for n in range(1000)]
+    store, target = Store(session, tmp_path / "old"), Store(session, tmp_path / "new")
+    store.append(BARS, frame(session, BARS, rows * 2))
+    maintenance.compact(store, BARS, target)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("new/*/*/part-*.parquet")]
+    assert len(sizes) == 10 and max(sizes) <= 200
+    assert listed(target.read(BARS)) == listed(frame(session, BARS, rows))
