@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barvault.scratch import materialize
+
+# A `lookup_table` of up to this many rows is broadcast.
+MAX_BROADCAST_ROWS = 400_000
+
 
 def splittable_join(
     left: DataFrame,
@@ -28,3 +33,13 @@ def splittable_join(
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute narrow `rows` once, and have joins broadcast them only if their count allows it.
+
+    Spark cannot foresee the size of an aggregate or a join. By the time it finds one to be small,
+    it has already shuffled the large table on the other side.
+    """
+    table = materialize(rows)
+    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.market.prices import back_adjusted, returns
+from barvault.operators.joins import lookup_table
 from barvault.plans.defaults import MODEL_SPLIT
 from barvault.plans.series import daily_bars_adj
 from barvault.research import (
@@ -112,7 +113,7 @@ def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         store.latest(CALENDAR, missing_ok=True),
     )
     scores = anomalies.anomaly_scores(passing)
-    clipped = outliers.clipped_outliers(store.latest(BARS))
+    clipped = lookup_table(outliers.clipped_outliers(store.latest(BARS)))
     current = scores.where("is_latest").join(clipped, list(BARS.key), "left")
     with materialized(current.selectExpr("score", "round_no IS NOT NULL AS label")) as outlying:
         return with_areas(

@@ -18,12 +18,14 @@ from barvault.functions import bars as bar
 from barvault.functions.price_limits import closes_at, has_rules, is_breach
 from barvault.market import limits
 from barvault.market.calendar import closed_days, numbered_days
-from barvault.operators.joins import splittable_join
+from barvault.operators.columns import with_columns_once
+from barvault.operators.joins import lookup_table, splittable_join
 from barvault.operators.ranking import with_rank
-from barvault.operators.versions import latest
+from barvault.operators.sieve import KeySieve
+from barvault.operators.versions import keep_last
 from barvault.quality import bars as checks
 from barvault.research.statistics import clamp
-from barvault.scratch import Scratch
+from barvault.scratch import materialize, materialized
 from barvault.tables import BARS
 
 MEASURES = ("move", "opening_gap", "wicks", "activity", "average_price", "float_shares")
@@ -48,28 +50,19 @@ def passing_bars(
 
     Adds `is_latest`, and `was_corrected`: whether the latest version has another, positive volume.
     """
-    current = checks.with_expected_preclose(latest(history, BARS.key), factors).selectExpr(
-        *BARS.key, "expected_preclose", "ingested_at AS latest_at", "volume AS latest_volume"
-    )
-    versions = history.dropDuplicates([*BARS.key, "ingested_at"])
-    compared = splittable_join(versions, current, BARS.key).selectExpr(
-        "*",
-        "ingested_at = latest_at AS is_latest",
-        "(latest_volume > 0 AND latest_volume != volume) <=> true AS was_corrected",
-    )
-    judged = checks.with_listing_problem(compared, securities)
+    judged = checks.with_listing_problem(_versions(history, factors), lookup_table(securities))
     faults = [
         bar.is_ohlc_inconsistent(),
         bar.is_pct_chg_mismatch(),
         bar.traded_without_volume(),
-        checks.is_preclose_mismatch(),
+        F.col("is_preclose_mismatch"),
         F.col("problem").isNotNull(),
     ]
     sound = judged.where(F.col("is_trading") & ~F.greatest(*faults))
     on_open_days = sound.join(F.broadcast(closed_days(calendar)), "event_date", "anti")
 
     days = numbered_days(calendar)
-    listed = limits.listings(securities, days).drop("board")
+    listed = lookup_table(limits.listings(securities, days).drop("board"))
     limited = limits.with_limits(limits.with_listing_day(on_open_days, listed, days, how="left"))
     return limited.where(~is_breach().eqNullSafe(True))
 
@@ -87,26 +80,29 @@ def measures(passing: DataFrame) -> DataFrame:
 def scale(measured: DataFrame) -> DataFrame:
     """`measures` in units of their stock's usual deviation, with each day counted once."""
 
-    def with_means(rows: DataFrame, values: list[Column], into: str) -> DataFrame:
-        means = F.array(*map(F.avg, values)).alias(into)
-        stocks = rows.where("is_latest AND NOT is_lawful").groupBy("symbol").agg(means)
-        return splittable_join(rows, stocks, ["symbol"], "left")
+    def with_means(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        means = [F.avg(value).alias(name) for name, value in values.items()]
+        stocks = rows.where("is_latest AND NOT is_lawful").groupBy("symbol").agg(*means)
+        return splittable_join(rows, lookup_table(stocks), ["symbol"], "left")
 
-    def scaled(name: str, position: int) -> Column:
+    def scaled(name: str) -> Column:
         # For normal data this is the standard deviation, but outliers sway it far less.
-        deviation = F.col("spreads")[position] * math.sqrt(math.pi / 2)
+        deviation = F.col(f"{name}_spread") * math.sqrt(math.pi / 2)
         return F.coalesce(F.col(name) / F.greatest(deviation, F.lit(MIN_SCALE)), F.lit(0.0))
 
-    centred = with_means(measured, [F.col(name) for name in MEASURES], "centres").withColumns(
-        {name: F.col(name) - F.col("centres")[n] for n, name in enumerate(MEASURES)}
+    centres = with_means(measured, {f"{name}_centre": F.col(name) for name in MEASURES})
+    centred = centres.withColumns(
+        {name: F.col(name) - F.col(f"{name}_centre") for name in MEASURES}
     )
-    spread = with_means(centred, [F.abs(name) for name in MEASURES], "spreads")
-    units = {name: scaled(name, position) for position, name in enumerate(MEASURES)}
+    spread = with_means(centred, {f"{name}_spread": F.abs(name) for name in MEASURES})
+    units = {name: scaled(name) for name in MEASURES}
     tamed = {
         name: F.when(F.col("is_lawful"), clamp(F.col(name), LEARNING_CLAMP)).otherwise(F.col(name))
         for name in ("move", "opening_gap")
     }
-    return spread.withColumns(units).withColumns(tamed).select(measured.columns)
+    rows = spread.withColumns(units).withColumns(tamed).select(measured.columns)
+    # Fused with the scoring that follows, this would be a method too long for the JVM to compile.
+    return with_columns_once(rows, {name: F.col(name) for name in MEASURES})
 
 
 def fit(scaled: DataFrame) -> dict[str, list[float]]:
@@ -133,12 +129,36 @@ def score(scaled: DataFrame, model: dict[str, list[float]]) -> DataFrame:
 def anomaly_scores(passing: DataFrame) -> DataFrame:
     """`score` all `passing_bars`, and give every latest one a `review_rank`, 1 for the worst."""
     worst_first = [F.desc("is_latest"), F.desc("score"), *map(F.col, [*BARS.key, "ingested_at"])]
-    with Scratch() as scratch:
-        scaled = scratch.table(scale(scratch.table(measures(passing))))
+    with materialized(measures(passing)) as measured:
+        scaled = scale(measured)
         ranked = with_rank(score(scaled, fit(scaled)), worst_first, "review_rank")
     return ranked.withColumn("review_rank", F.when(F.col("is_latest"), F.col("review_rank")))
 
 
+def _versions(history: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each version once, with `is_latest`, `was_corrected` and `is_preclose_mismatch`.
+
+    A few columns suffice to find the bars that have several rows or a wrong `preclose`. Any other
+    row is its bar's only version, and needs no shuffle.
+    """
+    narrow = history.select(*BARS.key, "ingested_at", "close_price", "preclose", "volume")
+    current = checks.with_expected_preclose(keep_last(narrow, BARS.key, ["ingested_at"]), factors)
+    notable = materialize(
+        current.where((F.col("n_rows") > 1) | checks.is_preclose_mismatch()).selectExpr(
+            *BARS.key, "expected_preclose", "ingested_at AS latest_at", "volume AS latest_volume"
+        )
+    )
+    keyed, sieve = history.dropna(subset=list(BARS.key)), KeySieve(notable, BARS.key)
+    versions = sieve.passed(keyed).dropDuplicates([*BARS.key, "ingested_at"])
+    compared = splittable_join(versions, notable.hint("merge"), BARS.key, "left")
+    return compared.unionByName(sieve.stopped(keyed), allowMissingColumns=True).select(
+        *history.columns,
+        F.expr("ingested_at = coalesce(latest_at, ingested_at) AS is_latest"),
+        F.expr("(latest_volume > 0 AND latest_volume != volume) <=> true AS was_corrected"),
+        checks.is_preclose_mismatch().eqNullSafe(True).alias("is_preclose_mismatch"),
+    )
+
+
 def _measures() -> dict[str, Column]:
     def log_ratio(top: Column | str, bottom: Column | str) -> Column:
         ratio = F.try_divide(top, bottom)

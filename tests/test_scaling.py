@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from barvault import Extracts, Run, Store, register_views, save_report
 from barvault.ingest import maintenance
 from barvault.market import prices, status
-from barvault.operators.joins import splittable_join
+from barvault.operators.joins import lookup_table, splittable_join
 from barvault.operators.sieve import KeySieve
 from barvault.plans import feeds, history, indexes, limits, quality, series
+from barvault.research import anomalies
+from barvault.scratch import materialize
 from barvault.sources import files
 from barvault.sources.bucketed import bucketed_by_symbol
 from barvault.sources.feeds import RAW_BARS
 from barvault.streaming.bars import BarIngest
-from barvault.tables import BARS, FACTORS
-from tests.building import bar, day, factor, frame, listed, pulled, raw_bar
+from barvault.tables import BARS, CALENDAR, FACTORS, SECURITIES
+from tests.building import bar, calendar, day, factor, frame, listed, pulled, raw_bar, security
 from tests.comparing import assert_same_rows
 
 # The JVM leaves a method with more bytecode than this to its interpreter.
@@ -223,3 +225,33 @@ def test_a_longer_history_is_compacted_in_more_ranges(session, tmp_path, monkeyp
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("new/*/*/part-*.parquet")]
     assert len(sizes) == 10 and max(sizes) <= 200
     assert listed(target.read(BARS)) == listed(frame(session, BARS, rows))
+
+
+def test_bars_with_one_sound_version_are_checked_and_scored_where_they_lie(
+    session, explained, largest_shuffle
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days, symbols = calendar("2024-01-01", 5), [f"{600000 + n}.SH" for n in range(100)]
+    bars = [bar(row["event_date"], symbol=symbol) for symbol in symbols for row in days]
+    bars[-1]["preclose"] = 10.5
+    bars += [bars[0], bars[1] | {"ingested_at": "2025-01-01", "volume": 7}]
+    tables = {BARS: bars, FACTORS: [], SECURITIES: map(security, symbols), CALENDAR: days}
+    passing = anomalies.passing_bars(*[frame(session, *each) for each in tables.items()])
+    flags = sorted((row.is_latest, row.was_corrected) for row in passing.collect())
+    assert flags == [(False, True)] + [(True, False)] * 499
+    assert largest_shuffle(passing) < 20
+
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    scaled = anomalies.scale(materialize(anomalies.measures(passing)))
+    scores = anomalies.score(scaled, anomalies.fit(scaled))
+    assert "Exchange hashpartitioning" not in explained(scores)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(scores, "codegen"))
+    assert 0 < max(map(int, sizes)) <= JIT_LIMIT
+
+
+@pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (11, False)])
+def test_a_lookup_table_is_broadcast_by_count(spark, monkeypatch, explained, n_rows, is_broadcast):
+    monkeypatch.setattr("barvault.operators.joins.MAX_BROADCAST_ROWS", 10)
+    joined = spark.range(100).join(lookup_table(spark.range(n_rows)), "id")
+    assert len(joined.collect()) == n_rows
+    assert ("Broadcast" in explained(joined)) == is_broadcast
